@@ -14,7 +14,7 @@ from ledgergate.operators.contract import event_violations
 def fields_as_text() -> dict[str, Column]:
     """The seven fields of a typed event as text. Fractions of a cent are kept, never rounded."""
     amount = F.col("amount")
-    cents = amount.try_cast(DecimalType(38, 2))
+    cents = F.round(amount, 2)
     return {
         **{field: F.col(field) for field in FIELDS},
         "event_ts": wire_time(F.col("event_ts")),

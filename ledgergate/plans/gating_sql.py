@@ -99,7 +99,7 @@ corrected AS (
     WHERE original.reason_code IS NOT NULL GROUP BY row_id
 )
 SELECT row_id, fields_corrected, old_reason,
-    coalesce(reason_code, CASE WHEN event_id IN (SELECT event_id FROM original WHERE reason_code IS NULL)
-        THEN 'DUPLICATE_EVENT_ID' END) AS new_reason,
+    coalesce(reason_code, CASE WHEN taken THEN 'DUPLICATE_EVENT_ID' END) AS new_reason,
     event_id, CASE WHEN new_reason IS NULL THEN amount END AS amount
-FROM {sql.judged("corrected", FEED_ORDER)}"""
+FROM {sql.judged("corrected", FEED_ORDER)}
+LEFT JOIN (SELECT event_id, true AS taken FROM original WHERE reason_code IS NULL) USING (event_id)"""
