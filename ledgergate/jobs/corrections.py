@@ -7,7 +7,7 @@ from ledgergate.model import FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
-from ledgergate.sources.outputs import GateOutputs, write_table
+from ledgergate.sources.outputs import GateOutputs, StoredOutputs
 from ledgergate.sources.scratch import materialize
 
 BOOKKEEPING = ("fields_corrected", "old_reason", "owner_row_id")
@@ -49,8 +49,8 @@ def replay_corrections(
     spark = feed.sparkSession
     files.require_apart(spark, outputs.rejected_path, still_rejected_path)
     checked = gate.judge_fields(gate.clean_events(feed))
-    valid = outputs.read_valid(spark, gate.valid_rows(checked).schema)
-    rejected = outputs.read_rejected(spark, checked.schema)
+    stored = StoredOutputs(spark, outputs, gate.valid_rows(checked).schema, checked.schema)
+    valid, rejected = stored.valid(), stored.rejected()
 
     old_reasons = rejected.select("row_id", F.col("reason_code").alias("old_reason"))
     corrected = materialize(apply_corrections(feed, corrections).join(old_reasons, "row_id"))
@@ -63,7 +63,6 @@ def replay_corrections(
     untouched = rejected.join(verdicts, "row_id", "left_anti")
     failing = untouched.unionByName(gate.rejected_rows(verdicts).drop(*BOOKKEEPING))
     recovered = gate.valid_rows(verdicts).where(F.col("owner_row_id").isNull())
-    layout = (outputs.file_format, outputs.partition_by)
-    write_table(failing.select(*checked.columns), still_rejected_path, "overwrite", *layout)
-    write_table(recovered.select(*feed.columns), outputs.valid_path, "append", *layout)
+    outputs.write_like(failing.select(*checked.columns), still_rejected_path, "overwrite")
+    outputs.write_like(recovered.select(*feed.columns), outputs.valid_path, "append")
     return verdicts.drop("owner_row_id")

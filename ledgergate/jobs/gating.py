@@ -12,7 +12,7 @@ from ledgergate.operators import gate
 from ledgergate.operators.decode import decode_text
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
-from ledgergate.sources.outputs import GateOutputs, computed_once, read_table, write_table
+from ledgergate.sources.outputs import GateOutputs, StoredOutputs, computed_once, write_table
 from ledgergate.sources.scratch import materialize
 from ledgergate.sources.tables import read_parquet
 from ledgergate.streaming.ingest import start_ingest
@@ -25,43 +25,37 @@ def run_gate(
     mode: str = "append",
     tie_break: Sequence[str] = (),
     rules: GateRules = DEFAULT_RULES,
-) -> None:
+) -> StoredOutputs:
     """Judge the events once and write each to exactly one of the two outputs."""
-    write_judged(gate.judge(events, tie_break, rules), outputs, mode, rules)
-
-
-def write_judged(
-    judged: DataFrame, outputs: GateOutputs, mode: str = "append", rules: GateRules = DEFAULT_RULES
-) -> None:
-    with computed_once(judged) as rows:
-        outputs.write(gate.valid_rows(rows, rules), gate.rejected_rows(rows), mode)
+    with computed_once(gate.judge(events, tie_break, rules)) as judged:
+        return outputs.write(gate.valid_rows(judged, rules), gate.rejected_rows(judged), mode)
 
 
 def gate_raw_table(
     spark: SparkSession, raw_path: str, outputs: GateOutputs, mode: str = "append"
-) -> None:
+) -> StoredOutputs:
     """Gate what the ingest has landed. Both outputs keep the lineage columns."""
-    run_gate(read_parquet(spark, raw_path, model.LANDED), outputs, mode, LANDED_POSITION)
+    return run_gate(read_parquet(spark, raw_path, model.LANDED), outputs, mode, LANDED_POSITION)
 
 
-def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append") -> None:
+def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append") -> StoredOutputs:
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
-    judged = gate.judge(decode_text(messages).drop("is_object"), MESSAGE_POSITION)
-    with computed_once(judged) as rows:
-        valid = gate.valid_rows(rows).drop("msg_key", "msg_value")
-        outputs.write(valid, gate.rejected_rows(rows), mode)
+    events = decode_text(messages).drop("is_object")
+    with computed_once(gate.judge(events, MESSAGE_POSITION)) as judged:
+        valid = gate.valid_rows(judged).drop("msg_key", "msg_value")
+        return outputs.write(valid, gate.rejected_rows(judged), mode)
 
 
 def ingest_and_gate(
     messages: DataFrame, raw_path: str, checkpoint: str, outputs: GateOutputs
-) -> None:
+) -> StoredOutputs:
     """Land what is new on a stream of messages, then gate the whole raw table.
 
     The ingest resumes from its checkpoint and the outputs are replaced, so the job can be run
     again after a stop at any point.
     """
     run_to_end(start_ingest(messages, raw_path, checkpoint))
-    gate_raw_table(messages.sparkSession, raw_path, outputs, "overwrite")
+    return gate_raw_table(messages.sparkSession, raw_path, outputs, "overwrite")
 
 
 def gate_against_accepted(feed: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
@@ -108,17 +102,11 @@ def gate_and_hold(
         decisions = report.select("batch_id", "held")
         valid = lookup(gate.valid_rows(judged), decisions, ["batch_id"], ["row_id"], like=feed)
         held, published = (valid.where(F.col("held") == flag).drop("held") for flag in (True, False))
-        write_table(held, quarantine_path, mode, outputs.file_format, outputs.partition_by)
+        outputs.write_like(held, quarantine_path, mode)
         outputs.write(published, gate.rejected_rows(judged), mode)
     return report
 
 
-def read_verdicts(spark: SparkSession, outputs: GateOutputs) -> DataFrame:
-    """Both outputs of a self-describing format as one table; see `gate.side_by_side`."""
-    paths = (outputs.valid_path, outputs.rejected_path)
-    return gate.side_by_side(*(read_table(spark, p, None, outputs.file_format) for p in paths))
-
-
 def _delivery_report(judged: DataFrame, tolerated: Fraction) -> DataFrame:
     rows, rejected = F.col("input_rows"), F.col("rejected_rows")
     commonest = F.struct(-F.col("count"), "reason_code")

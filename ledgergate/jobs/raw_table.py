@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from ledgergate import model
 from ledgergate.functions.money import total
+from ledgergate.functions.once import evaluated_once
 from ledgergate.operators.decode import PARSED, parse_payloads, payload_problem, to_raw_rows
 from ledgergate.sources import files
 from ledgergate.sources.outputs import write_table
@@ -62,7 +63,6 @@ def compact(spark: SparkSession, raw_path: str, compacted_path: str) -> DataFram
 
 def write_dead_letters(messages: DataFrame, path: str, mode: str = "append") -> None:
     """Set aside the messages that hold no event, byte for byte, each with its `problem`."""
-    # Exploding evaluates the problem once; a filter would parse the payload for each mention.
-    problems = F.explode(F.array_compact(F.array(payload_problem())))
-    dead = parse_payloads(messages).withColumn("problem", problems).drop(*PARSED)
+    classified = parse_payloads(messages).withColumn("problem", evaluated_once(payload_problem()))
+    dead = classified.dropna(subset=["problem"]).drop(*PARSED)
     write_table(dead.withColumn("value_bytes", F.length("msg_value").cast("long")), path, mode)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgergate.functions.json_text import json_object
+from ledgergate.functions.once import evaluated_once
 from ledgergate.functions.times import instant, wire_time
 from ledgergate.model import DEFAULT_SCHEMA_VERSION, FIELDS, REASON_COLUMNS
 from ledgergate.operators import gate
@@ -38,7 +39,7 @@ def encode_unchecked(events: DataFrame) -> DataFrame:
 def encode_checked(events: DataFrame) -> DataFrame:
     """Add `violations` to typed events, and `msg_key` and `msg_value` to those without any."""
     payload = canonical_payload(fields_as_text(), _schema_version(events))
-    return events.withColumn("violations", event_violations()).withColumns(
+    return events.withColumn("violations", evaluated_once(event_violations())).withColumns(
         {
             "msg_key": F.when(conforms(), F.col("account_id")),
             "msg_value": F.when(conforms(), payload),

@@ -6,6 +6,7 @@ The gate's result is one *judged* table: the cleaned input with `reason_code` an
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType, TimestampType
 from ledgergate import model
 from ledgergate.functions import checks
 from ledgergate.functions.cleaning import CLEANERS, cleaned
+from ledgergate.functions.once import evaluated_once
 from ledgergate.functions.times import instant
 from ledgergate.model import FIELDS, REASON_COLUMNS
 from ledgergate.operators.skew import first_per_key, flag_first
@@ -47,6 +49,14 @@ class GateRules:
 DEFAULT_RULES = GateRules()
 
 
+class FieldRule(NamedTuple):
+    """A row for which `broken` holds is rejected with this `code` and `detail`."""
+
+    code: str
+    broken: Column
+    detail: Column
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """Normalise ids, words and amounts in place, keeping every row and every other column.
 
@@ -86,21 +96,33 @@ def first_missing_field() -> Column:
     return F.coalesce(*[F.when(missing, field) for field, missing in missing_fields().items()])
 
 
+def field_rules(events: DataFrame, rules: GateRules = DEFAULT_RULES) -> list[FieldRule]:
+    """The rules for the fields of a cleaned row, in order of precedence."""
+    well_formed = well_formed_fields(events, rules)
+    present = [
+        FieldRule(model.MISSING, missing, F.lit(f"missing field: {field}"))
+        for field, missing in missing_fields().items()
+    ]
+    valid = [
+        FieldRule(code, ~well_formed[field], _quoting("invalid", field))
+        for field, code in model.INVALID.items()
+    ]
+    return present + valid
+
+
 def judge_fields(cleaned_events: DataFrame, rules: GateRules = DEFAULT_RULES) -> DataFrame:
     """Add the reason columns for the first field rule that a row breaks. Works on a stream."""
-    well_formed = well_formed_fields(cleaned_events, rules)
-    missing, invalid = F.col("_missing"), F.col("_invalid")
-    first_invalid = F.coalesce(*[F.when(~well_formed[field], field) for field in model.INVALID])
-    code = F.when(missing.isNotNull(), model.MISSING)
-    detail = F.when(missing.isNotNull(), F.concat(F.lit("missing field: "), missing))
-    for field, invalid_code in model.INVALID.items():
-        code = code.when(invalid == field, invalid_code)
-        detail = detail.when(invalid == field, _quoting("invalid", field))
+    in_order = field_rules(cleaned_events, rules)
+    first_broken = F.coalesce(*[F.when(rule.broken, n) for n, rule in enumerate(in_order, start=1)])
+    reasons = {
+        "reason_code": F.elt("_broken", *[F.lit(rule.code) for rule in in_order]),
+        "reason_detail": F.elt("_broken", *[rule.detail for rule in in_order]),
+    }
     return (
         cleaned_events.drop(*REASON_COLUMNS)
-        .withColumns({"_missing": first_missing_field(), "_invalid": first_invalid})
-        .withColumns({"reason_code": code, "reason_detail": detail})
-        .drop("_missing", "_invalid")
+        .withColumn("_broken", evaluated_once(first_broken))
+        .withColumns(reasons)
+        .drop("_broken")
     )
 
 

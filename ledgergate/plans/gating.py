@@ -52,25 +52,23 @@ def write_split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the typed raw table; every row with its position and verdict."""
-    outputs = GateOutputs.under(scratch_folder(spark, "gate"))
-    gating.gate_raw_table(spark, LANDED.path(data_dir), outputs)
-    return gating.read_verdicts(spark, outputs).select(*LANDED_POSITION, *VERDICT)
+    stored = gating.gate_raw_table(spark, LANDED.path(data_dir), _new_outputs(spark))
+    return stored.verdicts().select(*LANDED_POSITION, *VERDICT)
 
 
 def gate_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the topic on its original text, so that a rejection quotes what was really sent."""
-    outputs = GateOutputs.under(scratch_folder(spark, "gate"))
-    gating.gate_messages(MESSAGES.read(spark, data_dir), outputs)
-    verdicts = gating.read_verdicts(spark, outputs)
+    messages = MESSAGES.read(spark, data_dir, spread=True)
+    verdicts = gating.gate_messages(messages, _new_outputs(spark)).verdicts()
     return verdicts.select(*MESSAGE_POSITION, "event_id", "account_id", "amount", *REASON_COLUMNS)
 
 
 def ingest_then_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a stream and gate the raw table; every message with its verdict."""
     folder = scratch_folder(spark, "chain")
-    outputs = GateOutputs.under(folder)
-    gating.ingest_and_gate(MESSAGES.stream(spark, data_dir), child(folder, "raw"), child(folder, "checkpoint"), outputs)
-    verdicts = gating.read_verdicts(spark, outputs)
+    messages = MESSAGES.stream(spark, data_dir, spread=True)
+    raw, checkpoint = child(folder, "raw"), child(folder, "checkpoint")
+    verdicts = gating.ingest_and_gate(messages, raw, checkpoint, GateOutputs.under(folder)).verdicts()
     return verdicts.select(*LANDED_POSITION, "event_id", "account_id", "event_ts", "amount", *REASON_COLUMNS)
 
 
@@ -82,10 +80,9 @@ def write_gate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         valid, rejected = gate.valid_rows(judged), gate.rejected_rows(judged)
         for number, (file_format, mode) in enumerate(TRIAL_WRITES, start=1):
             outputs = GateOutputs.under(child(folder, file_format), file_format)
-            outputs.write(valid, rejected, mode)
-            stored = outputs.read_valid(spark, valid.schema), outputs.read_rejected(spark, rejected.schema)
-            # Taken now, because the next write changes the folders.
-            reports.append(materialize(_control_totals(gate.side_by_side(*stored), number)))
+            report = _control_totals(outputs.write(valid, rejected, mode).verdicts(), number)
+            rewritten = any(later == file_format for later, _ in TRIAL_WRITES[number:])
+            reports.append(materialize(report) if rewritten else report)
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -149,9 +146,11 @@ def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # Read with the files' own schema, so that an absent column is noticed and extra ones pass.
     feed = use_utc(spark).read.parquet(FEED.path(data_dir))
-    outputs = GateOutputs.under(scratch_folder(spark, "gate"))
-    gating.run_gate(feed, outputs, tie_break=["row_id"])
-    return gating.read_verdicts(spark, outputs)
+    return gating.run_gate(feed, _new_outputs(spark), tie_break=["row_id"]).verdicts()
+
+
+def _new_outputs(spark: SparkSession) -> GateOutputs:
+    return GateOutputs.under(scratch_folder(spark, "gate"))
 
 
 def _control_totals(verdicts: DataFrame, write_number: int) -> DataFrame:

@@ -25,23 +25,23 @@ DRILL_STOP = datetime(2026, 3, 11, tzinfo=timezone.utc)
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's typed event; what cannot be converted is null."""
-    return decode.decode_typed(MESSAGES.read(spark, data_dir)).select(*MESSAGE_POSITION, *PAYLOAD_KEYS)
+    return decode.decode_typed(MESSAGES.read(spark, data_dir, spread=True)).select(*MESSAGE_POSITION, *PAYLOAD_KEYS)
 
 
 def decode_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event as text, so that bad amounts and times survive as evidence."""
-    decoded = decode.decode_text(MESSAGES.read(spark, data_dir))
+    decoded = decode.decode_text(MESSAGES.read(spark, data_dir, spread=True))
     return decoded.select(*MESSAGE_POSITION, "msg_timestamp", "is_object", *PAYLOAD_KEYS)
 
 
 def flatten_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a row of the raw table: the typed event, then its time and position."""
-    return decode.to_raw_rows(MESSAGES.read(spark, data_dir))
+    return decode.to_raw_rows(MESSAGES.read(spark, data_dir, spread=True))
 
 
 def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's violations of the strict event contract, and its unknown keys."""
-    checked = contract.check_messages(MESSAGES.read(spark, data_dir))
+    checked = contract.check_messages(MESSAGES.read(spark, data_dir, spread=True))
     return checked.select(*MESSAGE_POSITION, "schema_version", "violations", "unknown_keys", "conforms")
 
 
@@ -66,7 +66,7 @@ def stream_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a stream; the raw table, with one row per message."""
     raw, checkpoint = _sink_paths(spark)
-    run_to_end(ingest.start_ingest(MESSAGES.stream(spark, data_dir), raw, checkpoint))
+    run_to_end(ingest.start_ingest(MESSAGES.stream(spark, data_dir, spread=True), raw, checkpoint))
     return read_parquet(spark, raw, model.LANDED).select(*RAW_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     raw, checkpoint = _sink_paths(spark)
-    arrivals = [*instalments(MESSAGES.read(spark, data_dir), [DRILL_STOP]), None]
+    arrivals = [*instalments(MESSAGES.read(spark, data_dir, spread=True), [DRILL_STOP]), None]
     reports = []
     for number, arrived in enumerate(arrivals, start=1):
         if arrived is not None:
@@ -103,21 +103,21 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in lanes of timely, late, future-dated and undated events."""
     path, checkpoint = _sink_paths(spark)
-    run_to_end(ingest.start_late_routing(MESSAGES.stream(spark, data_dir), path, checkpoint))
+    run_to_end(ingest.start_late_routing(MESSAGES.stream(spark, data_dir, spread=True), path, checkpoint))
     return ingest.read_routed(spark, path).select(*LANDED_POSITION, "kafka_timestamp", "event_id", "event_ts", "lane")
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that hold no event; what each of them is instead."""
     path = scratch_folder(spark, "dead-letters")
-    raw_table.write_dead_letters(MESSAGES.read(spark, data_dir), path)
+    raw_table.write_dead_letters(MESSAGES.read(spark, data_dir, spread=True), path)
     return spark.read.parquet(path).select(*MESSAGE_POSITION, "msg_timestamp", "problem", "value_bytes")
 
 
 def backfill_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw table from the topic by position; the merged table."""
     path = child(scratch_folder(spark, "backfill"), "merged")
-    raw_table.backfill(spark, LANDED.path(data_dir), MESSAGES.read(spark, data_dir), path)
+    raw_table.backfill(spark, LANDED.path(data_dir), MESSAGES.read(spark, data_dir, spread=True), path)
     return spark.read.parquet(path).select(*RAW_COLUMNS, "origin")
 
 

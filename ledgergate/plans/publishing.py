@@ -72,12 +72,12 @@ def produce_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, damage = _new_topic(spark), Damage()
     publishing.produce(spark, topic, _load_size(spark, data_dir), damage=damage)
     folder = scratch_folder(spark, "chain")
-    outputs = GateOutputs.under(folder)
-    gating.ingest_and_gate(topic.stream(spark), child(folder, "raw"), child(folder, "checkpoint"), outputs)
+    raw, checkpoint = child(folder, "raw"), child(folder, "checkpoint")
+    stored = gating.ingest_and_gate(topic.stream(spark), raw, checkpoint, GateOutputs.under(folder))
     # On a folder topic the offset is the sequence number, which tells the fault that was drawn.
     fault = F.coalesce(damage.fault(F.col("kafka_offset")), F.lit("none"))
     return (
-        gating.read_verdicts(spark, outputs)
+        stored.verdicts()
         .groupBy(fault.alias("fault"), gate.outcome().alias("outcome"))
         .agg(F.count("*").alias("messages"))
     )

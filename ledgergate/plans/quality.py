@@ -104,7 +104,7 @@ def account_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which valid events came by batch, by topic or by both, and where the two disagree."""
-    return reconciliation.feed_against_stream(FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+    return reconciliation.feed_against_stream(FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir, spread=True))
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:

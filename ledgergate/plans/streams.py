@@ -20,7 +20,7 @@ GATE_INSTALMENTS = 3
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in send order through the streaming gate, restarting it in between."""
-    archive = MESSAGES.read(spark, data_dir)
+    archive = MESSAGES.read(spark, data_dir, spread=True)
     folder = scratch_folder(spark, "stream-gate")
     job = StreamGate(child(folder, "valid"), child(folder, "rejected"))
     cuts = even_cuts(archive, GATE_INSTALMENTS)
@@ -43,7 +43,7 @@ def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of faulty messages in sliding hours, with an alert above 30 percent."""
-    return _caught_up(RejectAlerts, MESSAGES.stream(spark, data_dir))
+    return _caught_up(RejectAlerts, MESSAGES.stream(spark, data_dir, spread=True))
 
 
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, file: str) -> int:
+    system, location = hadoop_path(spark, file)
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = hadoop_path(spark, path)
     system.mkdirs(location)

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgergate.operators.gate import side_by_side
 from ledgergate.sources import files
 
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
@@ -80,18 +81,40 @@ class GateOutputs:
     def under(cls, folder: str, file_format: str = "parquet") -> "GateOutputs":
         return cls(files.child(folder, "valid"), files.child(folder, "rejected"), file_format)
 
-    def write(self, valid: DataFrame, rejected: DataFrame, mode: str = "append") -> None:
+    def write(self, valid: DataFrame, rejected: DataFrame, mode: str = "append") -> "StoredOutputs":
         """Write the valid rows, then the rejected ones.
 
         The two writes are not one transaction. To rerun after a stop, overwrite, or use
         `jobs.deliveries.DeliveryGate`.
         """
-        files.require_apart(valid.sparkSession, self.valid_path, self.rejected_path)
-        for rows, path in ((valid, self.valid_path), (rejected, self.rejected_path)):
-            write_table(rows, path, mode, self.file_format, self.partition_by)
+        spark = valid.sparkSession
+        files.require_apart(spark, self.valid_path, self.rejected_path)
+        self.write_like(valid, self.valid_path, mode)
+        self.write_like(rejected, self.rejected_path, mode)
+        return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
-    def read_valid(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return read_table(spark, self.valid_path, schema, self.file_format)
+    def write_like(self, rows: DataFrame, path: str, mode: str) -> None:
+        """Write rows to any path in the format and layout of these outputs."""
+        write_table(rows, path, mode, self.file_format, self.partition_by)
 
-    def read_rejected(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return read_table(spark, self.rejected_path, schema, self.file_format)
+
+@dataclass(frozen=True)
+class StoredOutputs:
+    """Outputs that were written, with the schemas to read them back by."""
+
+    spark: SparkSession
+    outputs: GateOutputs
+    valid_schema: StructType
+    rejected_schema: StructType
+
+    def valid(self) -> DataFrame:
+        return self._read(self.outputs.valid_path, self.valid_schema)
+
+    def rejected(self) -> DataFrame:
+        return self._read(self.outputs.rejected_path, self.rejected_schema)
+
+    def verdicts(self) -> DataFrame:
+        return side_by_side(self.valid(), self.rejected())
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return read_table(self.spark, path, schema, self.outputs.file_format)

@@ -12,6 +12,8 @@ from ledgergate.sources import files
 
 # Bounds a micro-batch, and so the work that is lost and redone when a stream is stopped.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_BYTES_PER_TASK = 2**19
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,11 +44,24 @@ class Table:
     def path(self, data_dir: str) -> str:
         return files.child(data_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_parquet(spark, self.path(data_dir), self.schema)
-
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.schema)
+    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        """Ask for `spread` if costly work on each row follows, such as parsing JSON."""
+        rows = read_parquet(spark, self.path(data_dir), self.schema)
+        return self._on_all_cores(rows, data_dir) if spread else rows
+
+    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        rows = stream_parquet(spark, self.path(data_dir), self.schema)
+        return self._on_all_cores(rows, data_dir) if spread else rows
+
+    def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """Shuffle a lone file that is too small to have a row group for each core."""
+        spark, path = rows.sparkSession, self.path(data_dir)
+        cores = spark.sparkContext.defaultParallelism
+        size = files.size(spark, path) if files.is_file(spark, path) else 0
+        tasks = min(cores, size // MIN_BYTES_PER_TASK)
+        if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(tasks, self.schema.names[0])
 
 
 MESSAGES = Table("txn_messages", model.MESSAGES)

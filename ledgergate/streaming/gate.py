@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgergate.functions.checks import is_event_id
+from ledgergate.functions.cleaning import trimmed
 from ledgergate.model import MESSAGE_POSITION
 from ledgergate.operators import gate
-from ledgergate.operators.decode import decode_text
+from ledgergate.operators.decode import decode_text, parse_payloads
 from ledgergate.sources.batches import BATCH, BatchTable
 from ledgergate.sources.outputs import computed_once
 from ledgergate.streaming.arrivals import repeat_arrivals
@@ -32,8 +33,10 @@ class StreamGate:
 
     def start(self, messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         checked = gate.judge_fields(gate.clean_events(decode_text(messages).drop("is_object")))
+        event_id = trimmed(F.col("entries")["event_id"])
         # A malformed id is rejected as such, so it need not be remembered.
-        ids = checked.select(F.when(is_event_id(F.col("event_id")), F.col("event_id")).alias("event_id"))
+        remembered = F.when(is_event_id(event_id), event_id).alias("event_id")
+        ids = parse_payloads(messages).select(remembered)
         with_markers = checked.unionByName(repeat_arrivals(ids), allowMissingColumns=True)
         return start_batches(with_markers, self.write_batch, checkpoint, every)
 
