@@ -80,12 +80,14 @@ class BrokerTopic:
 
     `options` go to the connector, such as `startingOffsets`, `maxOffsetsPerTrigger` or
     `minPartitions`, which splits an overloaded partition over several tasks. A new stream starts
-    at the latest offsets unless told otherwise.
+    at the latest offsets unless told otherwise. `connector` can name another data source that has
+    the same options and columns.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._subscribed(use_utc(spark).read)
@@ -106,7 +108,7 @@ class BrokerTopic:
 
     def _connected(self, reader_or_writer):
         settings = {"kafka.bootstrap.servers": self.servers, **self.options}
-        return reader_or_writer.format("kafka").options(**settings)
+        return reader_or_writer.format(self.connector).options(**settings)
 
     def _subscribed(self, reader) -> DataFrame:
         records = self._connected(reader).option("subscribe", self.name).load()

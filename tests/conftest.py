@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from ledgergate.session import build_session
+from tests.awkward import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,16 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {}, parts=1)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as on a cluster, where no side is small enough to broadcast."""

@@ -4,7 +4,56 @@ import pytest
 
 from tests.definitions import DEFINED, QUERIES, assert_matches_definition
 
+# The queries that join, or that split hot keys. Their plans change with the shape of the data.
+SHAPE_DEPENDENT = [
+    "quality_gate_landed",
+    "gate_messages_text",
+    "incremental_gate",
+    "hold_bad_batches",
+    "replay_corrections",
+    "republish_gated_events",
+    "publish_outbox",
+    "enforce_contract",
+    "stream_ingest",
+    "rank_duplicates",
+    "duplicate_conflicts",
+    "resent_batches",
+    "account_reference_check",
+    "key_routing_audit",
+    "offset_gaps",
+    "ingest_lag",
+    "out_of_order_events",
+    "source_silences",
+    "event_status_history",
+    "match_reversals",
+    "duplicate_clusters",
+    "account_velocity",
+    "amount_outliers",
+    "amount_limits",
+]
+# The queries that promise rows, or take decisions, even when there is no input.
+NEVER_TRIVIAL = [
+    "gate_outcome_summary",
+    "rule_overlap",
+    "field_profile",
+    "contract_gate_disagreement",
+    "quality_gate",
+    "duplicate_clusters",
+    "amount_limits",
+    "stream_account_state",
+]
+
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_on_the_stored_tables(spark, data_dir, name):
     assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", SHAPE_DEPENDENT)
+def test_with_hot_keys_and_ties_and_nothing_broadcast(spark, awkward_dir, no_broadcast, name):
+    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", NEVER_TRIVIAL)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)
