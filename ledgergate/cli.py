@@ -87,6 +87,7 @@ def parser() -> argparse.ArgumentParser:
     command(chain, _topic_options, _ingest_options, _output_options)
 
     options = command(query)
+    options.epilog, options.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     options.add_argument("name", choices=sorted(catalog()), metavar="name")
     options.add_argument("data_dir")
     options.add_argument("--output", help="write Parquet here instead of showing the first rows")
@@ -98,6 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
+def _query_list() -> str:
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in catalog().items()}
+    return "\n".join(["queries:", *(f"  {name:28}{purpose}" for name, purpose in purposes.items())])
+
+
 def _topic_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="a folder, or with --servers a topic name")
     options.add_argument("--servers", help="the Kafka bootstrap servers")
