@@ -6,12 +6,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
-from ledgergate.jobs import gating, publishing
+from ledgergate.jobs import gating, publishing, raw_table
 from ledgergate.operators.synth import Damage, Traffic
 from ledgergate.plans import catalog
 from ledgergate.session import build_session
 from ledgergate.sources.outputs import GateOutputs, read_table, write_table
 from ledgergate.sources.topics import BrokerTopic, FolderTopic, Topic
+from ledgergate.streaming.gate import StreamGate
 from ledgergate.streaming.ingest import start_ingest
 from ledgergate.streaming.producer import start_producer
 from ledgergate.streaming.runner import run_to_end
@@ -29,6 +30,12 @@ def produce(spark: SparkSession, args: argparse.Namespace) -> None:
         publishing.produce(spark, _topic(args), args.count, traffic, damage)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the typed events of a table that keep the contract, and store the others."""
+    refused = publishing.publish_events(read_table(spark, args.input), _topic(args), args.sequence)
+    write_table(refused, args.refused)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a topic in the raw table."""
     run_to_end(start_ingest(_topic(args).stream(spark), args.raw, args.checkpoint, args.every))
@@ -45,6 +52,28 @@ def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     gating.ingest_and_gate(_topic(args).stream(spark), args.raw, args.checkpoint, _outputs(args))
 
 
+def stream_gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gate a topic's messages as they arrive, remembering ids across restarts."""
+    job = StreamGate(args.valid, args.rejected)
+    run_to_end(job.start(_topic(args).stream(spark), args.checkpoint, args.every))
+
+
+def dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the messages of a topic that hold no event."""
+    raw_table.write_dead_letters(_topic(args).read(spark), args.output)
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the raw table, adding the messages of a topic that it lacks."""
+    raw_table.backfill(spark, args.raw, _topic(args).read(spark), args.output)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the raw table into few files per day, and show the control totals of the last days."""
+    totals = raw_table.compact(spark, args.raw, args.output)
+    totals.orderBy("landed_day", ascending=False).show()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     result = catalog()[args.name](spark, args.data_dir)
@@ -55,17 +84,49 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser(prog="ledgergate")
-    commands = root.add_subparsers(required=True)
+    root = argparse.ArgumentParser(
+        prog="ledgergate",
+        fromfile_prefix_chars="@",
+        epilog="@FILE reads further arguments from a file, one on each line.",
+    )
+    commands = root.add_subparsers(required=True, metavar="command")
 
-    def command(run, *option_groups) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    def command(run, *option_groups, folders: Sequence[str] = ()) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
+        for folder in folders:
+            options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         for add_options in option_groups:
             add_options(options)
         return options
 
-    options = command(produce, _topic_options)
+    outputs = ["valid", "rejected"]
+    command(produce, _topic_options, _traffic_options)
+    command(publish, _topic_options, _sequence_option, folders=["input", "refused"])
+    command(ingest, _topic_options, _interval_option, folders=["raw", "checkpoint"])
+    command(gate, _gate_options, _format_option, folders=["input", *outputs])
+    command(chain, _topic_options, _format_option, folders=["raw", "checkpoint", *outputs])
+    command(stream_gate, _topic_options, _interval_option, folders=["checkpoint", *outputs])
+    command(dead_letters, _topic_options, folders=["output"])
+    command(backfill, _topic_options, folders=["raw", "output"])
+    command(compact, folders=["raw", "output"])
+    command(query, _query_options)
+    return root
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = parser().parse_args(arguments)
+    args.run(build_session(), args)
+
+
+def _topic_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--topic", required=True, help="a folder, or with --servers a topic name")
+    options.add_argument("--servers", help="the Kafka bootstrap servers")
+    options.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
+
+
+def _traffic_options(options: argparse.ArgumentParser) -> None:
     amount = options.add_mutually_exclusive_group(required=True)
     amount.add_argument("--count", type=int, help="publish this many events at once")
     amount.add_argument("--checkpoint", help="publish until stopped, resuming from this folder")
@@ -75,52 +136,33 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--start", type=_utc_time, default=datetime.now(timezone.utc))
     options.add_argument("--seed", type=int, default=0, help="the same seed gives the same ids")
 
-    options = command(ingest, _topic_options, _ingest_options)
-    options.add_argument("--every", help='run until stopped, at an interval such as "10 seconds"')
-
-    options = command(gate, _output_options)
-    options.add_argument("--input", required=True)
-    options.add_argument("--input-format", default="parquet")
-    options.add_argument("--mode", choices=SAVE_MODES, default="append")
-    options.add_argument("--tie-break", nargs="*", default=[], help="columns that identify a row")
-
-    command(chain, _topic_options, _ingest_options, _output_options)
 
-    options = command(query)
-    options.epilog, options.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
-    options.add_argument("name", choices=sorted(catalog()), metavar="name")
-    options.add_argument("data_dir")
-    options.add_argument("--output", help="write Parquet here instead of showing the first rows")
-    return root
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = parser().parse_args(arguments)
-    args.run(build_session(), args)
+def _sequence_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--sequence", default="outbox_id", help="the column that numbers the rows")
 
 
-def _query_list() -> str:
-    purposes = {name: run.__doc__.splitlines()[0] for name, run in catalog().items()}
-    return "\n".join(["queries:", *(f"  {name:28}{purpose}" for name, purpose in purposes.items())])
+def _interval_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--every", help='run until stopped, at an interval such as "10 seconds"')
 
 
-def _topic_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--topic", required=True, help="a folder, or with --servers a topic name")
-    options.add_argument("--servers", help="the Kafka bootstrap servers")
-    options.add_argument(
-        "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="for the connector"
-    )
+def _gate_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--input-format", default="parquet")
+    options.add_argument("--mode", choices=SAVE_MODES, default="append")
+    options.add_argument("--tie-break", nargs="*", default=[], help="columns that identify a row")
 
 
-def _ingest_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--raw", required=True, help="the raw table's folder")
-    options.add_argument("--checkpoint", required=True)
+def _format_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--format", default="parquet", help="the file format of both outputs")
 
 
-def _output_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--valid", required=True)
-    options.add_argument("--rejected", required=True)
-    options.add_argument("--format", default="parquet")
+def _query_options(options: argparse.ArgumentParser) -> None:
+    queries = catalog()
+    options.add_argument("name", choices=sorted(queries), metavar="name")
+    options.add_argument("data_dir")
+    options.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    purposes = [f"  {name:28}{run.__doc__.splitlines()[0]}" for name, run in queries.items()]
+    options.epilog = "\n".join(["queries:", *purposes])
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
 
 
 def _topic(args: argparse.Namespace) -> Topic:

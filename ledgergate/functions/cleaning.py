@@ -33,7 +33,8 @@ def padded_to_cents(amount: Column) -> Column:
 def amount_text(amount: Column) -> Column:
     """Most amounts are tidy already, and one match is cheaper than four rewrites."""
     text = amount.cast("string")
-    return F.when(text.rlike(r"^\d++\.\d\d\z"), text).otherwise(padded_to_cents(without_currency(text)))
+    is_tidy = text.rlike(r"^\d++\.\d\d\z")
+    return F.when(is_tidy, text).otherwise(padded_to_cents(without_currency(text)))
 
 
 # event_ts is absent on purpose: it is judged and passed on exactly as it came.

@@ -40,5 +40,7 @@ class Draws:
         never share one.
         """
         unique, filler = (F.lpad(F.hex(self.bits(f"{label}/{half}")), 16, "0") for half in "ab")
-        digits = F.concat(self.choice(f"{label}/variant", "89ab"), F.lower(F.concat(unique, filler)))
-        return F.regexp_replace(digits, r"(.)(.{8})(.{4})(.{3})(.{3})(.{12})..", "$2-$3-4$4-$1$5-$6")
+        variant = self.choice(f"{label}/variant", "89ab")
+        digits = F.lower(F.concat(variant, unique, filler))
+        groups = r"(.)(.{8})(.{4})(.{3})(.{3})(.{12}).."
+        return F.regexp_replace(digits, groups, "$2-$3-4$4-$1$5-$6")

@@ -57,7 +57,8 @@ def plain_digits(number: Column) -> Column:
     """A JSON number without exponent or trailing zeros: `-1.250e2` becomes `-125`."""
     whole = F.regexp_extract(number, r"\d+", 0)
     digits = F.concat(whole, F.regexp_extract(number, r"\.(\d+)", 1))
-    exponent = F.coalesce(F.regexp_substr(number, F.lit(r"(?<=[eE]).+")), F.lit("0")).try_cast("int")
+    exponent_text = F.regexp_substr(number, F.lit(r"(?<=[eE]).+"))
+    exponent = F.coalesce(exponent_text, F.lit("0")).try_cast("int")
     point = F.length(whole) + exponent
     padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), exponent))
     with_point = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, F.lit(0))

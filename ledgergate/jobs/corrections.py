@@ -30,8 +30,8 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
         field: F.when(fix.isNotNull(), fix["new_value"]).otherwise(F.col(field))
         for field, fix in fix_of.items()
     }
-    corrected = sum(fix.isNotNull().cast("int") for fix in fix_of.values())
-    return rows.join(fixes, "row_id").withColumns({**values, "fields_corrected": corrected}).drop("_fixes")
+    values["fields_corrected"] = sum(fix.isNotNull().cast("int") for fix in fix_of.values())
+    return rows.join(fixes, "row_id").withColumns(values).drop("_fixes")
 
 
 def replay_corrections(
@@ -55,10 +55,10 @@ def replay_corrections(
     old_reasons = rejected.select("row_id", F.col("reason_code").alias("old_reason"))
     corrected = materialize(apply_corrections(feed, corrections).join(old_reasons, "row_id"))
     owners = valid.select("event_id", F.col("row_id").alias("owner_row_id"))
-    judged = lookup(
-        gate.judge(corrected, ["row_id"]), owners, ["event_id"], ["row_id"], like=gate.clean_events(corrected)
-    )
-    verdicts = materialize(gate.reject_as_duplicate(judged, F.col("owner_row_id") != F.col("row_id")))
+    judged = gate.judge(corrected, ["row_id"])
+    judged = lookup(judged, owners, ["event_id"], ["row_id"], like=gate.clean_events(corrected))
+    id_is_taken = F.col("owner_row_id") != F.col("row_id")
+    verdicts = materialize(gate.reject_as_duplicate(judged, id_is_taken))
 
     untouched = rejected.join(verdicts, "row_id", "left_anti")
     failing = untouched.unionByName(gate.rejected_rows(verdicts).drop(*BOOKKEEPING))

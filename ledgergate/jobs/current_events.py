@@ -25,7 +25,9 @@ def merge_events(target: DataFrame, changes: DataFrame) -> DataFrame:
     stored = target.select(*FIELDS, F.lit(True).alias("stored"), F.lit(None).alias("row_id"))
     incoming = changes.select(*FIELDS, F.lit(False).alias("stored"), "row_id")
     action = (
-        F.when(F.col("latest.stored"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
+        F.when(F.col("latest.stored"), "kept")
+        .when(F.col("existed"), "updated")
+        .otherwise("inserted")
     )
     return (
         stored.unionByName(incoming)

@@ -101,9 +101,8 @@ def gate_and_hold(
         report = materialize(_delivery_report(judged, tolerated))
         decisions = report.select("batch_id", "held")
         valid = lookup(gate.valid_rows(judged), decisions, ["batch_id"], ["row_id"], like=feed)
-        held, published = (valid.where(F.col("held") == flag).drop("held") for flag in (True, False))
-        outputs.write_like(held, quarantine_path, mode)
-        outputs.write(published, gate.rejected_rows(judged), mode)
+        outputs.write_like(valid.where("held").drop("held"), quarantine_path, mode)
+        outputs.write(valid.where("not held").drop("held"), gate.rejected_rows(judged), mode)
     return report
 
 

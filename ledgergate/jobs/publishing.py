@@ -22,8 +22,9 @@ def produce(
     traffic: Traffic = Traffic(),
     damage: Damage = Damage(),
 ) -> None:
-    """Generate `count` events, damage a share of them and publish them all."""
-    topic.publish(synth.produce_messages(synth.sequence_numbers(spark, count), traffic, damage), "seq")
+    """Generate `count` events, damage a share of them and add them all to the topic."""
+    numbers = synth.sequence_numbers(spark, count, topic.next_sequence(spark))
+    topic.publish(synth.produce_messages(numbers, traffic, damage), "seq")
 
 
 def republish(feed: DataFrame, valid_topic: Topic, rejected_topic: Topic) -> None:

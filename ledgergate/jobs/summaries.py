@@ -112,5 +112,6 @@ def _block(block_count: int) -> Column:
 def _mask(word: str) -> Column:
     """The id's two bits in a word. A shift uses only the lowest six bits of its distance."""
     one = F.lit(1).cast("long")
-    first, second = (F.call_function("shiftleft", one, F.hash("event_id", F.lit(word), F.lit(n))) for n in (0, 1))
+    distances = [F.hash("event_id", F.lit(word), F.lit(number)) for number in (0, 1)]
+    first, second = (F.call_function("shiftleft", one, distance) for distance in distances)
     return first.bitwiseOR(second)

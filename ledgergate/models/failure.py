@@ -49,7 +49,8 @@ class FailureModel:
         return cls(intercept.item(), tuple(block.tolist() for block in weights))
 
     def probability(self) -> Column:
-        terms = [F.lit(weights)[feature.column()] for feature, weights in zip(FEATURES, self.weights)]
+        weighted = zip(FEATURES, self.weights)
+        terms = [F.lit(weights)[feature.column()] for feature, weights in weighted]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
@@ -69,12 +70,12 @@ def score_later_events(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the events first loaded before the cutoff and score the others."""
     events = materialize(settled_events(history))
     is_past = F.col("loaded_at") < cutoff
-    model = FailureModel.fit(events.where(is_past))
-    return events.where(~is_past).select("event_id", "failed", model.probability().alias("failure_probability"))
+    risk = FailureModel.fit(events.where(is_past)).probability().alias("failure_probability")
+    return events.where(~is_past).select("event_id", "failed", risk)
 
 
 def _penalised_logit(design, trials, successes, penalties) -> np.ndarray:
-    """Newton's method. Steps are kept short, since a full one can overshoot far from the optimum."""
+    """Newton's method in short steps, since a full one can overshoot far from the optimum."""
     weights = np.zeros(design.shape[1])
     for _ in range(NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-design @ weights))

@@ -27,11 +27,17 @@ class Feature:
 
 
 def word_feature(field: str, words: Sequence[str]) -> Feature:
-    return Feature(f"{field}_number", len(words) + 1, lambda: F.array_position(F.lit(list(words)), F.col(field)))
+    def place() -> Column:
+        return F.array_position(F.lit(list(words)), F.col(field))
+
+    return Feature(f"{field}_number", len(words) + 1, place)
 
 
 def hour_feature(name: str, hours_per_level: int) -> Feature:
-    return Feature(name, 24 // hours_per_level + 1, lambda: F.floor(F.hour("event_ts") / hours_per_level) + 1)
+    def part_of_day() -> Column:
+        return F.floor(F.hour("event_ts") / hours_per_level) + 1
+
+    return Feature(name, 24 // hours_per_level + 1, part_of_day)
 
 
 TYPE = word_feature("event_type", EVENT_TYPES)

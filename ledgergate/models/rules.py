@@ -8,7 +8,7 @@ share, of which there can be only so many.
 from dataclasses import dataclass
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgergate.model import EVENT_TYPES, FIELDS, SOURCES
@@ -40,33 +40,48 @@ def learn_rules(accepted: DataFrame, min_share: float = 0.01, tail: float = 0.00
     total = accepted.count()
     if not total:
         return []
-    return [*_form_rules(accepted, min_share * total), *_range_rules(accepted, tail), *_source_rules(accepted, min_share)]
+    return [
+        *_form_rules(accepted, min_share * total),
+        *_range_rules(accepted, tail),
+        *_source_rules(accepted, min_share),
+    ]
 
 
 def suggest_rules(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The learned rules, each with the accepted entries and valid feed rows that would break it."""
-    accepted = materialize(entries(history, *FIELDS, F.col("loaded_at").alias("arrived_at")).drop("entry_id"))
+    loaded = entries(history, *FIELDS, F.col("loaded_at").alias("arrived_at"))
+    accepted = materialize(loaded.drop("entry_id").withColumn("side", F.lit("history")))
     valid = gate.with_instants(gate.accepted_events(feed, ["row_id"], [*FIELDS, "received_at"]))
-    incoming = valid.select(*FIELDS, F.col("received_at").alias("arrived_at"))
-    rows = accepted.withColumn("side", F.lit("history")).unionByName(incoming.withColumn("side", F.lit("feed")))
-
-    def trial(rule: Rule):
-        applies = F.col("event_type") == rule.event_type if rule.event_type else F.lit(True)
-        counts = []
-        for side in ("history", "feed"):
-            judged = applies & (F.col("side") == side)
-            counts.append(F.count_if(judged).alias(f"{side}_rows"))
-            counts.append(F.count_if(judged & ~F.expr(rule.condition)).alias(f"{side}_violations"))
-        described = {"rule_kind": rule.kind, "event_type": rule.event_type or "ALL", "condition": rule.condition}
-        return F.struct(*[F.lit(text).alias(name) for name, text in described.items()], *counts)
-
+    incoming = valid.select(
+        *FIELDS, F.col("received_at").alias("arrived_at"), F.lit("feed").alias("side")
+    )
     rules = learn_rules(accepted)
-    trials = F.array(*map(trial, rules or [Rule("none", None, "true")]))
-    return rows.agg(trials.alias("trials")).select(F.inline("trials")).limit(len(rules))
+    # With nothing learned, a rule that is then left out still gives the report its columns.
+    trials = F.array(*map(_trial, rules or [Rule("none", None, "true")]))
+    counted = accepted.unionByName(incoming).agg(trials.alias("trials"))
+    return counted.select(F.inline("trials")).limit(len(rules))
+
+
+def _trial(rule: Rule) -> Column:
+    """The rule, and for each side the rows that it applies to and those that break it."""
+    applies = F.col("event_type") == rule.event_type if rule.event_type else F.lit(True)
+    columns = [
+        F.lit(rule.kind).alias("rule_kind"),
+        F.lit(rule.event_type or "ALL").alias("event_type"),
+        F.lit(rule.condition).alias("condition"),
+    ]
+    for side in ("history", "feed"):
+        judged = applies & (F.col("side") == side)
+        columns.append(F.count_if(judged).alias(f"{side}_rows"))
+        columns.append(F.count_if(judged & ~F.expr(rule.condition)).alias(f"{side}_violations"))
+    return F.struct(*columns)
 
 
 def _form_rules(accepted: DataFrame, min_rows: float) -> list[Rule]:
-    forms = [F.struct(F.lit(kind).alias("kind"), F.expr(form).alias("value")) for kind, form in FORMS.items()]
+    forms = [
+        F.struct(F.lit(kind).alias("kind"), F.expr(form).alias("value"))
+        for kind, form in FORMS.items()
+    ]
     common = (
         accepted.select(F.inline(F.array(*forms)))
         .groupBy("kind", "value")
@@ -75,30 +90,34 @@ def _form_rules(accepted: DataFrame, min_rows: float) -> list[Rule]:
         .collect()
     )
     allowed = {kind: sorted(row.value for row in common if row.kind == kind) for kind in FORMS}
-    return [Rule(kind, None, _one_of(FORMS[kind], values)) for kind, values in allowed.items() if values]
+    return [
+        Rule(kind, None, _one_of(FORMS[kind], values)) for kind, values in allowed.items() if values
+    ]
 
 
 def _range_rules(accepted: DataFrame, tail: float) -> list[Rule]:
-    def ends(value: str):
+    def ends(value: str) -> Column:
         return F.percentile_approx(F.expr(value), [tail, 1 - tail], QUANTILE_ACCURACY)
 
     youngest, oldest = accepted.agg(ends(AGE_HOURS)).first()[0]
-    known = accepted.where(F.col("event_type").isin(*EVENT_TYPES))
-    amounts = sorted(known.groupBy("event_type").agg(ends("amount")).collect())
-    return [
-        Rule("event_age", None, f"{AGE_HOURS} between {floor(youngest)} and {ceil(oldest)}"),
-        *[Rule("amount_range", kind, f"amount between {low} and {high}") for kind, (low, high) in amounts],
-    ]
+    rules = [Rule("event_age", None, f"{AGE_HOURS} between {floor(youngest)} and {ceil(oldest)}")]
+    for event_type, (low, high) in _per_known_type(accepted, ends("amount")):
+        rules.append(Rule("amount_range", event_type, f"amount between {low} and {high}"))
+    return rules
 
 
 def _source_rules(accepted: DataFrame, min_share: float) -> list[Rule]:
     shares = [F.avg((F.col("source") == source).cast("int")) for source in SOURCES]
+    rules = []
+    for event_type, *used in _per_known_type(accepted, *shares):
+        if usual := [source for source, share in zip(SOURCES, used) if share >= min_share]:
+            rules.append(Rule("allowed_sources", event_type, _one_of("source", usual)))
+    return rules
+
+
+def _per_known_type(accepted: DataFrame, *aggregates: Column) -> list[Row]:
     known = accepted.where(F.col("event_type").isin(*EVENT_TYPES))
-    allowed = {
-        kind: [source for source, share in zip(SOURCES, used) if share >= min_share]
-        for kind, *used in sorted(known.groupBy("event_type").agg(*shares).collect())
-    }
-    return [Rule("allowed_sources", kind, _one_of("source", sources)) for kind, sources in allowed.items() if sources]
+    return sorted(known.groupBy("event_type").agg(*aggregates).collect())
 
 
 def _one_of(value: str, texts: list[str]) -> str:

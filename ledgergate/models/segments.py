@@ -25,7 +25,10 @@ SETTLED = 0.005
 def account_profiles(history: DataFrame, min_entries: int = 5) -> DataFrame:
     """Each account's number of `entries` and the share of each event type among them."""
     kind = F.col("event_type")
-    shares = [(F.count_if(kind == word) / F.count("*")).alias(name) for name, word in zip(SHARES, EVENT_TYPES)]
+    shares = [
+        (F.count_if(kind == word) / F.count("*")).alias(name)
+        for name, word in zip(SHARES, EVENT_TYPES)
+    ]
     return (
         entries(history.where(kind.isin(*EVENT_TYPES)), "account_id", kind)
         .groupBy("account_id")
@@ -38,7 +41,8 @@ def segment_accounts(history: DataFrame, segments: int = 4, seed: int = 0) -> Da
     """Each account's `segment`, and its `distance` from the mean profile of that segment."""
     profiles = materialize(account_profiles(history))
     accounts = profiles.count()
-    centres = _starting_centres(_sample(profiles, accounts, seed), segments, np.random.default_rng(seed))
+    sample = _sample(profiles, accounts, seed)
+    centres = _starting_centres(sample, segments, np.random.default_rng(seed))
     while True:
         assigned = profiles.withColumn("segment", _nearest(centres))
         means = _segment_means(assigned, centres)
@@ -49,7 +53,8 @@ def segment_accounts(history: DataFrame, segments: int = 4, seed: int = 0) -> Da
 
 
 def _sample(profiles: DataFrame, accounts: int, seed: int) -> np.ndarray:
-    chosen = Draws(F.col("account_id"), seed).chance("seeding", min(1.0, SAMPLE_SIZE / max(accounts, 1)))
+    fraction = min(1.0, SAMPLE_SIZE / max(accounts, 1))
+    chosen = Draws(F.col("account_id"), seed).chance("seeding", fraction)
     rows = profiles.where(chosen).select(*SHARES).take(2 * SAMPLE_SIZE)
     return np.array(sorted(rows) or [[0.0] * len(SHARES)])
 
@@ -73,7 +78,8 @@ def _starting_centres(points: np.ndarray, segments: int, random: np.random.Gener
             centres = means
         return centres
 
-    return min((one_try() for _ in range(TRIES)), key=lambda centres: squared(centres).min(axis=1).sum())
+    tries = [one_try() for _ in range(TRIES)]
+    return min(tries, key=lambda centres: squared(centres).min(axis=1).sum())
 
 
 def _segment_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -86,9 +92,10 @@ def _segment_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    return F.array(
-        *[sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre)) for centre in centres.tolist()]
-    )
+    def from_centre(centre: list[float]) -> Column:
+        return sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
+
+    return F.array(*map(from_centre, centres.tolist()))
 
 
 def _nearest(centres: np.ndarray) -> Column:

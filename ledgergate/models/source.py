@@ -30,7 +30,8 @@ def suggest_sources(history: DataFrame, landed: DataFrame) -> DataFrame:
     """The likeliest source and its probability for each landed position with a known type."""
     features = [TYPE.column(), AMOUNT_BAND.column(), HOUR.column()]
     known = history.where(F.col("source").isin(*SOURCES))
-    training = materialize(entries(known, "account_id", *features, SOURCE.column()).drop("entry_id"))
+    training = entries(known, "account_id", *features, SOURCE.column())
+    training = materialize(training.drop("entry_id"))
     prior = _shares_by_type(training)
 
     events = landed.where(F.col("event_type").isin(*EVENT_TYPES)).select(
@@ -48,10 +49,11 @@ def suggest_sources(history: DataFrame, landed: DataFrame) -> DataFrame:
         return scaled
 
     best = F.array_max("odds")
+    likeliest = F.element_at(F.lit(list(SOURCES)), F.array_position("odds", best).cast("int"))
     return rows.withColumn("odds", F.array(*map(odds, PLACES))).select(
         *LANDED_POSITION,
         "source",
-        F.element_at(F.lit(list(SOURCES)), F.array_position("odds", best).cast("int")).alias("suggested_source"),
+        likeliest.alias("suggested_source"),
         (best / sum(F.col("odds")[place] for place in PLACES)).alias("confidence"),
     )
 
@@ -71,8 +73,9 @@ def _shares_by_type(training: DataFrame) -> Column:
 
 def _lifts(training: DataFrame, keys: Sequence[str], doubt: float, name: str) -> DataFrame:
     """For each key and source, the entries seen over those that the types alone would predict."""
-    lifts = [
-        (F.count_if(F.col(SOURCE.name) == place + 1) + doubt) / (F.sum(F.col("prior")[place]) + doubt)
-        for place in PLACES
-    ]
-    return training.groupBy(*keys).agg(F.array(*lifts).alias(name))
+
+    def lift(place: int) -> Column:
+        seen, predicted = F.count_if(F.col(SOURCE.name) == place + 1), F.sum(F.col("prior")[place])
+        return (seen + doubt) / (predicted + doubt)
+
+    return training.groupBy(*keys).agg(F.array(*map(lift, PLACES)).alias(name))

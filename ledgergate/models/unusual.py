@@ -28,22 +28,31 @@ def score_events(history: DataFrame) -> DataFrame:
     """Each event with its four surprises, their sum `score`, the largest of them, and a `rank`."""
     features = [feature.column() for feature in CHOICES.values()]
     size = F.log1p(F.abs("amount")).alias("size")
-    events = materialize(first_entries(history, "account_id", "event_type", "source", "amount").select(*SHOWN, *features, size))
+    firsts = first_entries(history, "account_id", "event_type", "source", "amount")
+    events = materialize(firsts.select(*SHOWN, *features, size))
     everyone = events.agg(*_habits()).first()
     accounts = events.groupBy("account_id").agg(F.struct(*_habits()).alias("habits"))
 
     surprises = {name: _choice_surprise(feature, everyone) for name, feature in CHOICES.items()}
     surprises["amount"] = _amount_surprise(everyone)
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    largest = F.greatest(*[F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()])
-    scored = materialize(
+    causes = [
+        F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()
+    ]
+    scored = (
         lookup(events, accounts, ["account_id"], ["event_id"])
-        .select(*SHOWN, *[surprise.alias(f"{name}_surprise") for name, surprise in surprises.items()])
-        .withColumns({"main_cause": largest["name"], "score": F.round(sum(parts.values()), 9)})
+        .select(*SHOWN, *[value.alias(f"{name}_surprise") for name, value in surprises.items()])
+        .withColumn("main_cause", F.greatest(*causes)["name"])
+        .withColumn("score", F.round(sum(parts.values()), 9))
     )
-    ordered = scored.withColumns({"_all": F.lit(0), "_usualness": -F.col("score")})
-    ranked = SlicedWindow(ordered, ["_all"], ["_usualness", "event_id"]).measure(ordered, rank=sliced.position())
-    return ranked.select(*scored.columns, "rank")
+    return _ranked(materialize(scored))
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """One ranking of all events, which the sliced window spreads like any other hot key."""
+    rows = scored.withColumns({"_all": F.lit(0), "_usualness": -F.col("score")})
+    ranking = SlicedWindow(rows, ["_all"], ["_usualness", "event_id"])
+    return ranking.measure(rows, rank=sliced.position()).select(*scored.columns, "rank")
 
 
 def _habits() -> list[Column]:
@@ -76,8 +85,10 @@ def _amount_surprise(everyone: Row) -> Column:
 
     def moment(name: str, own: Column) -> Column:
         common = F.lit(everyone[name])[kind] / F.lit(everyone[TYPE.name])[kind]
-        return (F.col("habits")[name][kind] - own + BORROWED_EVENTS * common) / (others + BORROWED_EVENTS)
+        of_others = F.col("habits")[name][kind] - own
+        return (of_others + BORROWED_EVENTS * common) / (others + BORROWED_EVENTS)
 
     mean = moment("sizes", size)
     variance = F.greatest(moment("squares", size * size) - mean * mean, F.lit(MIN_VARIANCE))
-    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / DEGREES_OF_FREEDOM)
+    squared_deviations = (size - mean) ** 2 / variance
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_deviations / DEGREES_OF_FREEDOM)

@@ -5,10 +5,11 @@ week's own average as far as those averages differ from that by more than noise
 the first aggregation there is one row per hour of a fixed span, so the windows here are small.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgergate.functions.times import HOUR, slot
+from ledgergate.sources.scratch import materialize
 
 WEEK = 168
 LEARNING_HOURS = 8 * WEEK
@@ -23,64 +24,77 @@ MEDIAN_TO_SPREAD = 1.4826
 
 def hourly_counts(messages: DataFrame, hours: int) -> DataFrame:
     """`messages` for each `hour` of the topic's last `hours`, and its `age` before the latest."""
-    counts = messages.groupBy(slot("msg_timestamp", HOUR).alias("hour")).agg(F.count("*").alias("messages"))
-    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    grid = span.select("first", "last", F.explode(F.sequence(F.col("last") - hours + 1, "last")).alias("hour"))
+    hour, last = F.col("hour"), F.col("last")
+    counts = materialize(messages.groupBy(slot("msg_timestamp", HOUR).alias("hour")).count())
+    span = counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    grid = span.withColumn("hour", F.explode(F.sequence(last - hours + 1, last)))
     return grid.join(counts, "hour", "left").select(
-        "hour",
-        (F.col("last") - F.col("hour")).alias("age"),
-        (F.col("hour") >= F.col("first")).alias("topic_existed"),
-        F.coalesce("messages", F.lit(0)).alias("messages"),
+        hour,
+        (last - hour).alias("age"),
+        (hour >= F.col("first")).alias("topic_existed"),
+        F.coalesce("count", F.lit(0)).alias("messages"),
     )
 
 
 def forecast_recent_hours(messages: DataFrame, recent_hours: int = 72) -> DataFrame:
     """The last hours with their count, a forecast from earlier hours only, and its range."""
-    hour, past, expected = F.col("hour"), F.col("past"), F.col("expected")
+    count, is_recent = F.col("messages"), F.col("age") < recent_hours
+    hours = (
+        hourly_counts(messages, recent_hours + LEARNING_HOURS)
+        .repartition(1)
+        .withColumn("past", F.when(F.col("topic_existed") & ~is_recent, count))
+    )
+    centre, reach = F.sqrt(F.col("expected") + ANSCOMBE), Z_95 * F.col("spread")
+    lowest = F.greatest(centre - reach, F.lit(0.0)) ** 2 - ANSCOMBE
+    return (
+        _with_spread(_with_forecast(hours))
+        .where(is_recent)
+        .select(
+            F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
+            count,
+            "expected",
+            F.greatest(lowest, F.lit(0.0)).alias("lower_bound"),
+            ((centre + reach) ** 2 - ANSCOMBE).alias("upper_bound"),
+        )
+        .withColumn("unusual", ~count.between(F.col("lower_bound"), F.col("upper_bound")))
+    )
+
+
+def _with_forecast(hours: DataFrame) -> DataFrame:
+    """Add `expected`, and the `trust` that it puts in each hour of the week's own average."""
+    hour, past = F.col("hour"), F.col("past")
+    rhythm, pattern, own = F.col("rhythm"), F.col("pattern"), F.col("own")
     everything = Window.partitionBy()
-    hour_of_day, hour_of_week = (Window.partitionBy(F.pmod(hour, F.lit(period))) for period in (24, WEEK))
+    hour_of_day = Window.partitionBy(F.pmod(hour, F.lit(24)))
+    hour_of_week = Window.partitionBy(F.pmod(hour, F.lit(WEEK)))
     weekday = Window.partitionBy(F.pmod(F.floor(hour / 24), F.lit(7)))
     weight = F.when(past.isNotNull(), F.pow(0.5, F.col("age") / HALF_LIFE_HOURS))
 
-    def mean(value: Column, window) -> Column:
+    def mean(value: Column, window: WindowSpec) -> Column:
         return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
 
-    rhythm, pattern, own = F.col("rhythm"), F.col("pattern"), F.col("own")
+    averages = {
+        "rhythm": F.coalesce(mean(past, hour_of_day), mean(past, everything), F.lit(0.0)),
+        "own": mean(past, hour_of_week),
+        "noise": F.var_samp(past).over(hour_of_week) / F.count(past).over(hour_of_week),
+    }
     day_factor = F.try_divide(mean(past, weekday), mean(rhythm, weekday))
-    noise = F.avg("noise").over(everything)
-    trust = F.greatest(1 - F.try_divide(noise, F.avg((own - pattern) ** 2).over(everything)), F.lit(0.0))
-    error = F.abs(F.sqrt(past + ANSCOMBE) - F.sqrt(expected + ANSCOMBE))
-    # Errors on the hours learned from are too small by as much as errors on new hours are larger.
-    weeks = F.greatest(F.count(past).over(everything) / WEEK, F.lit(2.0))
-    optimism = F.sqrt((weeks + F.col("trust")) / (weeks - F.col("trust")))
-    spread = F.greatest(MEDIAN_TO_SPREAD * F.median(error).over(everything) * optimism, F.lit(POISSON_SPREAD))
-    low, high = (F.sqrt(expected + ANSCOMBE) + side * Z_95 * F.col("spread") for side in (-1, 1))
-
-    learned = F.col("topic_existed") & (F.col("age") >= recent_hours)
-    fitted = (
-        hourly_counts(messages, recent_hours + LEARNING_HOURS)
-        .repartition(1)
-        .withColumn("past", F.when(learned, F.col("messages")))
-        .withColumns(
-            {
-                "rhythm": F.coalesce(mean(past, hour_of_day), mean(past, everything), F.lit(0.0)),
-                "own": mean(past, hour_of_week),
-                "noise": F.var_samp(past).over(hour_of_week) / F.count(past).over(hour_of_week),
-            }
-        )
+    departure = F.avg((own - pattern) ** 2).over(everything)
+    explained_by_noise = F.try_divide(F.avg("noise").over(everything), departure)
+    return (
+        hours.withColumns(averages)
         .withColumn("pattern", rhythm * F.coalesce(day_factor, F.lit(1.0)))
-        .withColumn("trust", trust)
+        .withColumn("trust", F.greatest(1 - explained_by_noise, F.lit(0.0)))
         .withColumn("expected", pattern + F.coalesce(F.col("trust") * (own - pattern), F.lit(0.0)))
-        .withColumn("spread", spread)
-    )
-    return (
-        fitted.where(F.col("age") < recent_hours)
-        .select(
-            F.timestamp_micros(hour * HOUR).alias("hour_start"),
-            "messages",
-            expected,
-            F.greatest(F.greatest(low, F.lit(0.0)) ** 2 - ANSCOMBE, F.lit(0.0)).alias("lower_bound"),
-            (high**2 - ANSCOMBE).alias("upper_bound"),
-        )
-        .withColumn("unusual", ~F.col("messages").between(F.col("lower_bound"), F.col("upper_bound")))
     )
+
+
+def _with_spread(hours: DataFrame) -> DataFrame:
+    """Add the standard deviation of a forecast's error, on the scale of square roots."""
+    past, trust, everything = F.col("past"), F.col("trust"), Window.partitionBy()
+    error = F.abs(F.sqrt(past + ANSCOMBE) - F.sqrt(F.col("expected") + ANSCOMBE))
+    # Errors on the hours learned from are too small by as much as errors on new hours are larger.
+    weeks = F.greatest(F.count(past).over(everything) / WEEK, F.lit(2.0))
+    optimism = F.sqrt((weeks + trust) / (weeks - trust))
+    spread = MEDIAN_TO_SPREAD * F.median(error).over(everything) * optimism
+    return hours.withColumn("spread", F.greatest(spread, F.lit(POISSON_SPREAD)))

@@ -45,8 +45,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("vertex")) for end in "ab"]
-    neighbours = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ranked).alias("best"))
-    return materialize(neighbours.groupBy("vertex").agg(F.min("best")["vertex"].alias("component")))
+    least = F.min(F.least(*ranked))["vertex"].alias("component")
+    ends = edges.withColumn("vertex", F.explode(F.array("a", "b")))
+    return materialize(ends.groupBy("vertex").agg(least))
 
 
 def _mapped(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ def conforming_fields() -> dict[str, Column]:
     an id, a word or a time.
     """
     text = decode.text_fields()
+    time = text["event_ts"]
     kept = {
         **_text_rules(text),
-        "event_ts": checks.matches(text["event_ts"], DATE_AND_TIME) & checks.is_time(text["event_ts"]),
+        "event_ts": checks.matches(time, DATE_AND_TIME) & checks.is_time(time),
         "amount": checks.matches(text["amount"], AMOUNT_TEXT),
     }
     kept["account_id"] &= decode.json_type("account_id") == "string"

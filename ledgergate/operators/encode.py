@@ -26,7 +26,8 @@ def fields_as_text() -> dict[str, Column]:
 def canonical_payload(fields: dict[str, Column], schema_version: Column) -> Column:
     """The payload of an event that keeps the contract: version first, id in lower case."""
     version = F.coalesce(schema_version, F.lit(DEFAULT_SCHEMA_VERSION))
-    return json_object({"schema_version": version, **fields, "event_id": F.lower(fields["event_id"])})
+    event_id = F.lower(fields["event_id"])
+    return json_object({"schema_version": version, **fields, "event_id": event_id})
 
 
 def encode_unchecked(events: DataFrame) -> DataFrame:

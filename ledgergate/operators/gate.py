@@ -228,7 +228,8 @@ def accepted_events(
     """
     checked = judge_fields(clean_events(events))
     order = F.struct(*copy_order(checked, tie_break)).alias("_order")
-    competing = checked.select(*dict.fromkeys(["event_id", *tie_break, *fields]), "reason_code", order)
+    columns = dict.fromkeys(["event_id", *tie_break, *fields, "reason_code"])
+    competing = checked.select(*columns, order)
     return valid_rows(first_per_key(competing, ["event_id"], ["_order"]).drop("_order"))
 
 

@@ -150,11 +150,12 @@ class SlicedWindow:
 def _sample_cuts(places: DataFrame) -> list:
     """Every SAMPLES_PER_PART-th sampled row of each key, as JSON; small keys yield none."""
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
+    as_text = F.to_json("place", {"timestampFormat": WIRE_FORMAT})
     return (
         bounded_sample(places)
         .withColumn("number", number)
         .where(F.col("number") % SAMPLES_PER_PART == 0)
-        .select("place.key_hash", F.to_json("place", {"timestampFormat": WIRE_FORMAT}).alias("text"))
+        .select("place.key_hash", as_text.alias("text"))
         .orderBy(F.desc("number"))
         .take(part_count(places))
     )

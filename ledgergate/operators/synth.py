@@ -64,10 +64,10 @@ class Damage:
         return F.when(draws.chance("damaged", self.rate), draws.choice("fault", self.faults))
 
 
-def sequence_numbers(spark: SparkSession, count: int) -> DataFrame:
+def sequence_numbers(spark: SparkSession, count: int, first: int = 0) -> DataFrame:
     if count < 0:
         raise ValueError(f"the number of events cannot be negative: {count}")
-    return spark.range(count).toDF("seq")
+    return spark.range(first, first + count).toDF("seq")
 
 
 def account_pool(spark: SparkSession, traffic: Traffic) -> DataFrame:
@@ -110,7 +110,8 @@ def produce_messages(numbers: DataFrame, traffic: Traffic, damage: Damage) -> Da
     """
     events = generate_events(numbers, traffic).withColumn("violations", event_violations())
     text = {field: F.col(field) for field in FIELDS}
-    breach = F.concat(F.lit("generated event breaks the contract: "), F.array_join("violations", ", "))
+    broken_fields = F.array_join("violations", ", ")
+    breach = F.concat(F.lit("generated event breaks the contract: "), broken_fields)
     payload = (
         F.when(F.col("fault").isNotNull(), json_object(text))
         .when(encode.conforms(), encode.canonical_payload(text, F.lit(DEFAULT_SCHEMA_VERSION)))

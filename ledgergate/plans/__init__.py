@@ -9,7 +9,17 @@ from collections.abc import Callable
 from importlib import import_module
 from inspect import getmembers, isfunction
 
-MODULES = ("steps", "gating", "publishing", "landing", "streams", "quality", "topic", "ledger", "learning")
+MODULES = (
+    "steps",
+    "gating",
+    "publishing",
+    "landing",
+    "streams",
+    "quality",
+    "topic",
+    "ledger",
+    "learning",
+)
 
 
 def catalog() -> dict[str, Callable]:

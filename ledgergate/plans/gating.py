@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate.functions.money import total
@@ -11,11 +11,10 @@ from ledgergate.jobs.current_events import CurrentEvents
 from ledgergate.jobs.deliveries import DeliveryGate
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, REASON_COLUMNS, TOTAL
 from ledgergate.operators import gate
-from ledgergate.session import use_utc
 from ledgergate.sources.files import child
 from ledgergate.sources.outputs import GateOutputs, computed_once, write_table
 from ledgergate.sources.scratch import materialize, scratch_folder
-from ledgergate.sources.tables import CORRECTIONS, FEED, HISTORY, LANDED, MESSAGES
+from ledgergate.sources.tables import CORRECTIONS, FEED, HISTORY, LANDED, PAYLOADS, listed
 
 VERDICT = (
     "event_id",
@@ -46,8 +45,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the two folders each feed row reached, with the columns that the gate passes on."""
-    output = F.when(gate.is_rejected(), "rejected").otherwise("valid").alias("output_name")
-    return _gated_feed(spark, data_dir).select("row_id", output, "batch_id", "received_at", "schema_version", "memo")
+    passed_on = ("batch_id", "received_at", "schema_version", "memo")
+    return _gated_feed(spark, data_dir).select("row_id", _output_name(), *passed_on)
 
 
 def quality_gate_landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def quality_gate_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the topic on its original text, so that a rejection quotes what was really sent."""
-    messages = MESSAGES.read(spark, data_dir, spread=True)
+    messages = PAYLOADS.read(spark, data_dir)
     verdicts = gating.gate_messages(messages, _new_outputs(spark)).verdicts()
     return verdicts.select(*MESSAGE_POSITION, "event_id", "account_id", "amount", *REASON_COLUMNS)
 
@@ -66,10 +65,12 @@ def gate_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a stream and gate the raw table; every message with its verdict."""
     folder = scratch_folder(spark, "chain")
-    messages = MESSAGES.stream(spark, data_dir, spread=True)
+    messages = PAYLOADS.stream(spark, data_dir)
     raw, checkpoint = child(folder, "raw"), child(folder, "checkpoint")
-    verdicts = gating.ingest_and_gate(messages, raw, checkpoint, GateOutputs.under(folder)).verdicts()
-    return verdicts.select(*LANDED_POSITION, "event_id", "account_id", "event_ts", "amount", *REASON_COLUMNS)
+    stored = gating.ingest_and_gate(messages, raw, checkpoint, GateOutputs.under(folder))
+    return stored.verdicts().select(
+        *LANDED_POSITION, "event_id", "account_id", "event_ts", "amount", *REASON_COLUMNS
+    )
 
 
 def write_gate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +90,9 @@ def write_gate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the feed against a copy of the accepted table, to which its new events are added."""
     folder = scratch_folder(spark, "incremental")
-    accepted = child(folder, "accepted")
+    accepted, rejected = child(folder, "accepted"), child(folder, "rejected")
     write_table(HISTORY.read(spark, data_dir), accepted)
-    verdicts = gating.gate_against_accepted(FEED.read(spark, data_dir), accepted, child(folder, "rejected"))
+    verdicts = gating.gate_against_accepted(FEED.read(spark, data_dir), accepted, rejected)
     return verdicts.select("row_id", "event_id", "reason_code", "known_entry_id")
 
 
@@ -123,7 +124,8 @@ def gate_batches_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
 def hold_bad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only deliveries with at most a quarter rejected; how each delivery fared."""
     folder = scratch_folder(spark, "hold")
-    return gating.gate_and_hold(FEED.read(spark, data_dir), GateOutputs.under(folder), child(folder, "quarantine"))
+    outputs, quarantine = GateOutputs.under(folder), child(folder, "quarantine")
+    return gating.gate_and_hold(FEED.read(spark, data_dir), outputs, quarantine)
 
 
 def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +134,8 @@ def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     outputs = GateOutputs.under(folder)
     gating.run_gate(feed, outputs, tie_break=["row_id"])
-    fixes = CORRECTIONS.read(spark, data_dir)
-    return corrections.replay_corrections(feed, fixes, outputs, child(folder, "still_rejected")).select(
+    fixes, still_rejected = CORRECTIONS.read(spark, data_dir), child(folder, "still_rejected")
+    return corrections.replay_corrections(feed, fixes, outputs, still_rejected).select(
         "row_id",
         "fields_corrected",
         "old_reason",
@@ -144,8 +146,7 @@ def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Read with the files' own schema, so that an absent column is noticed and extra ones pass.
-    feed = use_utc(spark).read.parquet(FEED.path(data_dir))
+    feed = FEED.read_as_stored(spark, data_dir)
     return gating.run_gate(feed, _new_outputs(spark), tie_break=["row_id"]).verdicts()
 
 
@@ -153,13 +154,15 @@ def _new_outputs(spark: SparkSession) -> GateOutputs:
     return GateOutputs.under(scratch_folder(spark, "gate"))
 
 
+def _output_name() -> Column:
+    return F.when(gate.is_rejected(), "rejected").otherwise("valid").alias("output_name")
+
+
 def _control_totals(verdicts: DataFrame, write_number: int) -> DataFrame:
     """One row for each output, even an empty one."""
-    output = F.when(gate.is_rejected(), "rejected").otherwise("valid").alias("output_name")
-    both = verdicts.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(["valid", "rejected"])).alias("output_name")
-    )
-    rows = verdicts.select(output, "row_id", "memo", "amount").unionByName(both, allowMissingColumns=True)
+    both = listed(verdicts.sparkSession, "output_name", ["valid", "rejected"])
+    written = verdicts.select(_output_name(), "row_id", "memo", "amount")
+    rows = written.unionByName(both, allowMissingColumns=True)
     is_valid = F.col("output_name") == "valid"
     return rows.groupBy(F.lit(write_number).alias("write_number"), "output_name").agg(
         F.count("row_id").alias("row_count"),

@@ -13,7 +13,7 @@ from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, PAYLOAD_KEYS
 from ledgergate.operators import contract, decode
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import materialize, scratch_folder
-from ledgergate.sources.tables import LANDED, MESSAGES, read_parquet
+from ledgergate.sources.tables import LANDED, MESSAGES, PAYLOADS, read_parquet
 from ledgergate.sources.topics import FolderTopic
 from ledgergate.streaming import ingest
 from ledgergate.streaming.replay import instalments
@@ -25,24 +25,26 @@ DRILL_STOP = datetime(2026, 3, 11, tzinfo=timezone.utc)
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's typed event; what cannot be converted is null."""
-    return decode.decode_typed(MESSAGES.read(spark, data_dir, spread=True)).select(*MESSAGE_POSITION, *PAYLOAD_KEYS)
+    decoded = decode.decode_typed(PAYLOADS.read(spark, data_dir))
+    return decoded.select(*MESSAGE_POSITION, *PAYLOAD_KEYS)
 
 
 def decode_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event as text, so that bad amounts and times survive as evidence."""
-    decoded = decode.decode_text(MESSAGES.read(spark, data_dir, spread=True))
+    decoded = decode.decode_text(PAYLOADS.read(spark, data_dir))
     return decoded.select(*MESSAGE_POSITION, "msg_timestamp", "is_object", *PAYLOAD_KEYS)
 
 
 def flatten_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a row of the raw table: the typed event, then its time and position."""
-    return decode.to_raw_rows(MESSAGES.read(spark, data_dir, spread=True))
+    return decode.to_raw_rows(PAYLOADS.read(spark, data_dir))
 
 
 def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's violations of the strict event contract, and its unknown keys."""
-    checked = contract.check_messages(MESSAGES.read(spark, data_dir, spread=True))
-    return checked.select(*MESSAGE_POSITION, "schema_version", "violations", "unknown_keys", "conforms")
+    return contract.check_messages(PAYLOADS.read(spark, data_dir)).select(
+        *MESSAGE_POSITION, "schema_version", "violations", "unknown_keys", "conforms"
+    )
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def stream_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a stream; the raw table, with one row per message."""
     raw, checkpoint = _sink_paths(spark)
-    run_to_end(ingest.start_ingest(MESSAGES.stream(spark, data_dir, spread=True), raw, checkpoint))
+    run_to_end(ingest.start_ingest(PAYLOADS.stream(spark, data_dir), raw, checkpoint))
     return read_parquet(spark, raw, model.LANDED).select(*RAW_COLUMNS)
 
 
@@ -75,10 +77,10 @@ def live_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored topic stands in for the broker. With a `BrokerTopic` the job is the same.
     """
-    topic = FolderTopic(MESSAGES.path(data_dir))
+    messages = PAYLOADS.stream(spark, data_dir)
     raw, checkpoint = _sink_paths(spark)
     for _ in ("start", "resume"):
-        run_until_idle(ingest.start_ingest(topic.stream(spark), raw, checkpoint, every="100 milliseconds"))
+        run_until_idle(ingest.start_ingest(messages, raw, checkpoint, every="100 milliseconds"))
     return read_parquet(spark, raw, model.LANDED).select(*RAW_COLUMNS)
 
 
@@ -90,34 +92,37 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     raw, checkpoint = _sink_paths(spark)
-    arrivals = [*instalments(MESSAGES.read(spark, data_dir, spread=True), [DRILL_STOP]), None]
+    arrivals = [*instalments(PAYLOADS.read(spark, data_dir), [DRILL_STOP]), None]
     reports = []
     for number, arrived in enumerate(arrivals, start=1):
         if arrived is not None:
             topic.append(arrived)
         run_to_end(ingest.start_ingest(topic.stream(spark), raw, checkpoint))
-        reports.append(materialize(_landed_per_partition(read_parquet(spark, raw, model.LANDED), number)))
+        landed = read_parquet(spark, raw, model.LANDED)
+        reports.append(materialize(_landed_per_partition(landed, number)))
     return reduce(DataFrame.unionByName, reports)
 
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in lanes of timely, late, future-dated and undated events."""
     path, checkpoint = _sink_paths(spark)
-    run_to_end(ingest.start_late_routing(MESSAGES.stream(spark, data_dir, spread=True), path, checkpoint))
-    return ingest.read_routed(spark, path).select(*LANDED_POSITION, "kafka_timestamp", "event_id", "event_ts", "lane")
+    run_to_end(ingest.start_late_routing(PAYLOADS.stream(spark, data_dir), path, checkpoint))
+    routed = ingest.read_routed(spark, path)
+    return routed.select(*LANDED_POSITION, "kafka_timestamp", "event_id", "event_ts", "lane")
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that hold no event; what each of them is instead."""
     path = scratch_folder(spark, "dead-letters")
-    raw_table.write_dead_letters(MESSAGES.read(spark, data_dir, spread=True), path)
-    return spark.read.parquet(path).select(*MESSAGE_POSITION, "msg_timestamp", "problem", "value_bytes")
+    raw_table.write_dead_letters(PAYLOADS.read(spark, data_dir), path)
+    written = spark.read.parquet(path)
+    return written.select(*MESSAGE_POSITION, "msg_timestamp", "problem", "value_bytes")
 
 
 def backfill_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw table from the topic by position; the merged table."""
     path = child(scratch_folder(spark, "backfill"), "merged")
-    raw_table.backfill(spark, LANDED.path(data_dir), MESSAGES.read(spark, data_dir, spread=True), path)
+    raw_table.backfill(spark, LANDED.path(data_dir), PAYLOADS.read(spark, data_dir), path)
     return spark.read.parquet(path).select(*RAW_COLUMNS, "origin")
 
 

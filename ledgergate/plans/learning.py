@@ -23,8 +23,9 @@ def failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest source of each raw row; those of rows that lost theirs are stored as repairs."""
-    suggestions = materialize(source.suggest_sources(HISTORY.read(spark, data_dir), LANDED.read(spark, data_dir)))
+    """The likeliest source of each raw row, stored as a repair where the row has none."""
+    history, landed = HISTORY.read(spark, data_dir), LANDED.read(spark, data_dir)
+    suggestions = materialize(source.suggest_sources(history, landed))
     source.write_repairs(suggestions, child(scratch_folder(spark, "repairs"), "sources"))
     return suggestions
 

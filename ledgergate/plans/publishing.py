@@ -24,7 +24,8 @@ def encode_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbox event's violations of the contract, or its message if it has none."""
-    return encode.encode_checked(OUTBOX.read(spark, data_dir)).select("outbox_id", "violations", *MESSAGE)
+    encoded = encode.encode_checked(OUTBOX.read(spark, data_dir))
+    return encoded.select("outbox_id", "violations", *MESSAGE)
 
 
 def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox events that keep the contract; the topic, and the events refused."""
     topic = _new_topic(spark)
     refused = publishing.publish_events(OUTBOX.read(spark, data_dir), topic)
-    sent = _published(spark, topic, "outbox_id").select("outbox_id", F.array().alias("violations"), *MESSAGE)
+    no_violations = F.array().alias("violations")
+    sent = _published(spark, topic, "outbox_id").select("outbox_id", no_violations, *MESSAGE)
     return sent.unionByName(refused.select("outbox_id", "violations"), allowMissingColumns=True)
 
 
@@ -52,7 +54,8 @@ def republish_gated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pool of generated account ids as large as the bank's."""
-    return synth.account_pool(spark, Traffic(accounts=max(ACCOUNTS.read(spark, data_dir).count(), 1)))
+    accounts = ACCOUNTS.read(spark, data_dir).count()
+    return synth.account_pool(spark, Traffic(accounts=max(accounts, 1)))
 
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,8 @@ def produce_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish as many generated events as the outbox has rows, a fifth of them damaged."""
     topic, damage = _new_topic(spark), Damage()
     publishing.produce(spark, topic, _load_size(spark, data_dir), damage=damage)
-    return _published(spark, topic, "seq").select("seq", damage.fault(F.col("seq")).alias("fault"), *MESSAGE)
+    fault = damage.fault(F.col("seq")).alias("fault")
+    return _published(spark, topic, "seq").select("seq", fault, *MESSAGE)
 
 
 def produce_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +122,5 @@ def _new_topic(spark: SparkSession, name: str = "transactions") -> FolderTopic:
 
 def _published(spark: SparkSession, topic: FolderTopic, sequence: str) -> DataFrame:
     text = [F.col(name).cast("string") for name in MESSAGE]
-    return topic.read(spark).select(F.col("msg_offset").alias(sequence), "topic", "msg_partition", *text)
+    offset = F.col("msg_offset").alias(sequence)
+    return topic.read(spark).select(offset, "topic", "msg_partition", *text)

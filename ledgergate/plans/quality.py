@@ -11,7 +11,7 @@ from ledgergate.operators import gate
 from ledgergate.operators.gate import GateRules
 from ledgergate.reports import duplicates, fields, reconciliation, verdicts
 from ledgergate.sources.scratch import scratch_folder
-from ledgergate.sources.tables import ACCOUNTS, FEED, HISTORY, MESSAGES
+from ledgergate.sources.tables import ACCOUNTS, FEED, HISTORY, PAYLOADS
 
 PROPOSED_RULES = GateRules(
     statuses=(*STATUSES, "CANCELLED"),
@@ -93,18 +93,20 @@ def seen_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     screen = IdScreen(scratch_folder(spark, "screen"))
     screen.write(HISTORY.read(spark, data_dir))
     ids = FEED.read(spark, data_dir).select(cleaned("event_id").alias("event_id"))
-    counted = ids.where(is_uuid(F.col("event_id"))).groupBy("event_id").agg(F.count("*").alias("feed_rows"))
-    return screen.screen(counted)
+    well_formed = ids.where(is_uuid(F.col("event_id")))
+    return screen.screen(well_formed.groupBy("event_id").agg(F.count("*").alias("feed_rows")))
 
 
 def account_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events of accounts that are unknown, not yet opened or closed."""
-    return reconciliation.account_problems(FEED.read(spark, data_dir), ACCOUNTS.read(spark, data_dir))
+    feed, accounts = FEED.read(spark, data_dir), ACCOUNTS.read(spark, data_dir)
+    return reconciliation.account_problems(feed, accounts)
 
 
 def reconcile_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which valid events came by batch, by topic or by both, and where the two disagree."""
-    return reconciliation.feed_against_stream(FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir, spread=True))
+    feed, messages = FEED.read(spark, data_dir), PAYLOADS.read(spark, data_dir)
+    return reconciliation.feed_against_stream(feed, messages)
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:

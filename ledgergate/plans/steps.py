@@ -28,7 +28,8 @@ def fold_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts without outer spaces, commas and a leading dollar sign."""
-    return FEED.read(spark, data_dir).select("row_id", without_currency(F.col("amount")).alias("amount"))
+    amount = without_currency(F.col("amount"))
+    return FEED.read(spark, data_dir).select("row_id", amount.alias("amount"))
 
 
 def pad_amount_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +46,14 @@ def cast_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_missing_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of the seven fields that a row lacks, if any."""
-    return clean_events(spark, data_dir).select("row_id", gate.first_missing_field().alias("field_name"))
+    missing = gate.first_missing_field()
+    return clean_events(spark, data_dir).select("row_id", missing.alias("field_name"))
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a row has all seven fields."""
-    return clean_events(spark, data_dir).select("row_id", gate.first_missing_field().isNull().alias("passes"))
+    complete = gate.first_missing_field().isNull()
+    return clean_events(spark, data_dir).select("row_id", complete.alias("passes"))
 
 
 def check_uuid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The stateful streaming jobs, each run until it has caught up with a stored table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgergate.model import MESSAGE_POSITION, REASON_COLUMNS
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import scratch_folder
-from ledgergate.sources.tables import HISTORY, LANDED, MESSAGES
+from ledgergate.sources.tables import HISTORY, LANDED, PAYLOADS
 from ledgergate.streaming.gate import StreamGate
 from ledgergate.streaming.positions import AccountPositions
 from ledgergate.streaming.replay import even_cuts, replay
@@ -20,11 +22,11 @@ GATE_INSTALMENTS = 3
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in send order through the streaming gate, restarting it in between."""
-    archive = MESSAGES.read(spark, data_dir, spread=True)
+    archive = PAYLOADS.read(spark, data_dir)
     folder = scratch_folder(spark, "stream-gate")
     job = StreamGate(child(folder, "valid"), child(folder, "rejected"))
-    cuts = even_cuts(archive, GATE_INSTALMENTS)
-    replay(archive, cuts, child(folder, "inbox"), lambda stream: job.start(stream, child(folder, "checkpoint")))
+    start = partial(job.start, checkpoint=child(folder, "checkpoint"))
+    replay(archive, even_cuts(archive, GATE_INSTALMENTS), child(folder, "inbox"), start)
     return job.read(spark).select(*MESSAGE_POSITION, "event_id", "amount", *REASON_COLUMNS)
 
 
@@ -43,7 +45,7 @@ def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of faulty messages in sliding hours, with an alert above 30 percent."""
-    return _caught_up(RejectAlerts, MESSAGES.stream(spark, data_dir, spread=True))
+    return _caught_up(RejectAlerts, PAYLOADS.stream(spark, data_dir))
 
 
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,22 @@ from ledgergate.jobs.summaries import DailySketches
 from ledgergate.reports import arrival, payloads, routing
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import scratch_folder
-from ledgergate.sources.tables import LANDED, MESSAGES
+from ledgergate.sources.tables import LANDED, MESSAGES, PAYLOADS
 
 
 def decode_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What typed decoding hides: each message's verdict with it against its verdict without."""
-    return payloads.decode_loss(MESSAGES.read(spark, data_dir, spread=True))
+    return payloads.decode_loss(PAYLOADS.read(spark, data_dir))
 
 
 def contract_gate_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, where the strict contract and the forgiving gate disagree."""
-    return payloads.contract_against_gate(MESSAGES.read(spark, data_dir, spread=True))
+    return payloads.contract_against_gate(PAYLOADS.read(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that producers send under each schema version, and since when."""
-    return payloads.schema_drift(MESSAGES.read(spark, data_dir, spread=True))
+    return payloads.schema_drift(PAYLOADS.read(spark, data_dir))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose key or partition breaks the order of their account."""
-    return routing.misrouted_messages(MESSAGES.read(spark, data_dir, spread=True))
+    return routing.misrouted_messages(PAYLOADS.read(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def outliers(history: DataFrame, min_events: int = 10, deviations: int = 10) ->
     """Events far above the median of their account and type, in median absolute deviations."""
     keys = ["account_id", "event_type"]
     amount, median, deviation = F.col("amount"), F.col("median_amount"), F.col("median_deviation")
-    events = _with_median(first_entries(history, *keys, "amount"), history, keys, "amount", "median_amount")
+    events = first_entries(history, *keys, "amount")
+    events = _with_median(events, history, keys, "amount", "median_amount")
     spread = materialize(
         events.where(F.col("size") >= min_events).select(
             "event_id", "entry_id", *keys, amount, median, F.abs(amount - median).alias("distance")
@@ -89,9 +90,10 @@ def weekly_drift(history: DataFrame, baseline_weeks: int = 4) -> DataFrame:
         )
     )
     # The windows hold one row per source and week.
-    weeks = weeks.withColumn("early", F.dense_rank().over(Window.orderBy("week_start")) <= baseline_weeks)
+    in_time_order, by_source = Window.orderBy("week_start"), Window.partitionBy("source")
+    weeks = weeks.withColumn("early", F.dense_rank().over(in_time_order) <= baseline_weeks)
     in_baseline = {
-        f"baseline_{name}": F.sum(F.when(F.col("early"), F.col(name)).otherwise(0)).over(Window.partitionBy("source"))
+        f"baseline_{name}": F.sum(F.when(F.col("early"), F.col(name)).otherwise(0)).over(by_source)
         for name in ("entries", *bins)
     }
 
@@ -122,7 +124,8 @@ def approximate_quantiles(history: DataFrame) -> DataFrame:
         )
     )
     amounts = {
-        name: (F.col("cents")[place].cast(TOTAL) / 100).cast(AMOUNT) for place, name in enumerate(QUANTILES)
+        name: (F.col("cents")[place].cast(TOTAL) / 100).cast(AMOUNT)
+        for place, name in enumerate(QUANTILES)
     }
     return groups.withColumns(amounts).drop("cents")
 
@@ -134,43 +137,57 @@ def plausible_limits(history: DataFrame, deviations: float = 3.0) -> DataFrame:
     from the mean of those kept, until no group loses any. A pass reads the count of each
     distinct amount rather than the entries, and carries over one row per group.
     """
-    amount, count, value = F.col("amount"), F.col("count"), F.log("amount")
-    histogram = materialize(entries(history.where(amount > 0), *CHANNEL, amount).groupBy(*CHANNEL, amount).count())
-    state = materialize(
+    positive = entries(history.where(F.col("amount") > 0), *CHANNEL, "amount")
+    histogram = materialize(positive.groupBy(*CHANNEL, "amount").count())
+    groups = materialize(
         histogram.groupBy(*CHANNEL).agg(
-            F.sum(count).alias("entries"),
-            F.sum(count).alias("kept_entries"),
+            F.sum("count").alias("entries"),
+            F.sum("count").alias("kept_entries"),
             F.lit(0).alias("rounds"),
-            F.min(amount).alias("lower_limit"),
-            F.max(amount).alias("upper_limit"),
-            F.log(F.min(amount)).alias("mean"),
+            F.min("amount").alias("lower_limit"),
+            F.max("amount").alias("upper_limit"),
+            F.log(F.min("amount")).alias("mean"),
             F.lit(float("inf")).alias("reach"),
         )
     )
+    is_settled = _within_reach("lower_limit") & _within_reach("upper_limit")
+    while True:
+        groups = materialize(_trimmed(histogram, groups, deviations))
+        if groups.where(~is_settled).isEmpty():
+            return groups.drop("mean", "reach")
+
+
+def _trimmed(histogram: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
+    """The groups without the amounts beyond their `reach`, and the `mean` and `reach` then."""
+    amount, count = F.col("amount"), F.col("count")
+    kept = amount.between(F.col("lower_limit"), F.col("upper_limit")) & _within_reach("amount")
     # Measured from the previous mean, the sums of squares keep their precision.
-    offset = value - F.col("mean")
+    offset = F.log(amount) - F.col("mean")
     shift, square = (F.sum(count * power) / F.sum(count) for power in (offset, offset * offset))
-    kept = amount.between(F.col("lower_limit"), F.col("upper_limit")) & (F.abs(offset) <= F.col("reach"))
-    has_outlier = F.greatest(*[F.abs(F.log(limit) - F.col("mean")) for limit in ("lower_limit", "upper_limit")]) > F.col("reach")
-    while True:
-        state = materialize(
-            lookup(histogram, state, CHANNEL, ["amount"])
-            .where(kept)
-            .groupBy(*CHANNEL, "entries")
-            .agg(
-                F.sum(count).alias("kept_entries"),
-                (F.max("rounds") + (F.sum(count) < F.max("kept_entries")).cast("int")).alias("rounds"),
-                F.min(amount).alias("lower_limit"),
-                F.max(amount).alias("upper_limit"),
-                (F.max("mean") + shift).alias("mean"),
-                (deviations * F.sqrt(F.greatest(square - shift * shift, F.lit(0.0))) + LIMIT_TOLERANCE).alias("reach"),
-            )
+    deviation = F.sqrt(F.greatest(square - shift * shift, F.lit(0.0)))
+    lost_some = F.sum(count) < F.max("kept_entries")
+    return (
+        lookup(histogram, groups, CHANNEL, ["amount"])
+        .where(kept)
+        .groupBy(*CHANNEL, "entries")
+        .agg(
+            F.sum(count).alias("kept_entries"),
+            (F.max("rounds") + lost_some.cast("int")).alias("rounds"),
+            F.min(amount).alias("lower_limit"),
+            F.max(amount).alias("upper_limit"),
+            (F.max("mean") + shift).alias("mean"),
+            (deviations * deviation + LIMIT_TOLERANCE).alias("reach"),
         )
-        if state.where(has_outlier).isEmpty():
-            return state.drop("mean", "reach")
+    )
+
+
+def _within_reach(amount: str) -> Column:
+    return F.abs(F.log(amount) - F.col("mean")) <= F.col("reach")
 
 
-def _with_median(rows: DataFrame, like: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+def _with_median(
+    rows: DataFrame, like: DataFrame, keys: list[str], value: str, name: str
+) -> DataFrame:
     """Add each key's `size` and the lower median of its values."""
     window = SlicedWindow(like, keys, [value, "entry_id"])
     ranked = window.measure(rows, place=sliced.position(), size=sliced.key_size())

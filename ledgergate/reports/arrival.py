@@ -16,7 +16,8 @@ def offset_gaps(landed: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two landed ones of a partition."""
     positions = landed.select(*LANDED_POSITION, "kafka_timestamp")
     window = SlicedWindow(positions, ["kafka_partition"], ["kafka_offset"])
-    rows = window.measure(positions.distinct(), before=sliced.previous("kafka_offset", "kafka_timestamp"))
+    before = sliced.previous("kafka_offset", "kafka_timestamp")
+    rows = window.measure(positions.distinct(), before=before)
     low, high = F.col("before.kafka_offset"), F.col("kafka_offset")
     return rows.where(high - low > 1).select(
         "kafka_partition",
@@ -88,8 +89,10 @@ def source_silences(landed: DataFrame, longer_than: int = HOUR, max_skew: int =
         .agg(F.min("event_ts").alias("silent_until"), F.max("event_ts").alias("last"))
     )
     silence = micros_between("silent_from", "silent_until")
+    seconds = floor_div(silence, SECOND).alias("silent_seconds")
+    in_time_order = Window.partitionBy("source").orderBy("slot")
     return (
-        slots.withColumn("silent_from", F.lag("last").over(Window.partitionBy("source").orderBy("slot")))
+        slots.withColumn("silent_from", F.lag("last").over(in_time_order))
         .where(silence > longer_than)
-        .select("source", "silent_from", "silent_until", floor_div(silence, SECOND).alias("silent_seconds"))
+        .select("source", "silent_from", "silent_until", seconds)
     )

@@ -90,13 +90,10 @@ def resent_batches(feed: DataFrame) -> DataFrame:
     """
     # The hash skips nulls, so which fields are null is hashed as well.
     row = [*FIELDS, *[F.col(field).isNull() for field in FIELDS]]
-    sums = {name: F.sum(F.xxhash64(F.lit(name), *row).cast("decimal(20,0)")) for name in ("left", "right")}
-    fingerprint = ["row_count", *sums]
-    batches = materialize(
-        feed.groupBy("batch_id").agg(
-            F.count("*").alias("row_count"), *[value.alias(name) for name, value in sums.items()]
-        )
-    )
+    hashes = {name: F.xxhash64(F.lit(name), *row) for name in ("left", "right")}
+    sums = [F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in hashes.items()]
+    fingerprint = ["row_count", *hashes]
+    batches = materialize(feed.groupBy("batch_id").agg(F.count("*").alias("row_count"), *sums))
     originals = batches.groupBy(*fingerprint).agg(F.min("batch_id").alias("original_batch_id"))
     resent = F.col("batch_id") != F.col("original_batch_id")
     return lookup(batches, originals, fingerprint, ["batch_id"]).select(
@@ -135,7 +132,8 @@ def payment_clusters(history: DataFrame, max_gap: int = 60 * SECOND) -> DataFram
     clusters = clustered.groupBy("cluster").agg(
         F.min("event_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(clustered, clusters.where("cluster_size > 1"), ["cluster"], ["event_id"], "inner").drop("cluster")
+    shared = clusters.where(F.col("cluster_size") > 1)
+    return lookup(clustered, shared, ["cluster"], ["event_id"], "inner").drop("cluster")
 
 
 def _bursts(entries: DataFrame, max_gap: int) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgergate.functions import checks
 from ledgergate.functions.cleaning import cleaned
 from ledgergate.model import FIELDS, VOCABULARIES
 from ledgergate.operators import gate
+from ledgergate.sources.tables import listed
 
 
 def all_faults(feed: DataFrame) -> DataFrame:
@@ -16,9 +17,11 @@ def all_faults(feed: DataFrame) -> DataFrame:
     events = gate.clean_events(feed)
     missing, well_formed = gate.missing_fields(), gate.well_formed_fields(events)
     invalid = {field: ~missing[field] & ~well_formed[field] for field in FIELDS}
-    return events.withColumns(
-        {"missing_fields": checks.names_where(missing), "invalid_fields": checks.names_where(invalid)}
-    ).withColumn("passes", F.size("missing_fields") + F.size("invalid_fields") == 0)
+    return (
+        events.withColumn("missing_fields", checks.names_where(missing))
+        .withColumn("invalid_fields", checks.names_where(invalid))
+        .withColumn("passes", F.size("missing_fields") + F.size("invalid_fields") == 0)
+    )
 
 
 def rule_overlap(feed: DataFrame) -> DataFrame:
@@ -31,11 +34,11 @@ def rule_overlap(feed: DataFrame) -> DataFrame:
     well_formed = gate.well_formed_fields(events)
     bit = {field: 1 << place for place, field in enumerate(FIELDS)}
     faults = sum(F.when(well_formed[field], 0).otherwise(bit[field]) for field in FIELDS)
-    nothing = feed.sparkSession.range(0, 1, numPartitions=1).select(F.lit(0), F.lit(0))
-    counts = events.groupBy(faults.alias("faults")).count().union(nothing)
+    nothing = listed(feed.sparkSession, "faults", [0]).withColumn("count", F.lit(0))
+    counts = events.groupBy(faults.alias("faults")).count().unionByName(nothing)
 
     pairs = [
-        F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b"), F.lit(bit[a] | bit[b]).alias("pair"))
+        _struct(field_a=F.lit(a), field_b=F.lit(b), pair=F.lit(bit[a] | bit[b]))
         for a, b in product(FIELDS, repeat=2)
     ]
     pair, faults = F.col("pair"), F.col("faults")
@@ -55,14 +58,11 @@ def field_profile(feed: DataFrame) -> DataFrame:
     """Completeness, variety and length of each field, and how much the cleaning changes it."""
     raw, clean, count = F.col("raw"), F.col("clean"), F.col("count")
     values = [
-        F.struct(F.lit(field).alias("field_name"), F.col(field).alias("raw"), cleaned(field).alias("clean"))
-        for field in FIELDS
+        _struct(field_name=F.lit(field), raw=F.col(field), clean=cleaned(field)) for field in FIELDS
     ]
-    every_field = feed.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(FIELDS))).alias("field_name"), F.lit(0).alias("count")
-    )
+    every_field = listed(feed.sparkSession, "field_name", FIELDS).withColumn("count", F.lit(0))
     # All spellings of a cleaned value meet in one task, already counted by the tasks before it.
-    spellings = feed.select(F.inline(F.array(*values))).groupBy("field_name", "clean", "raw").count()
+    spellings = feed.select(F.inline(F.array(*values))).groupBy("field_name", clean, raw).count()
     per_value = (
         spellings.unionByName(every_field, allowMissingColumns=True)
         .groupBy("field_name", "clean")
@@ -91,9 +91,8 @@ def vocabulary_fixes(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each unknown type, source or status, with the nearest allowed word if one is near enough."""
     value = F.col("bad_value")
     unknown = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            F.when(~F.col(field).isin("", *words), F.col(field)).alias("bad_value"),
+        _struct(
+            field_name=F.lit(field), bad_value=F.when(~F.col(field).isin("", *words), F.col(field))
         )
         for field, words in VOCABULARIES.items()
     ]
@@ -109,16 +108,22 @@ def vocabulary_fixes(feed: DataFrame, max_distance: int = 2) -> DataFrame:
         # Lengths rule out long junk without the cost of comparing it letter by letter.
         comparable = F.abs(F.length(value) - F.length(word)) <= max_distance
         distance = F.when(comparable, F.levenshtein(value, word))
-        return F.when(distance <= max_distance, F.struct(distance.alias("distance"), word.alias("word")))
+        return F.when(distance <= max_distance, _struct(distance=distance, word=word))
 
-    words = F.coalesce(
-        *[F.when(F.col("field_name") == field, F.lit(list(words))) for field, words in VOCABULARIES.items()]
-    )
-    return counted.withColumn("nearest", F.array_min(F.transform(words, candidate))).select(
+    vocabularies = [
+        F.when(F.col("field_name") == field, F.lit(list(words)))
+        for field, words in VOCABULARIES.items()
+    ]
+    nearest = F.array_min(F.transform(F.coalesce(*vocabularies), candidate))
+    return counted.withColumn("nearest", nearest).select(
         *counted.columns, F.col("nearest.word").alias("suggestion"), "nearest.distance"
     )
 
 
+def _struct(**members: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in members.items()])
+
+
 def _rows_where(condition: Column) -> Column:
     """The sum of `count` over the groups that meet the condition."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -30,7 +30,9 @@ def status_periods(history: DataFrame) -> DataFrame:
         before=sliced.previous("status"),
     )
     starts = steps.where(~holds(F.col("status") == F.col("before.status")))
-    periods = window.measure(starts, number=sliced.position(), after=sliced.following("event_ts", "place"))
+    periods = window.measure(
+        starts, number=sliced.position(), after=sliced.following("event_ts", "place")
+    )
     return periods.select(
         "event_id",
         F.col("number").cast("int").alias("period_number"),
@@ -54,8 +56,8 @@ def daily_totals(history: DataFrame) -> DataFrame:
     ]
     return (
         current_entries(history, *dimensions, "account_id", "amount", "status")
-        .select(F.to_date("event_ts").alias("event_day"), "account_id", "amount", status, F.inline(F.array(*grains)))
-        .groupBy("event_day", "grain", *dimensions)
+        .select("event_ts", "account_id", "amount", status, F.inline(F.array(*grains)))
+        .groupBy(F.to_date("event_ts").alias("event_day"), "grain", *dimensions)
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("account_id").alias("accounts"),
@@ -74,10 +76,14 @@ def daily_balances(history: DataFrame, accounts: DataFrame) -> DataFrame:
         current_entries(history, "account_id", "event_type", "amount", "status")
         .where(F.col("status") == "POSTED")
         .groupBy("account_id", F.to_date("event_ts").alias("event_day"))
-        .agg(total(F.col("amount"), is_credit()).alias("credits"), total(F.col("amount"), ~is_credit()).alias("debits"))
+        .agg(
+            total(F.col("amount"), is_credit()).alias("credits"),
+            total(F.col("amount"), ~is_credit()).alias("debits"),
+        )
     )
     so_far = Window.partitionBy("account_id").orderBy("event_day")
-    closing = F.coalesce("opening_balance", F.lit(0)) + F.sum(F.col("credits") - F.col("debits")).over(so_far)
+    moved = F.sum(F.col("credits") - F.col("debits")).over(so_far)
+    closing = F.coalesce("opening_balance", F.lit(0)) + moved
     return days.join(accounts, "account_id", "left").select(
         *days.columns, closing.cast(TOTAL).alias("closing_balance")
     )
@@ -122,9 +128,9 @@ def match_reversals(history: DataFrame, max_age: int = 30 * DAY) -> DataFrame:
         open_debits=sliced.running_sum(F.when(is_reversal, -1).otherwise(1)),
         any_reversal=sliced.overall(F.max, is_reversal),
     )
-    depth = F.col("open_debits") + is_reversal.cast("int")
+    depth = (F.col("open_debits") + is_reversal.cast("int")).alias("depth")
     brackets = materialize(
-        stacked.where("any_reversal").select(*keys, *ENTRY_ORDER, "event_id", "event_type", depth.alias("depth"))
+        stacked.where("any_reversal").select(*keys, *ENTRY_ORDER, "event_id", "event_type", depth)
     )
     paired = SlicedWindow(brackets, [*keys, "depth"], ENTRY_ORDER).measure(
         brackets, debit=sliced.previous("event_id", "event_ts")

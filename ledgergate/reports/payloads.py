@@ -53,7 +53,8 @@ def contract_against_gate(messages: DataFrame) -> DataFrame:
             "gate_only": ~strict & lenient,
             "both_refuse": ~strict & ~lenient,
         }
-        counted = [F.count_if(F.col("is_object") & case).alias(name) for name, case in cases.items()]
+        is_object = F.col("is_object")
+        counted = [F.count_if(is_object & case).alias(name) for name, case in cases.items()]
         return F.struct(F.lit(field).alias("field_name"), *counted)
 
     return verdicts.agg(F.array(*map(counts, FIELDS)).alias("fields")).select(F.inline("fields"))

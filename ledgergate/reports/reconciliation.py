@@ -21,11 +21,13 @@ def account_problems(feed: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(time < F.col("lifetime.opened_at"), "before_opening")
         .when(time > F.col("lifetime.closed_at"), "after_closing")
     )
-    events = gate.with_instants(gate.accepted_events(feed, ["row_id"], ["event_ts", "account_id", "amount"]))
+    accepted = gate.accepted_events(feed, ["row_id"], ["event_ts", "account_id", "amount"])
+    events = gate.with_instants(accepted)
     lifetimes = accounts.select("account_id", F.struct("opened_at", "closed_at").alias("lifetime"))
     return (
         lookup(events, lifetimes, ["account_id"], ["row_id"], like=gate.clean_events(feed))
-        .select("row_id", "account_id", time.alias("event_time"), "amount", problem.alias("problem"))
+        .withColumn("problem", problem)
+        .select("row_id", "account_id", time.alias("event_time"), "amount", "problem")
         .dropna(subset=["problem"])
     )
 
@@ -44,13 +46,14 @@ def feed_against_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .when(batch == stream, "equal")
         .otherwise("different")
     )
+    differing = names_where({field: batch[field] != stream[field] for field in COMPARED})
     both = side("feed", feed, ["row_id"]).join(
         side("stream", decode_text(messages), MESSAGE_POSITION), "event_id", "full"
     )
     return both.select(
         "event_id",
         state.alias("match_state"),
-        names_where({field: batch[field] != stream[field] for field in COMPARED}).alias("differing_fields"),
+        differing.alias("differing_fields"),
         batch["amount"].alias("feed_amount"),
         stream["amount"].alias("stream_amount"),
     )

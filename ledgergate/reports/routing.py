@@ -10,6 +10,8 @@ from ledgergate.operators.skew import lookup
 
 # A frequent-items sketch of this size is off by less than a thousandth of all rows.
 TRACKED_KEYS = 4096
+# The tasks' sketches are merged in this many groups first, so that no task reads them all.
+MERGE_GROUPS = 256
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:
@@ -39,15 +41,17 @@ def misrouted_messages(messages: DataFrame) -> DataFrame:
     A key's home is the partition that holds most of its messages.
     """
     key, home = F.col("msg_key"), F.col("home_partition")
+    busiest = F.min(F.struct(-F.col("count"), "msg_partition"))["msg_partition"]
     homes = (
         messages.where(key.isNotNull())
         .groupBy(key, "msg_partition")
         .count()
         .groupBy(key)
-        .agg(F.min(F.struct(-F.col("count"), "msg_partition"))["msg_partition"].alias("home_partition"))
+        .agg(busiest.alias("home_partition"))
     )
     account = F.nullif(trimmed(F.col("account_id")), F.lit("")).cast("binary")
-    key_problem = F.when(account.isNotNull() & ~key.eqNullSafe(account), F.nvl2(key, F.lit("wrong_key"), F.lit("no_key")))
+    lacks_key = key.isNull() & account.isNotNull()
+    key_problem = F.when(lacks_key, "no_key").when(key != account, "wrong_key")
     checked = decode_text(messages).select(*MESSAGE_POSITION, key, key_problem.alias("problem"))
     problem = F.coalesce("problem", F.when(F.col("msg_partition") != home, "stray_partition"))
     return (
@@ -58,15 +62,24 @@ def misrouted_messages(messages: DataFrame) -> DataFrame:
 
 
 def heavy_keys(messages: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """The keys with about `min_share` of all keyed messages or more, from a sketch of fixed size."""
+    """The keys with about `min_share` of the keyed messages or more, by a sketch of fixed size."""
     keys = messages.select(F.hex("msg_key").alias("key")).dropna()
-    most = F.lit(min(TRACKED_KEYS, int(2 / min_share)))
-    leading = F.call_function("approx_top_k", F.col("key"), most, F.lit(TRACKED_KEYS))
+    sketch = F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})")
+    leading = F.expr(f"approx_top_k_estimate(sketch, {min(TRACKED_KEYS, int(2 / min_share))})")
     return (
-        keys.agg(leading.alias("leading"), F.count("*").alias("keyed_messages"))
-        .select(F.inline("leading"), "keyed_messages")
+        keys.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("keyed_messages"))
+        # Unlike a plain aggregation, this gives no row if there is no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("keyed_messages").alias("keyed_messages"))
+        .select(F.inline(leading), "keyed_messages")
         .where(F.col("count") >= min_share * F.col("keyed_messages"))
-        .select(_as_text(F.unhex("item")).alias("account_key"), F.col("count").alias("messages"), "keyed_messages")
+        .select(
+            _as_text(F.unhex("item")).alias("account_key"),
+            F.col("count").alias("messages"),
+            "keyed_messages",
+        )
     )
 
 

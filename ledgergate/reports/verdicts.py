@@ -12,24 +12,23 @@ from ledgergate.functions.money import total
 from ledgergate.operators import gate
 from ledgergate.operators.gate import GateRules
 from ledgergate.sources.scratch import materialize
+from ledgergate.sources.tables import listed
 
 
 def outcome_summary(judged: DataFrame) -> DataFrame:
     """Rows, their share and their accounts for each outcome, including those that no row has."""
     rows = judged.select(
         gate.outcome().alias("outcome"),
-        F.lit(1).alias("weight"),
+        F.lit(True).alias("is_row"),
         F.nullif("account_id", F.lit("")).alias("account_id"),
         gate.valid_amount().alias("amount"),
     )
-    every_outcome = judged.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit([model.VALID, *model.REASON_CODES])).alias("outcome"), F.lit(0).alias("weight")
-    )
+    every_outcome = listed(judged.sparkSession, "outcome", [model.VALID, *model.REASON_CODES])
     counted = (
         rows.unionByName(every_outcome, allowMissingColumns=True)
         .groupBy("outcome")
         .agg(
-            F.sum("weight").alias("row_count"),
+            F.count("is_row").alias("row_count"),
             F.count_distinct("account_id").alias("accounts"),
             total("amount").alias("amount"),
         )
@@ -48,14 +47,14 @@ def outcome_summary(judged: DataFrame) -> DataFrame:
 def reject_rate_spikes(
     judged: DataFrame, factor: Fraction = Fraction(3, 2), min_rows: int = 20, baseline_days: int = 7
 ) -> DataFrame:
-    """Each source's daily rejection rate, flagged where it exceeds `factor` times the recent one."""
+    """Each source's daily rejection rate, flagged if above `factor` times its recent one."""
     daily = judged.groupBy(
-        known_source(F.col("source")).alias("source"), F.to_date("received_at").alias("received_day")
+        known_source(F.col("source")).alias("source"),
+        F.to_date("received_at").alias("received_day"),
     ).agg(F.count("*").alias("input_rows"), F.count_if(gate.is_rejected()).alias("rejected_rows"))
 
-    days_before = (
-        Window.partitionBy("source").orderBy(F.unix_date("received_day")).rangeBetween(-baseline_days, -1)
-    )
+    in_time_order = Window.partitionBy("source").orderBy(F.unix_date("received_day"))
+    days_before = in_time_order.rangeBetween(-baseline_days, -1)
     rows, rejected = F.col("input_rows"), F.col("rejected_rows")
     usual_rows, usual_rejected = (F.sum(count).over(days_before) for count in (rows, rejected))
     # Cross-multiplied as decimals: exact, and safe from overflow at any row count.
@@ -82,7 +81,7 @@ def top_rejected_values(judged: DataFrame, places: int = 10) -> DataFrame:
     is_total = F.col("reason_detail").isNull()
     groups = (
         gate.rejected_rows(judged)
-        .groupingSets([["reason_code", "reason_detail"], ["reason_code"]], "reason_code", "reason_detail")
+        .groupingSets([model.REASON_COLUMNS, ["reason_code"]], *model.REASON_COLUMNS)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("batch_id").alias("batches"),
@@ -90,19 +89,21 @@ def top_rejected_values(judged: DataFrame, places: int = 10) -> DataFrame:
         )
     )
     ranking = Window.partitionBy("reason_code").orderBy(F.desc("row_count"), "reason_detail")
-    leading = groups.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= places + 1)
     share = F.col("row_count") / F.first("row_count").over(ranking)
     return (
-        leading.withColumns({"place": F.col("rank") - 1, "reason_share": share})
+        groups.withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= places + 1)
+        .withColumns({"place": F.col("rank") - 1, "reason_share": share})
         .where(~is_total)
-        .select("reason_code", "place", "reason_detail", "row_count", "batches", "example_row_id", "reason_share")
+        .select("reason_code", "place", *groups.columns[1:], "reason_share")
     )
 
 
 def review_sample(judged: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """A uniform sample of `size` rejected rows for each reason, with weights to scale it up."""
     rejected = materialize(gate.rejected_rows(judged).select("row_id", *model.REASON_COLUMNS))
-    lottery = Window.partitionBy("reason_code").orderBy(Draws(F.col("row_id"), seed).bits("review"), "row_id")
+    ticket = Draws(F.col("row_id"), seed).bits("review")
+    lottery = Window.partitionBy("reason_code").orderBy(ticket, "row_id")
     # Spark applies a filter on the row number in each task before it shuffles.
     drawn = rejected.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     counts = rejected.groupBy("reason_code").agg(F.count("*").alias("reason_rows"))

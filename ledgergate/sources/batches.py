@@ -4,12 +4,12 @@ Batch `n` lives in the folder `batch=n`. Writing a number again replaces that fo
 that is repeated after a stop leaves the table as if it had run once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgergate.operators.skew import last_per_key
 from ledgergate.sources import files
@@ -26,39 +26,62 @@ class BatchTable:
     schema: StructType
 
     def write(self, rows: DataFrame, number: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.folder(number))
-
-    def folder(self, number: int) -> str:
-        return files.child(self.path, f"{BATCH}={number}")
-
-    def read_batch(self, spark: SparkSession, number: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.folder(number))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(number))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a number."""
-        return self.read_numbered(spark, before).drop(BATCH)
+        begun = before != 0 and files.exists(spark, self.path)
+        rows = self._read_folders(spark, [str(self.path)] if begun else [])
+        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
-    def read_numbered(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if before == 0 or not files.exists(spark, self.path):
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return spark.range(1).select(*columns).limit(0)
-        rows = spark.read.schema(schema).parquet(str(self.path))
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+    def read_batches(self, spark: SparkSession, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these batches, each with its number in `batch`. No others are listed."""
+        folders = map(self._folder, numbers)
+        return self._read_folders(spark, [path for path in folders if files.exists(spark, path)])
+
+    def is_finished(self, spark: SparkSession, number: int) -> bool:
+        return files.exists(spark, files.child(self._folder(number), "_SUCCESS"))
+
+    def next_number(self, spark: SparkSession) -> int:
+        """The first number after all batches that were written or begun."""
+        prefix = f"{BATCH}="
+        names = [name for name in files.names_in(spark, self.path) if name.startswith(prefix)]
+        return 1 + max((int(name.removeprefix(prefix)) for name in names), default=-1)
+
+    def _folder(self, number: int) -> str:
+        return files.child(self.path, f"{BATCH}={number}")
+
+    def _read_folders(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema]).add(BATCH, "long")
+        if folders:
+            return spark.read.schema(schema).option("basePath", str(self.path)).parquet(*folders)
+        # Unlike a frame made from an empty list, Spark knows this one to be empty and skips joins.
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept current by batches that hold only what changed."""
+    """A table with one row per key, kept current by batches that hold only what changed.
+
+    Every `snapshot_every`-th batch holds the whole table, and reading starts at the last such
+    batch. So a job that has run for months reads no more folders than one that started today.
+    """
 
     path: str
     schema: StructType
     keys: Sequence[str]
+    snapshot_every: int = 32
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Replace the rows with these keys. A row whose `removed` column is true deletes its key."""
+        """Replace the rows with these keys. A row with a true `removed` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
+        if number and number % self.snapshot_every == 0:
+            stored = self.read(rows.sparkSession, number)
+            unchanged = stored.withColumns({REMOVED: F.lit(False), BATCH: F.lit(number - 1)})
+            changed = rows.withColumn(BATCH, F.lit(number)).select(*unchanged.columns)
+            rows = last_per_key(changed.unionByName(unchanged), self.keys, [BATCH])
         self._changes.write(rows, number)
 
     def read(
@@ -69,17 +92,19 @@ class KeyedTable:
         `matching` has some of the key columns and narrows the table to their values first, so
         that a small batch does not shuffle the whole table.
         """
-        changes = self._changes.read_numbered(spark, before)
+        end = self.next_number(spark) if before is None else before
+        changes = self._changes.read_batches(spark, range(self._last_snapshot(spark, end), end))
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = changes.join(matching.distinct(), matching.columns, "left_semi")
         latest = last_per_key(changes, self.keys, [BATCH])
         return latest.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def next_number(self, spark: SparkSession) -> int:
-        """The first number after all batches that were written or begun."""
-        prefix = f"{BATCH}="
-        names = [name for name in files.names_in(spark, self.path) if name.startswith(prefix)]
-        return 1 + max((int(name.removeprefix(prefix)) for name in names), default=-1)
+        return self._changes.next_number(spark)
+
+    def _last_snapshot(self, spark: SparkSession, before: int) -> int:
+        snapshots = reversed(range(self.snapshot_every, before, self.snapshot_every))
+        return next((number for number in snapshots if self._changes.is_finished(spark, number)), 0)
 
     @property
     def _changes(self) -> BatchTable:

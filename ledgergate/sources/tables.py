@@ -1,9 +1,11 @@
 """The stored tables of a data folder, read with their declared schemas."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgergate import model
@@ -13,7 +15,6 @@ from ledgergate.sources import files
 # Bounds a micro-batch, and so the work that is lost and redone when a stream is stopped.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 ROW_GROUP_BYTES = 128 * 2**20
-MIN_BYTES_PER_TASK = 2**19
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,31 +35,42 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def listed(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
+    """A table with one row for each value, such as the rows that a report must always show."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table that is stored as `<name>.parquet`, a file or a folder, in a data folder."""
+    """A table that is stored as `<name>.parquet`, a file or a folder, in a data folder.
+
+    A lone file can be too small to have a row group for each core, yet hold a lot of work. If
+    `task_bytes` says how much of it keeps one task busy, such a file is shuffled over the cores.
+    """
 
     name: str
     schema: StructType
+    task_bytes: int | None = None
 
     def path(self, data_dir: str) -> str:
         return files.child(data_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        """Ask for `spread` if costly work on each row follows, such as parsing JSON."""
-        rows = read_parquet(spark, self.path(data_dir), self.schema)
-        return self._on_all_cores(rows, data_dir) if spread else rows
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self._on_all_cores(read_parquet(spark, self.path(data_dir), self.schema), data_dir)
 
-    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        rows = stream_parquet(spark, self.path(data_dir), self.schema)
-        return self._on_all_cores(rows, data_dir) if spread else rows
+    def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """With the files' own columns, so that an absent one is noticed and extra ones pass."""
+        return self._on_all_cores(use_utc(spark).read.parquet(self.path(data_dir)), data_dir)
+
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self._on_all_cores(stream_parquet(spark, self.path(data_dir), self.schema), data_dir)
 
     def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Shuffle a lone file that is too small to have a row group for each core."""
         spark, path = rows.sparkSession, self.path(data_dir)
-        cores = spark.sparkContext.defaultParallelism
-        size = files.size(spark, path) if files.is_file(spark, path) else 0
-        tasks = min(cores, size // MIN_BYTES_PER_TASK)
+        if not self.task_bytes or not files.is_file(spark, path):
+            return rows
+        cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
+        tasks = min(cores, size // self.task_bytes)
         if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
             return rows
         return rows.repartition(tasks, self.schema.names[0])
@@ -66,9 +78,12 @@ class Table:
 
 MESSAGES = Table("txn_messages", model.MESSAGES)
 LANDED = Table("txn_landed", model.LANDED)
-FEED = Table("txn_feed", model.FEED)
+FEED = Table("txn_feed", model.FEED, task_bytes=2**21)
 CORRECTIONS = Table("txn_corrections", model.CORRECTIONS)
 HISTORY = Table("txn_history", model.HISTORY)
 OUTBOX = Table("txn_outbox", model.OUTBOX)
 ACCOUNTS = Table("bank_accounts", model.ACCOUNTS)
 ALL = (MESSAGES, LANDED, FEED, CORRECTIONS, HISTORY, OUTBOX, ACCOUNTS)
+
+# The topic again, for queries that parse its JSON rather than only read its envelopes.
+PAYLOADS = replace(MESSAGES, task_bytes=2**19)

@@ -54,6 +54,12 @@ class FolderTopic:
         files.make_folder(spark, self.path)
         return self
 
+    def next_sequence(self, spark: SparkSession) -> int:
+        """The least sequence number that a further publication may use."""
+        if not files.names_in(spark, self.path):
+            return 0
+        return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+
     def publish(self, messages: DataFrame, sequence: str) -> None:
         key = F.col("msg_key").cast("binary")
         # As on a broker, messages without a key are spread over all partitions.
@@ -95,6 +101,10 @@ class BrokerTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribed(use_utc(spark).readStream)
 
+    def next_sequence(self, spark: SparkSession) -> int:
+        """A broker assigns its own offsets, so any sequence number will do."""
+        return 0
+
     def publish(self, messages: DataFrame, sequence: str) -> None:
         """Send the messages at least once.
 

@@ -31,7 +31,9 @@ class StreamGate:
     valid_path: str
     rejected_path: str
 
-    def start(self, messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         checked = gate.judge_fields(gate.clean_events(decode_text(messages).drop("is_object")))
         event_id = trimmed(F.col("entries")["event_id"])
         # A malformed id is rejected as such, so it need not be remembered.

@@ -38,13 +38,15 @@ class AccountPositions:
 
     folder: str
 
-    def start(self, history: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, history: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         return start_batches(history, self.add_batch, checkpoint, every)
 
     def add_batch(self, entries: DataFrame, number: int) -> None:
         spark = entries.sparkSession
         self._journal.write(self._bookings(entries, number), number)
-        moves = _moves(self._journal.read_batch(spark, number))
+        moves = _moves(self._journal.read_batches(spark, [number]))
         stored = self._positions.read(spark, number, moves.select("account_id"))
         with computed_once(_moved(stored, moves)) as positions:
             positions = self._with_true_last_events(positions, number)

@@ -24,7 +24,7 @@ def start_producer(
     """
     events_per_batch = max(1, timedelta(seconds=1) // traffic.interval)
     period = events_per_batch * traffic.interval // timedelta(milliseconds=1)
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", events_per_batch).load()
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=events_per_batch)
     messages = produce_messages(ticks.select(F.col("value").alias("seq")), traffic, damage)
 
     def publish(batch: DataFrame, _: int) -> None:

@@ -47,7 +47,7 @@ class AccountSessions:
             total("amount").alias("total_amount"),
         )
         with computed_once(stretches.drop("slot")) as added:
-            stored = self._table.read(rows.sparkSession, number, added.select("account_id").distinct())
+            stored = self._table.read(rows.sparkSession, number, added.select("account_id"))
             pieces = added.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))
             )

@@ -44,17 +44,19 @@ class SettlementTimes:
     def add_batch(self, rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         is_pending = F.col("status") == "PENDING"
-        self._settlements.write(rows.where(~is_pending).distinct().toDF(*self._settlements.schema.names), number)
+        settling = rows.where(~is_pending).distinct()
+        self._settlements.write(settling.toDF(*self._settlements.schema.names), number)
 
-        mentioned = rows.select("event_id", F.when(is_pending, F.col("event_ts")).alias("pending_ts"))
-        stored = self._waits.read(spark, number, rows.select("event_id").distinct())
+        mentioned = rows.withColumn("pending_ts", F.when(is_pending, F.col("event_ts")))
+        stored = self._waits.read(spark, number, rows.select("event_id"))
         earliest = (
-            mentioned.unionByName(stored.select("event_id", "pending_ts"))
+            mentioned.unionByName(stored, allowMissingColumns=True)
             .groupBy("event_id")
             .agg(F.min("pending_ts").alias("pending_ts"))
         )
         with computed_once(earliest.dropna()) as pending:
-            self._waits.upsert(self._matched(pending, self._settlements.read(spark, number + 1)), number)
+            settlements = self._settlements.read(spark, before=number + 1)
+            self._waits.upsert(self._matched(pending, settlements), number)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._waits.read(spark)
@@ -62,7 +64,8 @@ class SettlementTimes:
     def _matched(self, pending: DataFrame, settlements: DataFrame) -> DataFrame:
         wait = micros_between("pending_ts", "settled_ts")
         candidates = lookup(settlements, pending, ["event_id"], ["settled_ts"], "inner")
-        first = F.min(F.when(wait.between(0, self.patience), F.struct("settled_ts", "settled_status")))
+        in_time = wait.between(0, self.patience)
+        first = F.min(F.when(in_time, F.struct("settled_ts", "settled_status")))
         return (
             candidates.unionByName(pending, allowMissingColumns=True)
             .groupBy("event_id", "pending_ts")
@@ -77,4 +80,5 @@ class SettlementTimes:
 
     @property
     def _waits(self) -> KeyedTable:
-        return KeyedTable(files.child(self.folder, "waits"), StructType.fromDDL(WAITS), ["event_id"])
+        path = files.child(self.folder, "waits")
+        return KeyedTable(path, StructType.fromDDL(WAITS), ["event_id"])

@@ -36,14 +36,17 @@ class HourlyTotals:
 
     path: str
 
-    def start(self, history: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, history: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         hour = F.date_trunc("hour", "event_ts").alias("hour_start")
         entries = first_arrivals(history.select("entry_id", hour, "event_type", "status", "amount"))
         return start_batches(entries, self.add_batch, checkpoint, every)
 
     def add_batch(self, entries: DataFrame, number: int) -> None:
         amounts = [F.col("amount").alias(name) for name in ("total_amount", "max_amount")]
-        with computed_once(_summed(entries.select(*TOTALS_KEYS, F.lit(1).alias("entries"), *amounts))) as added:
+        parts = entries.select(*TOTALS_KEYS, F.lit(1).alias("entries"), *amounts)
+        with computed_once(_summed(parts)) as added:
             stored = self._table.read(entries.sparkSession, number, added.select(*TOTALS_KEYS))
             self._table.upsert(_summed(added.unionByName(stored)), number)
 
@@ -65,7 +68,9 @@ class RejectAlerts:
     tolerated: Fraction = Fraction(3, 10)
     min_messages: int = 10
 
-    def start(self, messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         events = gate.clean_events(decode_text(messages))
         passes = reduce(and_, gate.well_formed_fields(events).values())
         count, faulty = F.col("messages"), F.col("faulty")

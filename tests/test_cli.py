@@ -2,7 +2,9 @@
 
 import pytest
 
-from ledgergate.cli import main
+from ledgergate import model
+from ledgergate.cli import main, parser
+from tests.builders import column, event, message, typed_event, write_file
 
 
 def run(command: str, **options) -> None:
@@ -23,6 +25,36 @@ def test_produce_ingest_and_gate(spark, tmp_path):
     assert [spark.read.parquet(path).count() for path in (valid, rejected)] == counts
 
 
+def test_publish_and_gate_as_a_stream(spark, tmp_path):
+    events = [typed_event(1), typed_event(1), typed_event(2, status="posted")]
+    write_file(tmp_path / "outbox", "rows", [{"outbox_id": n, **e} for n, e in enumerate(events)], model.OUTBOX)
+    topic, refused, valid, rejected = (str(tmp_path / name) for name in ("topic", "refused", "valid", "rejected"))
+    run("publish", input=tmp_path / "outbox", topic=topic, refused=refused)
+    run("stream-gate", topic=topic, checkpoint=tmp_path / "checkpoint", valid=valid, rejected=rejected)
+    assert column(spark.read.parquet(refused), "violations", "outbox_id") == [["status"]]
+    assert column(spark.read.parquet(valid), "msg_offset", "msg_offset") == [0]
+    assert column(spark.read.parquet(rejected), "reason_code", "msg_offset") == [model.DUPLICATE]
+
+
+def test_repair_and_compact_the_raw_table(spark, tmp_path, capsys):
+    topic, raw, merged, dead = (str(tmp_path / name) for name in ("topic", "raw", "merged", "dead"))
+    write_file(topic, "first", [message(0, event())], model.MESSAGES)
+    run("ingest", topic=topic, raw=raw, checkpoint=tmp_path / "checkpoint")
+    write_file(topic, "second", [message(1, "no event")], model.MESSAGES)
+    run("backfill", topic=topic, raw=raw, output=merged)
+    run("dead-letters", topic=topic, output=dead)
+    run("compact", raw=merged, output=tmp_path / "days")
+    assert column(spark.read.parquet(merged), "origin", "kafka_offset") == ["landed", "backfill"]
+    assert column(spark.read.parquet(dead), "problem", "msg_offset") == ["not_json"]
+    assert "2026-03-01" in capsys.readouterr().out
+
+
+def test_settings_can_come_from_a_file(tmp_path):
+    (tmp_path / "settings").write_text("--topic=payments\n--count=20\n--invalid-rate=0.1\n")
+    args = parser().parse_args(["produce", f"@{tmp_path / 'settings'}"])
+    assert (args.topic, args.count, args.invalid_rate, args.accounts) == ("payments", 20, 0.1, 10)
+
+
 def test_a_named_query_is_shown(spark, data_dir, capsys):
     main(["query", "gate_outcome_summary", data_dir])
     assert "DUPLICATE_EVENT_ID" in capsys.readouterr().out

@@ -84,6 +84,11 @@ def test_heavy_keys_among_more_keys_than_the_sketch_holds(spark):
     assert_heavy_keys(routing.heavy_keys(messages), messages)
 
 
+def test_a_topic_without_keys_has_no_heavy_ones(spark, empty_dir):
+    assert topic.approx_heavy_keys(spark, empty_dir).isEmpty()
+    assert routing.heavy_keys(spark.range(3).select(F.lit(None).cast("binary").alias("msg_key"))).isEmpty()
+
+
 def test_the_screen_never_misses_an_accepted_id(spark, folder):
     seen = {row["event_id"] for row in records(HISTORY.read(spark, folder))}
     screened = records(quality.seen_id_screen(spark, folder))

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.types import StructType
 
-from ledgergate import BrokerTopic, GateOutputs, model, split_events
+from ledgergate import BrokerTopic, FolderTopic, GateOutputs, model, split_events
+from ledgergate.jobs.publishing import produce
 from ledgergate.plans import publishing
 from ledgergate.sources import scratch
 from ledgergate.sources.batches import KeyedTable
@@ -64,24 +66,55 @@ def test_a_folder_topic_keeps_each_key_in_one_partition(spark, awkward_dir):
     assert len(set.union(*partitions.values())) > 1
 
 
-def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path):
-    columns = "key string, value int, removed boolean"
-    table = KeyedTable(str(tmp_path / "table"), frame(spark, [], columns).drop("removed").schema, ["key"])
+def test_producing_again_continues_a_folder_topic(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for count in (0, 3, 2):
+        produce(spark, topic, count)
+    published = records(topic.read(spark), "msg_offset")
+    assert [row["msg_offset"] for row in published] == [0, 1, 2, 3, 4]
+    assert len({row["msg_value"] for row in published}) == 5
+
+
+class Dictionary:
+    """A keyed table of numbers under one-letter keys."""
+
+    def __init__(self, spark, path: Path, **options):
+        self.spark = spark
+        self.table = KeyedTable(str(path), StructType.fromDDL("key string, value int"), ["key"], **options)
 
-    def upsert(number: int, **values) -> None:
+    def upsert(self, number: int, **values) -> None:
         rows = [{"key": key, "value": value, "removed": value is None} for key, value in values.items()]
-        table.upsert(frame(spark, rows, columns), number)
-
-    def content(**options) -> dict:
-        return {row["key"]: row["value"] for row in records(table.read(spark, **options))}
-
-    assert content() == {}
-    upsert(0, a=1, b=2, c=3)
-    upsert(1, c=9)
-    upsert(1, a=5, b=None)
-    assert content() == {"a": 5, "c": 3}
-    assert content(before=1) == {"a": 1, "b": 2, "c": 3}
-    assert content(matching=frame(spark, [{"key": "c"}], "key string")) == {"c": 3}
+        self.table.upsert(frame(self.spark, rows, "key string, value int, removed boolean"), number)
+
+    def content(self, **options) -> dict:
+        return {row["key"]: row["value"] for row in records(self.table.read(self.spark, **options))}
+
+
+def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path):
+    numbers = Dictionary(spark, tmp_path / "table")
+    assert numbers.content() == {}
+    numbers.upsert(0, a=1, b=2, c=3)
+    numbers.upsert(1, c=9)
+    numbers.upsert(1, a=5, b=None)
+    assert numbers.content() == {"a": 5, "c": 3}
+    assert numbers.content(before=1) == {"a": 1, "b": 2, "c": 3}
+    assert numbers.content(matching=frame(spark, [{"key": "c"}] * 2, "key string")) == {"c": 3}
+
+
+def test_a_keyed_table_is_read_from_its_last_finished_snapshot(spark, tmp_path):
+    numbers = Dictionary(spark, tmp_path, snapshot_every=2)
+    numbers.upsert(0, a=1, b=2, c=3, d=4)
+    numbers.upsert(1, a=None)
+    for _ in ("first try", "replay"):
+        numbers.upsert(2, b=None, c=5)
+    numbers.upsert(3, e=6)
+    expected = {"c": 5, "d": 4, "e": 6}
+    assert numbers.content() == expected
+    assert {Path(file).parent.name for file in numbers.table.read(spark).inputFiles()} == {"batch=2", "batch=3"}
+
+    # A stop has left the next snapshot begun but empty.
+    (tmp_path / "batch=4").mkdir()
+    assert numbers.content() == expected
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
