@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgergate.functions.checks import matches
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+UNREADABLE = "_unreadable"
 NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Everything up to the next number that stands outside a string, and then that number.
 NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({NUMBER})'
@@ -27,6 +29,16 @@ def entries(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", STRICT)
 
 
+def members(text: Column, schema: StructType) -> Column:
+    """The declared members of a JSON object as a struct, with one more named UNREADABLE.
+
+    That one is null unless the text is no such object. The others are then to be ignored: after
+    a broken string the parser can find its way again and fill them.
+    """
+    marked = StructType([*schema]).add(UNREADABLE, "string")
+    return F.from_json(text, marked, {**STRICT, "columnNameOfCorruptRecord": UNREADABLE})
+
+
 def exact_entries(text: Column) -> Column:
     """Like `entries`, but numbers keep their digits instead of passing through a double."""
     return entries(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'))
@@ -35,16 +47,19 @@ def exact_entries(text: Column) -> Column:
 def value_types(text: Column) -> Column:
     """The JSON type under each top-level key; null, and no parsing, if all are plainly strings."""
 
-    def type_name(_: Column, value: Column) -> Column:
-        spark_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    def json_name(_: Column, spark_type: Column) -> Column:
         return (
-            F.when(value.isNull() | (spark_type == "VOID"), "null")
-            .when(spark_type.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-            .otherwise(F.lower(spark_type))
+            F.when(spark_type == "STRING", "string")
+            .when(spark_type.isNull() | (spark_type == "VOID"), "null")
+            .when(spark_type == "BOOLEAN", "boolean")
+            .when(spark_type.startswith("OBJECT"), "object")
+            .when(spark_type.startswith("ARRAY"), "array")
+            .otherwise("number")
         )
 
     values = F.from_json(text, "map<string,variant>", STRICT)
-    return F.when(text.rlike(OTHER_THAN_STRING), F.transform_values(values, type_name))
+    spark_types = F.transform_values(values, lambda _, value: F.schema_of_variant(value))
+    return F.when(text.rlike(OTHER_THAN_STRING), F.transform_values(spark_types, json_name))
 
 
 def is_json(text: Column) -> Column:

@@ -17,10 +17,11 @@ MAX_EPOCH_SECONDS = (2**63 - 1) // SECOND
 def instant(value: Column) -> Column:
     """The moment that a time text denotes, or null if it denotes none.
 
-    Spark's cast would read five or six epoch digits as a year, so those are refused first.
+    Spark's cast would read a signed number or up to six epoch digits as a year, so those are
+    refused first.
     """
     text = value.cast("string")
-    return F.when(~text.rlike(r"^\s*\d{5}"), text.try_cast("timestamp"))
+    return F.when(~text.rlike(r"^\s*+(?:[+-]|\d{5})"), text.try_cast("timestamp"))
 
 
 def from_epoch_seconds(digits: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # The fields every event must have, in the order in which faults are named.
@@ -68,6 +69,8 @@ TEXT_EVENT = dict.fromkeys(PAYLOAD_KEYS, StringType())
 TYPED_EVENT = {**TEXT_EVENT, "event_ts": TimestampType(), "amount": AMOUNT}
 
 EVENT = schema(**{field: TYPED_EVENT[field] for field in FIELDS})
+# A message's payload. Senders write times and amounts as strings or as numbers.
+SENT_EVENT = schema(**{**TEXT_EVENT, "event_ts": VariantType(), "amount": VariantType()})
 MESSAGES = schema(
     msg_offset=LongType(),
     msg_partition=IntegerType(),

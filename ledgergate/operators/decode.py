@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgergate.functions import json_text
 from ledgergate.functions.money import parse_amount
 from ledgergate.functions.times import from_epoch_seconds, instant
-from ledgergate.model import PAYLOAD_KEYS
+from ledgergate.model import PAYLOAD_KEYS, SENT_EVENT
 
 PARSED = ("entries", "types", "plain_entries")
 # The raw table's lineage columns, and the parts of the envelope that they copy.
@@ -58,16 +58,6 @@ def text_fields() -> dict[str, Column]:
     return {key: F.col("plain_entries")[key] for key in PAYLOAD_KEYS}
 
 
-def typed_fields() -> dict[str, Column]:
-    """The eight event columns of a parsed payload, with a timestamp and a decimal amount."""
-    fields = {key: F.col("entries")[key] for key in PAYLOAD_KEYS}
-    time = fields["event_ts"]
-    is_epoch = json_type("event_ts") == "number"
-    fields["event_ts"] = F.when(is_epoch, from_epoch_seconds(time)).otherwise(instant(time))
-    fields["amount"] = parse_amount(F.col("plain_entries")["amount"])
-    return fields
-
-
 def decode_text(messages: DataFrame) -> DataFrame:
     """The messages as they are, payload included, plus `is_object` and the event as text."""
     decoded = {"is_object": is_object(), **text_fields()}
@@ -76,7 +66,26 @@ def decode_text(messages: DataFrame) -> DataFrame:
 
 def decode_typed(messages: DataFrame) -> DataFrame:
     """The messages as they are, payload included, plus the typed event."""
-    return parse_payloads(messages).withColumns(typed_fields()).drop(*PARSED)
+    text, event = json_text.utf8_text(F.col("msg_value")), F.col("_event")
+    time, amount = event["event_ts"], event["amount"]
+    moment = F.when(
+        F.schema_of_variant(time) == "BIGINT", from_epoch_seconds(time.cast("string"))
+    ).otherwise(instant(time))
+    # A number with an exponent or very many digits becomes a double, so read it again as text.
+    amount_text = F.when(
+        F.schema_of_variant(amount) == "DOUBLE", json_text.exact_entries(text)["amount"]
+    ).otherwise(amount.cast("string"))
+    fields = {
+        **{key: event[key] for key in PAYLOAD_KEYS},
+        "event_ts": moment,
+        "amount": parse_amount(amount_text),
+    }
+    is_readable = event[json_text.UNREADABLE].isNull()
+    return (
+        messages.withColumn("_event", json_text.members(text, SENT_EVENT))
+        .withColumns({key: F.when(is_readable, value) for key, value in fields.items()})
+        .drop("_event")
+    )
 
 
 def to_raw_rows(messages: DataFrame) -> DataFrame:

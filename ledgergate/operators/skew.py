@@ -5,6 +5,7 @@ window or join would hand such a key to a single task.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,8 +82,10 @@ def lookup(
     """
     if _will_be_broadcast(table):
         return rows.join(table, list(keys), how)
-    hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows if like is None else like, keys))
-    lanes = 2 * shuffle_partitions(rows.sparkSession)
+    parts_filled = _hot_keys(rows if like is None else like, keys)
+    if not parts_filled:
+        return rows.join(table, list(keys), how)
+    hot, lanes = F.xxhash64(*keys).isin(list(parts_filled)), max(parts_filled.values())
     dealt = rows.withColumn(LANE, F.when(hot, _lane(spread_by, lanes)).otherwise(0))
     last_lane = F.when(hot, lanes - 1).otherwise(0)
     repeated = table.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
@@ -94,11 +97,15 @@ def _lane(spread_by: Sequence[Column | str], lanes: int) -> Column:
     return F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(lanes))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys that fill a part on their own; there cannot be more of them than parts."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that fills a part on its own, and how many parts it fills.
+
+    There cannot be more such keys than parts.
+    """
     sample = bounded_sample(rows.select(F.xxhash64(*keys).alias("key_hash")))
     hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLES_PER_PART)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(part_count(rows))]
+    found = hot.orderBy(F.desc("count")).take(part_count(rows))
+    return {key_hash: ceil(count / SAMPLES_PER_PART) for key_hash, count in found}
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

@@ -81,7 +81,7 @@ def weekly_drift(history: DataFrame, baseline_weeks: int = 4) -> DataFrame:
     week = F.date_trunc("week", "loaded_at").cast("date").alias("week_start")
     bin_number = sum((F.col("amount") >= edge).cast("int") for edge in DRIFT_BIN_EDGES).alias("bin")
     bins = [f"bin_{number}" for number in range(len(DRIFT_BIN_EDGES) + 1)]
-    weeks = (
+    weeks = materialize(
         entries(history, "source", week, bin_number)
         .groupBy("source", "week_start")
         .agg(
@@ -89,9 +89,11 @@ def weekly_drift(history: DataFrame, baseline_weeks: int = 4) -> DataFrame:
             *[F.count_if(F.col("bin") == number).alias(name) for number, name in enumerate(bins)],
         )
     )
-    # The windows hold one row per source and week.
-    in_time_order, by_source = Window.orderBy("week_start"), Window.partitionBy("source")
-    weeks = weeks.withColumn("early", F.dense_rank().over(in_time_order) <= baseline_weeks)
+    first_weeks = weeks.select("week_start").distinct().orderBy("week_start").limit(baseline_weeks)
+    baseline_end = first_weeks.agg(F.max("week_start")).scalar()
+    weeks = weeks.withColumn("early", F.col("week_start") <= baseline_end)
+    # The window holds one row per week of a source.
+    by_source = Window.partitionBy("source")
     in_baseline = {
         f"baseline_{name}": F.sum(F.when(F.col("early"), F.col(name)).otherwise(0)).over(by_source)
         for name in ("entries", *bins)

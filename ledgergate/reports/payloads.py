@@ -15,17 +15,18 @@ def decode_loss(messages: DataFrame) -> DataFrame:
 
     Also counts the amounts and times that were sent but that typed decoding turns into null.
     """
-    typed, text = decode.typed_fields(), decode.text_fields()
+    readings = {"typed_outcome": decode.decode_typed, "text_outcome": decode.decode_text}
+    rows = messages
+    # Both readings are judged in one pass, and only COMPETING travels through the shuffles.
+    for name, decoded in readings.items():
+        rows = gate.judge_fields(gate.clean_events(decoded(rows)))
+        rows = rows.withColumn(name, F.struct(*COMPETING, "amount"))
+    typed, text = map(F.col, readings)
     lost = {
         name: typed[field].isNull() & text[field].isNotNull()
         for name, field in (("nulled_amounts", "amount"), ("nulled_times", "event_ts"))
     }
-    rows = decode.parse_payloads(messages).withColumns(lost)
-    # One parse serves both readings, and only COMPETING travels through the shuffles.
-    readings = {"typed_outcome": typed, "text_outcome": text}
-    for name, fields in readings.items():
-        rows = gate.judge_fields(gate.clean_events(rows.withColumns(fields)))
-        rows = rows.withColumn(name, F.struct(*COMPETING))
+    rows = rows.withColumns(lost)
     for name in readings:
         rows = rows.withColumns({column: F.col(name)[column] for column in COMPETING})
         rows = gate.reject_repeats(rows, gate.copy_order(rows, MESSAGE_POSITION))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgergate.operators.gate import side_by_side
+from ledgergate.session import preferring
 from ledgergate.sources import files
 
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
@@ -30,6 +31,9 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# Ids and times, the bulk of a row, do not repeat. Looking for repeats in them when rows are cached
+# would take a sixth of the gate's time.
+CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def write_table(
@@ -61,11 +65,12 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
     The lineage stays intact, so whatever is lost with an executor is computed again.
     """
-    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+    with preferring(rows.sparkSession, CACHE_SETTINGS):
+        kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield kept
+        finally:
+            kept.unpersist()
 
 
 @dataclass(frozen=True)

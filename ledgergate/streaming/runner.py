@@ -1,11 +1,12 @@
 """Start and await streaming queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgergate.session import preferring
+
 # State that is never forgotten must live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +33,8 @@ def start_batches(
     After a stop the last number can come again, with the same rows.
     """
     writer = configured(stream, checkpoint, every).outputMode("update").foreachBatch(handle)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    # A query copies the settings when it starts.
+    with preferring(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 
@@ -52,16 +54,3 @@ def run_until_idle(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

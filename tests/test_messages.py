@@ -33,7 +33,10 @@ AMOUNTS = [
     ("1.25E+3", "1250", "1250.00"),
     ("-0.0", "0", "0.00"),
     ("7.554999999999999999999", "7.554999999999999999999", "7.55"),
+    ("7554999999999999999999e-21", "7.554999999999999999999", "7.55"),
+    ("7.554" + "9" * 45, "7.554" + "9" * 45, "7.55"),
     ("1" * 45 + ".50", "1" * 45 + ".5", None),
+    ("1e400", "1" + "0" * 400, None),
     ("true", "true", None),
     ("null", None, None),
     ('{"z": "a b", "a": [1, "2"]}', '{"z":"a b","a":[1,"2"]}', None),
@@ -82,8 +85,9 @@ def test_numbers_come_out_in_plain_digits(spark):
 
 def test_times_in_typed_decoding(spark):
     sent = ["2026-03-01T05:30:00+05:30", " 2026-03-01 ", 1772323200, "1772323200", 1772323200.5, "soon", 10**30]
+    sent += ["86400", "-3600"]
     decoded = decode.decode_typed(messages(spark, [{"event_ts": time} for time in sent]))
-    assert column(decoded, "event_ts", "msg_offset") == [START, START, START, None, None, None, None]
+    assert column(decoded, "event_ts", "msg_offset") == [START] * 3 + [None] * 6
 
 
 def test_a_payload_without_an_event_is_kept_as_nulls_and_classified(spark):
@@ -95,6 +99,42 @@ def test_a_payload_without_an_event_is_kept_as_nulls_and_classified(spark):
     assert column(problems, "problem", "msg_offset") == [problem for _, problem in NO_EVENTS] + [None]
 
 
+def damaged_payloads(count: int) -> dict[str, dict | None]:
+    """Payloads with one or two characters changed, each with the object it still is, if any."""
+    random = Random(0)
+    whole = json.dumps(event(memo={"source": ["a", 1]}), separators=(",", ":"))
+    payloads = {}
+    while len(payloads) < count:
+        text = whole
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(text))
+            inserted = random.choice(["", *'"\\,:{}[] \t\n0-e.'])
+            text = text[:place] + inserted + text[place + random.choice([0, 1]) :]
+        try:
+            parsed = json.loads(text)
+        except json.JSONDecodeError as error:
+            # Spark ignores text after a complete object.
+            if error.msg != "Extra data":
+                payloads[text] = None
+        else:
+            payloads[text] = parsed if isinstance(parsed, dict) else None
+    return payloads
+
+
+def test_both_decodings_agree_with_a_strict_reader_on_damaged_payloads(spark):
+    payloads = damaged_payloads(20_000)
+    sent = messages(spark, list(payloads))
+    as_text = records(decode.decode_text(sent), "msg_offset")
+    as_typed = records(decode.decode_typed(sent), "msg_offset")
+    words = ("event_id", "event_type", "source", "account_id", "status")
+    for (payload, parsed), text, typed in zip(payloads.items(), as_text, as_typed, strict=True):
+        assert text["is_object"] == (parsed is not None), payload
+        if parsed is None:
+            assert {row[key] for row in (text, typed) for key in PAYLOAD_KEYS} == {None}, payload
+        for key in words if parsed else ():
+            assert text[key] == typed[key] == parsed.get(key), payload
+
+
 def test_a_long_payload_is_read_whole(spark):
     sent = messages(spark, [{"memo": 'é"\\' * 200_000, "attempt": 2, **event(amount=12.5)}])
     assert records(decode.decode_text(sent).select(*FIELDS)) == [event(amount="12.5")]
