@@ -34,6 +34,9 @@ SOURCES = (
 )
 VOCABULARIES = {"event_type": EVENT_TYPES, "source": SOURCES, "status": STATUSES}
 
+# The changes of status that a transaction normally goes through.
+USUAL_CHANGES = (("PENDING", "POSTED"), ("PENDING", "FAILED"), ("POSTED", "REVERSED"))
+
 CREDIT_TYPES = ("deposit", "reversal")
 DEBIT_TYPES = ("withdrawal", "transfer", "purchase", "fee charge")
 

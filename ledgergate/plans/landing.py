@@ -11,12 +11,12 @@ from ledgergate.functions.money import total
 from ledgergate.jobs import raw_table
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, PAYLOAD_KEYS
 from ledgergate.operators import contract, decode
+from ledgergate.operators.instalments import instalments
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import materialize, scratch_folder
 from ledgergate.sources.tables import LANDED, MESSAGES, PAYLOADS, read_parquet
 from ledgergate.sources.topics import FolderTopic
 from ledgergate.streaming import ingest
-from ledgergate.streaming.replay import instalments
 from ledgergate.streaming.runner import run_to_end, run_until_idle
 
 RAW_COLUMNS = (*LANDED_POSITION, "kafka_timestamp", *PAYLOAD_KEYS)
@@ -92,7 +92,7 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     raw, checkpoint = _sink_paths(spark)
-    arrivals = [*instalments(PAYLOADS.read(spark, data_dir), [DRILL_STOP]), None]
+    arrivals = [*instalments(PAYLOADS.read(spark, data_dir), "msg_timestamp", [DRILL_STOP]), None]
     reports = []
     for number, arrived in enumerate(arrivals, start=1):
         if arrived is not None:

@@ -11,6 +11,11 @@ def event_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.status_periods(HISTORY.read(spark, data_dir))
 
 
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statuses follow each other, to find changes that no transaction should go through."""
+    return ledger.status_changes(HISTORY.read(spark, data_dir))
+
+
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily control report by type and source, with subtotals, counting each event once."""
     return ledger.daily_totals(HISTORY.read(spark, data_dir))

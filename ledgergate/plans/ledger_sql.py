@@ -20,6 +20,17 @@ SELECT event_id, period_number, status, lag(status) OVER in_order AS previous_st
     lead(valid_from) OVER in_order AS valid_to, entries
 FROM periods WINDOW in_order AS (PARTITION BY event_id ORDER BY period_number)"""
 
+STATUS_CHANGES = f"""
+SELECT from_status, status AS to_status, count(*) AS changes,
+    min(wait // 1000000) AS min_seconds, max(wait // 1000000) AS max_seconds,
+    min(event_id) AS example_event_id,
+    from_status || '>' || status IN ('PENDING>POSTED', 'PENDING>FAILED', 'POSTED>REVERSED') AS usual
+FROM (
+    SELECT *, lag(status) OVER in_order AS from_status,
+        {sql.micros("lag(event_ts) OVER in_order", "event_ts")} AS wait
+    FROM {ENTRIES} WINDOW in_order AS (PARTITION BY event_id ORDER BY event_ts, entry_id)
+) WHERE from_status <> status GROUP BY from_status, status"""
+
 DAILY_TOTALS = f"""
 SELECT event_day, ['type_source', 'type', 'source', 'day'][grouping(kind, channel) + 1] AS grain,
     coalesce(kind, 'ALL') AS event_type, coalesce(channel, 'ALL') AS source, count(*) AS events,

@@ -103,6 +103,12 @@ def account_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.account_problems(feed, accounts)
 
 
+def explain_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each row with an id accepted before is a repeat, a real update or out of date."""
+    feed, history = FEED.read(spark, data_dir), HISTORY.read(spark, data_dir)
+    return reconciliation.feed_against_history(feed, history)
+
+
 def reconcile_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which valid events came by batch, by topic or by both, and where the two disagree."""
     feed, messages = FEED.read(spark, data_dir), PAYLOADS.read(spark, data_dir)

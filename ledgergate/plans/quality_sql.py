@@ -134,6 +134,23 @@ LEFT JOIN bank_accounts AS accounts USING (account_id) WHERE problem IS NOT NULL
 _DIFFERENT = {
     field: f"feed.{field} <> stream.{field}" for field in ("event_type", "source", "account_id", "amount", "status")
 }
+EXPLAIN_KNOWN_IDS = f"""
+WITH incoming AS (
+    SELECT row_id, event_id, {sql.instant("event_ts")} AS event_time, status,
+        try_cast(amount AS DECIMAL(10, 2)) AS amount
+    FROM {sql.checked("txn_feed")} WHERE fault IS NULL
+),
+known AS (SELECT event_id, max(event_ts) AS last_accepted_ts FROM txn_history GROUP BY event_id)
+SELECT row_id, incoming.event_id, event_time, incoming.status,
+    entry.entry_id AS accepted_entry_id, entry.status AS accepted_status,
+    CASE WHEN event_time < last_accepted_ts THEN 'stale'
+        WHEN incoming.amount <> entry.amount THEN 'other_amount'
+        WHEN incoming.status <> entry.status THEN 'new_status' ELSE 'repeat' END AS relation
+FROM incoming JOIN known USING (event_id)
+LEFT JOIN txn_history AS entry
+    ON entry.event_id = incoming.event_id AND entry.event_ts <= event_time
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY entry.event_ts DESC, entry_id DESC) = 1"""
+
 RECONCILE_FEED_STREAM = f"""
 SELECT event_id,
     CASE WHEN stream.amount IS NULL THEN 'feed_only' WHEN feed.amount IS NULL THEN 'stream_only'

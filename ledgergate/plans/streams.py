@@ -10,7 +10,7 @@ from ledgergate.sources.scratch import scratch_folder
 from ledgergate.sources.tables import HISTORY, LANDED, PAYLOADS
 from ledgergate.streaming.gate import StreamGate
 from ledgergate.streaming.positions import AccountPositions
-from ledgergate.streaming.replay import even_cuts, replay
+from ledgergate.streaming.replay import replay
 from ledgergate.streaming.retries import RetryFilter
 from ledgergate.streaming.runner import run_to_end
 from ledgergate.streaming.sessions import AccountSessions
@@ -26,7 +26,7 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream-gate")
     job = StreamGate(child(folder, "valid"), child(folder, "rejected"))
     start = partial(job.start, checkpoint=child(folder, "checkpoint"))
-    replay(archive, even_cuts(archive, GATE_INSTALMENTS), child(folder, "inbox"), start)
+    replay(archive, GATE_INSTALMENTS, child(folder, "inbox"), start)
     return job.read(spark).select(*MESSAGE_POSITION, "event_id", "amount", *REASON_COLUMNS)
 
 

@@ -34,6 +34,11 @@ def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.misrouted_messages(PAYLOADS.read(spark, data_dir))
 
 
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late producers send a message again, per day, to size deduplication."""
+    return routing.retries(MESSAGES.read(spark, data_dir))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with about one percent of the topic or more, without counting every account."""
     return routing.heavy_keys(MESSAGES.read(spark, data_dir))

@@ -63,6 +63,16 @@ SELECT msg_partition, msg_offset,
 FROM (SELECT *, nullif(trim(account_id, ' '), '') AS account FROM {TEXT_MESSAGES})
 LEFT JOIN homes USING (msg_key) WHERE problem IS NOT NULL"""
 
+PRODUCER_RETRIES = f"""
+SELECT {sql.day("first_sent")} AS sent_day, count(*) AS originals,
+    count(*) FILTER (WHERE copies > 1) AS retried, sum(copies - 1)::BIGINT AS retries,
+    max(copies) AS most_copies,
+    max({sql.micros("first_sent", "last_sent")} // 1000000) AS longest_seconds
+FROM (
+    SELECT count(*) AS copies, min(msg_timestamp) AS first_sent, max(msg_timestamp) AS last_sent
+    FROM txn_messages WHERE octet_length(msg_value) > 0 GROUP BY msg_key, msg_value
+) GROUP BY sent_day"""
+
 OFFSET_GAPS = f"""
 SELECT kafka_partition, lag(kafka_offset) OVER in_order + 1 AS first_missing, kafka_offset - 1 AS last_missing,
     last_missing - first_missing + 1 AS missing_offsets,

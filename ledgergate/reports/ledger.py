@@ -1,12 +1,15 @@
 """Bookkeeping reports on accepted events."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.functions.checks import holds
 from ledgergate.functions.money import is_credit, total
 from ledgergate.functions.times import DAY, HOUR, SECOND, floor_div, micros_between
-from ledgergate.model import DEBIT_TYPES, TOTAL
+from ledgergate.model import DEBIT_TYPES, TOTAL, USUAL_CHANGES
 from ledgergate.operators import sliced_window as sliced
 from ledgergate.operators.history import ENTRY_ORDER, current_entries, entries, first_entries
 from ledgergate.operators.sliced_window import SlicedWindow
@@ -44,6 +47,29 @@ def status_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(history: DataFrame) -> DataFrame:
+    """How often one status followed another, how long that took, and whether it is `usual`."""
+    steps = SlicedWindow(history, ["event_id"], ENTRY_ORDER).measure(
+        entries(history, "event_id", "event_ts", "status"),
+        before=sliced.previous("status", "event_ts"),
+    )
+    old, new = F.col("from_status"), F.col("to_status")
+    wait = floor_div(micros_between("before.event_ts", "event_ts"), SECOND)
+    usual = reduce(or_, [(old == start) & (new == end) for start, end in USUAL_CHANGES])
+    return (
+        steps.withColumns({"from_status": F.col("before.status"), "to_status": F.col("status")})
+        .where(old != new)
+        .groupBy(old, new)
+        .agg(
+            F.count("*").alias("changes"),
+            F.min(wait).alias("min_seconds"),
+            F.max(wait).alias("max_seconds"),
+            F.min("event_id").alias("example_event_id"),
+        )
+        .withColumn("usual", usual)
+    )
+
+
 def daily_totals(history: DataFrame) -> DataFrame:
     """Each event once, in its current state, per day and at each of the GRAINS."""
     status, dimensions = F.col("status"), GRAINS["type_source"]

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from ledgergate.functions.checks import names_where
 from ledgergate.model import MESSAGE_POSITION
 from ledgergate.operators import gate
+from ledgergate.operators import sliced_window as sliced
 from ledgergate.operators.decode import decode_text
+from ledgergate.operators.history import ENTRY_ORDER, entries
 from ledgergate.operators.skew import lookup
+from ledgergate.operators.sliced_window import SlicedWindow
 
 # Times are not compared: the two routes spell them differently.
 COMPARED = ("event_type", "source", "account_id", "amount", "status")
@@ -32,6 +35,46 @@ def account_problems(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def feed_against_history(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Each well-formed row whose id was accepted before, beside the entry in force at its time.
+
+    Rows and entries are put on one timeline per id, on which a running maximum carries the last
+    entry forward. Joining them instead would pair each row with all entries of its id.
+    """
+    entry, time = F.col("entry"), F.col("event_ts")
+
+    def timeline(past: DataFrame, rows: DataFrame) -> DataFrame:
+        state = F.struct(*ENTRY_ORDER, "status", "amount")
+        accepted = past.select("event_id", time, state.alias("entry"), "entry_id")
+        incoming = gate.with_instants(rows).select("event_id", time, "row_id", "status", "amount")
+        return accepted.unionByName(incoming, allowMissingColumns=True)
+
+    cleaned = gate.clean_events(feed)
+    well_formed = gate.valid_rows(gate.judge_fields(cleaned))
+    # An entry has no row id, which puts it before the rows of the same moment.
+    order = ["event_ts", "row_id", "entry_id"]
+    rows = SlicedWindow(timeline(history, cleaned), ["event_id"], order).measure(
+        timeline(entries(history, "event_id", "event_ts", "status", "amount"), well_formed),
+        in_force=sliced.running_max(entry),
+        last_accepted_ts=sliced.overall(F.max, entry["event_ts"]),
+    )
+    relation = (
+        F.when(time < F.col("last_accepted_ts"), "stale")
+        .when(F.col("amount") != F.col("in_force.amount"), "other_amount")
+        .when(F.col("status") != F.col("in_force.status"), "new_status")
+        .otherwise("repeat")
+    )
+    return rows.dropna(subset=["row_id", "last_accepted_ts"]).select(
+        "row_id",
+        "event_id",
+        time.alias("event_time"),
+        "status",
+        F.col("in_force.entry_id").alias("accepted_entry_id"),
+        F.col("in_force.status").alias("accepted_status"),
+        relation.alias("relation"),
+    )
+
+
 def feed_against_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """For each valid id, whether it came by batch, by topic or by both, and where they differ."""
 

@@ -1,9 +1,10 @@
-"""Reports on how keys spread a topic's messages over its partitions."""
+"""Reports on how producers load a topic: its partitions, its keys and their retries."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.functions.cleaning import trimmed
+from ledgergate.functions.times import SECOND, floor_div, micros_between
 from ledgergate.model import MESSAGE_POSITION
 from ledgergate.operators.decode import decode_text
 from ledgergate.operators.skew import lookup
@@ -61,6 +62,31 @@ def misrouted_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def retries(messages: DataFrame) -> DataFrame:
+    """For each day, the messages first sent on it, and how often and how late they came again.
+
+    A retry has the key and payload of an earlier message. Only a digest of those is shuffled.
+    """
+    copies, first, last = F.col("copies"), F.col("first"), F.col("last")
+    return (
+        messages.where(F.length("msg_value") > 0)
+        .groupBy("msg_key", F.unhex(F.sha2("msg_value", 256)))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("msg_timestamp").alias("first"),
+            F.max("msg_timestamp").alias("last"),
+        )
+        .groupBy(F.to_date(first).alias("sent_day"))
+        .agg(
+            F.count("*").alias("originals"),
+            F.count_if(copies > 1).alias("retried"),
+            F.sum(copies - 1).alias("retries"),
+            F.max(copies).alias("most_copies"),
+            F.max(floor_div(micros_between(first, last), SECOND)).alias("longest_seconds"),
+        )
+    )
+
+
 def heavy_keys(messages: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The keys with about `min_share` of the keyed messages or more, by a sketch of fixed size."""
     keys = messages.select(F.hex("msg_key").alias("key")).dropna()

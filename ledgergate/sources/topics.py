@@ -7,13 +7,16 @@ in sequence order.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate import model
-from ledgergate.session import use_utc
+from ledgergate.operators.instalments import even_cuts, instalments
+from ledgergate.session import shuffle_partitions, use_utc
 from ledgergate.sources import files
+from ledgergate.sources.outputs import computed_once
 from ledgergate.sources.tables import MAX_BYTES_PER_BATCH, read_parquet, stream_parquet
 
 # The columns of Spark's Kafka source, and their names in this library.
@@ -84,22 +87,22 @@ class FolderTopic:
 class BrokerTopic:
     """A topic on a Kafka broker. Needs Spark's `spark-sql-kafka-0-10` package on the class path.
 
-    `options` go to the connector, such as `startingOffsets`, `maxOffsetsPerTrigger` or
-    `minPartitions`, which splits an overloaded partition over several tasks. A new stream starts
-    at the latest offsets unless told otherwise. `connector` can name another data source that has
-    the same options and columns.
+    `options` go to the connector, such as `startingOffsets` or `maxOffsetsPerTrigger`. A new
+    stream starts at the latest offsets unless told otherwise. `connector` can name another data
+    source that has the same options and columns.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    messages_per_instalment: int = 50_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._subscribed(use_utc(spark).read)
+        return self._subscribed(spark, use_utc(spark).read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._subscribed(use_utc(spark).readStream)
+        return self._subscribed(spark, use_utc(spark).readStream)
 
     def next_sequence(self, spark: SparkSession) -> int:
         """A broker assigns its own offsets, so any sequence number will do."""
@@ -108,21 +111,30 @@ class BrokerTopic:
     def publish(self, messages: DataFrame, sequence: str) -> None:
         """Send the messages at least once.
 
-        A broker numbers messages as they arrive, so order within a key requires that one task
-        sends them all, from a sort that can spill. Messages without a key are spread out.
+        A broker numbers messages as they arrive, so only one task at a time may send those of a
+        key. They go out in instalments, one after the other, which bounds what the task of the
+        busiest key has to sort, and to send again if its executor is lost.
         """
+        with computed_once(messages.select(sequence, "msg_key", "msg_value")) as kept:
+            count = ceil(kept.count() / self.messages_per_instalment)
+            for instalment in instalments(kept, sequence, even_cuts(kept, F.col(sequence), count)):
+                self._send(instalment, sequence)
+
+    def _send(self, messages: DataFrame, sequence: str) -> None:
         unkeyed = F.when(F.col("msg_key").isNull(), F.col(sequence))
         ordered = messages.repartition("msg_key", unkeyed).sortWithinPartitions(sequence)
         records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        self._connected(records.write).option("topic", self.name).mode("append").save()
-
-    def _connected(self, reader_or_writer):
-        settings = {"kafka.bootstrap.servers": self.servers, **self.options}
-        return reader_or_writer.format(self.connector).options(**settings)
+        self._connected(records.write, topic=self.name).mode("append").save()
 
-    def _subscribed(self, reader) -> DataFrame:
-        records = self._connected(reader).option("subscribe", self.name).load()
+    def _subscribed(self, spark: SparkSession, reader) -> DataFrame:
+        # Left to itself, the connector would read the busiest partition in a single task.
+        tasks = shuffle_partitions(spark)
+        records = self._connected(reader, subscribe=self.name, minPartitions=tasks).load()
         return records.select(*[F.col(old).alias(new) for old, new in KAFKA_COLUMNS.items()])
 
+    def _connected(self, reader_or_writer, **defaults):
+        settings = {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        return reader_or_writer.format(self.connector).options(**settings)
+
 
 Topic = FolderTopic | BrokerTopic

@@ -4,48 +4,31 @@ A job whose verdicts depend on the order of arrival needs this to treat an archi
 have treated the live topic, since the archive's files are in no particular order.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgergate.operators.instalments import even_cuts, instalments
 from ledgergate.sources.topics import FolderTopic
 from ledgergate.streaming.runner import run_to_end
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def even_cuts(archive: DataFrame, instalments: int) -> list[datetime]:
-    """The send times that cut an archive into instalments of about the same size."""
-    shares = [number / instalments for number in range(1, instalments)]
-    sent = archive.select(F.unix_millis("msg_timestamp").alias("sent"))
-    cuts = sent.approxQuantile("sent", shares, relativeError=0.01)
-    return [EPOCH + timedelta(milliseconds=cut) for cut in cuts]
-
-
-def instalments(archive: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-    """The messages before the first cut, between each two, and from the last one on."""
-    sent = F.col("msg_timestamp")
-    for start, end in pairwise([None, *cuts, None]):
-        begun = archive if start is None else archive.where(sent >= start)
-        yield begun if end is None else begun.where(sent < end)
-
-
 def replay(
-    archive: DataFrame,
-    cuts: Sequence[datetime],
-    inbox: str,
-    start_job: Callable[[DataFrame], StreamingQuery],
+    archive: DataFrame, count: int, inbox: str, start_job: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    """Deliver one instalment after the other to `inbox`, and run the job on each.
+    """Deliver the archive to `inbox` in `count` instalments, and run the job on each.
 
     The job is started anew each time, and takes an instalment as a single micro-batch.
     """
+    millis = even_cuts(archive, F.unix_millis("msg_timestamp"), count)
+    cuts = [EPOCH + timedelta(milliseconds=cut) for cut in millis]
     topic = FolderTopic(inbox, max_bytes_per_batch=None)
     stream = topic.create(archive.sparkSession).stream(archive.sparkSession)
-    for instalment in instalments(archive, cuts):
+    for instalment in instalments(archive, "msg_timestamp", cuts):
         topic.append(instalment)
         run_to_end(start_job(stream))

@@ -19,6 +19,9 @@ SHAPE_DEPENDENT = [
     "duplicate_conflicts",
     "resent_batches",
     "account_reference_check",
+    "explain_known_ids",
+    "status_changes",
+    "producer_retries",
     "key_routing_audit",
     "offset_gaps",
     "ingest_lag",

@@ -189,7 +189,7 @@ def fake_connector():
 
 def test_a_broker_topic_is_published_in_order_and_landed_once(spark, tmp_path):
     spark.dataSource.register(fake_connector())
-    topic = BrokerTopic(str(tmp_path), "payments", connector="fake_broker")
+    topic = BrokerTopic(str(tmp_path), "payments", connector="fake_broker", messages_per_instalment=12)
     raw, checkpoint = str(tmp_path / "raw"), str(tmp_path / "checkpoint")
     for first in (0, 20):
         numbered = spark.range(first, first + 20).repartition(3)
