@@ -137,7 +137,8 @@ cells AS (
     JOIN (SELECT source, week_start AS week, bin, early FROM binned) USING (source)
     CROSS JOIN range(9) AS bins(number) GROUP BY 1, 2, 3
 )
-SELECT source, week_start, entries, baseline_entries, sum((share - baseline_share) * ln(share / baseline_share)) AS drift
+SELECT source, week_start, entries, baseline_entries,
+    sum((share - baseline_share) * ln(share / baseline_share)) AS drift
 FROM cells GROUP BY ALL"""
 
 AMOUNT_LIMITS = f"""

@@ -121,7 +121,8 @@ WHERE blocker.copy_number = 1 AND blocker.reason_code IS NOT NULL"""
 RESENT_BATCHES = f"""
 SELECT batch_id, row_count, min(batch_id) OVER (PARTITION BY content) AS original_batch_id,
     original_batch_id <> batch_id AS resent
-FROM (SELECT batch_id, count(*) AS row_count, list_sort(list([{sql.SEVEN}])) AS content FROM txn_feed GROUP BY batch_id)"""
+FROM (SELECT batch_id, count(*) AS row_count, list_sort(list([{sql.SEVEN}])) AS content
+    FROM txn_feed GROUP BY batch_id)"""
 
 ACCOUNT_REFERENCE_CHECK = f"""
 SELECT row_id, account_id, event_time, amount,

@@ -131,7 +131,8 @@ _TYPED = {
     **{key: f"body ->> '{key}'" for key in PAYLOAD_KEYS},
     "event_ts": f"""CASE WHEN json_type(body, 'event_ts') IN ('UBIGINT', 'BIGINT')
         THEN to_timestamp((body ->> 'event_ts')::BIGINT) ELSE {instant("body ->> 'event_ts'")} END""",
-    "amount": r"""CASE WHEN regexp_full_match(replace(body ->> 'amount', ',', ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    "amount": r"""CASE
+        WHEN regexp_full_match(replace(body ->> 'amount', ',', ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN try_cast(replace(body ->> 'amount', ',', '') AS DECIMAL(10, 2)) END""",
 }
 RAW_ROWS = f"""(SELECT msg_partition AS kafka_partition, msg_offset AS kafka_offset,

@@ -31,9 +31,12 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
-# Ids and times, the bulk of a row, do not repeat. Looking for repeats in them when rows are cached
-# would take a sixth of the gate's time.
-CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+CACHE_SETTINGS = {
+    # Ids and times, the bulk of a row, do not repeat, and looking for repeats is slow.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Merge small partitions, so that a small input is not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def write_table(

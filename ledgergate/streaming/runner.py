@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgergate.session import preferring
+from ledgergate.session import preferring, using
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 # State that is never forgotten must live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,10 +33,18 @@ def start_batches(
 
     After a stop the last number can come again, with the same rows.
     """
-    writer = configured(stream, checkpoint, every).outputMode("update").foreachBatch(handle)
+    adaptive = {ADAPTIVE: stream.sparkSession.conf.get(ADAPTIVE)}
+
+    def handle_adaptively(batch: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. The micro-batch is planned
+        # by now, and the joins and writes that follow it gain from having it back.
+        with using(batch.sparkSession, adaptive):
+            handle(batch, number)
+
+    writer = configured(stream, checkpoint, every).outputMode("update")
     # A query copies the settings when it starts.
     with preferring(stream.sparkSession, STATE_SETTINGS):
-        return writer.start()
+        return writer.foreachBatch(handle_adaptively).start()
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

@@ -63,7 +63,8 @@ class Maker:
 
     def text(self) -> dict:
         event = self.typed()
-        return self.spoiled({**event, "event_ts": event["event_ts"].isoformat(), "amount": str(event["amount"])}, FIELDS)
+        text = {**event, "event_ts": event["event_ts"].isoformat(), "amount": str(event["amount"])}
+        return self.spoiled(text, FIELDS)
 
     def raw(self) -> dict:
         event = self.spoiled(self.typed(), ["event_id", "event_type", "source", "account_id", "status"])

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgergate.session import build_session
+from ledgergate.session import build_session, using
 from tests.awkward import awkward_rows, write_tables
 
 
@@ -38,6 +38,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as on a cluster, where no side is small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

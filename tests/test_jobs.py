@@ -8,6 +8,7 @@ from ledgergate import GateOutputs, model
 from ledgergate.jobs import corrections, gating, publishing, raw_table
 from ledgergate.jobs.current_events import CurrentEvents
 from ledgergate.jobs.deliveries import DeliveryGate
+from ledgergate.session import using
 from ledgergate.sources.tables import LANDED, MESSAGES
 from ledgergate.sources.topics import FolderTopic
 from tests.builders import START, at, bag, column, event, feed, frame, messages, records, typed_event, uuid, write_file
@@ -26,6 +27,15 @@ def test_rejected_messages_keep_their_payload(spark, tmp_path):
     assert "msg_value" not in stored.valid().columns
 
 
+def test_a_small_input_is_not_written_as_many_files(spark, tmp_path):
+    with using(spark, {"spark.sql.shuffle.partitions": "50"}):
+        settings = dict(spark.conf.getAll)
+        events = feed(spark, [event(number) for number in range(200)])
+        stored = gating.run_gate(events, GateOutputs.under(tmp_path), tie_break=["row_id"])
+        assert spark.conf.getAll == settings
+    assert len(stored.valid().inputFiles()) == 1
+
+
 def test_running_the_chain_again_repeats_nothing(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     topic.append(messages(spark, [event(1), event(1), "junk"]))

@@ -11,6 +11,7 @@ from ledgergate.operators import sliced_window as sliced
 from ledgergate.operators.components import connected_components
 from ledgergate.operators.skew import flag_first, lookup
 from ledgergate.operators.sliced_window import SlicedWindow
+from ledgergate.session import using
 from tests.builders import bag, frame, records
 
 ROWS, TASKS = 30_000, 16
@@ -20,12 +21,8 @@ ROWS, TASKS = 30_000, 16
 def many_tasks(spark, no_broadcast):
     """Keep shuffled partitions apart, as their size would on a cluster."""
     settings = {"spark.sql.shuffle.partitions": TASKS, "spark.sql.adaptive.enabled": False}
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with using(spark, settings):
+        yield
 
 
 @pytest.fixture
@@ -34,7 +31,7 @@ def skewed(spark) -> DataFrame:
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number % 997 + 1)
     time = F.when(number % 2 == 0, 5).when(number % 7 != 0, F.hash(number) % 1000)
-    return spark.range(ROWS, numPartitions=8).select("id", key.alias("key"), time.alias("time"), (number % 11).alias("value"))
+    return spark.range(ROWS, numPartitions=8).withColumns({"key": key, "time": time, "value": number % 11})
 
 
 def assert_balanced(rows: DataFrame) -> None:
