@@ -16,7 +16,7 @@ from ledgergate import model
 from ledgergate.functions import checks
 from ledgergate.functions.cleaning import CLEANERS, cleaned
 from ledgergate.functions.once import evaluated_once
-from ledgergate.functions.times import instant
+from ledgergate.functions.times import WIRE_FORMAT, instant
 from ledgergate.model import FIELDS, REASON_COLUMNS
 from ledgergate.operators.skew import first_per_key, flag_first
 
@@ -137,17 +137,10 @@ def reject_as_duplicate(judged: DataFrame, condition: Column) -> DataFrame:
     )
 
 
-def copy_order(
-    events: DataFrame, tie_break: Sequence[str] = (), rules: GateRules = DEFAULT_RULES
-) -> list[Column]:
-    """The order among the copies of an id: by time, missing times last, then by `tie_break`.
-
-    Without tie-break columns a hash of the whole row decides, so that the same copy wins
-    however the input is split.
-    """
+def copy_order(tie_break: Sequence[str], rules: GateRules = DEFAULT_RULES) -> list[Column]:
+    """The order among the copies of an id: by time, missing times last, then by `tie_break`."""
     time = instant(F.col("event_ts")) if rules.order_by_instant else F.col("event_ts")
-    ties = [F.col(name) for name in tie_break] or [F.xxhash64(F.to_json(F.struct(events["*"])))]
-    return [time.isNull(), time, *ties]
+    return [time.isNull(), time, *map(F.col, tie_break)]
 
 
 def reject_repeats(
@@ -170,9 +163,16 @@ def judge(
     rules: GateRules = DEFAULT_RULES,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the whole gate. `tie_break` names columns that identify a row, such as its position."""
+    """Run the whole gate. `tie_break` names columns that identify a row, such as its position.
+
+    Without them a hash of the whole row breaks ties, so that the same copy wins however the
+    input is split.
+    """
     checked = judge_fields(clean_events(events), rules)
-    return reject_repeats(checked, copy_order(checked, tie_break, rules), rules, within)
+    if not tie_break:
+        as_text = F.to_json(F.struct("*"), {"timestampFormat": WIRE_FORMAT})
+        checked, tie_break = checked.withColumn("_row_hash", F.xxhash64(as_text)), ["_row_hash"]
+    return reject_repeats(checked, copy_order(tie_break, rules), rules, within).drop("_row_hash")
 
 
 def is_rejected() -> Column:
@@ -227,7 +227,7 @@ def accepted_events(
     For callers that need no rejected rows: losing copies are dropped before the only shuffle.
     """
     checked = judge_fields(clean_events(events))
-    order = F.struct(*copy_order(checked, tie_break)).alias("_order")
+    order = F.struct(*copy_order(tie_break)).alias("_order")
     columns = dict.fromkeys(["event_id", *tie_break, *fields, "reason_code"])
     competing = checked.select(*columns, order)
     return valid_rows(first_per_key(competing, ["event_id"], ["_order"]).drop("_order"))

@@ -89,7 +89,7 @@ def check_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an earlier row, valid or not, has the same event id."""
     events = clean_events(spark, data_dir)
-    flagged = flag_first(events, [F.col("event_id")], gate.copy_order(events, ["row_id"]), "first")
+    flagged = flag_first(events, [F.col("event_id")], gate.copy_order(["row_id"]), "first")
     is_duplicate = F.col("event_id").isNotNull() & ~F.col("first")
     return flagged.select("row_id", "event_id", is_duplicate.alias("is_duplicate"))
 

@@ -60,7 +60,7 @@ def conflicts(feed: DataFrame) -> DataFrame:
 def shadowed_events(feed: DataFrame) -> DataFrame:
     """Ids that the gate loses because an invalid first copy makes every good one a duplicate."""
     checked = gate.judge_fields(gate.clean_events(feed))
-    order = gate.copy_order(checked, ["row_id"])
+    order = gate.copy_order(["row_id"])
     good = ~gate.is_rejected()
     return (
         checked.groupBy("event_id")

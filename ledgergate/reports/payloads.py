@@ -29,7 +29,7 @@ def decode_loss(messages: DataFrame) -> DataFrame:
     rows = rows.withColumns(lost)
     for name in readings:
         rows = rows.withColumns({column: F.col(name)[column] for column in COMPETING})
-        rows = gate.reject_repeats(rows, gate.copy_order(rows, MESSAGE_POSITION))
+        rows = gate.reject_repeats(rows, gate.copy_order(MESSAGE_POSITION))
         rows = rows.withColumn(name, gate.outcome())
     return rows.groupBy(*readings).agg(
         F.count("*").alias("messages"), *[F.count_if(name).alias(name) for name in lost]

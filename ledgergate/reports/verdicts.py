@@ -123,7 +123,7 @@ def rule_change_impact(
         rows = gate.judge_fields(rows, rules).withColumn(name, F.col("reason_code"))
     for name, rules in (("old_outcome", old_rules), ("new_outcome", new_rules)):
         rows = rows.withColumn("reason_code", F.col(name))
-        rows = gate.reject_repeats(rows, gate.copy_order(rows, ["row_id"], rules), rules)
+        rows = gate.reject_repeats(rows, gate.copy_order(["row_id"], rules), rules)
         rows = rows.withColumn(name, gate.outcome())
     return rows.groupBy("old_outcome", "new_outcome").agg(
         F.count("*").alias("row_count"), F.min("row_id").alias("example_row_id")

@@ -16,6 +16,7 @@ from ledgergate.sources import files
 
 BATCH = "batch"
 REMOVED = "removed"
+SNAPSHOT_EVERY = 32
 
 
 @dataclass(frozen=True)
@@ -64,20 +65,19 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, kept current by batches that hold only what changed.
 
-    Every `snapshot_every`-th batch holds the whole table, and reading starts at the last such
+    Every SNAPSHOT_EVERY-th batch holds the whole table, and reading starts at the last such
     batch. So a job that has run for months reads no more folders than one that started today.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 32
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Replace the rows with these keys. A row with a true `removed` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if number and number % self.snapshot_every == 0:
+        if number and number % SNAPSHOT_EVERY == 0:
             stored = self.read(rows.sparkSession, number)
             unchanged = stored.withColumns({REMOVED: F.lit(False), BATCH: F.lit(number - 1)})
             changed = rows.withColumn(BATCH, F.lit(number)).select(*unchanged.columns)
@@ -103,7 +103,7 @@ class KeyedTable:
         return self._changes.next_number(spark)
 
     def _last_snapshot(self, spark: SparkSession, before: int) -> int:
-        snapshots = reversed(range(self.snapshot_every, before, self.snapshot_every))
+        snapshots = reversed(range(SNAPSHOT_EVERY, before, SNAPSHOT_EVERY))
         return next((number for number in snapshots if self._changes.is_finished(spark, number)), 0)
 
     @property

@@ -35,6 +35,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {}, parts=1)
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Let every second batch of a keyed table be a snapshot."""
+    monkeypatch.setattr("ledgergate.sources.batches.SNAPSHOT_EVERY", 2)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as on a cluster, where no side is small enough to broadcast."""

@@ -78,9 +78,9 @@ def test_producing_again_continues_a_folder_topic(spark, tmp_path):
 class Dictionary:
     """A keyed table of numbers under one-letter keys."""
 
-    def __init__(self, spark, path: Path, **options):
+    def __init__(self, spark, path: Path):
         self.spark = spark
-        self.table = KeyedTable(str(path), StructType.fromDDL("key string, value int"), ["key"], **options)
+        self.table = KeyedTable(str(path), StructType.fromDDL("key string, value int"), ["key"])
 
     def upsert(self, number: int, **values) -> None:
         rows = [{"key": key, "value": value, "removed": value is None} for key, value in values.items()]
@@ -101,8 +101,8 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path):
     assert numbers.content(matching=frame(spark, [{"key": "c"}] * 2, "key string")) == {"c": 3}
 
 
-def test_a_keyed_table_is_read_from_its_last_finished_snapshot(spark, tmp_path):
-    numbers = Dictionary(spark, tmp_path, snapshot_every=2)
+def test_a_keyed_table_is_read_from_its_last_finished_snapshot(spark, frequent_snapshots, tmp_path):
+    numbers = Dictionary(spark, tmp_path)
     numbers.upsert(0, a=1, b=2, c=3, d=4)
     numbers.upsert(1, a=None)
     for _ in ("first try", "replay"):

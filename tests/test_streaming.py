@@ -56,8 +56,9 @@ def deliver(spark, start, instalments, schema, folder: Path, crash_after: int |
             forget_last_commit(folder / "checkpoint")
 
 
+@pytest.mark.usefixtures("no_broadcast", "frequent_snapshots")
 @pytest.mark.parametrize("name", JOBS)
-def test_stored_results_do_not_depend_on_arrival(spark, awkward_dir, no_broadcast, tmp_path, name):
+def test_stored_results_do_not_depend_on_arrival(spark, awkward_dir, tmp_path, name):
     job_type, table = JOBS[name]
     job = job_type(str(tmp_path / "result"))
     deliver(spark, job.start, in_thirds(awkward_rows()[table.name]), table.schema, tmp_path, crash_after=1)
