@@ -10,7 +10,7 @@ from ledgergate.jobs import gating, publishing, raw_table
 from ledgergate.operators.synth import Damage, Traffic
 from ledgergate.plans import catalog
 from ledgergate.session import build_session
-from ledgergate.sources.outputs import GateOutputs, read_table, write_table
+from ledgergate.sources.outputs import NEW_ONLY, GateOutputs, read_table, write_table
 from ledgergate.sources.topics import BrokerTopic, FolderTopic, Topic
 from ledgergate.streaming.gate import StreamGate
 from ledgergate.streaming.ingest import start_ingest
@@ -49,7 +49,8 @@ def gate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what is new on a topic, then gate the whole raw table."""
-    gating.ingest_and_gate(_topic(args).stream(spark), args.raw, args.checkpoint, _outputs(args))
+    messages = _topic(args).stream(spark)
+    gating.ingest_and_gate(messages, args.raw, args.checkpoint, _outputs(args), args.mode)
 
 
 def stream_gate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +66,7 @@ def dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the raw table, adding the messages of a topic that it lacks."""
-    raw_table.backfill(spark, args.raw, _topic(args).read(spark), args.output)
+    raw_table.backfill(spark, args.raw, _topic(args).read(spark), args.output, args.mode)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +79,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     result = catalog()[args.name](spark, args.data_dir)
     if args.output:
-        write_table(result, args.output, "errorifexists")
+        write_table(result, args.output, NEW_ONLY)
     else:
         result.show(truncate=False)
 
@@ -106,10 +107,11 @@ def parser() -> argparse.ArgumentParser:
     command(publish, _topic_options, _sequence_option, folders=["input", "refused"])
     command(ingest, _topic_options, _interval_option, folders=["raw", "checkpoint"])
     command(gate, _gate_options, _format_option, folders=["input", *outputs])
-    command(chain, _topic_options, _format_option, folders=["raw", "checkpoint", *outputs])
+    stages = ["raw", "checkpoint", *outputs]
+    command(chain, _topic_options, _format_option, _overwrite_option, folders=stages)
     command(stream_gate, _topic_options, _interval_option, folders=["checkpoint", *outputs])
     command(dead_letters, _topic_options, folders=["output"])
-    command(backfill, _topic_options, folders=["raw", "output"])
+    command(backfill, _topic_options, _overwrite_option, folders=["raw", "output"])
     command(compact, folders=["raw", "output"])
     command(query, _query_options)
     return root
@@ -151,6 +153,17 @@ def _gate_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--tie-break", nargs="*", default=[], help="columns that identify a row")
 
 
+def _overwrite_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--overwrite",
+        dest="mode",
+        action="store_const",
+        const="overwrite",
+        default=NEW_ONLY,
+        help="replace the output of an earlier run",
+    )
+
+
 def _format_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--format", default="parquet", help="the file format of both outputs")
 

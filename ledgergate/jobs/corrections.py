@@ -7,7 +7,7 @@ from ledgergate.model import FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
-from ledgergate.sources.outputs import GateOutputs, StoredOutputs
+from ledgergate.sources.outputs import NEW_ONLY, GateOutputs, StoredOutputs
 from ledgergate.sources.scratch import materialize
 
 BOOKKEEPING = ("fields_corrected", "old_reason", "owner_row_id")
@@ -35,12 +35,16 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def replay_corrections(
-    feed: DataFrame, corrections: DataFrame, outputs: GateOutputs, still_rejected_path: str
+    feed: DataFrame,
+    corrections: DataFrame,
+    outputs: GateOutputs,
+    still_rejected_path: str,
+    mode: str = NEW_ONLY,
 ) -> DataFrame:
     """Recover the rejected rows of a gated feed that pass once they are corrected.
 
-    Recovered rows are appended to the valid output, and the rows that still fail are written to
-    `still_rejected_path`, the rejected output from then on. Corrections replace raw values,
+    Recovered rows are appended to the valid output. The rows that still fail are saved in `mode`
+    to `still_rejected_path`, the rejected output from then on. Corrections replace raw values,
     which is why the feed is needed. A row that is in the valid output already is never added
     again, so the replay can be repeated from either rejected output.
 
@@ -63,6 +67,6 @@ def replay_corrections(
     untouched = rejected.join(verdicts, "row_id", "left_anti")
     failing = untouched.unionByName(gate.rejected_rows(verdicts).drop(*BOOKKEEPING))
     recovered = gate.valid_rows(verdicts).where(F.col("owner_row_id").isNull())
-    outputs.write_like(failing.select(*checked.columns), still_rejected_path, "overwrite")
+    outputs.write_like(failing.select(*checked.columns), still_rejected_path, mode)
     outputs.write_like(recovered.select(*feed.columns), outputs.valid_path, "append")
     return verdicts.drop("owner_row_id")

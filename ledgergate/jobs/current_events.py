@@ -10,7 +10,7 @@ from ledgergate.model import FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators.history import current_entries
 from ledgergate.sources.batches import KeyedTable
-from ledgergate.sources.outputs import write_table
+from ledgergate.sources.outputs import NEW_ONLY, write_table
 from ledgergate.sources.scratch import materialize
 
 VALUES = [field for field in FIELDS if field not in ("event_id", "event_ts")]
@@ -49,17 +49,19 @@ class CurrentEvents:
 
     def load(self, history: DataFrame) -> None:
         """Start the table from the accepted entries."""
+        if self._table.next_number(history.sparkSession):
+            raise ValueError(f"{self.path} holds a table already")
         self._table.upsert(current_entries(history, *VALUES), 0)
 
-    def merge(self, feed: DataFrame, rejected_path: str) -> DataFrame:
+    def merge(self, feed: DataFrame, rejected_path: str, mode: str = NEW_ONLY) -> DataFrame:
         """Merge the feed's well-formed rows, and set the others aside with their reasons.
 
-        Repeated ids are no fault here: they are the updates. Returns the whole table with the
-        `merge_action` of each row.
+        Repeated ids are no fault here: they are the updates. `mode` is the save mode of the rows
+        set aside. Returns the whole table with the `merge_action` of each row.
         """
         spark = feed.sparkSession
         checked = gate.judge_fields(gate.clean_events(feed))
-        write_table(gate.rejected_rows(checked), rejected_path, "overwrite")
+        write_table(gate.rejected_rows(checked), rejected_path, mode)
         number = self._table.next_number(spark)
         changes = gate.with_instants(gate.valid_rows(checked))
         merged = materialize(merge_events(self._table.read(spark, number), changes))

@@ -12,7 +12,13 @@ from ledgergate.operators import gate
 from ledgergate.operators.decode import decode_text
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
-from ledgergate.sources.outputs import GateOutputs, StoredOutputs, computed_once, write_table
+from ledgergate.sources.outputs import (
+    NEW_ONLY,
+    GateOutputs,
+    StoredOutputs,
+    computed_once,
+    write_table,
+)
 from ledgergate.sources.scratch import materialize
 from ledgergate.sources.tables import read_parquet
 from ledgergate.streaming.ingest import start_ingest
@@ -47,23 +53,25 @@ def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append
 
 
 def ingest_and_gate(
-    messages: DataFrame, raw_path: str, checkpoint: str, outputs: GateOutputs
+    messages: DataFrame, raw_path: str, checkpoint: str, outputs: GateOutputs, mode: str = NEW_ONLY
 ) -> StoredOutputs:
     """Land what is new on a stream of messages, then gate the whole raw table.
 
-    The ingest resumes from its checkpoint and the outputs are replaced, so the job can be run
-    again after a stop at any point.
+    The ingest resumes from its checkpoint. In the mode "overwrite", the job can therefore be run
+    again after a stop at any point, and neither loses nor repeats a row.
     """
     run_to_end(start_ingest(messages, raw_path, checkpoint))
-    return gate_raw_table(messages.sparkSession, raw_path, outputs, "overwrite")
+    return gate_raw_table(messages.sparkSession, raw_path, outputs, mode)
 
 
-def gate_against_accepted(feed: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
+def gate_against_accepted(
+    feed: DataFrame, accepted_path: str, rejected_path: str, mode: str = NEW_ONLY
+) -> DataFrame:
     """Gate a feed so that no id in the accepted table is accepted again, and append to it.
 
-    `rejected_path` belongs to this feed and is replaced. The append comes last, so a run that
-    stops before it can be repeated, and a run after it finds every id taken. Returns the judged
-    feed with `known_entry_id`, the id's first entry in the accepted table.
+    `mode` is the save mode of the rejected rows. The append comes last, so a run that stops
+    before it can be repeated, and a run after it finds every id taken. Returns the judged feed
+    with `known_entry_id`, the id's first entry in the accepted table.
     """
     spark = feed.sparkSession
     accepted = read_parquet(spark, accepted_path, model.HISTORY)
@@ -72,7 +80,7 @@ def gate_against_accepted(feed: DataFrame, accepted_path: str, rejected_path: st
         gate.judge(feed, ["row_id"]), known, ["event_id"], ["row_id"], like=gate.clean_events(feed)
     )
     verdicts = materialize(gate.reject_as_duplicate(judged, F.col("known_entry_id").isNotNull()))
-    write_table(gate.rejected_rows(verdicts), rejected_path, "overwrite")
+    write_table(gate.rejected_rows(verdicts), rejected_path, mode)
 
     last_entry = F.coalesce(accepted.agg(F.max("entry_id")).scalar(), F.lit(0))
     first_row = verdicts.agg(F.min("row_id")).scalar()

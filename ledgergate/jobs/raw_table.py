@@ -9,7 +9,7 @@ from ledgergate.functions.money import total
 from ledgergate.functions.once import evaluated_once
 from ledgergate.operators.decode import PARSED, parse_payloads, payload_problem, to_raw_rows
 from ledgergate.sources import files
-from ledgergate.sources.outputs import write_table
+from ledgergate.sources.outputs import NEW_ONLY, write_table
 from ledgergate.sources.tables import read_parquet
 
 COMPACTED = StructType([*model.LANDED]).add("landed_day", "date")
@@ -19,10 +19,13 @@ def landed_day():
     return F.to_date("kafka_timestamp").alias("landed_day")
 
 
-def backfill(spark: SparkSession, raw_path: str, messages: DataFrame, merged_path: str) -> None:
+def backfill(
+    spark: SparkSession, raw_path: str, messages: DataFrame, merged_path: str, mode: str = NEW_ONLY
+) -> None:
     """Write the raw table, each position once, together with the messages that it lacks.
 
     `origin` says whether a row was `landed` or is `backfill`. Only missing messages are decoded.
+    A rerun in the mode "overwrite" gives the same table.
     """
     files.require_apart(spark, raw_path, merged_path)
     landed = read_parquet(spark, raw_path, model.LANDED)
@@ -33,7 +36,7 @@ def backfill(spark: SparkSession, raw_path: str, messages: DataFrame, merged_pat
         .withColumn("origin", F.lit("landed"))
         .unionByName(missing.withColumn("origin", F.lit("backfill")))
     )
-    write_table(merged, merged_path, "overwrite")
+    write_table(merged, merged_path, mode)
 
 
 def compact(spark: SparkSession, raw_path: str, compacted_path: str) -> DataFrame:

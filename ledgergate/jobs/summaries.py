@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgergate.jobs.raw_table import landed_day
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
-from ledgergate.sources.outputs import write_table
+from ledgergate.sources.outputs import NEW_ONLY, write_table
+from ledgergate.sources.tables import listed
 
 # 2**14 registers: at most 8 KiB a sketch, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -24,7 +25,7 @@ class DailySketches:
 
     path: str
 
-    def write(self, landed: DataFrame) -> None:
+    def write(self, landed: DataFrame, mode: str = NEW_ONLY) -> None:
         def sketch(name: str) -> Column:
             # Hashing first makes empty text count, which the sketch would ignore.
             hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
@@ -33,7 +34,7 @@ class DailySketches:
         days = landed.groupBy(landed_day()).agg(
             F.count("*").alias("row_count"), sketch("event_id"), sketch("account_id")
         )
-        write_table(days, self.path, "overwrite")
+        write_table(days, self.path, mode)
 
     def between(self, spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
         """One row with the estimates for a range of days, both included."""
@@ -72,14 +73,13 @@ class IdScreen:
 
     path: str
 
-    def write(self, accepted: DataFrame) -> None:
+    def write(self, accepted: DataFrame, mode: str = NEW_ONLY) -> None:
         spark = accepted.sparkSession
         ids = accepted.select("event_id")
         block_count = ids.count() // IDS_PER_BLOCK + 1
         words = [F.bit_or(_mask(word)).alias(word) for word in WORDS]
-        write_table(ids.groupBy(_block(block_count)).agg(*words), self._blocks, "overwrite")
-        size = spark.range(0, 1, numPartitions=1).select(F.lit(block_count).alias("block_count"))
-        write_table(size, self._size, "overwrite")
+        write_table(ids.groupBy(_block(block_count)).agg(*words), self._blocks, mode)
+        write_table(listed(spark, "block_count", [block_count]), self._size, mode)
 
     def screen(self, ids: DataFrame) -> DataFrame:
         """Add `maybe_seen` to rows with an `event_id`; false means certainly not seen."""

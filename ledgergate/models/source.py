@@ -14,7 +14,7 @@ from ledgergate.model import EVENT_TYPES, LANDED_POSITION, SOURCES
 from ledgergate.models.features import AMOUNT_BAND, HOUR, SOURCE, TYPE
 from ledgergate.operators.history import entries
 from ledgergate.operators.skew import lookup
-from ledgergate.sources.outputs import write_table
+from ledgergate.sources.outputs import NEW_ONLY, write_table
 from ledgergate.sources.scratch import materialize
 
 # What the estimate is scaled by, and how many expected entries it takes to be half believed.
@@ -58,9 +58,9 @@ def suggest_sources(history: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def write_repairs(suggestions: DataFrame, path: str) -> None:
+def write_repairs(suggestions: DataFrame, path: str, mode: str = NEW_ONLY) -> None:
     """Store the suggestions for rows without a source, apart from the raw table."""
-    write_table(suggestions.where(is_missing(F.col("source"))), path, "overwrite")
+    write_table(suggestions.where(is_missing(F.col("source"))), path, mode)
 
 
 def _shares_by_type(training: DataFrame) -> Column:

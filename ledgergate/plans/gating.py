@@ -67,7 +67,8 @@ def ingest_then_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "chain")
     messages = PAYLOADS.stream(spark, data_dir)
     raw, checkpoint = child(folder, "raw"), child(folder, "checkpoint")
-    stored = gating.ingest_and_gate(messages, raw, checkpoint, GateOutputs.under(folder))
+    outputs = GateOutputs.under(folder)
+    stored = gating.ingest_and_gate(messages, raw, checkpoint, outputs, "overwrite")
     return stored.verdicts().select(
         *LANDED_POSITION, "event_id", "account_id", "event_ts", "amount", *REASON_COLUMNS
     )
@@ -92,7 +93,8 @@ def incremental_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "incremental")
     accepted, rejected = child(folder, "accepted"), child(folder, "rejected")
     write_table(HISTORY.read(spark, data_dir), accepted)
-    verdicts = gating.gate_against_accepted(FEED.read(spark, data_dir), accepted, rejected)
+    feed = FEED.read(spark, data_dir)
+    verdicts = gating.gate_against_accepted(feed, accepted, rejected, "overwrite")
     return verdicts.select("row_id", "event_id", "reason_code", "known_entry_id")
 
 
@@ -101,7 +103,7 @@ def upsert_current_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "current")
     table = CurrentEvents(child(folder, "events"))
     table.load(HISTORY.read(spark, data_dir))
-    return table.merge(FEED.read(spark, data_dir), child(folder, "rejected"))
+    return table.merge(FEED.read(spark, data_dir), child(folder, "rejected"), "overwrite")
 
 
 def gate_batches_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = GateOutputs.under(folder)
     gating.run_gate(feed, outputs, tie_break=["row_id"])
     fixes, still_rejected = CORRECTIONS.read(spark, data_dir), child(folder, "still_rejected")
-    return corrections.replay_corrections(feed, fixes, outputs, still_rejected).select(
+    return corrections.replay_corrections(feed, fixes, outputs, still_rejected, "overwrite").select(
         "row_id",
         "fields_corrected",
         "old_reason",

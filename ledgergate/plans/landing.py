@@ -122,7 +122,8 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw table from the topic by position; the merged table."""
     path = child(scratch_folder(spark, "backfill"), "merged")
-    raw_table.backfill(spark, LANDED.path(data_dir), PAYLOADS.read(spark, data_dir), path)
+    messages = PAYLOADS.read(spark, data_dir)
+    raw_table.backfill(spark, LANDED.path(data_dir), messages, path, "overwrite")
     return spark.read.parquet(path).select(*RAW_COLUMNS, "origin")
 
 

@@ -13,6 +13,10 @@ from ledgergate.operators.gate import side_by_side
 from ledgergate.session import preferring
 from ledgergate.sources import files
 
+# The save mode of jobs whose result must not be added to an earlier one. It keeps them from
+# replacing a folder, unless their caller asks for that with "overwrite".
+NEW_ONLY = "errorifexists"
+
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
 # mishandle quotes and line breaks.
 TEXT_TIMES = {

@@ -21,7 +21,7 @@ def test_produce_ingest_and_gate(spark, tmp_path):
     counts = [spark.read.json(path).count() for path in (valid, rejected)]
     assert sum(counts) == 200 and min(counts) > 50
 
-    run("chain", topic=topic, raw=raw, checkpoint=checkpoint, valid=valid, rejected=rejected)
+    run("chain --overwrite", topic=topic, raw=raw, checkpoint=checkpoint, valid=valid, rejected=rejected)
     assert [spark.read.parquet(path).count() for path in (valid, rejected)] == counts
 
 

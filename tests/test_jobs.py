@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgergate import GateOutputs, model
 from ledgergate.jobs import corrections, gating, publishing, raw_table
@@ -39,20 +40,33 @@ def test_a_small_input_is_not_written_as_many_files(spark, tmp_path):
 def test_running_the_chain_again_repeats_nothing(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     topic.append(messages(spark, [event(1), event(1), "junk"]))
+    stages = (tmp_path / "raw", tmp_path / "checkpoint", GateOutputs.under(tmp_path / "gate"))
     for _ in range(2):
-        stored = gating.ingest_and_gate(
-            topic.stream(spark), tmp_path / "raw", tmp_path / "checkpoint", GateOutputs.under(tmp_path / "gate")
-        )
+        stored = gating.ingest_and_gate(topic.stream(spark), *stages, "overwrite")
     assert stored.valid().columns == model.LANDED.names
     assert (stored.valid().count(), stored.rejected().count()) == (1, 2)
 
 
+def test_a_job_replaces_no_folder_unless_asked_to(spark, awkward_dir, tmp_path):
+    taken = tmp_path / "taken"
+    write_file(taken, "rows", [typed_event(entry_id=1)], model.HISTORY)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        raw_table.backfill(spark, LANDED.path(awkward_dir), messages(spark, [event()]), taken)
+    table = CurrentEvents(str(tmp_path / "current"))
+    table.load(spark.read.parquet(str(taken)))
+    with pytest.raises(ValueError, match="already"):
+        table.load(spark.read.parquet(str(taken)))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        table.merge(feed(spark, [event()]), taken)
+    assert [path.name for path in taken.iterdir()] == ["rows.parquet"]
+
+
 def test_an_accepted_id_is_never_accepted_again(spark, tmp_path):
     accepted, rejected = tmp_path / "accepted", tmp_path / "rejected"
     write_file(accepted, "earlier", [typed_event(1, entry_id=7, loaded_at=START)] * 2, model.HISTORY)
     events = feed(spark, [event(1), event(2), event(3, amount="x"), event(4)])
     for expected_rejections in ([0, 2], [0, 1, 2, 3]):
-        gating.gate_against_accepted(events, accepted, rejected)
+        gating.gate_against_accepted(events, accepted, rejected, "overwrite")
         entries = records(spark.read.parquet(str(accepted)).distinct(), "entry_id")
         assert [row["event_id"] for row in entries] == [uuid(1), uuid(2), uuid(4)]
         assert len({row["entry_id"] for row in entries}) == 3
@@ -104,7 +118,8 @@ def test_merging_a_feed_again_changes_nothing(spark, tmp_path):
     table.load(frame(spark, [typed_event(n, entry_id=n, status="PENDING") for n in (1, 2)], model.HISTORY))
     events = feed(spark, [event(1), event(2, event_ts="2026-03-02"), event(3), event(4, source="fax")])
     for actions in (["kept", "updated", "inserted"], ["kept"] * 3):
-        assert column(table.merge(events, tmp_path / "rejected"), "merge_action", "event_id") == actions
+        merged = table.merge(events, tmp_path / "rejected", "overwrite")
+        assert column(merged, "merge_action", "event_id") == actions
         assert column(table.read(spark), "status", "event_id") == ["PENDING", "POSTED", "POSTED"]
         assert stored_ids(spark, tmp_path / "rejected") == [3]
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from ledgergate.jobs.publishing import produce
 from ledgergate.plans import publishing
 from ledgergate.sources import scratch
 from ledgergate.sources.batches import KeyedTable
+from ledgergate.sources.tables import OUTBOX
 from ledgergate.streaming.ingest import start_ingest
 from ledgergate.streaming.runner import run_until_idle
 from tests.builders import START, at, bag, event, feed, frame, records
@@ -66,6 +68,12 @@ def test_a_folder_topic_keeps_each_key_in_one_partition(spark, awkward_dir):
     assert len(set.union(*partitions.values())) > 1
 
 
+def test_a_lone_file_with_much_work_is_spread_over_the_cores(spark, data_dir):
+    spread = replace(OUTBOX, task_bytes=1024).read(spark, data_dir)
+    assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert bag(spread) == bag(OUTBOX.read(spark, data_dir))
+
+
 def test_producing_again_continues_a_folder_topic(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for count in (0, 3, 2):
