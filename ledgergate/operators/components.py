@@ -1,18 +1,17 @@
 """Connected components by randomised contraction.
 
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each
-step maps every vertex to the member of its closed neighbourhood with the least hash, which
-shrinks the graph by a constant share, so even a long chain needs only a logarithmic number of
-steps.
+step maps every vertex to the least member of its closed neighbourhood. Ranking by a fresh hash
+shrinks any graph by a constant share, so even a long chain needs only a logarithmic number of
+steps. Every other step ranks by the vertices themselves, which collapses a star around its
+least vertex at once. A component leaves the graph as soon as it is a single vertex.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.operators.skew import lookup
-from ledgergate.sources.scratch import materialize
+from ledgergate.operators.skew import hot_keys_among, join_in_lanes, part_count
+from ledgergate.sources.scratch import ScratchTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,38 +19,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its vertices.
     """
-    edges = _simplified(edges)
-    contractions = []
-    for step in count():
-        contractions.append(_representatives(edges, step))
-        for end in ("a", "b"):
-            edges = _mapped(edges, end, contractions[-1])
-        edges = _simplified(edges)
-        if edges.isEmpty():
-            break
+    graph, contractions = _simplified(edges), []
+    while not contractions or graph.measured["edges"]:
+        contraction = _representatives(graph, step=len(contractions))
+        contractions.append(contraction)
+        edges = graph.rows
+        for end in "ab":
+            edges = _mapped(edges, end, contraction.rows, contraction)
+        graph, superseded = _simplified(edges), graph
+        superseded.release()
+    graph.release()
 
     # Composing from the last step backwards joins each mapping only with a smaller one.
     labels = contractions.pop()
     while contractions:
-        labels = materialize(_mapped(contractions.pop(), "component", labels))
-    return labels
+        earlier, later = contractions.pop(), labels
+        labels = ScratchTable(_mapped(earlier.rows, "component", later.rows, earlier))
+        earlier.release()
+        later.release()
+    return labels.rows.select("vertex", "component")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> ScratchTable:
     """The edges without loops and repeats, written out to cut the lineage."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return ScratchTable(proper, edges=F.count("*"))
+
 
+def _representatives(graph: ScratchTable, step: int) -> ScratchTable:
+    """Each vertex's component after one step. The degrees show which vertices are hot."""
+    ranked = [
+        F.struct(F.xxhash64(F.lit(step), end) * (step % 2), F.col(end).alias("vertex"))
+        for end in "ab"
+    ]
+    ends = graph.rows.withColumn("vertex", F.explode(F.array("a", "b")))
+    vertices = ends.groupBy("vertex").agg(
+        F.min(F.least(*ranked))["vertex"].alias("component"), F.count("*").alias("degree")
+    )
+    total = 2 * graph.measured["edges"]
+    hot = hot_keys_among(F.xxhash64("vertex"), F.col("degree"), total, part_count(ends))
+    return ScratchTable(vertices, hot=hot)
 
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("vertex")) for end in "ab"]
-    least = F.min(F.least(*ranked))["vertex"].alias("component")
-    ends = edges.withColumn("vertex", F.explode(F.array("a", "b")))
-    return materialize(ends.groupBy("vertex").agg(least))
 
+def _mapped(rows: DataFrame, column: str, mapping: DataFrame, step: ScratchTable) -> DataFrame:
+    """Replace the vertices in `column` by their components, where the mapping has them.
 
-def _mapped(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace the vertices in `column` by their components, where the mapping has them."""
-    targets = mapping.select(F.col("vertex").alias(column), F.col("component").alias("_target"))
-    joined = lookup(rows, targets, [column], spread_by=rows.columns)
+    Only neighbours can choose a vertex, so the hot vertices of `step` also cover the components
+    that many were mapped to in it.
+    """
+    moved = mapping.where(F.col("vertex") != F.col("component"))
+    targets = moved.select(F.col("vertex").alias(column), F.col("component").alias("_target"))
+    joined = join_in_lanes(rows, targets, [column], rows.columns, dict(step.measured["hot"]))
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -4,7 +4,7 @@ One account, one placeholder id or one row sent a billion times is normal in thi
 window or join would hand such a key to a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from ledgergate.session import shuffle_partitions
 PARTS_PER_TASK = 8
 MAX_PARTS = 16_384
 SAMPLES_PER_PART = 16
+LEAST_HOT_ROWS = 64
 LANE = "_lane"
 FINALISTS = -1
 
@@ -24,6 +25,15 @@ def part_count(rows: DataFrame) -> int:
     return min(PARTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PARTS)
 
 
+def hot_keys_among(key_hash: Column, size: Column, total: int, parts: int) -> Column:
+    """An aggregate over one row per key that lists the keys with more rows than a part holds.
+
+    The sizes add up to `total`, so it lists at most `parts` pairs of hash and parts filled.
+    """
+    part_rows = max(ceil(total / parts), LEAST_HOT_ROWS)
+    return F.collect_list(F.when(size > part_rows, F.array(key_hash, F.ceil(size / part_rows))))
+
+
 def bounded_sample(rows: DataFrame) -> DataFrame:
     """About SAMPLES_PER_PART rows for each part. It steers how work is split, never a result."""
     wanted = part_count(rows) * SAMPLES_PER_PART
@@ -83,6 +93,18 @@ def lookup(
     if _will_be_broadcast(table):
         return rows.join(table, list(keys), how)
     parts_filled = _hot_keys(rows if like is None else like, keys)
+    return join_in_lanes(rows, table, keys, spread_by, parts_filled, how)
+
+
+def join_in_lanes(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    parts_filled: Mapping[int, int],
+    how: str = "left",
+) -> DataFrame:
+    """`lookup` for callers that know the hot keys: the parts that each fills, by its xxhash64."""
     if not parts_filled:
         return rows.join(table, list(keys), how)
     hot, lanes = F.xxhash64(*keys).isin(list(parts_filled)), max(parts_filled.values())

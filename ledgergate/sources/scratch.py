@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgergate.sources import files
 
@@ -21,10 +21,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which outlives lost executors, and read it back."""
-    spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows).rows
+
+
+class ScratchTable:
+    """A materialized table that a loop can release once a later step has replaced it.
+
+    The aggregates in `measures` are taken during the write, at no extra pass, and are then
+    found in `measured`.
+    """
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        self._spark = rows.sparkSession
+        self._folder = scratch_folder(self._spark, "table")
+        path, observation = files.child(self._folder, "rows"), Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        (rows.observe(observation, *named) if named else rows).write.parquet(path)
+        self.measured = observation.get if named else {}
+        self.rows = self._spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the table. Whatever is derived from `rows` must have been computed by now."""
+        system, location = files.hadoop_path(self._spark, self._folder)
+        system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
