@@ -84,10 +84,13 @@ def _own_alphabet(character: str) -> str:
 
 
 def _card(match: re.Match, cipher: Cipher) -> str | None:
-    if _luhn_sum(match[0]) % 10:
-        return None
-    body = cipher.digits("card", match[0][:-1])
-    return body + str(-_luhn_sum(body + "0") % 10)
+    return None if _luhn_sum(match[0]) % 10 else _account(match, cipher, "card")
+
+
+def _account(match: re.Match, cipher: Cipher, purpose: str = "account") -> str:
+    """The last digit keeps the Luhn remainder, so a card stays one and nothing else becomes one."""
+    body = cipher.digits(purpose, match[0][:-1])
+    return body + str((_luhn_sum(match[0]) - _luhn_sum(body + "0")) % 10)
 
 
 def _luhn_sum(number: str) -> int:
@@ -185,6 +188,7 @@ FORMATS = (
     ("card", _number("[0-9]{13,19}"), _card),
     ("card", _number("(?:[0-9]{4}[ -]){3}[0-9]{4}"), _card),
     ("card", _number("[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
+    ("account", _number("[0-9]{16}"), _account),
     ("ssn", _number("([0-9]{3})-([0-9]{2})-([0-9]{4})"), _ssn),
     ("ip", _number(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"), _ipv4),
     ("ip", _number("(?<!:)[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?!:)"), _ipv6),
@@ -204,10 +208,11 @@ def pseudonymise(
 ) -> DataFrame:
     """Replace personal data in `text`, and add `pii_spans`: where the pseudonyms now stand.
 
-    The kinds are email, phone, card (Luhn), iban (mod 97), ssn, ip and date (1900 to 2099).
-    Separators and the case of A to Z stay, check digits are made valid again, and no value is
-    its own pseudonym. Whatever fails validation is left alone. Spans count code points from 0
-    and exclude their end. `1/2/2020` is read month first, and day first only if that fails.
+    The kinds are email, phone, card (Luhn), iban (mod 97), ssn, ip, date (1900 to 2099), and
+    account: exactly 16 digits that fail Luhn, such as a mistyped card. Separators and the case
+    of A to Z stay, check digits are made valid again, and no value is its own pseudonym.
+    Whatever fails validation is left alone. Spans count code points from 0 and exclude their
+    end. `1/2/2020` is read month first, and day first only if that fails.
 
     A null text stays null and an empty one empty, both without spans. Texts are read whole.
     Repeated rows get equal results and an empty table stays empty. Other columns pass through,
