@@ -85,5 +85,5 @@ def _penalised_logit(design, trials, successes, penalties) -> np.ndarray:
         longest = np.abs(step).max()
         weights += step / max(longest, 1.0)
         if longest < 1e-8:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the failure model did not converge in {NEWTON_STEPS} steps")

@@ -1,23 +1,26 @@
 """Segments of accounts by the mix of event types they use: k-means.
 
-Starting centres are the best of many tries on a bounded sample, because k-means is only as good
-as its start. They are then refined on all accounts, one aggregation per pass. The sample is
-drawn by hash and sums are decimal, so a seed gives the same segments on any cluster.
+K-means is only as good as its start, so many tries are seeded by k-means++ and improved side by
+side, and the best is refined to the end. Every step is one aggregation over all accounts, which
+the tries share. Draws are hashes and sums are decimal, so a seed gives the same segments on any
+cluster.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.functions.draws import Draws
+from ledgergate.functions.draws import FRACTION_STEPS, Draws
 from ledgergate.model import EVENT_TYPES
 from ledgergate.operators.history import entries
 from ledgergate.sources.scratch import materialize
 
 SHARES = [f"share_{number}" for number in range(len(EVENT_TYPES))]
-SAMPLE_SIZE = 5000
 TRIES = 20
-STEPS_PER_TRY = 50
+# The tries are compared once a step improves none of them by more than this share.
+STALLED = 0.01
 # Refinement stops once no more than this share of accounts would still change segment.
 SETTLED = 0.005
 
@@ -41,63 +44,86 @@ def segment_accounts(history: DataFrame, segments: int = 4, seed: int = 0) -> Da
     """Each account's `segment`, and its `distance` from the mean profile of that segment."""
     profiles = materialize(account_profiles(history))
     accounts = profiles.count()
-    sample = _sample(profiles, accounts, seed)
-    centres = _starting_centres(sample, segments, np.random.default_rng(seed))
+    centres = np.zeros((segments, len(SHARES)))
+    if accounts:
+        centres = _best_try(profiles, _seeded_tries(profiles, segments, seed))
     while True:
-        assigned = profiles.withColumn("segment", _nearest(centres))
-        means = _segment_means(assigned, centres)
-        if assigned.where(F.col("segment") != _nearest(means)).count() <= SETTLED * accounts:
-            distance = F.sqrt(_squared_distances(means)[F.col("segment")])
+        [means], _ = _step(profiles, centres[None])
+        assigned = profiles.withColumn("segment", _nearest(_constant(centres), segments))
+        moving = assigned.where(F.col("segment") != _nearest(_constant(means), segments))
+        if moving.count() <= SETTLED * accounts:
+            distance = F.sqrt(_squared_distances(_constant(means), segments)[F.col("segment")])
             return assigned.select("account_id", "entries", "segment", distance.alias("distance"))
         centres = means
 
 
-def _sample(profiles: DataFrame, accounts: int, seed: int) -> np.ndarray:
-    fraction = min(1.0, SAMPLE_SIZE / max(accounts, 1))
-    chosen = Draws(F.col("account_id"), seed).chance("seeding", fraction)
-    rows = profiles.where(chosen).select(*SHARES).take(2 * SAMPLE_SIZE)
-    return np.array(sorted(rows) or [[0.0] * len(SHARES)])
+def _seeded_tries(profiles: DataFrame, segments: int, seed: int) -> np.ndarray:
+    """Centres by try and segment. Each is drawn in proportion to its squared distance so far.
+
+    In a race of exponential clocks, each account wins in proportion to the speed of its own.
+    """
+    tries = np.empty((TRIES, 0, len(SHARES)))
+    draws = Draws(F.struct("account_id", "try"), seed)
+    for known in range(segments):
+        speed = F.array_min(_squared_distances(F.col("centres"), known)) if known else F.lit(1.0)
+        time = -F.log(draws.integer(f"centre {known}", 1, FRACTION_STEPS) / FRACTION_STEPS)
+        finish = F.coalesce(F.try_divide(time, speed), F.lit(float("inf")))
+        winners = _for_each_try(profiles, tries).groupBy("try").agg(F.min(F.struct(finish, *SHARES)))
+        drawn = [winner[1:] for _, winner in sorted(winners.collect())]
+        tries = np.concatenate([tries, np.array(drawn)[:, None]], axis=1)
+    return tries
+
 
+def _best_try(profiles: DataFrame, tries: np.ndarray) -> np.ndarray:
+    before = np.full(len(tries), np.inf)
+    while True:
+        tries, costs = _step(profiles, tries)
+        if (costs >= (1 - STALLED) * before).all():
+            return tries[costs.argmin()]
+        before = costs
+
+
+def _step(profiles: DataFrame, tries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean profile of each try's segments, and each try's sum of squared distances.
+
+    A segment without accounts keeps its centre.
+    """
+    exact, distances = "decimal(16,15)", F.col("distances")
+    averages = [F.avg(F.col(name).cast(exact)).cast("double") for name in SHARES]
+    segments = (
+        _for_each_try(profiles, tries)
+        .withColumn("distances", _squared_distances(F.col("centres"), tries.shape[1]))
+        .groupBy("try", _least_at(distances))
+        .agg(F.sum(F.array_min(distances).cast(exact)).cast("double"), *averages)
+    )
+    means, costs = tries.copy(), np.zeros(len(tries))
+    for attempt, segment, cost, *mean in sorted(segments.collect()):
+        means[attempt, segment] = mean
+        costs[attempt] += cost
+    return means, costs
 
-def _starting_centres(points: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """The best of TRIES runs of k-means++ on the sample."""
 
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _for_each_try(profiles: DataFrame, tries: np.ndarray) -> DataFrame:
+    return profiles.select("*", F.posexplode(_constant(tries)).alias("try", "centres"))
 
-    def one_try() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < segments and (gaps := squared(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(STEPS_PER_TRY):
-            members = np.eye(len(centres))[squared(centres).argmin(axis=1)]
-            sizes = members.sum(axis=0)[:, None]
-            means = np.where(sizes > 0, members.T @ points / np.maximum(sizes, 1), centres)
-            if np.allclose(means, centres):
-                break
-            centres = means
-        return centres
 
-    tries = [one_try() for _ in range(TRIES)]
-    return min(tries, key=lambda centres: squared(centres).min(axis=1).sum())
+def _constant(values: np.ndarray) -> Column:
+    """Nested arrays as one value, so that steps with other centres reuse the generated code."""
+    nested = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), nested)
 
 
-def _segment_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The mean profile of each segment; one without accounts keeps its centre."""
-    means = centres.copy()
-    averages = [F.avg(F.col(name).cast("decimal(16,15)")).cast("double") for name in SHARES]
-    for segment, *mean in assigned.groupBy("segment").agg(*averages).collect():
-        means[segment] = mean
-    return means
+def _squared_distances(centres: Column, count: int) -> Column:
+    def from_centre(centre: Column) -> Column:
+        gaps = [F.col(name) - centre[place] for place, name in enumerate(SHARES)]
+        return sum(gap * gap for gap in gaps)
 
+    return F.array(*[from_centre(centres[segment]) for segment in range(count)])
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    def from_centre(centre: list[float]) -> Column:
-        return sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
 
-    return F.array(*map(from_centre, centres.tolist()))
+def _nearest(centres: Column, count: int) -> Column:
+    return _least_at(_squared_distances(centres, count))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _least_at(values: Column) -> Column:
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

@@ -1,8 +1,9 @@
 """The topic's normal hourly volume, and the recent hours that depart from it.
 
 The forecast is the daily rhythm scaled by the day of the week. It leans towards each hour of the
-week's own average as far as those averages differ from that by more than noise explains. After
-the first aggregation there is one row per hour of a fixed span, so the windows here are small.
+week's own average as far as those averages differ from that by more than noise explains. All
+earlier hours are learned from, with weights that fade with age. After the first aggregation
+there is one row per hour, under 9,000 a year, so the windows here are small.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +13,6 @@ from ledgergate.functions.times import HOUR, slot
 from ledgergate.sources.scratch import materialize
 
 WEEK = 168
-LEARNING_HOURS = 8 * WEEK
 HALF_LIFE_HOURS = 2 * WEEK
 # The normal quantile of a two-sided 95 percent range.
 Z_95 = 1.96
@@ -20,14 +20,16 @@ Z_95 = 1.96
 ANSCOMBE, POISSON_SPREAD = 3 / 8, 0.5
 # Turns the median size of normal errors into their standard deviation.
 MEDIAN_TO_SPREAD = 1.4826
+# A weighted median takes whole numbers as weights, so they are counted in these steps.
+WEIGHT_STEPS = 2**40
 
 
 def hourly_counts(messages: DataFrame, hours: int) -> DataFrame:
-    """`messages` for each `hour` of the topic's last `hours`, and its `age` before the latest."""
+    """`messages` and `age` for each `hour` of the topic's life, and at least the last `hours`."""
     hour, last = F.col("hour"), F.col("last")
     counts = materialize(messages.groupBy(slot("msg_timestamp", HOUR).alias("hour")).count())
     span = counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    grid = span.withColumn("hour", F.explode(F.sequence(last - hours + 1, last)))
+    grid = span.withColumn("hour", F.explode(F.sequence(F.least("first", last - hours + 1), last)))
     return grid.join(counts, "hour", "left").select(
         hour,
         (last - hour).alias("age"),
@@ -40,7 +42,7 @@ def forecast_recent_hours(messages: DataFrame, recent_hours: int = 72) -> DataFr
     """The last hours with their count, a forecast from earlier hours only, and its range."""
     count, is_recent = F.col("messages"), F.col("age") < recent_hours
     hours = (
-        hourly_counts(messages, recent_hours + LEARNING_HOURS)
+        hourly_counts(messages, recent_hours)
         .repartition(1)
         .withColumn("past", F.when(F.col("topic_existed") & ~is_recent, count))
     )
@@ -68,19 +70,16 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
     hour_of_day = Window.partitionBy(F.pmod(hour, F.lit(24)))
     hour_of_week = Window.partitionBy(F.pmod(hour, F.lit(WEEK)))
     weekday = Window.partitionBy(F.pmod(F.floor(hour / 24), F.lit(7)))
-    weight = F.when(past.isNotNull(), F.pow(0.5, F.col("age") / HALF_LIFE_HOURS))
-
-    def mean(value: Column, window: WindowSpec) -> Column:
-        return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
-
+    variance = F.greatest(_mean(past**2, hour_of_week) - _mean(past, hour_of_week) ** 2, F.lit(0.0))
+    others = _effective_count(hour_of_week) - 1
     averages = {
-        "rhythm": F.coalesce(mean(past, hour_of_day), mean(past, everything), F.lit(0.0)),
-        "own": mean(past, hour_of_week),
-        "noise": F.var_samp(past).over(hour_of_week) / F.count(past).over(hour_of_week),
+        "rhythm": F.coalesce(_mean(past, hour_of_day), _mean(past, everything), F.lit(0.0)),
+        "own": _mean(past, hour_of_week),
+        "noise": F.when(others > 0.01, variance / others),
     }
-    day_factor = F.try_divide(mean(past, weekday), mean(rhythm, weekday))
-    departure = F.avg((own - pattern) ** 2).over(everything)
-    explained_by_noise = F.try_divide(F.avg("noise").over(everything), departure)
+    day_factor = F.try_divide(_mean(past, weekday), _mean(rhythm, weekday))
+    departure = _mean((own - pattern) ** 2, everything)
+    explained_by_noise = F.try_divide(_mean(F.col("noise"), everything), departure)
     return (
         hours.withColumns(averages)
         .withColumn("pattern", rhythm * F.coalesce(day_factor, F.lit(1.0)))
@@ -94,7 +93,23 @@ def _with_spread(hours: DataFrame) -> DataFrame:
     past, trust, everything = F.col("past"), F.col("trust"), Window.partitionBy()
     error = F.abs(F.sqrt(past + ANSCOMBE) - F.sqrt(F.col("expected") + ANSCOMBE))
     # Errors on the hours learned from are too small by as much as errors on new hours are larger.
-    weeks = F.greatest(F.count(past).over(everything) / WEEK, F.lit(2.0))
+    weeks = F.greatest(_effective_count(everything) / WEEK, F.lit(2.0))
     optimism = F.sqrt((weeks + trust) / (weeks - trust))
-    spread = MEDIAN_TO_SPREAD * F.median(error).over(everything) * optimism
+    steps = F.coalesce(F.round(_weight() * WEIGHT_STEPS).cast("long"), F.lit(0))
+    spread = MEDIAN_TO_SPREAD * F.percentile(error, 0.5, steps).over(everything) * optimism
     return hours.withColumn("spread", F.greatest(spread, F.lit(POISSON_SPREAD)))
+
+
+def _weight() -> Column:
+    """How much an hour counts; null for those that are not learned from."""
+    return F.when(F.col("past").isNotNull(), F.pow(0.5, F.col("age") / HALF_LIFE_HOURS))
+
+
+def _mean(value: Column, window: WindowSpec) -> Column:
+    weight = F.when(value.isNotNull(), _weight())
+    return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
+
+
+def _effective_count(window: WindowSpec) -> Column:
+    """How many equally weighted hours would give as precise a mean."""
+    return F.try_divide(F.sum(_weight()).over(window) ** 2, F.sum(_weight() ** 2).over(window))
