@@ -15,8 +15,8 @@ NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
 NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({NUMBER})'
 # A key followed by something other than a string. Text that merely looks so is harmless.
 OTHER_THAN_STRING = r'"\s*+:\s*+[^"\s]'
-# Beyond this exponent a number is left as written; its plain digits could fill any memory.
-MAX_EXPONENT = 10_000
+# Spark's strings end at 2 GiB, and a number's digits must fit into one several times over.
+MAX_ZEROS = 2**28
 
 
 def utf8_text(data: Column) -> Column:
@@ -69,18 +69,32 @@ def is_json(text: Column) -> Column:
 
 
 def plain_digits(number: Column) -> Column:
-    """A JSON number without exponent or trailing zeros: `-1.250e2` becomes `-125`."""
-    whole = F.regexp_extract(number, r"\d+", 0)
+    """A JSON number without exponent or trailing zeros: `-1.250e2` becomes `-125`.
+
+    The query fails on a number whose digits no string can hold.
+    """
+    whole, exponent = F.regexp_extract(number, r"\d+", 0), _exponent(number).cast("int")
     digits = F.concat(whole, F.regexp_extract(number, r"\.(\d+)", 1))
-    exponent_text = F.regexp_substr(number, F.lit(r"(?<=[eE]).+"))
-    exponent = F.coalesce(exponent_text, F.lit("0")).try_cast("int")
     point = F.length(whole) + exponent
     padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), exponent))
     with_point = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, F.lit(0))
     magnitude = F.regexp_replace(F.rtrim(with_point, F.lit("0")), r"^0+(?=\d)|\.\z", "")
     sign = F.when(number.startswith("-") & (magnitude != "0"), "-").otherwise("")
-    workable = exponent.between(-MAX_EXPONENT, MAX_EXPONENT)
-    return F.when(workable, F.concat(sign, magnitude)).otherwise(number)
+    too_long = F.concat(F.lit("no string can hold the plain digits of "), F.left(number, F.lit(60)))
+    return F.when(outgrows(number, MAX_ZEROS), F.raise_error(too_long)).otherwise(
+        F.concat(sign, magnitude)
+    )
+
+
+def outgrows(number: Column, zeros: int) -> Column:
+    """Whether a number's plain digits would need more zeros than these, beyond its own length."""
+    return F.abs(_exponent(number)) > F.length(number) + zeros
+
+
+def _exponent(number: Column) -> Column:
+    """As a double, since it can be of any size. That of zero does not matter."""
+    written = F.regexp_substr(number, F.lit(r"(?<=[eE]).+")).cast("double")
+    return F.coalesce(F.when(~number.rlike(r"^-?[0.]++[eE]"), written), F.lit(0.0))
 
 
 def json_object(values: Mapping[str, Column]) -> Column:

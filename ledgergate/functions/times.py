@@ -1,6 +1,6 @@
 """Read, write and subtract times, to the microsecond. The session is expected to be in UTC."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = 1_000_000
@@ -12,16 +12,32 @@ DAY = 24 * HOUR
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 # The largest count of seconds that a timestamp can hold.
 MAX_EPOCH_SECONDS = (2**63 - 1) // SECOND
+TIME_OF_DAY = r"^\s*+(?:T(?=\d)|(?=\d\d?:))"
+# When a row of the feed, the topic or the raw table reached us.
+ARRIVAL_COLUMNS = ("received_at", "msg_timestamp", "kafka_timestamp")
 
 
-def instant(value: Column) -> Column:
+def instant(value: Column, arrived: Column | None = None) -> Column:
     """The moment that a time text denotes, or null if it denotes none.
 
     Spark's cast would read a signed number or up to six epoch digits as a year, so those are
-    refused first.
+    refused first. It would also put a bare time of day on the day of the run. Here that takes
+    the date on which the row `arrived`, or 1970-01-01 if that is unknown.
     """
     text = value.cast("string")
-    return F.when(~text.rlike(r"^\s*+(?:[+-]|\d{5})"), text.try_cast("timestamp"))
+    day = F.lit(None) if arrived is None else arrived.cast("date").cast("string")
+    dated = F.regexp_replace(text, TIME_OF_DAY, F.concat(F.coalesce(day, F.lit("1970-01-01")), F.lit(" ")))
+    return (
+        F.when(text.rlike(r"^\d{4}-"), text.try_cast("timestamp"))
+        .when(text.rlike(TIME_OF_DAY), dated.try_cast("timestamp"))
+        .when(~text.rlike(r"^\s*+(?:[+-]|\d{5})"), text.try_cast("timestamp"))
+    )
+
+
+def event_instant(rows: DataFrame) -> Column:
+    """The `instant` of these rows' `event_ts`, going by the arrival time that they carry."""
+    arrivals = [F.col(name).try_cast("timestamp") for name in ARRIVAL_COLUMNS if name in rows.columns]
+    return instant(F.col("event_ts"), F.coalesce(*arrivals) if arrivals else None)
 
 
 def from_epoch_seconds(digits: Column) -> Column:

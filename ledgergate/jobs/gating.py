@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgergate import model
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION
 from ledgergate.operators import gate
-from ledgergate.operators.decode import decode_text
+from ledgergate.operators.decode import decode_text, guessed_ids
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.outputs import (
@@ -24,6 +24,8 @@ from ledgergate.sources.tables import read_parquet
 from ledgergate.streaming.ingest import start_ingest
 from ledgergate.streaming.runner import run_to_end
 
+TOLERATED = Fraction(1, 4)
+
 
 def run_gate(
     events: DataFrame,
@@ -47,7 +49,7 @@ def gate_raw_table(
 def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append") -> StoredOutputs:
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
     events = decode_text(messages).drop("is_object")
-    with computed_once(gate.judge(events, MESSAGE_POSITION)) as judged:
+    with computed_once(gate.judge(events, MESSAGE_POSITION, like=guessed_ids(messages))) as judged:
         valid = gate.valid_rows(judged).drop("msg_key", "msg_value")
         return outputs.write(valid, gate.rejected_rows(judged), mode)
 
@@ -98,7 +100,7 @@ def gate_and_hold(
     feed: DataFrame,
     outputs: GateOutputs,
     quarantine_path: str,
-    tolerated: Fraction = Fraction(1, 4),
+    tolerated: Fraction = TOLERATED,
     mode: str = "append",
 ) -> DataFrame:
     """Gate a feed, but quarantine the valid rows of deliveries with too many rejections.
@@ -106,7 +108,7 @@ def gate_and_hold(
     Returns one row per `batch_id` that says how it fared and whether it was held.
     """
     with computed_once(gate.judge(feed, ["row_id"])) as judged:
-        report = materialize(_delivery_report(judged, tolerated))
+        report = materialize(delivery_report(judged, tolerated))
         decisions = report.select("batch_id", "held")
         valid = lookup(gate.valid_rows(judged), decisions, ["batch_id"], ["row_id"], like=feed)
         outputs.write_like(valid.where("held").drop("held"), quarantine_path, mode)
@@ -114,7 +116,8 @@ def gate_and_hold(
     return report
 
 
-def _delivery_report(judged: DataFrame, tolerated: Fraction) -> DataFrame:
+def delivery_report(judged: DataFrame, tolerated: Fraction = TOLERATED) -> DataFrame:
+    """How each delivery fared, and whether it has too many rejections and is to be `held`."""
     rows, rejected = F.col("input_rows"), F.col("rejected_rows")
     commonest = F.struct(-F.col("count"), "reason_code")
     held = rejected * tolerated.denominator > rows * tolerated.numerator

@@ -13,6 +13,9 @@ from ledgergate.functions.times import from_epoch_seconds, instant
 from ledgergate.model import PAYLOAD_KEYS, SENT_EVENT
 
 PARSED = ("entries", "types", "plain_entries")
+# No amount, time, id or word has this many zeros, so rules judge such a number alike whether it
+# is written out or not. Left as sent, a few bytes from one sender cannot fill an executor.
+ZEROS_WORTH_JUDGING = 10_000
 # The raw table's lineage columns, and the parts of the envelope that they copy.
 LINEAGE = {
     "kafka_timestamp": "msg_timestamp",
@@ -21,17 +24,21 @@ LINEAGE = {
 }
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
+def parse_payloads(messages: DataFrame, all_digits: bool = False) -> DataFrame:
     """Add three maps over the top-level keys of `msg_value`.
 
     `entries` holds each value as text and is null unless the payload is a JSON object. `types`
     holds the JSON types and is null if all are strings. `plain_entries` is `entries` with
-    numbers in plain digits. The usual message, all strings, is parsed once.
+    numbers in plain digits; those beyond ZEROS_WORTH_JUDGING only if `all_digits` asks for it.
+    The usual message, all strings, is parsed once.
     """
     text, entries, types = F.col("_text"), F.col("entries"), F.col("types")
 
     def plain(key: Column, value: Column) -> Column:
-        return F.when(types[key] == "number", json_text.plain_digits(value)).otherwise(entries[key])
+        digits = json_text.plain_digits(value)
+        if not all_digits:
+            digits = F.when(json_text.outgrows(value, ZEROS_WORTH_JUDGING), value).otherwise(digits)
+        return F.when(types[key] == "number", digits).otherwise(entries[key])
 
     has_numbers = entries.isNotNull() & F.array_contains(F.map_values(types), "number")
     exact = F.transform_values(json_text.exact_entries(text), plain)
@@ -58,19 +65,23 @@ def text_fields() -> dict[str, Column]:
     return {key: F.col("plain_entries")[key] for key in PAYLOAD_KEYS}
 
 
-def decode_text(messages: DataFrame) -> DataFrame:
-    """The messages as they are, payload included, plus `is_object` and the event as text."""
+def decode_text(messages: DataFrame, all_digits: bool = False) -> DataFrame:
+    """The messages as they are, payload included, plus `is_object` and the event as text.
+
+    Set `all_digits` where the text is the result, rather than the input of a verdict.
+    """
     decoded = {"is_object": is_object(), **text_fields()}
-    return parse_payloads(messages).withColumns(decoded).drop(*PARSED)
+    return parse_payloads(messages, all_digits).withColumns(decoded).drop(*PARSED)
 
 
 def decode_typed(messages: DataFrame) -> DataFrame:
     """The messages as they are, payload included, plus the typed event."""
     text, event = json_text.utf8_text(F.col("msg_value")), F.col("_event")
     time, amount = event["event_ts"], event["amount"]
-    moment = F.when(
-        F.schema_of_variant(time) == "BIGINT", from_epoch_seconds(time.cast("string"))
-    ).otherwise(instant(time))
+    time_type, time_text = F.schema_of_variant(time), time.cast("string")
+    moment = F.when(time_type == "STRING", instant(time_text, F.col("msg_timestamp"))).when(
+        time_type == "BIGINT", from_epoch_seconds(time_text)
+    )
     # A number with an exponent or very many digits becomes a double, so read it again as text.
     amount_text = F.when(
         F.schema_of_variant(amount) == "DOUBLE", json_text.exact_entries(text)["amount"]
@@ -94,6 +105,12 @@ def to_raw_rows(messages: DataFrame) -> DataFrame:
     return decode_typed(messages).select(*PAYLOAD_KEYS, *lineage)
 
 
+def guessed_ids(messages: DataFrame) -> DataFrame:
+    """Most messages' `event_id` at a fraction of the cost of parsing. Good only for estimates."""
+    found = F.regexp_extract(F.col("msg_value").cast("string"), r'"event_id"\s*+:\s*+" *+([^" ]*+)', 1)
+    return messages.select(found.alias("event_id"))
+
+
 def payload_problem() -> Column:
     """Why a parsed message holds no event at all; null if it holds at least part of one."""
     value = F.col("msg_value")

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgergate.functions.json_text import json_object
 from ledgergate.functions.once import evaluated_once
-from ledgergate.functions.times import instant, wire_time
+from ledgergate.functions.times import event_instant, wire_time
 from ledgergate.model import DEFAULT_SCHEMA_VERSION, FIELDS, REASON_COLUMNS
 from ledgergate.operators import gate
 from ledgergate.operators.contract import event_violations
@@ -63,7 +63,7 @@ def encode_verdicts(judged: DataFrame) -> DataFrame:
     canonical = {
         **text,
         "event_id": F.rtrim("event_id", F.lit("\n")),
-        "event_ts": wire_time(instant(text["event_ts"])),
+        "event_ts": wire_time(event_instant(judged)),
         "amount": F.col("amount").try_cast(DecimalType(38, 2)).cast("string"),
     }
     rejection = json_object({**text, **{name: F.col(name) for name in REASON_COLUMNS}})

@@ -16,7 +16,7 @@ from ledgergate import model
 from ledgergate.functions import checks
 from ledgergate.functions.cleaning import CLEANERS, cleaned
 from ledgergate.functions.once import evaluated_once
-from ledgergate.functions.times import WIRE_FORMAT, instant
+from ledgergate.functions.times import WIRE_FORMAT, event_instant
 from ledgergate.model import FIELDS, REASON_COLUMNS
 from ledgergate.operators.skew import first_per_key, flag_first
 
@@ -137,9 +137,9 @@ def reject_as_duplicate(judged: DataFrame, condition: Column) -> DataFrame:
     )
 
 
-def copy_order(tie_break: Sequence[str], rules: GateRules = DEFAULT_RULES) -> list[Column]:
+def copy_order(tie_break: Sequence[str], time: Column | None = None) -> list[Column]:
     """The order among the copies of an id: by time, missing times last, then by `tie_break`."""
-    time = instant(F.col("event_ts")) if rules.order_by_instant else F.col("event_ts")
+    time = F.col("event_ts") if time is None else time
     return [time.isNull(), time, *map(F.col, tie_break)]
 
 
@@ -148,12 +148,17 @@ def reject_repeats(
     order: Sequence[Column],
     rules: GateRules = DEFAULT_RULES,
     within: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Reject all but the first row of each id, looking for repeats only `within` these columns."""
+    """Reject all but the first row of each id, looking for repeats only `within` these columns.
+
+    Rows with a malformed id are rejected already, so they are not grouped at all.
+    """
     event_id = F.lower("event_id") if rules.ignore_id_case else F.col("event_id")
     if not rules.invalid_rows_compete:
         order = [is_rejected(), *order]
-    flagged = flag_first(judged, [*map(F.col, within), event_id], order, "_first")
+    keys, well_formed = [*map(F.col, within), event_id], checks.is_event_id(F.col("event_id"))
+    flagged = flag_first(judged, keys, order, "_first", competes=well_formed, like=like)
     return reject_as_duplicate(flagged, ~F.col("_first")).drop("_first")
 
 
@@ -162,17 +167,22 @@ def judge(
     tie_break: Sequence[str] = (),
     rules: GateRules = DEFAULT_RULES,
     within: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole gate. `tie_break` names columns that identify a row, such as its position.
 
     Without them a hash of the whole row breaks ties, so that the same copy wins however the
-    input is split.
+    input is split. The ids are sampled at once, to find those too frequent for one task; where
+    that is costly, `like` can give a cheaper table with about the same cleaned ids.
     """
-    checked = judge_fields(clean_events(events), rules)
+    tidy = clean_events(events)
+    checked = judge_fields(tidy, rules)
     if not tie_break:
         as_text = F.to_json(F.struct("*"), {"timestampFormat": WIRE_FORMAT})
         checked, tie_break = checked.withColumn("_row_hash", F.xxhash64(as_text)), ["_row_hash"]
-    return reject_repeats(checked, copy_order(tie_break, rules), rules, within).drop("_row_hash")
+    order = copy_order(tie_break, event_instant(events) if rules.order_by_instant else None)
+    like = tidy if like is None else like
+    return reject_repeats(checked, order, rules, within, like).drop("_row_hash")
 
 
 def is_rejected() -> Column:
@@ -208,7 +218,7 @@ def side_by_side(valid: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def with_instants(valid: DataFrame) -> DataFrame:
     """Valid rows with their time text converted to a timestamp."""
-    return valid.withColumn("event_ts", instant(F.col("event_ts")))
+    return valid.withColumn("event_ts", event_instant(valid))
 
 
 def split_events(

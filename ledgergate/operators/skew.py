@@ -16,6 +16,8 @@ PARTS_PER_TASK = 8
 MAX_PARTS = 16_384
 SAMPLES_PER_PART = 16
 LEAST_HOT_ROWS = 64
+SAMPLES_PER_TASK = 1024
+WEIGHT = "_weight"
 LANE = "_lane"
 FINALISTS = -1
 
@@ -34,10 +36,15 @@ def hot_keys_among(key_hash: Column, size: Column, total: int, parts: int) -> Co
     return F.collect_list(F.when(size > part_rows, F.array(key_hash, F.ceil(size / part_rows))))
 
 
-def bounded_sample(rows: DataFrame) -> DataFrame:
-    """About SAMPLES_PER_PART rows for each part. It steers how work is split, never a result."""
-    wanted = part_count(rows) * SAMPLES_PER_PART
-    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
+def thinned(rows: DataFrame) -> DataFrame:
+    """A sample taken in one pass, without a count. It steers how work is split, never a result.
+
+    A task keeps its first rows, and later ones ever more rarely. Each sampled row has the number
+    of rows that it stands for as its WEIGHT, so sums of weights estimate counts.
+    """
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    weighted = rows.withColumn(WEIGHT, F.greatest(place_in_task / SAMPLES_PER_TASK, F.lit(1.0)))
+    return weighted.where(F.rand(0) * F.col(WEIGHT) < 1)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,22 +64,35 @@ def _extreme_per_key(rows, keys, order, extreme) -> DataFrame:
 
 
 def flag_first(
-    rows: DataFrame, keys: Sequence[Column], order: Sequence[Column], flag: str
+    rows: DataFrame,
+    keys: Sequence[Column],
+    order: Sequence[Column],
+    flag: str,
+    competes: Column | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Keep all rows and add `flag`, true on exactly one per key: its least, nulls first.
 
-    The rows of a key are dealt into lanes and each lane finds its least row. Only those
-    finalists meet in one group, while the others stay in their lanes. Rows that tie in `order`
-    must be interchangeable, or a retried task could pick another one.
+    An ordinary key is shuffled once. The rows of a hot key are dealt into lanes and each lane
+    finds its least row; only those finalists meet in one group. Keys for which `competes` is
+    false have no first row and are simply spread. `like` is a cheaper frame with the same skew
+    to find the hot keys in. Rows that tie in `order` must be interchangeable, or a retried task
+    could pick another one.
     """
-    lane = F.col(LANE)
+    competes = F.lit(True) if competes is None else competes
+    lane, dealt = F.col(LANE), _lane(order, part_count(rows))
     leads = F.row_number().over(Window.partitionBy(*keys, lane).orderBy(*order)) == 1
-    return (
-        rows.withColumn(LANE, _lane(order, part_count(rows)))
-        .withColumn(LANE, F.when(leads, FINALISTS).otherwise(lane))
-        .withColumn(flag, (lane == FINALISTS) & leads)
-        .drop(LANE)
-    )
+
+    def decided(entrants: DataFrame, finalist: Column, otherwise: Column) -> DataFrame:
+        final = entrants.withColumn(LANE, F.when(finalist, FINALISTS).otherwise(otherwise))
+        return final.withColumn(flag, (lane == FINALISTS) & leads).drop(LANE)
+
+    hot_hashes = _hot_keys(rows if like is None else like, keys, among=competes)
+    if not hot_hashes:
+        return decided(rows, competes, dealt)
+    hot = F.xxhash64(*keys).isin(list(hot_hashes))
+    heats = rows.where(hot).withColumn(LANE, dealt)
+    return decided(rows.where(~hot), competes, dealt).union(decided(heats, competes & leads, lane))
 
 
 def lookup(
@@ -85,13 +105,10 @@ def lookup(
 ) -> DataFrame:
     """Join skewed `rows` to a `table` of any size that has each key once.
 
-    A table under the session's broadcast threshold is left to Spark, which then shuffles
-    nothing. Otherwise the rows of hot keys are dealt into lanes by `spread_by`, and only those
-    keys' table rows are repeated for each lane. `like` is a cheaper frame with the same skew to
-    find the hot keys in.
+    The rows of hot keys are dealt into lanes by `spread_by`, and only those keys' table rows are
+    repeated for each lane. Spark still broadcasts a table that is under its threshold. `like` is
+    a cheaper frame with the same skew to find the hot keys in.
     """
-    if _will_be_broadcast(table):
-        return rows.join(table, list(keys), how)
     parts_filled = _hot_keys(rows if like is None else like, keys)
     return join_in_lanes(rows, table, keys, spread_by, parts_filled, how)
 
@@ -119,19 +136,22 @@ def _lane(spread_by: Sequence[Column | str], lanes: int) -> Column:
     return F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(lanes))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(
+    rows: DataFrame, keys: Sequence[Column | str], among: Column | None = None
+) -> dict[int, int]:
     """The hash of each key that fills a part on its own, and how many parts it fills.
 
-    There cannot be more such keys than parts.
+    There cannot be more such keys than parts. One pass yields their weights and the total.
     """
-    sample = bounded_sample(rows.select(F.xxhash64(*keys).alias("key_hash")))
-    hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLES_PER_PART)
-    found = hot.orderBy(F.desc("count")).take(part_count(rows))
-    return {key_hash: ceil(count / SAMPLES_PER_PART) for key_hash, count in found}
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """The size check that Spark applies itself when it plans a join."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    eligible, parts = F.lit(True) if among is None else among, part_count(rows)
+    sample = thinned(rows.select(F.xxhash64(*keys).alias("key_hash"), eligible.alias("eligible")))
+    is_total = F.grouping_id() == 1
+    weights = sample.rollup("key_hash").agg(
+        F.sum(WEIGHT).alias("weight"),
+        is_total.alias("is_total"),
+        (F.count_if("eligible") >= SAMPLES_PER_PART).alias("is_frequent"),
+    )
+    heaviest = weights.where("is_total or is_frequent").orderBy(F.desc("is_total"), F.desc("weight"))
+    found = heaviest.take(parts + 1)
+    filled = {row.key_hash: row.weight * parts / found[0].weight for row in found[1:]}
+    return {key_hash: ceil(count) for key_hash, count in filled.items() if count >= 1}

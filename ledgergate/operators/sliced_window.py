@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgergate.functions.times import WIRE_FORMAT
-from ledgergate.operators.skew import SAMPLES_PER_PART, bounded_sample, part_count
+from ledgergate.operators.skew import SAMPLES_PER_PART, WEIGHT, part_count, thinned
 
 SLICE = "_slice"
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -148,14 +148,24 @@ class SlicedWindow:
 
 
 def _sample_cuts(places: DataFrame) -> list:
-    """Every SAMPLES_PER_PART-th sampled row of each key, as JSON; small keys yield none."""
-    number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
-    as_text = F.to_json("place", {"timestampFormat": WIRE_FORMAT})
-    return (
-        bounded_sample(places)
-        .withColumn("number", number)
-        .where(F.col("number") % SAMPLES_PER_PART == 0)
-        .select("place.key_hash", as_text.alias("text"))
-        .orderBy(F.desc("number"))
-        .take(part_count(places))
-    )
+    """A sampled row after each part's worth of a key's rows, as JSON; small keys yield none.
+
+    The table is read once. Its sample tells the size, and is then thinned to a bounded one.
+    """
+    sample, parts, weight = thinned(places).persist(), part_count(places), F.col(WEIGHT)
+    try:
+        part_rows = max((sample.agg(F.sum(weight)).first()[0] or 0) / parts, SAMPLES_PER_PART)
+        least_weight = part_rows / SAMPLES_PER_PART
+        in_order = Window.partitionBy("place.key_hash").orderBy("place").rowsBetween(START, 0)
+        filled, as_text = F.col("filled"), F.to_json("place", {"timestampFormat": WIRE_FORMAT})
+        return (
+            sample.where(F.rand(1) * least_weight < weight)
+            .withColumn(WEIGHT, F.greatest(weight, F.lit(least_weight)) / part_rows)
+            .withColumn("filled", F.sum(weight).over(in_order))
+            .where(F.floor(filled) > F.floor(filled - weight))
+            .select("place.key_hash", as_text.alias("text"))
+            .orderBy(filled.desc())
+            .take(parts)
+        )
+    finally:
+        sample.unpersist()

@@ -35,7 +35,7 @@ _CANONICAL = {
     **_VERSION,
     **_AS_IS,
     "event_id": "lower(rtrim(event_id, chr(10)))",
-    "event_ts": sql.wire_time(f"({sql.instant('event_ts')})"),
+    "event_ts": sql.wire_time(f"({sql.instant('event_ts', 'received_at')})"),
     "amount": "amount::VARCHAR",
 }
 _REJECTION = {**_AS_IS, "amount": "amount_text", "reason_code": "reason_code", "reason_detail": "reason_detail"}

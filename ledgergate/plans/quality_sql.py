@@ -40,7 +40,7 @@ GROUP BY reason_code, reason_detail QUALIFY place <= 10"""
 
 _NEWLY_JUDGED = sql.judged(
     "txn_feed",
-    f"{sql.instant('event_ts')}, row_id",
+    f"{sql.instant('event_ts', 'received_at')}, row_id",
     group="fault IS NULL, lower(event_id)",
     statuses=(*STATUSES, "CANCELLED"),
     whole_digits=10,
@@ -97,7 +97,7 @@ FROM (
 RANK_DUPLICATES = f"""
 SELECT row_id, event_id, count(*) OVER (PARTITION BY event_id) AS copies,
     row_number() OVER by_text AS copy_number, first(row_id) OVER by_text AS first_row_id,
-    first(row_id) OVER (PARTITION BY event_id ORDER BY {sql.instant("event_ts")} NULLS LAST, row_id) AS earliest_row_id
+    first(row_id) OVER (PARTITION BY event_id ORDER BY {sql.instant("event_ts", "received_at")} NULLS LAST, row_id) AS earliest_row_id
 FROM {_WITH_UUID} WINDOW by_text AS (PARTITION BY event_id ORDER BY {FEED_ORDER}) QUALIFY copies > 1"""
 
 DUPLICATE_CONFLICTS = f"""
@@ -129,7 +129,7 @@ SELECT row_id, account_id, event_time, amount,
     CASE WHEN accounts.account_id IS NULL THEN 'unknown_account'
         WHEN event_time < opened_at THEN 'before_opening'
         WHEN event_time > closed_at THEN 'after_closing' END AS problem
-FROM (SELECT *, {sql.instant("event_ts")} AS event_time FROM {JUDGED_FEED} WHERE reason_code IS NULL)
+FROM (SELECT *, {sql.instant("event_ts", "received_at")} AS event_time FROM {JUDGED_FEED} WHERE reason_code IS NULL)
 LEFT JOIN bank_accounts AS accounts USING (account_id) WHERE problem IS NOT NULL"""
 
 _DIFFERENT = {
@@ -137,7 +137,7 @@ _DIFFERENT = {
 }
 EXPLAIN_KNOWN_IDS = f"""
 WITH incoming AS (
-    SELECT row_id, event_id, {sql.instant("event_ts")} AS event_time, status,
+    SELECT row_id, event_id, {sql.instant("event_ts", "received_at")} AS event_time, status,
         try_cast(amount AS DECIMAL(10, 2)) AS amount
     FROM {sql.checked("txn_feed")} WHERE fault IS NULL
 ),

@@ -21,13 +21,13 @@ def names_where(conditions: dict[str, str]) -> str:
     return f"list_filter([{cases}], lambda name: name IS NOT NULL)"
 
 
-def instant(text: str) -> str:
+def instant(text: str, arrived: str = "'1970-01-01'") -> str:
     bare = f"trim({text}, ' ')"
     return rf"""CASE
         WHEN regexp_full_match({bare}, '\d{{4}}-\d\d-\d\d([T ]{CLOCK})?') THEN try_cast({bare} AS TIMESTAMPTZ)
         WHEN regexp_full_match({bare}, '\d{{4}}-\d\d') THEN try_cast({bare} || '-01' AS TIMESTAMPTZ)
         WHEN regexp_full_match({bare}, '\d{{4}}') THEN try_cast({bare} || '-01-01' AS TIMESTAMPTZ)
-        WHEN regexp_full_match({bare}, '{CLOCK}') THEN try_cast(current_date || ' ' || {bare} AS TIMESTAMPTZ)
+        WHEN regexp_full_match({bare}, '{CLOCK}') THEN try_cast({arrived}::DATE || ' ' || {bare} AS TIMESTAMPTZ)
     END"""
 
 
@@ -130,7 +130,7 @@ TEXT_MESSAGES = f"""(SELECT *, body IS NOT NULL AS is_object,
 _TYPED = {
     **{key: f"body ->> '{key}'" for key in PAYLOAD_KEYS},
     "event_ts": f"""CASE WHEN json_type(body, 'event_ts') IN ('UBIGINT', 'BIGINT')
-        THEN to_timestamp((body ->> 'event_ts')::BIGINT) ELSE {instant("body ->> 'event_ts'")} END""",
+        THEN to_timestamp((body ->> 'event_ts')::BIGINT) ELSE {instant("body ->> 'event_ts'", "msg_timestamp")} END""",
     "amount": r"""CASE
         WHEN regexp_full_match(replace(body ->> 'amount', ',', ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN try_cast(replace(body ->> 'amount', ',', '') AS DECIMAL(10, 2)) END""",

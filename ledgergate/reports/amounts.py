@@ -9,7 +9,7 @@ from ledgergate.operators import sliced_window as sliced
 from ledgergate.operators.history import entries, first_entries
 from ledgergate.operators.skew import lookup
 from ledgergate.operators.sliced_window import SlicedWindow
-from ledgergate.sources.scratch import materialize
+from ledgergate.sources.scratch import ScratchTable, materialize
 
 CHANNEL = ("event_type", "source")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -141,7 +141,7 @@ def plausible_limits(history: DataFrame, deviations: float = 3.0) -> DataFrame:
     """
     positive = entries(history.where(F.col("amount") > 0), *CHANNEL, "amount")
     histogram = materialize(positive.groupBy(*CHANNEL, "amount").count())
-    groups = materialize(
+    groups = ScratchTable(
         histogram.groupBy(*CHANNEL).agg(
             F.sum("count").alias("entries"),
             F.sum("count").alias("kept_entries"),
@@ -154,9 +154,11 @@ def plausible_limits(history: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
     is_settled = _within_reach("lower_limit") & _within_reach("upper_limit")
     while True:
-        groups = materialize(_trimmed(histogram, groups, deviations))
-        if groups.where(~is_settled).isEmpty():
-            return groups.drop("mean", "reach")
+        trimmed = _trimmed(histogram, groups.rows, deviations)
+        groups, superseded = ScratchTable(trimmed, unsettled=F.count_if(~is_settled)), groups
+        superseded.release()
+        if not groups.measured["unsettled"]:
+            return groups.rows.drop("mean", "reach")
 
 
 def _trimmed(histogram: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.functions import checks
-from ledgergate.functions.times import SECOND, instant, micros_between
+from ledgergate.functions.times import SECOND, event_instant, micros_between
 from ledgergate.model import AMOUNT, FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators import sliced_window as sliced
@@ -23,7 +23,7 @@ def rank_copies(feed: DataFrame) -> DataFrame:
     Names the row that the gate puts first, and the row that is first by the instant its time
     denotes. The two differ where zones or spellings are mixed.
     """
-    moment = instant(F.col("event_ts"))
+    moment = event_instant(feed)
     by_text = F.struct("undated", "event_ts", "row_id")
     by_instant = F.struct(moment.isNull(), moment, "row_id")
     copies = _repeated_ids(

@@ -26,10 +26,10 @@ def decode_loss(messages: DataFrame) -> DataFrame:
         name: typed[field].isNull() & text[field].isNotNull()
         for name, field in (("nulled_amounts", "amount"), ("nulled_times", "event_ts"))
     }
-    rows = rows.withColumns(lost)
+    rows, ids = rows.withColumns(lost), decode.guessed_ids(messages)
     for name in readings:
         rows = rows.withColumns({column: F.col(name)[column] for column in COMPETING})
-        rows = gate.reject_repeats(rows, gate.copy_order(MESSAGE_POSITION))
+        rows = gate.reject_repeats(rows, gate.copy_order(MESSAGE_POSITION), like=ids)
         rows = rows.withColumn(name, gate.outcome())
     return rows.groupBy(*readings).agg(
         F.count("*").alias("messages"), *[F.count_if(name).alias(name) for name in lost]

@@ -9,6 +9,7 @@ from ledgergate import model
 from ledgergate.functions.cleaning import known_source
 from ledgergate.functions.draws import Draws
 from ledgergate.functions.money import total
+from ledgergate.functions.times import event_instant
 from ledgergate.operators import gate
 from ledgergate.operators.gate import GateRules
 from ledgergate.sources.scratch import materialize
@@ -117,13 +118,14 @@ def rule_change_impact(
     feed: DataFrame, new_rules: GateRules, old_rules: GateRules = gate.DEFAULT_RULES
 ) -> DataFrame:
     """How many rows would move from each outcome to each other one under changed rules."""
-    rows = gate.clean_events(feed)
+    rows = cleaned = gate.clean_events(feed)
     # Field rules come first, so that only their codes travel through the shuffles.
     for name, rules in (("old_outcome", old_rules), ("new_outcome", new_rules)):
         rows = gate.judge_fields(rows, rules).withColumn(name, F.col("reason_code"))
     for name, rules in (("old_outcome", old_rules), ("new_outcome", new_rules)):
         rows = rows.withColumn("reason_code", F.col(name))
-        rows = gate.reject_repeats(rows, gate.copy_order(["row_id"], rules), rules)
+        order = gate.copy_order(["row_id"], event_instant(feed) if rules.order_by_instant else None)
+        rows = gate.reject_repeats(rows, order, rules, like=cleaned)
         rows = rows.withColumn(name, gate.outcome())
     return rows.groupBy("old_outcome", "new_outcome").agg(
         F.count("*").alias("row_count"), F.min("row_id").alias("example_row_id")

@@ -43,12 +43,13 @@ class StreamGate:
         return start_batches(with_markers, self.write_batch, checkpoint, every)
 
     def write_batch(self, with_markers: DataFrame, number: int) -> None:
-        judged = gate.reject_repeats(with_markers, [F.col(name) for name in DELIVERY_ORDER])
-        with computed_once(judged.where(F.col("msg_offset").isNotNull())) as rows:
-            valid = gate.valid_rows(rows).drop("msg_key", "msg_value")
-            rejected = gate.rejected_rows(rows)
-            BatchTable(self.valid_path, valid.schema).write(valid, number)
-            BatchTable(self.rejected_path, rejected.schema).write(rejected, number)
+        with computed_once(with_markers) as arrived:
+            judged = gate.reject_repeats(arrived, [F.col(name) for name in DELIVERY_ORDER])
+            with computed_once(judged.where(F.col("msg_offset").isNotNull())) as rows:
+                valid = gate.valid_rows(rows).drop("msg_key", "msg_value")
+                rejected = gate.rejected_rows(rows)
+                BatchTable(self.valid_path, valid.schema).write(valid, number)
+                BatchTable(self.rejected_path, rejected.schema).write(rejected, number)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Both outputs as one table; see `gate.side_by_side`."""

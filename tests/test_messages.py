@@ -5,13 +5,14 @@ from datetime import datetime, timezone
 from decimal import Decimal
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgergate import model
 from ledgergate.model import FIELDS, PAYLOAD_KEYS
 from ledgergate.operators import contract, decode, encode, gate
 from ledgergate.sources.tables import FEED, OUTBOX
-from tests.builders import START, column, event, frame, messages, records, typed_event, uuid
+from tests.builders import START, at, column, event, feed, frame, messages, records, typed_event, uuid
 
 # The JSON that was sent as an amount, and what text and typed decoding make of it.
 AMOUNTS = [
@@ -85,9 +86,28 @@ def test_numbers_come_out_in_plain_digits(spark):
 
 def test_times_in_typed_decoding(spark):
     sent = ["2026-03-01T05:30:00+05:30", " 2026-03-01 ", 1772323200, "1772323200", 1772323200.5, "soon", 10**30]
-    sent += ["86400", "-3600"]
+    sent += ["86400", "-3600", 2026.0, True, "T"]
     decoded = decode.decode_typed(messages(spark, [{"event_ts": time} for time in sent]))
-    assert column(decoded, "event_ts", "msg_offset") == [START] * 3 + [None] * 6
+    assert column(decoded, "event_ts", "msg_offset") == [START] * 3 + [None] * 9
+
+
+def test_a_time_of_day_takes_the_date_on_which_the_row_arrived(spark):
+    times = ["08:30:00", " T08:30:00Z", "10:30:00+02:00"]
+    decoded = decode.decode_typed(messages(spark, [{"event_ts": time} for time in times]))
+    assert column(decoded, "event_ts", "msg_offset") == [at(hours=8.5)] * 3
+    delivered = feed(spark, [event(event_ts=times[0], received_at=at(days=3, hours=20))])
+    assert column(gate.with_instants(delivered), "event_ts", "row_id") == [at(days=3, hours=8.5)]
+
+
+def test_huge_numbers_are_written_out_for_reading_but_not_for_judging(spark):
+    sent = messages(spark, [f'{{"amount":{number}}}' for number in ("1e10001", "-25e-20002", "0e99999999999")])
+    expected = ["1" + "0" * 10_001, "-0." + "0" * 20_000 + "25", "0"]
+    assert column(decode.decode_text(sent, all_digits=True), "amount", "msg_offset") == expected
+
+    endless = messages(spark, [json.dumps(event(amount="?")).replace('"?"', "1e99999999999")])
+    assert records(gate.judge(decode.decode_text(endless), ["msg_offset"]))[0]["reason_code"] == "INVALID_AMOUNT"
+    with pytest.raises(Exception, match="no string can hold"):
+        decode.decode_text(endless, all_digits=True).collect()
 
 
 def test_a_payload_without_an_event_is_kept_as_nulls_and_classified(spark):
