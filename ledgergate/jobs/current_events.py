@@ -1,6 +1,7 @@
 """A stored table of each event's current state, into which feeds are merged."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,6 @@ class CurrentEvents:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.path, model.EVENT, ["event_id"])

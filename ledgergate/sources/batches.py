@@ -5,7 +5,7 @@ that is repeated after a stop leaves the table as if it had run once.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ from ledgergate.sources import files
 
 BATCH = "batch"
 REMOVED = "removed"
+SNAPSHOTS = "_snapshots"
 SNAPSHOT_EVERY = 32
+# A table this small is cheaper to rewrite than to read from many folders.
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class BatchTable:
     schema: StructType
 
     def write(self, rows: DataFrame, number: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(number))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.folder(number))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a number."""
@@ -37,11 +40,11 @@ class BatchTable:
 
     def read_batches(self, spark: SparkSession, numbers: Iterable[int]) -> DataFrame:
         """The rows of these batches, each with its number in `batch`. No others are listed."""
-        folders = map(self._folder, numbers)
+        folders = map(self.folder, numbers)
         return self._read_folders(spark, [path for path in folders if files.exists(spark, path)])
 
     def is_finished(self, spark: SparkSession, number: int) -> bool:
-        return files.exists(spark, files.child(self._folder(number), "_SUCCESS"))
+        return files.exists(spark, files.child(self.folder(number), "_SUCCESS"))
 
     def next_number(self, spark: SparkSession) -> int:
         """The first number after all batches that were written or begun."""
@@ -49,7 +52,7 @@ class BatchTable:
         names = [name for name in files.names_in(spark, self.path) if name.startswith(prefix)]
         return 1 + max((int(name.removeprefix(prefix)) for name in names), default=-1)
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
         return files.child(self.path, f"{BATCH}={number}")
 
     def _read_folders(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -65,24 +68,29 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, kept current by batches that hold only what changed.
 
-    Every SNAPSHOT_EVERY-th batch holds the whole table, and reading starts at the last such
-    batch. So a job that has run for months reads no more folders than one that started today.
+    Now and then a batch holds the whole table, and reading starts at the last such snapshot.
+    One is due at a SNAPSHOT_EVERY-th batch if the changes since the last one outweigh it. So a
+    row is rewritten a constant number of times on average, and a reader reads about twice the
+    table at most.
+
+    A snapshot also removes the batches that the one before it had superseded, which leaves slow
+    readers time to finish. It removes only batches that this very object wrote.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Replace the rows with these keys. A row with a true `removed` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if number and number % SNAPSHOT_EVERY == 0:
-            stored = self.read(rows.sparkSession, number)
-            unchanged = stored.withColumns({REMOVED: F.lit(False), BATCH: F.lit(number - 1)})
-            changed = rows.withColumn(BATCH, F.lit(number)).select(*unchanged.columns)
-            rows = last_per_key(changed.unionByName(unchanged), self.keys, [BATCH])
-        self._changes.write(rows, number)
+        if self._snapshot_is_due(rows.sparkSession, number):
+            self._write_snapshot(rows, number)
+        else:
+            self._changes.write(rows, number)
+        self._written.add(number)
 
     def read(
         self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None
@@ -102,9 +110,31 @@ class KeyedTable:
     def next_number(self, spark: SparkSession) -> int:
         return self._changes.next_number(spark)
 
+    def _snapshot_is_due(self, spark: SparkSession, number: int) -> bool:
+        if number == 0 or number % SNAPSHOT_EVERY:
+            return False
+        numbers = range(self._last_snapshot(spark, number), number)
+        snapshot, *changes = (files.size(spark, self._changes.folder(n)) for n in numbers)
+        return snapshot <= max(sum(changes), SMALL_TABLE_BYTES)
+
+    def _write_snapshot(self, rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        stored = self.read(spark, number)
+        unchanged = stored.withColumns({REMOVED: F.lit(False), BATCH: F.lit(number - 1)})
+        changed = rows.withColumn(BATCH, F.lit(number)).select(*unchanged.columns)
+        self._changes.write(last_per_key(changed.unionByName(unchanged), self.keys, [BATCH]), number)
+        files.touch(spark, files.child(self.path, f"{SNAPSHOTS}/{number}"))
+
+        previous = self._last_snapshot(spark, number)
+        for superseded in [own for own in self._written if own < previous]:
+            system, location = files.hadoop_path(spark, self._changes.folder(superseded))
+            system.delete(location, True)
+            self._written.remove(superseded)
+
     def _last_snapshot(self, spark: SparkSession, before: int) -> int:
-        snapshots = reversed(range(SNAPSHOT_EVERY, before, SNAPSHOT_EVERY))
-        return next((number for number in snapshots if self._changes.is_finished(spark, number)), 0)
+        marked = map(int, files.names_in(spark, files.child(self.path, SNAPSHOTS)))
+        latest_first = sorted((number for number in marked if number < before), reverse=True)
+        return next((n for n in latest_first if self._changes.is_finished(spark, n)), 0)
 
     @property
     def _changes(self) -> BatchTable:

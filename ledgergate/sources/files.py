@@ -24,9 +24,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, file: str) -> int:
-    system, location = hadoop_path(spark, file)
-    return system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is none."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

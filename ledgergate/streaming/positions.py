@@ -1,22 +1,27 @@
 """A live position per account, in which an event's later status replaces its earlier effect."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgergate.functions.checks import holds
-from ledgergate.functions.money import signed_amount, total
-from ledgergate.operators.history import ENTRY_ORDER, current_entries
+from ledgergate.functions.money import from_cents, signed_amount, to_cents, total
+from ledgergate.operators.history import ENTRY_ORDER
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
 from ledgergate.sources.batches import BatchTable, KeyedTable
 from ledgergate.sources.outputs import computed_once
 from ledgergate.streaming.runner import start_batches
+from ledgergate.streaming.state import state_changes
 
-EFFECT = ("account_id", "event_type", "amount", "status")
+ENTRY = (
+    "micros bigint, entry_id bigint, account_id string,"
+    " event_type string, cents bigint, status string"
+)
 JOURNAL = (
     "event_id string, event_ts timestamp, entry_id bigint, account_id string,"
     " event_type string, amount decimal(10,2), status string, sign int"
@@ -31,9 +36,10 @@ POSITIONS = (
 class AccountPositions:
     """Keeps a journal of effects and the positions that they add up to.
 
-    When an entry becomes its event's current one, the journal books it with sign 1 and books
-    the entry that it replaces with sign -1, even in another account. Positions move by the sums
-    of a micro-batch's bookings, so an account's past is not added up again.
+    The state store keeps each event's current entry. When another takes its place, the journal
+    books the new one with sign 1 and the old one with sign -1, even in another account.
+    Positions move by the sums of a micro-batch's bookings, so an account's past is not added up
+    again. Older bookings are read only if an account's latest event moves to another account.
     """
 
     folder: str
@@ -41,11 +47,18 @@ class AccountPositions:
     def start(
         self, history: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        return start_batches(history, self.add_batch, checkpoint, every)
+        entries = history.select(
+            *("event_id", F.unix_micros("event_ts"), "entry_id"),
+            *("account_id", "event_type", to_cents("amount"), "status"),
+        )
+        bookings = state_changes(entries, _latest, ENTRY).withColumns(
+            {"event_ts": F.timestamp_micros("micros"), "amount": from_cents("cents")}
+        )
+        return start_batches(bookings, self.add_batch, checkpoint, every)
 
-    def add_batch(self, entries: DataFrame, number: int) -> None:
-        spark = entries.sparkSession
-        self._journal.write(self._bookings(entries, number), number)
+    def add_batch(self, bookings: DataFrame, number: int) -> None:
+        spark = bookings.sparkSession
+        self._journal.write(bookings, number)
         moves = _moves(self._journal.read_batches(spark, [number]))
         stored = self._positions.read(spark, number, moves.select("account_id"))
         with computed_once(_moved(stored, moves)) as positions:
@@ -55,20 +68,6 @@ class AccountPositions:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._positions.read(spark)
 
-    def _bookings(self, entries: DataFrame, number: int) -> DataFrame:
-        booked = self._journal.read(entries.sparkSession, number).where("sign = 1")
-        held = booked.join(entries.select("event_id").distinct(), "event_id", "left_semi")
-        entry = F.struct(*ENTRY_ORDER, *EFFECT)
-        new, old = F.col("new"), F.col("old")
-        signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
-        return (
-            current_entries(entries, *EFFECT)
-            .select("event_id", entry.alias("new"))
-            .join(held.groupBy("event_id").agg(F.max(entry).alias("old")), "event_id", "left")
-            .where(~holds(new <= old))
-            .select("event_id", F.inline(F.array_compact(signed)))
-        )
-
     def _with_true_last_events(self, positions: DataFrame, number: int) -> DataFrame:
         """A maximum cannot be taken back, so look it up where an account lost its latest event."""
         unsure = positions.where("lost_last_event").select("account_id")
@@ -90,15 +89,20 @@ class AccountPositions:
     def _journal(self) -> BatchTable:
         return BatchTable(files.child(self.folder, "journal"), StructType.fromDDL(JOURNAL))
 
-    @property
+    @cached_property
     def _positions(self) -> KeyedTable:
         path = files.child(self.folder, "positions")
         return KeyedTable(path, StructType.fromDDL(POSITIONS), ["account_id"])
 
 
+def _latest(entries: list[tuple]) -> list[tuple]:
+    return [max(entries, key=lambda entry: entry[:2])]
+
+
 def _moves(bookings: DataFrame) -> DataFrame:
-    """Each booking as a change to its account's position."""
+    """Each booking as a change to its account's position. An event has two bookings at most."""
     sign, status = F.col("sign"), F.col("status")
+    has_left = F.sum(sign).over(Window.partitionBy("event_id", "account_id")) < 0
     return bookings.select(
         "account_id",
         sign.alias("events"),
@@ -106,7 +110,7 @@ def _moves(bookings: DataFrame) -> DataFrame:
         F.when(status == "POSTED", sign * signed_amount()).alias("posted_net"),
         F.when(status == "PENDING", sign).otherwise(0).alias("pending_events"),
         F.when(status == "PENDING", sign * F.col("amount")).alias("pending_amount"),
-        F.when(sign < 0, F.col("event_ts")).alias("taken_back_ts"),
+        F.when(has_left, F.col("event_ts")).alias("taken_back_ts"),
     )
 
 

@@ -1,21 +1,22 @@
 """Each account's sessions of activity, kept current as raw rows arrive in any order."""
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgergate.functions.checks import holds
-from ledgergate.functions.money import total
-from ledgergate.functions.times import MINUTE, micros_between, slot
-from ledgergate.model import LANDED_POSITION
-from ledgergate.sources.batches import KeyedTable
-from ledgergate.sources.outputs import computed_once
-from ledgergate.streaming.arrivals import first_arrivals
+from ledgergate.functions.money import from_cents, to_cents
+from ledgergate.functions.times import MINUTE
+from ledgergate.model import LANDED_POSITION, TOTAL
+from ledgergate.operators.skew import last_per_key
+from ledgergate.sources.batches import REMOVED, KeyedTable
 from ledgergate.streaming.runner import start_batches
+from ledgergate.streaming.state import state_changes
 
+SESSION_KEY = ("account_id", "session_start")
 SESSIONS = (
     "account_id string, session_start timestamp, session_last timestamp,"
     " messages bigint, total_amount decimal(20,2)"
@@ -26,9 +27,9 @@ SESSIONS = (
 class AccountSessions:
     """A session ends when an account is quiet for more than `gap` microseconds.
 
-    New rows are first reduced to one stretch per account and slot of that length, within which
-    no session can end. The stretches are then merged with the account's stored sessions. So the
-    busiest account brings a few rows per hour to the merge, however many events it has.
+    The state store keeps an account's sessions, of which there is at most one per gap of time.
+    A new row is a session of its own until it is merged with them. Rows are merged before the
+    shuffle too, so the busiest account brings a few stretches, however many events it has.
     """
 
     path: str
@@ -36,50 +37,41 @@ class AccountSessions:
 
     def start(self, landed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         rows = landed.select(*LANDED_POSITION, "account_id", "event_ts", "amount")
-        dated = rows.dropna(subset=["account_id", "event_ts"])
-        return start_batches(first_arrivals(dated), self.add_batch, checkpoint, every)
+        once = rows.dropna(subset=["account_id", "event_ts"]).dropDuplicates(list(LANDED_POSITION))
+        time, cents = F.unix_micros("event_ts"), F.coalesce(to_cents("amount"), F.lit(0))
+        changes = state_changes(
+            once.select("account_id", time.alias("first"), time.alias("last"), F.lit(1), cents),
+            partial(_merged, gap=self.gap),
+            "first bigint, last bigint, messages bigint, cents decimal(20,0)",
+        )
+        return start_batches(changes, self.add_batch, checkpoint, every)
 
-    def add_batch(self, rows: DataFrame, number: int) -> None:
-        stretches = rows.groupBy("account_id", slot("event_ts", self.gap).alias("slot")).agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_last"),
-            F.count("*").alias("messages"),
-            total("amount").alias("total_amount"),
+    def add_batch(self, changes: DataFrame, number: int) -> None:
+        """A session that kept its start both vanished and appeared; the new version wins."""
+        sessions = changes.withColumns(
+            {
+                "session_start": F.timestamp_micros("first"),
+                "session_last": F.timestamp_micros("last"),
+                "total_amount": from_cents("cents", TOTAL),
+                REMOVED: F.col("sign") < 0,
+            }
         )
-        with computed_once(stretches.drop("slot")) as added:
-            stored = self._table.read(rows.sparkSession, number, added.select("account_id"))
-            pieces = added.withColumn("is_new", F.lit(True)).unionByName(
-                stored.withColumn("is_new", F.lit(False))
-            )
-            self._table.upsert(self._changes(pieces), number)
+        self._table.upsert(last_per_key(sessions, SESSION_KEY, ["sign"]), number)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that gained a piece, and the removal of stored ones that they swallowed."""
-        start, is_new = F.col("session_start"), F.col("is_new")
-        in_order = Window.partitionBy("account_id").orderBy(start, "session_last", is_new)
-        reach = F.max("session_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = ~holds(micros_between(reach, start) <= self.gap)
-        session = F.max(F.when(F.col("opens"), start)).over(in_order)
-        whole = Window.partitionBy("account_id", "session")
-        return (
-            pieces.withColumn("opens", opens)
-            .withColumn("session", session)
-            .select(
-                "account_id",
-                start,
-                F.max("session_last").over(whole).alias("session_last"),
-                F.sum("messages").over(whole).alias("messages"),
-                F.sum("total_amount").over(whole).cast("decimal(20,2)").alias("total_amount"),
-                (~F.col("opens")).alias("removed"),
-                F.max(is_new).over(whole).alias("changed"),
-                (F.col("opens") | (~is_new & (start != F.col("session")))).alias("has_key"),
-            )
-            .where("changed and has_key")
-        )
-
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, StructType.fromDDL(SESSIONS), ["account_id", "session_start"])
+        return KeyedTable(self.path, StructType.fromDDL(SESSIONS), SESSION_KEY)
+
+
+def _merged(stretches: list[tuple], gap: int) -> list[tuple]:
+    sessions = []
+    for first, last, messages, cents in sorted(stretches):
+        if sessions and first - sessions[-1][1] <= gap:
+            start, end, earlier_messages, earlier_cents = sessions.pop()
+            first, last = start, max(end, last)
+            messages, cents = messages + earlier_messages, cents + earlier_cents
+        sessions.append((first, last, messages, cents))
+    return sessions

@@ -1,22 +1,20 @@
 """Match each pending event on the raw stream with the message that settles it."""
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgergate.functions.times import HOUR, SECOND, floor_div, micros_between
-from ledgergate.operators.skew import lookup
-from ledgergate.sources import files
-from ledgergate.sources.batches import BatchTable, KeyedTable
-from ledgergate.sources.outputs import computed_once
+from ledgergate.functions.times import HOUR, SECOND, floor_div
+from ledgergate.sources.batches import KeyedTable
 from ledgergate.streaming.runner import start_batches
+from ledgergate.streaming.state import state_changes
 
 # In this order, which also decides between two settlements at the same time.
 SETTLING = ("FAILED", "POSTED")
-SETTLEMENTS = "event_id string, settled_ts timestamp, settled_status string"
 WAITS = (
     "event_id string, pending_ts timestamp, settled_ts timestamp,"
     " settled_status string, wait_seconds bigint"
@@ -28,57 +26,51 @@ class SettlementTimes:
     """For each event that was pending, its first settlement within `patience` microseconds.
 
     A settlement can arrive before its pending row, and a still earlier pending row can change
-    which settlement counts. So all settlements are stored, and a micro-batch matches again the
-    ids that it mentions. An id's pending rows are reduced to the earliest before the join, which
-    therefore never pairs rows with each other as a join of two streams would.
+    which settlement counts. So the state store keeps an id's earliest pending time, and its
+    settlements up to the first one from that time on. Later ones can never count.
     """
 
-    folder: str
+    path: str
     patience: int = 72 * HOUR
 
     def start(self, landed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        rows = landed.select("event_id", "event_ts", "status").dropna()
-        relevant = rows.where(F.col("status").isin("PENDING", *SETTLING))
-        return start_batches(relevant, self.add_batch, checkpoint, every)
-
-    def add_batch(self, rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        is_pending = F.col("status") == "PENDING"
-        settling = rows.where(~is_pending).distinct()
-        self._settlements.write(settling.toDF(*self._settlements.schema.names), number)
-
-        mentioned = rows.withColumn("pending_ts", F.when(is_pending, F.col("event_ts")))
-        stored = self._waits.read(spark, number, rows.select("event_id"))
-        earliest = (
-            mentioned.unionByName(stored, allowMissingColumns=True)
-            .groupBy("event_id")
-            .agg(F.min("pending_ts").alias("pending_ts"))
+        rows = landed.select("event_id", F.unix_micros("event_ts"), "status").dropna()
+        changes = state_changes(
+            rows.where(F.col("status").isin("PENDING", *SETTLING)),
+            _worth_keeping,
+            "pending bigint, settled bigint, settled_status string",
+            partial(_wait, patience=self.patience),
         )
-        with computed_once(earliest.dropna()) as pending:
-            settlements = self._settlements.read(spark, before=number + 1)
-            self._waits.upsert(self._matched(pending, settlements), number)
+        waits = changes.where("sign = 1").select(
+            "event_id",
+            F.timestamp_micros("pending").alias("pending_ts"),
+            F.timestamp_micros("settled").alias("settled_ts"),
+            "settled_status",
+            floor_div(F.col("settled") - F.col("pending"), SECOND).alias("wait_seconds"),
+        )
+        return start_batches(waits, self._waits.upsert, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._waits.read(spark)
 
-    def _matched(self, pending: DataFrame, settlements: DataFrame) -> DataFrame:
-        wait = micros_between("pending_ts", "settled_ts")
-        candidates = lookup(settlements, pending, ["event_id"], ["settled_ts"], "inner")
-        in_time = wait.between(0, self.patience)
-        first = F.min(F.when(in_time, F.struct("settled_ts", "settled_status")))
-        return (
-            candidates.unionByName(pending, allowMissingColumns=True)
-            .groupBy("event_id", "pending_ts")
-            .agg(first.alias("first"))
-            .select("event_id", "pending_ts", "first.*")
-            .withColumn("wait_seconds", floor_div(wait, SECOND))
-        )
+    @cached_property
+    def _waits(self) -> KeyedTable:
+        return KeyedTable(self.path, StructType.fromDDL(WAITS), ["event_id"])
 
-    @property
-    def _settlements(self) -> BatchTable:
-        return BatchTable(files.child(self.folder, "settlements"), StructType.fromDDL(SETTLEMENTS))
 
-    @property
-    def _waits(self) -> KeyedTable:
-        path = files.child(self.folder, "waits")
-        return KeyedTable(path, StructType.fromDDL(WAITS), ["event_id"])
+def _worth_keeping(rows: list[tuple]) -> list[tuple]:
+    """The earliest pending row, if any, and then the settlements that can still count."""
+    pending = min((row for row in rows if row[1] == "PENDING"), default=None)
+    settlements = sorted({row for row in rows if row[1] != "PENDING"})
+    if pending is None:
+        return settlements
+    too_early = sum(time < pending[0] for time, _ in settlements)
+    return [pending, *settlements[: too_early + 1]]
+
+
+def _wait(kept: list[tuple], patience: int) -> list[tuple]:
+    if not kept or kept[0][1] != "PENDING":
+        return []
+    (pending, _), (settled, status) = kept[0], kept[-1]
+    in_time = status != "PENDING" and 0 <= settled - pending <= patience
+    return [(pending, settled, status) if in_time else (pending, None, None)]

@@ -1,0 +1,71 @@
+"""A few rows per key in Spark's state store, and how each micro-batch changes them.
+
+The store finds a key without reading the others, so a micro-batch costs what it brings, however
+long the stream has run.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from ledgergate import streaming
+
+# The rules of the jobs travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(streaming)
+
+Rule = Callable[[list[tuple]], list[tuple]]
+
+
+def state_changes(stream: DataFrame, merge: Rule, columns: str, view: Rule = list) -> DataFrame:
+    """Fold a stream by its first column, a text key. The others hold texts and whole numbers.
+
+    `merge` reduces rows of one key to those worth keeping. It must not matter how they are
+    grouped or ordered: it also runs before the shuffle, so that a hot key's task receives
+    little. `view` turns the kept rows into the key's result rows, whose `columns` are given.
+
+    Returns the key and each result row that appeared, with `sign` 1, or vanished, with -1.
+    """
+    key = stream.columns[0]
+
+    def merge_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_key = defaultdict(list)
+            for own_key, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                by_key[own_key].append(tuple(row))
+            merged = [json.dumps(merge(rows)) for rows in by_key.values()]
+            texts = [pa.array(values, pa.string()) for values in (list(by_key), merged)]
+            yield pa.record_batch(texts, ["key", "rows"])
+
+    def update(own: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState):
+        before = after = _parsed(state.get[0]) if state.exists else []
+        for arrived in arrivals:
+            after = merge([*after, *(row for text in arrived["rows"] for row in _parsed(text))])
+        if after != before:
+            state.update((json.dumps(after),))
+            old, new = set(view(before)), set(view(after))
+            changes = [(*row, -1) for row in old - new] + [(*row, 1) for row in new - old]
+            yield pd.DataFrame({"change": [json.dumps([[*own, *change] for change in changes])]})
+
+    changes = (
+        stream.mapInArrow(merge_early, "key string, rows string")
+        .groupBy("key")
+        .applyInPandasWithState(
+            update, "change string", "rows string", "update", GroupStateTimeout.NoTimeout
+        )
+        .select(F.explode(F.from_json("change", "array<array<string>>")).alias("values"))
+    )
+    fields = StructType.fromDDL(f"{key} string, {columns}, sign int")
+    typed = [F.col("values")[n].cast(f.dataType).alias(f.name) for n, f in enumerate(fields)]
+    return changes.select(*typed)
+
+
+def _parsed(text: str) -> list[tuple]:
+    return list(map(tuple, json.loads(text)))

@@ -6,7 +6,7 @@ and a window's state is only a few numbers.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ class HourlyTotals:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.path, StructType.fromDDL(TOTALS), TOTALS_KEYS)
 
@@ -92,7 +92,7 @@ class RejectAlerts:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.path, StructType.fromDDL(ALERTS), ["window_start"])
 
