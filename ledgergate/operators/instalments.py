@@ -22,3 +22,8 @@ def instalments(rows: DataFrame, column: str, cuts: Sequence) -> Iterator[DataFr
     for start, end in pairwise([None, *cuts, None]):
         begun = rows if start is None else rows.where(position >= start)
         yield begun if end is None else begun.where(position.isNull() | (position < end))
+
+
+def instalment_number(position: Column, cuts: Sequence[int]) -> Column:
+    """Which of the `instalments`, counted from 0, a position falls into."""
+    return F.size(F.filter(F.lit(list(cuts)), lambda cut: position >= cut))

@@ -1,7 +1,8 @@
 """Decode the topic, land it in a raw table, and maintain that table."""
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgergate.jobs import raw_table
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, PAYLOAD_KEYS
 from ledgergate.operators import contract, decode
 from ledgergate.operators.instalments import instalments
+from ledgergate.session import use_utc
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import materialize, scratch_folder
 from ledgergate.sources.tables import LANDED, MESSAGES, PAYLOADS, read_parquet
@@ -21,6 +23,7 @@ from ledgergate.streaming.runner import run_to_end, run_until_idle
 
 RAW_COLUMNS = (*LANDED_POSITION, "kafka_timestamp", *PAYLOAD_KEYS)
 DRILL_STOP = datetime(2026, 3, 11, tzinfo=timezone.utc)
+LIVE_ARRIVALS = [datetime(2026, 3, day, tzinfo=timezone.utc) for day in (8, 15)]
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event as text, so that bad amounts and times survive as evidence."""
-    decoded = decode.decode_text(PAYLOADS.read(spark, data_dir))
+    decoded = decode.decode_text(PAYLOADS.read(spark, data_dir), all_digits=True)
     return decoded.select(*MESSAGE_POSITION, "msg_timestamp", "is_object", *PAYLOAD_KEYS)
 
 
@@ -49,7 +52,7 @@ def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic; the envelope of each message received, and its payload's digest."""
-    envelopes = FolderTopic(MESSAGES.path(data_dir)).stream(spark).select(
+    envelopes = FolderTopic(MESSAGES.path(data_dir)).stream(use_utc(spark)).select(
         "topic",
         *MESSAGE_POSITION,
         "msg_timestamp",
@@ -73,14 +76,24 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest as an endless job, stop it once it is idle, and resume it; the raw table.
+    """Land a topic that grows while the endless ingest runs and while it is stopped; the raw table.
 
-    The stored topic stands in for the broker. With a `BrokerTopic` the job is the same.
+    A folder stands in for the broker. With a `BrokerTopic` the job is the same.
     """
-    messages = PAYLOADS.stream(spark, data_dir)
+    topic = FolderTopic(scratch_folder(spark, "topic"))
     raw, checkpoint = _sink_paths(spark)
-    for _ in ("start", "resume"):
-        run_until_idle(ingest.start_ingest(messages, raw, checkpoint, every="100 milliseconds"))
+    arrivals = instalments(PAYLOADS.read(spark, data_dir), "msg_timestamp", LIVE_ARRIVALS)
+    start = partial(ingest.start_ingest, topic.stream(spark), raw, checkpoint, "100 milliseconds")
+
+    running = start()
+    try:
+        for arrived in islice(arrivals, 2):
+            topic.append(arrived)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    topic.append(next(arrivals))
+    run_until_idle(start())
     return read_parquet(spark, raw, model.LANDED).select(*RAW_COLUMNS)
 
 
@@ -129,7 +142,8 @@ def backfill_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table by day without repeated rows; the control totals of each day."""
-    return raw_table.compact(spark, LANDED.path(data_dir), scratch_folder(spark, "compacted"))
+    target = scratch_folder(spark, "compacted")
+    return raw_table.compact(use_utc(spark), LANDED.path(data_dir), target)
 
 
 def _sink_paths(spark: SparkSession) -> tuple[str, str]:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate.jobs import gating, publishing
-from ledgergate.model import FIELDS
+from ledgergate.model import FIELDS, LANDED_POSITION, MESSAGE_POSITION
 from ledgergate.operators import encode, gate, synth
 from ledgergate.operators.history import entries
-from ledgergate.operators.synth import Damage, Traffic
+from ledgergate.operators.synth import Damage
 from ledgergate.sources.files import child
 from ledgergate.sources.outputs import GateOutputs
 from ledgergate.sources.scratch import scratch_folder
-from ledgergate.sources.tables import ACCOUNTS, FEED, HISTORY, OUTBOX
-from ledgergate.sources.topics import FolderTopic
+from ledgergate.sources.tables import FEED, HISTORY, OUTBOX
+from ledgergate.sources.topics import SEQUENCE, FolderTopic
 
 MESSAGE = ("msg_key", "msg_value")
 
@@ -52,12 +52,6 @@ def republish_gated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("row_id", F.col("topic").alias("destination"), *MESSAGE)
 
 
-def account_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A pool of generated account ids as large as the bank's."""
-    accounts = ACCOUNTS.read(spark, data_dir).count()
-    return synth.account_pool(spark, Traffic(accounts=max(accounts, 1)))
-
-
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many valid generated events as the outbox has rows."""
     return synth.generate_events(synth.sequence_numbers(spark, _load_size(spark, data_dir)))
@@ -78,10 +72,12 @@ def produce_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "chain")
     raw, checkpoint = child(folder, "raw"), child(folder, "checkpoint")
     stored = gating.ingest_and_gate(topic.stream(spark), raw, checkpoint, GateOutputs.under(folder))
-    # On a folder topic the offset is the sequence number, which tells the fault that was drawn.
-    fault = F.coalesce(damage.fault(F.col("kafka_offset")), F.lit("none"))
+    # A message's sequence number tells the fault that was drawn for it.
+    sent = topic.read_sequenced(spark).select(*MESSAGE_POSITION, SEQUENCE)
+    fault = F.coalesce(damage.fault(F.col(SEQUENCE)), F.lit("none"))
     return (
         stored.verdicts()
+        .join(sent.toDF(*LANDED_POSITION, SEQUENCE), list(LANDED_POSITION))
         .groupBy(fault.alias("fault"), gate.outcome().alias("outcome"))
         .agg(F.count("*").alias("messages"))
     )
@@ -122,5 +118,5 @@ def _new_topic(spark: SparkSession, name: str = "transactions") -> FolderTopic:
 
 def _published(spark: SparkSession, topic: FolderTopic, sequence: str) -> DataFrame:
     text = [F.col(name).cast("string") for name in MESSAGE]
-    offset = F.col("msg_offset").alias(sequence)
-    return topic.read(spark).select(offset, "topic", "msg_partition", *text)
+    number = F.col(SEQUENCE).alias(sequence)
+    return topic.read_sequenced(spark).select(number, "topic", "msg_partition", *text)

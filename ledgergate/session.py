@@ -5,6 +5,9 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+TIME_ZONE = "spark.sql.session.timeZone"
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
 
 def build_session(name: str = "ledgergate", master: str | None = None, **settings) -> SparkSession:
     """A UTC session without a web page. Leave `master` out under spark-submit."""
@@ -16,7 +19,15 @@ def build_session(name: str = "ledgergate", master: str | None = None, **setting
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC: days, hours and times without a zone all mean UTC here."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(TIME_ZONE, "UTC")
+    return spark
+
+
+def require_utc(spark: SparkSession) -> SparkSession:
+    """Refuse a session in another zone, rather than change a setting that the caller relies on."""
+    zone = spark.conf.get(TIME_ZONE)
+    if zone not in UTC_NAMES:
+        raise ValueError(f"{TIME_ZONE} is {zone}; set it to UTC, or call session.use_utc")
     return spark
 
 

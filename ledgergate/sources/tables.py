@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgergate import model
-from ledgergate.session import use_utc
+from ledgergate.session import require_utc, use_utc
 from ledgergate.sources import files
 
 # Bounds a micro-batch, and so the work that is lost and redone when a stream is stopped.
@@ -18,7 +18,7 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return use_utc(spark).read.schema(schema).parquet(str(path))
+    return require_utc(spark).read.schema(schema).parquet(str(path))
 
 
 def stream_parquet(
@@ -29,7 +29,7 @@ def stream_parquet(
     if files.is_file(spark, path):
         # Spark streams only from folders and patterns, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = use_utc(spark).readStream.schema(schema)
+    reader = require_utc(spark).readStream.schema(schema)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path)
@@ -46,6 +46,9 @@ class Table:
 
     A lone file can be too small to have a row group for each core, yet hold a lot of work. If
     `task_bytes` says how much of it keeps one task busy, such a file is shuffled over the cores.
+
+    Named queries enter the library through these tables, so opening one switches the session to
+    UTC. Jobs and operators only check the zone.
     """
 
     name: str
@@ -56,14 +59,16 @@ class Table:
         return files.child(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._on_all_cores(read_parquet(spark, self.path(data_dir), self.schema), data_dir)
+        rows = read_parquet(use_utc(spark), self.path(data_dir), self.schema)
+        return self._on_all_cores(rows, data_dir)
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """With the files' own columns, so that an absent one is noticed and extra ones pass."""
         return self._on_all_cores(use_utc(spark).read.parquet(self.path(data_dir)), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._on_all_cores(stream_parquet(spark, self.path(data_dir), self.schema), data_dir)
+        rows = stream_parquet(use_utc(spark), self.path(data_dir), self.schema)
+        return self._on_all_cores(rows, data_dir)
 
     def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
         spark, path = rows.sparkSession, self.path(data_dir)

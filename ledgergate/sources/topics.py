@@ -11,12 +11,15 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgergate import model
-from ledgergate.operators.instalments import even_cuts, instalments
-from ledgergate.session import shuffle_partitions, use_utc
+from ledgergate.operators.instalments import even_cuts, instalment_number
+from ledgergate.operators.sliced_window import SlicedWindow, position
+from ledgergate.session import require_utc, shuffle_partitions
 from ledgergate.sources import files
 from ledgergate.sources.outputs import computed_once
+from ledgergate.sources.scratch import scratch_folder
 from ledgergate.sources.tables import MAX_BYTES_PER_BATCH, read_parquet, stream_parquet
 
 # The columns of Spark's Kafka source, and their names in this library.
@@ -30,15 +33,17 @@ KAFKA_COLUMNS = {
     "timestampType": "timestamp_type",
 }
 SENDER_TIME = 0
+SEQUENCE = "msg_sequence"
+SEQUENCED = StructType([*model.MESSAGES]).add(SEQUENCE, "long")
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files.
 
-    A message's offset is its sequence number, which must keep growing from one publication to
-    the next. Order is thus stated by the offsets, with gaps, and publishing needs no shuffle
-    however busy an account is.
+    As on a broker, a publication continues each partition's offsets without a gap, so no
+    position is used twice. Order is stated by the offsets, so many tasks can write one
+    partition, however busy an account is. Only one publication may run at a time.
     """
 
     path: str
@@ -49,6 +54,10 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, model.MESSAGES)
 
+    def read_sequenced(self, spark: SparkSession) -> DataFrame:
+        """The messages with SEQUENCE, the number under which each was published."""
+        return read_parquet(spark, self.path, SEQUENCED)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, model.MESSAGES, self.max_bytes_per_batch)
 
@@ -58,30 +67,43 @@ class FolderTopic:
         return self
 
     def next_sequence(self, spark: SparkSession) -> int:
-        """The least sequence number that a further publication may use."""
+        """A sequence number beyond all that were published."""
         if not files.names_in(spark, self.path):
             return 0
-        return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+        return self.read_sequenced(spark).agg(F.max(SEQUENCE) + 1).first()[0] or 0
 
     def publish(self, messages: DataFrame, sequence: str) -> None:
         key = F.col("msg_key").cast("binary")
         # As on a broker, messages without a key are spread over all partitions.
         route = F.when(key.isNull(), F.hash(sequence)).otherwise(F.hash(key))
         enveloped = messages.select(
-            F.col(sequence).cast("long").alias("msg_offset"),
+            F.col(sequence).cast("long").alias(SEQUENCE),
             F.pmod(route, F.lit(self.partitions)).alias("msg_partition"),
-            F.lit(self.name).alias("topic"),
             key.alias("msg_key"),
             F.col("msg_value").cast("binary").alias("msg_value"),
-            F.date_trunc("millisecond", F.current_timestamp()).alias("msg_timestamp"),
-            F.lit(SENDER_TIME).alias("timestamp_type"),
         )
-        self.append(enveloped.sortWithinPartitions(*model.MESSAGE_POSITION))
+        last_offset = F.lit(self._last_offsets(messages.sparkSession))[F.col("msg_partition")]
+        in_order = SlicedWindow(enveloped, ["msg_partition"], [SEQUENCE])
+        numbered = in_order.measure(enveloped, number=position()).withColumns(
+            {
+                "msg_offset": last_offset + F.col("number"),
+                "topic": F.lit(self.name),
+                "msg_timestamp": F.date_trunc("millisecond", F.current_timestamp()),
+                "timestamp_type": F.lit(SENDER_TIME),
+            }
+        )
+        self.append(numbered.select(*SEQUENCED.names))
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their envelope already, such as those of an archive."""
         messages.write.mode("append").parquet(str(self.path))
 
+    def _last_offsets(self, spark: SparkSession) -> list[int]:
+        if not files.names_in(spark, self.path):
+            return [-1] * self.partitions
+        last = dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
+        return [last.get(partition, -1) for partition in range(self.partitions)]
+
 
 @dataclass(frozen=True)
 class BrokerTopic:
@@ -99,10 +121,10 @@ class BrokerTopic:
     messages_per_instalment: int = 50_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._subscribed(spark, use_utc(spark).read)
+        return self._subscribed(spark, require_utc(spark).read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._subscribed(spark, use_utc(spark).readStream)
+        return self._subscribed(spark, require_utc(spark).readStream)
 
     def next_sequence(self, spark: SparkSession) -> int:
         """A broker assigns its own offsets, so any sequence number will do."""
@@ -117,8 +139,17 @@ class BrokerTopic:
         """
         with computed_once(messages.select(sequence, "msg_key", "msg_value")) as kept:
             count = ceil(kept.count() / self.messages_per_instalment)
-            for instalment in instalments(kept, sequence, even_cuts(kept, F.col(sequence), count)):
-                self._send(instalment, sequence)
+            if count < 2:
+                self._send(kept, sequence)
+                return
+            # Laid out by instalment, so that sending one reads no other.
+            spark, cuts = kept.sparkSession, even_cuts(kept, F.col(sequence), count)
+            folder = files.child(scratch_folder(spark, "instalments"), "messages")
+            numbered = kept.withColumn("instalment", instalment_number(F.col(sequence), cuts))
+            numbered.write.partitionBy("instalment").parquet(folder)
+        laid_out = spark.read.schema(numbered.schema).parquet(folder)
+        for number in range(count):
+            self._send(laid_out.where(F.col("instalment") == number), sequence)
 
     def _send(self, messages: DataFrame, sequence: str) -> None:
         unkeyed = F.when(F.col("msg_key").isNull(), F.col(sequence))

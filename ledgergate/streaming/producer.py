@@ -3,10 +3,9 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgergate.operators.synth import Damage, Traffic, produce_messages
+from ledgergate.operators.synth import Damage, Traffic, produce_messages, sequence_numbers
 from ledgergate.sources.topics import Topic
 from ledgergate.streaming.runner import start_batches
 
@@ -20,14 +19,19 @@ def start_producer(
 ) -> StreamingQuery:
     """Publish one event per `traffic.interval` until stopped.
 
-    Like any producer it may send a message twice after a stop, then with the same content.
+    On a folder topic the events are numbered on from those that it holds, whoever sent them, so
+    none is sent twice. On a broker, a restart may repeat the last messages, with equal content.
     """
     events_per_batch = max(1, timedelta(seconds=1) // traffic.interval)
     period = events_per_batch * traffic.interval // timedelta(milliseconds=1)
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=events_per_batch)
-    messages = produce_messages(ticks.select(F.col("value").alias("seq")), traffic, damage)
+    unused = topic.next_sequence(spark)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        topic.publish(batch, "seq")
+    def publish(_: DataFrame, number: int) -> None:
+        nonlocal unused
+        first = max(unused, number * events_per_batch)
+        numbers = sequence_numbers(spark, events_per_batch, first)
+        topic.publish(produce_messages(numbers, traffic, damage), "seq")
+        unused = first + events_per_batch
 
-    return start_batches(messages, publish, checkpoint, every=f"{period} milliseconds")
+    return start_batches(ticks, publish, checkpoint, every=f"{period} milliseconds")

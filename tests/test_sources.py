@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 
 from ledgergate import BrokerTopic, FolderTopic, GateOutputs, model, split_events
 from ledgergate.jobs.publishing import produce
+from ledgergate.operators.decode import to_raw_rows
 from ledgergate.plans import publishing
+from ledgergate.reports.arrival import offset_gaps
+from ledgergate.session import using
 from ledgergate.sources import scratch
 from ledgergate.sources.batches import KeyedTable
 from ledgergate.sources.tables import OUTBOX
@@ -78,11 +81,27 @@ def test_producing_again_continues_a_folder_topic(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for count in (0, 3, 2):
         produce(spark, topic, count)
-    published = records(topic.read(spark), "msg_offset")
-    assert [row["msg_offset"] for row in published] == [0, 1, 2, 3, 4]
+    published = records(topic.read_sequenced(spark), "msg_sequence")
+    assert [row["msg_sequence"] for row in published] == [0, 1, 2, 3, 4]
     assert len({row["msg_value"] for row in published}) == 5
 
 
+def test_publishing_twice_continues_each_partition_without_a_gap(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    number = F.col("id")
+    key = F.when(number % 2 == 0, "busy").when(number % 3 == 0, number.cast("string"))
+    for publication in "ab":
+        sent = spark.range(0, 1000, 5).withColumns({"msg_key": key, "msg_value": F.lit(publication)})
+        topic.publish(sent.repartition(3), "id")
+
+    by_partition = defaultdict(list)
+    for row in records(topic.read_sequenced(spark), "msg_value", "msg_sequence"):
+        by_partition[row["msg_partition"]].append(row["msg_offset"])
+    assert all(offsets == list(range(len(offsets))) for offsets in by_partition.values())
+    assert sum(map(len, by_partition.values())) == 400
+    assert offset_gaps(to_raw_rows(topic.read(spark))).count() == 0
+
+
 class Dictionary:
     """A keyed table of numbers under one-letter keys."""
 
@@ -125,6 +144,32 @@ def test_a_keyed_table_is_read_from_its_last_finished_snapshot(spark, frequent_s
     assert numbers.content() == expected
 
 
+def test_a_keyed_table_retires_only_the_batches_that_it_wrote(spark, frequent_snapshots, tmp_path):
+    Dictionary(spark, tmp_path).upsert(0, a=0)
+    numbers = Dictionary(spark, tmp_path)
+    for number in range(1, 7):
+        numbers.upsert(number, b=number)
+    assert sorted(path.name for path in tmp_path.glob("batch=*")) == [f"batch={n}" for n in (0, 4, 5, 6)]
+    assert numbers.content() == {"a": 0, "b": 6}
+
+
+def test_a_large_keyed_table_is_not_rewritten_for_small_changes(spark, frequent_snapshots, monkeypatch, tmp_path):
+    monkeypatch.setattr("ledgergate.sources.batches.SMALL_TABLE_BYTES", 0)
+    numbers = Dictionary(spark, tmp_path)
+    numbers.upsert(0, **{f"key {n}": n for n in range(20_000)})
+    for number in (1, 2):
+        numbers.upsert(number, a=number)
+    assert spark.read.parquet(str(tmp_path / "batch=2")).count() == 1
+    assert len(numbers.content()) == 20_001
+
+
+def test_jobs_refuse_a_session_in_another_zone(spark, tmp_path):
+    with using(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        with pytest.raises(ValueError, match="UTC"):
+            FolderTopic(str(tmp_path)).read(spark)
+        assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     folder = scratch.scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

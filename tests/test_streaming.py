@@ -9,6 +9,7 @@ from time import monotonic, sleep
 import pytest
 
 from ledgergate import FolderTopic, model
+from ledgergate.jobs.publishing import produce
 from ledgergate.operators.synth import Damage, Traffic, produce_messages
 from ledgergate.sources import tables
 from ledgergate.sources.tables import read_parquet, stream_parquet
@@ -124,12 +125,49 @@ def test_the_ingest_lands_each_message_once_despite_a_crash(spark, tmp_path):
     assert column(read_parquet(spark, raw, model.LANDED), "kafka_offset", "kafka_offset") == list(range(9))
 
 
-def test_the_endless_producer_sends_what_the_bounded_one_would(spark, tmp_path):
+def test_the_endless_producer_continues_what_the_bounded_one_sent(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
+    produce(spark, topic, 3)
     query = start_producer(spark, topic, tmp_path / "checkpoint")
     deadline = monotonic() + 60
     while len(query.recentProgress) < 2 and query.isActive and monotonic() < deadline:
         sleep(0.1)
     query.stop()
-    sent = topic.read(spark).where("msg_offset < 4").selectExpr("string(msg_value) as msg_value")
-    assert bag(sent) == bag(produce_messages(spark.range(4).toDF("seq"), Traffic(), Damage()).select("msg_value"))
+    sent = topic.read_sequenced(spark).where("msg_sequence < 7")
+    expected = produce_messages(spark.range(7).toDF("seq"), Traffic(), Damage()).select("msg_value")
+    assert bag(sent.selectExpr("string(msg_value) as msg_value")) == bag(expected)
+    assert sent.select(*model.MESSAGE_POSITION).distinct().count() == 7
+
+
+def test_an_earlier_pending_row_changes_which_settlement_counts(spark, tmp_path):
+    def landed(number: int, status: str, **offset) -> dict:
+        return typed_event(number, status=status, event_ts=at(**offset), kafka_partition=0, kafka_offset=0)
+
+    first = [landed(1, "POSTED", hours=1), landed(1, "POSTED", hours=5), landed(1, "PENDING", hours=2)]
+    first += [landed(2, "POSTED", hours=72), landed(2, "FAILED", hours=72), landed(3, "POSTED", hours=72, seconds=1)]
+    second = [landed(number, "PENDING") for number in (1, 2, 3)]
+    job = SettlementTimes(str(tmp_path / "waits"))
+    deliver(spark, job.start, [first, second], model.LANDED, tmp_path)
+    waits = [(row["settled_status"], row["wait_seconds"]) for row in records(job.read(spark), "event_id")]
+    assert waits == [("POSTED", 3600), ("FAILED", 72 * 3600), (None, None)]
+
+
+@pytest.mark.parametrize("name", ["stream_account_state", "stream_account_sessions", "stream_settlement_times"])
+def test_a_micro_batch_does_not_read_the_events_stored_before_it(spark, tmp_path, name):
+    job_type, table = JOBS[name]
+
+    def row(number: int, status: str) -> dict:
+        place = {"entry_id": number, "kafka_partition": 0, "kafka_offset": number}
+        return typed_event(status=status, event_ts=at(minutes=number), **place)
+
+    def start(stream, checkpoint):
+        return job_type(str(tmp_path / "result")).start(stream, checkpoint)
+
+    deliver(spark, start, [[row(0, "PENDING")]], table.schema, tmp_path)
+    # The positions themselves, one row per account, are all that may be read again.
+    stored = [path for path in (tmp_path / "result").rglob("*.parquet") if "positions" not in path.parts]
+    for path in stored:
+        path.write_bytes(b"made unreadable for the test")
+    write_file(tmp_path / "inbox", "later", [row(1, "POSTED")], table.schema)
+    run_to_end(start(stream_parquet(spark, tmp_path / "inbox", table.schema), str(tmp_path / "checkpoint")))
+    assert stored and list((tmp_path / "result").rglob("batch=1/_SUCCESS"))
