@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from ledgergate.model import FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators.skew import lookup
-from ledgergate.sources import files
-from ledgergate.sources.outputs import NEW_ONLY, GateOutputs, StoredOutputs
+from ledgergate.sources.outputs import GateOutputs, StoredOutputs
 from ledgergate.sources.scratch import materialize
 
-BOOKKEEPING = ("fields_corrected", "old_reason", "owner_row_id")
-
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """The raw rows that have corrections, with the latest one of each field in place.
@@ -34,24 +31,17 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return rows.join(fixes, "row_id").withColumns(values).drop("_fixes")
 
 
-def replay_corrections(
-    feed: DataFrame,
-    corrections: DataFrame,
-    outputs: GateOutputs,
-    still_rejected_path: str,
-    mode: str = NEW_ONLY,
-) -> DataFrame:
+def replay_corrections(feed: DataFrame, corrections: DataFrame, outputs: GateOutputs) -> DataFrame:
     """Recover the rejected rows of a gated feed that pass once they are corrected.
 
-    Recovered rows are appended to the valid output. The rows that still fail are saved in `mode`
-    to `still_rejected_path`, the rejected output from then on. Corrections replace raw values,
-    which is why the feed is needed. A row that is in the valid output already is never added
-    again, so the replay can be repeated from either rejected output.
+    One revision of the outputs adds the recovered rows to the valid one and leaves only failing
+    rows in the rejected one. So each row is in exactly one of them, also after a stop, and a
+    repeated replay changes nothing. Corrections replace raw values, which is why the feed is
+    needed.
 
     Returns the corrected rows, judged, with `fields_corrected` and `old_reason`.
     """
     spark = feed.sparkSession
-    files.require_apart(spark, outputs.rejected_path, still_rejected_path)
     checked = gate.judge_fields(gate.clean_events(feed))
     stored = StoredOutputs(spark, outputs, gate.valid_rows(checked).schema, checked.schema)
     valid, rejected = stored.valid(), stored.rejected()
@@ -61,12 +51,9 @@ def replay_corrections(
     owners = valid.select("event_id", F.col("row_id").alias("owner_row_id"))
     judged = gate.judge(corrected, ["row_id"])
     judged = lookup(judged, owners, ["event_id"], ["row_id"], like=gate.clean_events(corrected))
-    id_is_taken = F.col("owner_row_id") != F.col("row_id")
-    verdicts = materialize(gate.reject_as_duplicate(judged, id_is_taken))
+    verdicts = materialize(gate.reject_as_duplicate(judged, F.col("owner_row_id").isNotNull()))
 
     untouched = rejected.join(verdicts, "row_id", "left_anti")
-    failing = untouched.unionByName(gate.rejected_rows(verdicts).drop(*BOOKKEEPING))
-    recovered = gate.valid_rows(verdicts).where(F.col("owner_row_id").isNull())
-    outputs.write_like(failing.select(*checked.columns), still_rejected_path, mode)
-    outputs.write_like(recovered.select(*feed.columns), outputs.valid_path, "append")
+    failing = untouched.unionByName(gate.rejected_rows(verdicts).select(*rejected.columns))
+    stored.revise(replaced={"rejected": failing}, added={"valid": gate.valid_rows(verdicts)})
     return verdicts.drop("owner_row_id")

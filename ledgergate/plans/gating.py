@@ -1,16 +1,18 @@
 """The batch gate in each of its uses, run into scratch folders and read back."""
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate.functions.money import total
-from ledgergate.jobs import corrections, gating
+from ledgergate.jobs import corrections, erasure, gating, withdrawals
 from ledgergate.jobs.current_events import CurrentEvents
 from ledgergate.jobs.deliveries import DeliveryGate
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, REASON_COLUMNS, TOTAL
 from ledgergate.operators import gate
+from ledgergate.session import use_utc
 from ledgergate.sources.files import child
 from ledgergate.sources.outputs import GateOutputs, computed_once, write_table
 from ledgergate.sources.scratch import materialize, scratch_folder
@@ -36,6 +38,7 @@ TRIAL_WRITES = (
     ("json", "append"),
     ("csv", "append"),
 )
+ERASURE_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def write_split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the typed raw table; every row with its position and verdict."""
-    stored = gating.gate_raw_table(spark, LANDED.path(data_dir), _new_outputs(spark))
+    stored = gating.gate_raw_table(use_utc(spark), LANDED.path(data_dir), _new_outputs(spark))
     return stored.verdicts().select(*LANDED_POSITION, *VERDICT)
 
 
@@ -133,11 +136,9 @@ def hold_bad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the feed and replay the operators' corrections; each corrected row's two verdicts."""
     feed = FEED.read(spark, data_dir)
-    folder = scratch_folder(spark, "replay")
-    outputs = GateOutputs.under(folder)
+    outputs = _new_outputs(spark)
     gating.run_gate(feed, outputs, tie_break=["row_id"])
-    fixes, still_rejected = CORRECTIONS.read(spark, data_dir), child(folder, "still_rejected")
-    return corrections.replay_corrections(feed, fixes, outputs, still_rejected, "overwrite").select(
+    return corrections.replay_corrections(feed, CORRECTIONS.read(spark, data_dir), outputs).select(
         "row_id",
         "fields_corrected",
         "old_reason",
@@ -147,6 +148,19 @@ def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the feed, then take back deliveries with over a quarter rejected; what that changed."""
+    stored = gating.run_gate(FEED.read(spark, data_dir), _new_outputs(spark), tie_break=["row_id"])
+    held = materialize(gating.delivery_report(stored.verdicts()).where("held"))
+    return withdrawals.withdraw_deliveries(stored, held)
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the growing tables without the accounts closed before March 2026; the erasure's log."""
+    target = scratch_folder(spark, "erased")
+    return erasure.erase_closed_accounts(use_utc(spark), data_dir, target, ERASURE_CUTOFF)
+
+
 def _gated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = FEED.read_as_stored(spark, data_dir)
     return gating.run_gate(feed, _new_outputs(spark), tie_break=["row_id"]).verdicts()

@@ -50,7 +50,7 @@ UPSERT_CURRENT_EVENTS = f"""
 WITH target AS {sql.CURRENT_ENTRIES},
 changes AS (
     SELECT * FROM (
-        SELECT * REPLACE ({sql.instant("event_ts")} AS event_ts, try_cast(amount AS DECIMAL(10, 2)) AS amount)
+        SELECT * REPLACE ({sql.instant("event_ts", "received_at")} AS event_ts, try_cast(amount AS DECIMAL(10, 2)) AS amount)
         FROM {sql.checked("txn_feed")} WHERE fault IS NULL
     ) QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_ts DESC, row_id DESC) = 1
 ),
@@ -103,3 +103,35 @@ SELECT row_id, fields_corrected, old_reason,
     event_id, CASE WHEN new_reason IS NULL THEN amount END AS amount
 FROM {sql.judged("corrected", FEED_ORDER)}
 LEFT JOIN (SELECT event_id, true AS taken FROM original WHERE reason_code IS NULL) USING (event_id)"""
+
+WITHDRAW_DELIVERIES = f"""
+WITH before AS {JUDGED_FEED},
+held AS (SELECT batch_id FROM before GROUP BY batch_id HAVING 4 * count(reason_code) > count(*)),
+remaining AS (SELECT * FROM txn_feed ANTI JOIN held USING (batch_id)),
+after AS {sql.judged("remaining", FEED_ORDER)}
+SELECT row_id, before.batch_id, before.event_id, before.outcome AS old_outcome,
+    coalesce(after.outcome, 'WITHDRAWN') AS new_outcome,
+    (coalesce(after.amount, 0) - coalesce(before.amount, 0))::DECIMAL(10, 2) AS amount_change
+FROM before LEFT JOIN after USING (row_id)
+WHERE before.outcome IS DISTINCT FROM after.outcome"""
+
+
+def _is_due(column: str) -> str:
+    return f"coalesce(upper(trim({column}, ' ')) IN (SELECT name FROM due), false)"
+
+
+ERASE_CLOSED_ACCOUNTS = f"""
+WITH due AS (
+    SELECT upper(trim(account_id, ' ')) AS name FROM bank_accounts
+    WHERE closed_at < TIMESTAMPTZ '2026-03-01 00:00:00+00' AND name <> ''
+), records AS (
+    SELECT 'txn_landed' AS table_name, kafka_partition || ':' || kafka_offset AS record_key,
+        {_is_due("account_id")} AS erased FROM txn_landed
+    UNION ALL SELECT 'txn_feed', row_id::VARCHAR, {_is_due("account_id")} FROM txn_feed
+    UNION ALL SELECT 'txn_history', entry_id::VARCHAR, {_is_due("account_id")} FROM txn_history
+    UNION ALL SELECT 'txn_corrections', correction_id::VARCHAR, {_is_due("new_value")}
+        OR row_id IN (SELECT row_id FROM txn_feed WHERE {_is_due("account_id")}) FROM txn_corrections
+)
+SELECT table_name, record_key, count(*) AS copies, any_value(rows_left) AS rows_left
+FROM (SELECT *, count(*) FILTER (WHERE NOT erased) OVER (PARTITION BY table_name) AS rows_left FROM records)
+WHERE erased GROUP BY table_name, record_key"""

@@ -1,8 +1,9 @@
 """The gate's two output folders, in any file format, written so that they read back unchanged."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ from ledgergate.sources import files
 # The save mode of jobs whose result must not be added to an earlier one. It keeps them from
 # replacing a folder, unless their caller asks for that with "overwrite".
 NEW_ONLY = "errorifexists"
+REVISIONS, COMMITTED = "_revisions", "_COMMITTED"
 
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
 # mishandle quotes and line breaks.
@@ -82,7 +84,12 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class GateOutputs:
-    """Where the valid and the rejected rows go; one format and layout applies to both."""
+    """Where the valid and the rejected rows go; one format and layout applies to both.
+
+    Corrections and withdrawals change both outputs at once. They write a revision below
+    REVISIONS in the two folders, which counts once its marker exists. Read through
+    `StoredOutputs` to see revisions: a plain reader of a folder sees it as it was before them.
+    """
 
     valid_path: str
     rejected_path: str
@@ -101,14 +108,39 @@ class GateOutputs:
         """
         spark = valid.sparkSession
         files.require_apart(spark, self.valid_path, self.rejected_path)
-        self.write_like(valid, self.valid_path, mode)
-        self.write_like(rejected, self.rejected_path, mode)
+        for table, rows in (("valid", valid), ("rejected", rejected)):
+            folder = self.folders(spark, table)[0] if mode == "append" else self.home(table)
+            self.write_like(rows, folder, mode)
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
     def write_like(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows to any path in the format and layout of these outputs."""
         write_table(rows, path, mode, self.file_format, self.partition_by)
 
+    def home(self, table: str) -> str:
+        """Withdrawn rows are kept with the rejected ones."""
+        return self.valid_path if table == "valid" else self.rejected_path
+
+    def revisions(self, spark: SparkSession) -> list[str]:
+        """The names of the committed revisions, oldest first."""
+        folder = files.child(self.valid_path, REVISIONS)
+        names = sorted(files.names_in(spark, folder))
+        return [name for name in names if files.exists(spark, f"{folder}/{name}/{COMMITTED}")]
+
+    def revision_folder(self, revision: str, table: str, kind: str) -> str:
+        return files.child(self.home(table), f"{REVISIONS}/{revision}/{table}-{kind}")
+
+    def folders(self, spark: SparkSession, table: str) -> list[str]:
+        """The folders that make up a table now: its last full version, then what was added."""
+        folders = [] if table == "withdrawn" else [self.home(table)]
+        for revision in self.revisions(spark):
+            replaced, added = (self.revision_folder(revision, table, k) for k in ("replaced", "added"))
+            if files.exists(spark, replaced):
+                folders = [replaced]
+            if files.exists(spark, added):
+                folders.append(added)
+        return folders
+
 
 @dataclass(frozen=True)
 class StoredOutputs:
@@ -120,13 +152,36 @@ class StoredOutputs:
     rejected_schema: StructType
 
     def valid(self) -> DataFrame:
-        return self._read(self.outputs.valid_path, self.valid_schema)
+        return self._read("valid")
 
     def rejected(self) -> DataFrame:
-        return self._read(self.outputs.rejected_path, self.rejected_schema)
+        return self._read("rejected")
+
+    def withdrawn(self) -> DataFrame:
+        """The quarantine of withdrawn deliveries: their rows with the verdicts that they had."""
+        return self._read("withdrawn")
 
     def verdicts(self) -> DataFrame:
         return side_by_side(self.valid(), self.rejected())
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, path, schema, self.outputs.file_format)
+    def revise(self, replaced: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> None:
+        """Replace some tables and add to others, all or nothing. One job may revise at a time.
+
+        Every attempt writes folders of its own, so nothing is overwritten, and the new rows may
+        be computed from the present ones.
+        """
+        revision = f"{len(self.outputs.revisions(self.spark)):08}-{uuid4().hex}"
+        for kind, tables in (("replaced", replaced), ("added", added)):
+            for table, rows in tables.items():
+                folder = self.outputs.revision_folder(revision, table, kind)
+                self.outputs.write_like(rows.select(*self._schema(table).names), folder, NEW_ONLY)
+        marker = files.child(self.outputs.valid_path, f"{REVISIONS}/{revision}/{COMMITTED}")
+        files.touch(self.spark, marker)
+
+    def _schema(self, table: str) -> StructType:
+        return self.valid_schema if table == "valid" else self.rejected_schema
+
+    def _read(self, table: str) -> DataFrame:
+        schema, folders = self._schema(table), self.outputs.folders(self.spark, table)
+        parts = [read_table(self.spark, path, schema, self.outputs.file_format) for path in folders]
+        return reduce(DataFrame.unionByName, parts or [self.spark.createDataFrame([], schema)])

@@ -1,22 +1,41 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
+from contextlib import contextmanager
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgergate import GateOutputs, model
-from ledgergate.jobs import corrections, gating, publishing, raw_table
+from ledgergate import GateOutputs, model, split_events
+from ledgergate.jobs import corrections, erasure, gating, publishing, raw_table, withdrawals
 from ledgergate.jobs.current_events import CurrentEvents
 from ledgergate.jobs.deliveries import DeliveryGate
+from ledgergate.operators.gate import side_by_side
 from ledgergate.session import using
 from ledgergate.sources.tables import LANDED, MESSAGES
 from ledgergate.sources.topics import FolderTopic
+from tests.awkward import write_tables
 from tests.builders import START, at, bag, column, event, feed, frame, messages, records, typed_event, uuid, write_file
 
 
+def row_ids(rows) -> list[int]:
+    return column(rows, "row_id", "row_id")
+
+
 def stored_ids(spark, path) -> list[int]:
-    return column(spark.read.parquet(str(path)), "row_id", "row_id")
+    return row_ids(spark.read.parquet(str(path)))
+
+
+@contextmanager
+def stopped_before_commit(monkeypatch):
+    """Stop a job after all its writes, just before it creates the marker that makes them count."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("ledgergate.sources.files.touch", stop)
+        yield
 
 
 def test_rejected_messages_keep_their_payload(spark, tmp_path):
@@ -98,19 +117,83 @@ def test_a_stopped_run_over_deliveries_is_redone(spark, tmp_path, steps):
     assert (stored_ids(spark, tmp_path / "valid"), stored_ids(spark, tmp_path / "rejected")) == ([0, 1, 3], [2])
 
 
-def test_replaying_corrections_again_changes_nothing(spark, tmp_path):
+def test_replaying_corrections_leaves_each_row_in_one_output(spark, monkeypatch, tmp_path):
     events = feed(spark, [event(0), event(1, amount="x"), event(2, amount="$$5", status="X"), event(3, event_id="x")])
     fixes = [(1, "amount", "$7"), (2, "status", "posted"), (3, "event_id", uuid(0)), (0, "amount", "1")]
     rows = [{"correction_id": n, "row_id": row, "field_name": f, "new_value": v} for n, (row, f, v) in enumerate(fixes)]
     outputs = GateOutputs.under(tmp_path)
-    gating.run_gate(events, outputs, tie_break=["row_id"])
-
-    after_replay = GateOutputs(outputs.valid_path, str(tmp_path / "first"))
-    for source, target in ((outputs, "first"), (outputs, "second"), (after_replay, "third")):
-        corrections.replay_corrections(events, frame(spark, rows, model.CORRECTIONS), source, tmp_path / target)
-        assert column(spark.read.parquet(outputs.valid_path), "amount", "row_id") == [Decimal(10), Decimal(7)]
-        failing = spark.read.parquet(str(tmp_path / target))
-        assert column(failing, "reason_code", "row_id") == ["INVALID_AMOUNT", "DUPLICATE_EVENT_ID"]
+    stored = gating.run_gate(events, outputs, tie_break=["row_id"])
+
+    fixed = frame(spark, rows, model.CORRECTIONS)
+    with stopped_before_commit(monkeypatch):
+        corrections.replay_corrections(events, fixed, outputs)
+    assert (row_ids(stored.valid()), row_ids(stored.rejected())) == ([0], [1, 2, 3])
+
+    for _ in ("replay", "repeat"):
+        corrections.replay_corrections(events, fixed, outputs)
+        assert column(stored.valid(), "amount", "row_id") == [Decimal(10), Decimal(7)]
+        assert column(stored.rejected(), "reason_code", "row_id") == ["INVALID_AMOUNT", "DUPLICATE_EVENT_ID"]
+
+    gating.run_gate(feed(spark, [event(8, row_id=8), event(9, row_id=9, source="fax")]), outputs)
+    assert (row_ids(stored.valid()), row_ids(stored.rejected())) == ([0, 1, 8], [2, 3, 9])
+
+
+def test_a_withdrawal_promotes_the_next_copy_and_is_all_or_nothing(spark, monkeypatch, tmp_path):
+    bad = [event(1, amount="3.00"), event(2, status="X"), event(3), event(4, event_ts="2026-04-01")]
+    good = [event(1), event(1), event(2), event(3, source="fax"), event(3), event(4)]
+    events = feed(spark, [*({**e, "batch_id": 7} for e in bad), *good])
+    stored = gating.run_gate(events, GateOutputs.under(tmp_path), tie_break=["row_id"])
+
+    def tables() -> list[list[int]]:
+        return [row_ids(rows) for rows in (stored.valid(), stored.rejected(), stored.withdrawn())]
+
+    with stopped_before_commit(monkeypatch):
+        withdrawals.withdraw_deliveries(stored, [7])
+    assert tables() == [[0, 2, 9], [1, 3, 4, 5, 6, 7, 8], []]
+
+    changes = records(withdrawals.withdraw_deliveries(stored, [7]), "row_id")
+    assert [(row["row_id"], row["old_outcome"], row["new_outcome"], row["amount_change"]) for row in changes] == [
+        (0, "VALID", "WITHDRAWN", -3),
+        (1, "INVALID_STATUS", "WITHDRAWN", 0),
+        (2, "VALID", "WITHDRAWN", -10),
+        (3, "DUPLICATE_EVENT_ID", "WITHDRAWN", 0),
+        (4, "DUPLICATE_EVENT_ID", "VALID", 10),
+        (6, "DUPLICATE_EVENT_ID", "VALID", 10),
+    ]
+    for again in ([7], []):
+        assert withdrawals.withdraw_deliveries(stored, again).count() == 0
+    assert tables() == [[4, 6, 9], [5, 7, 8], [0, 1, 2, 3]]
+    assert bag(stored.verdicts()) == bag(side_by_side(*split_events(events.where("batch_id = 1"), ["row_id"])))
+
+
+def test_an_erasure_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
+    closings = {"gone": at(microseconds=-1), "stays": START, "open": None, " ": at(days=-1)}
+    names = [" Gone ", "gone\t", "stays", "", None]
+    fixes = [(0, "1.00"), (2, "GONE"), (2, "stays"), (3, None)]
+    source = write_tables(
+        tmp_path / "source",
+        {
+            "bank_accounts": [{"account_id": name, "closed_at": time} for name, time in closings.items()],
+            "txn_feed": [event(row_id=n, account_id=name) for n, name in enumerate(names)],
+            "txn_history": [typed_event(entry_id=n, account_id=name) for n, name in enumerate(names)] * 2,
+            "txn_landed": [typed_event(kafka_partition=3, kafka_offset=4, account_id="GONE")],
+            "txn_corrections": [{"correction_id": n, "row_id": r, "new_value": v} for n, (r, v) in enumerate(fixes)],
+        },
+    )
+    target = str(tmp_path / "target")
+    for _ in ("run", "rerun"):
+        log = erasure.erase_closed_accounts(spark, source, target, START, "overwrite")
+        assert sorted(map(tuple, log.collect())) == [
+            ("txn_corrections", "0", 1, 2),
+            ("txn_corrections", "1", 1, 2),
+            ("txn_feed", "0", 1, 4),
+            ("txn_history", "0", 2, 8),
+            ("txn_landed", "3:4", 1, 0),
+        ]
+    assert column(spark.read.parquet(f"{target}/txn_feed.parquet"), "account_id", "row_id") == names[1:]
+
+    spark.read.parquet(f"{source}/bank_accounts.parquet").write.parquet(f"{target}/bank_accounts.parquet")
+    assert erasure.erase_closed_accounts(spark, target, str(tmp_path / "second"), START).count() == 0
 
 
 def test_merging_a_feed_again_changes_nothing(spark, tmp_path):
@@ -158,4 +241,4 @@ def test_only_events_that_keep_the_contract_are_published(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     refused = publishing.publish_events(frame(spark, events, model.OUTBOX), topic)
     assert column(refused, "violations", "outbox_id") == [["amount"]]
-    assert column(topic.read(spark), "msg_offset", "msg_offset") == [5]
+    assert column(topic.read_sequenced(spark), "msg_sequence", "msg_sequence") == [5]
