@@ -95,10 +95,12 @@ def drop_near_duplicates(
     )
 
 
-def close_links(fingerprints: DataFrame, count: int, max_distance: int, tree_size: int) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, count: int, max_distance: int, tree_size: int
+) -> DataFrame:
     """Edges `a`, `b` that connect what all links between the distinct fingerprints connect.
 
-    `count` is about the number of fingerprints, and only steers into how many shards they go.
+    `count` is at least the number of fingerprints, and only steers how the work is split.
     """
     masks = _block_pair_masks(max_distance)
     tasks = shuffle_partitions(fingerprints.sparkSession)
@@ -110,12 +112,16 @@ def close_links(fingerprints: DataFrame, count: int, max_distance: int, tree_siz
     placed = fingerprints.select(
         F.explode(F.array_distinct(F.array(*homes))).alias("shard"), "fingerprint"
     )
-    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
-    crowded = sizes.where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1)))
+    crowded, hot_shards = _with_hot_keys(
+        placed.groupBy("shard").count().where(F.col("count") > tree_size),
+        key="shard",
+        size="count",
+        total=len(masks) * count,
+    )
+    parts = F.coalesce(F.ceil(F.col("count") / tree_size), F.lit(1))
     trees = ScratchTable(
-        placed.join(crowded, "shard", "left")
-        .select("shard", part.alias("part"), F.coalesce("parts", F.lit(1)).alias("parts"), "fingerprint")
+        join_in_lanes(placed, crowded, ["shard"], ["fingerprint"], hot_shards)
+        .withColumns({"parts": parts, "part": F.pmod(F.xxhash64("fingerprint"), parts)})
         .groupBy("shard", "part", "parts")
         .agg(F.collect_list("fingerprint").alias("members"))
         .repartition(tasks, "shard", "part")
@@ -142,34 +148,38 @@ def _groups(docs, ids, texts, shingle_words, max_distance, tree_size) -> DataFra
         ),
         total=F.count("*"),
     )
-    total, parts = prints.measured["total"], part_count(docs)
-
-    def with_hot_keys(table: DataFrame, key: str, size: str) -> tuple[DataFrame, dict[int, int]]:
-        stored = ScratchTable(table, hot=hot_keys_among(F.xxhash64(key), F.col(size), total, parts))
-        return stored.rows, dict(stored.measured["hot"])
-
-    vertices, hot_prints = with_hot_keys(
+    total = prints.measured["total"]
+    vertices, hot_prints = _with_hot_keys(
         prints.rows.groupBy("fingerprint").agg(
             F.min("document").alias("first"), F.count("*").alias("copies")
         ),
         key="fingerprint",
         size="copies",
+        total=total,
     )
     labels = connected_components(close_links(vertices, total, max_distance, tree_size))
-    labelled = vertices.join(labels.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
+    labelled = vertices.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    components, hot_components = with_hot_keys(
+    components, hot_components = _with_hot_keys(
         labelled.groupBy("component").agg(
             F.min("first").alias("keeper"), F.sum("copies").alias("component_size")
         ),
         key="component",
         size="component_size",
+        total=total,
     )
     groups = join_in_lanes(labelled, components, ["component"], ["fingerprint"], hot_components)
     groups = groups.select("fingerprint", "keeper", "component_size")
     return join_in_lanes(prints.rows, groups, ["fingerprint"], ["document"], hot_prints)
 
 
+def _with_hot_keys(table: DataFrame, key: str, size: str, total: int) -> tuple[DataFrame, dict]:
+    """Store a table with one row per key, and note the keys whose size makes them hot."""
+    hot = hot_keys_among(F.xxhash64(key), F.col(size), total, part_count(table))
+    stored = ScratchTable(table, hot=hot)
+    return stored.rows, dict(stored.measured["hot"])
+
+
 def _identity(ids: Column, texts: Column) -> Column:
     """Sorts by id with nulls last, and tells apart different texts under one id."""
     return F.struct(ids.isNull().alias("unnamed"), ids.alias("id"), F.xxhash64(texts).alias("hash"))
@@ -198,7 +208,8 @@ def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = [BKTree.build(np.sort(members.values.to_numpy())) for members in batch["members"]]
         nodes = pa.array([tree.values.tobytes() for tree in trees], pa.binary())
         edges = pa.array([tree.edges.tobytes() for tree in trees], pa.binary())
-        yield batch.drop_columns("members").append_column("nodes", nodes).append_column("edges", edges)
+        places = batch.drop_columns("members")
+        yield places.append_column("nodes", nodes).append_column("edges", edges)
 
 
 def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
