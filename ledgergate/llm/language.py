@@ -7,7 +7,8 @@ probabilities are learned by expectation-maximisation, as in Kudo, "Subword regu
 
 Texts are put in lower case and parted at white space, and a word is read with a space before
 it. No piece spans two words, so a text's probability is the product of its words'. Training and
-scoring therefore work on each distinct word once.
+scoring therefore work on each distinct word once. A run of more than WORD_BYTES without white
+space is read as several words, so that even such a text takes bounded memory and linear time.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.batches import byte_lengths, runs
+from ledgergate.llm.batches import byte_lengths, flat_bytes, ranges, runs
 from ledgergate.llm.columns import valid_text, with_fields
 from ledgergate.llm.lattice import Lattice, PieceTrie
 from ledgergate.llm.tokens import Vocabulary
@@ -29,6 +30,7 @@ UNDETERMINED = "und"
 # Bounds the model, which every task receives: 256 languages and 50,000 pieces take 51 MB.
 MAX_LANGUAGES = 256
 TEXT_BYTES_AT_ONCE = 2**24
+WORD_BYTES = 1024
 LATTICE_BYTES = 2**18
 LANGUAGES_AT_ONCE = 8
 
@@ -91,16 +93,18 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     are never read and pass through, unless one of the two new columns replaces them.
     """
     names = pa.array([*model.languages, UNDETERMINED])
+    # Every distinct word has a score for each language, so more languages mean fewer texts.
+    bytes_at_once = TEXT_BYTES_AT_ONCE // (1 + len(model.languages) // 32)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        for some in runs(byte_lengths(texts), TEXT_BYTES_AT_ONCE) if model.languages else ():
+        for some in runs(byte_lengths(texts), bytes_at_once) if model.languages else ():
             joint = log_likelihoods(model, texts[some]) + model.log_priors
             known = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             best[some][known], score[some][known] = joint.argmax(axis=1)[known], posterior[known]
-        return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang_pred", "score"])
+        return pa.record_batch({"lang_pred": names.take(best), "score": score}).to_struct_array()
 
     return with_fields(docs, predict(valid_text(text)))
 
@@ -111,9 +115,11 @@ def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     encoded = split.flatten().dictionary_encode()
     words, word_index = encoded.dictionary, encoded.indices.to_numpy()
     by_word = np.zeros((len(model.languages), len(words)), np.float32)
-    for some, lattice in _lattices(model.trie, words):
+    for owners, lattice in _lattices(model.trie, words):
+        covered, firsts = np.unique(owners, return_index=True)
         for group in runs(np.ones(len(model.languages)), LANGUAGES_AT_ONCE):
-            by_word[group, some] = lattice.log_likelihoods(model.log_probs[:, group].copy()).T
+            found = lattice.log_likelihoods(model.log_probs[:, group].copy())
+            by_word[group, covered] += np.add.reduceat(found, firsts).T
     # Splitting leaves an empty word at white space on either end, and one for an empty text.
     by_word[:, byte_lengths(words) == 0] = 0
     starts = split.offsets.to_numpy()[:-1]
@@ -124,11 +130,17 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.utf8_lower(texts))
 
 
-def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size, and for each of their words the index of the one it is from."""
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-    spaced = pc.binary_join_element_wise(space, words, nothing)
-    for some in runs(byte_lengths(spaced), LATTICE_BYTES):
-        yield some, Lattice(trie, spaced[some])
+    data, offsets = flat_bytes(pc.binary_join_element_wise(space, words, nothing))
+    n_cuts = -(-np.diff(offsets) // WORD_BYTES)
+    owners = np.repeat(np.arange(len(words)), n_cuts)
+    cuts = np.append(offsets[owners] + WORD_BYTES * ranges(0, n_cuts), len(data))
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    cut_words = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers)
+    for some in runs(np.diff(cuts), LATTICE_BYTES):
+        yield owners[some], Lattice(trie, cut_words[some])
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -141,8 +153,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, docs in _by_language(batch):
             for some in runs(byte_lengths(docs["text"]), TEXT_BYTES_AT_ONCE):
                 words, counts = _split(docs["text"][some]).flatten().value_counts().flatten()
-                columns = {"language": pa.repeat(language, len(words)), "word": words, "count": counts}
-                yield pa.record_batch(columns).filter(byte_lengths(words) > 0)
+                columns = [pa.repeat(language, len(words)), words, counts]
+                counted = pa.record_batch(columns, ["language", "word", "count"])
+                yield counted.filter(byte_lengths(words) > 0)
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -155,8 +168,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
             for language, own in _by_language(batch):
                 column, weights = column_of[language], own["count"].to_numpy()
                 log_probs = model.log_probs[:, column].copy()
-                for some, lattice in _lattices(model.trie, own["word"]):
-                    totals[:, column] += lattice.expected_counts(log_probs, weights[some])
+                for owners, lattice in _lattices(model.trie, own["word"]):
+                    totals[:, column] += lattice.expected_counts(log_probs, weights[owners])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals.ravel()[cells]})
 

@@ -62,6 +62,12 @@ def test_a_text_scores_as_the_sum_of_its_words(model):
     assert whole == pytest.approx(sum(words)) and not empty.any()
 
 
+def test_every_byte_of_an_endless_word_counts(model):
+    # With the space before it, each of these fills a whole number of cuts.
+    one, two, many = log_likelihoods(model, pa.array(["x" * (1024 * n - 1) for n in (1, 2, 1000)]))
+    assert many == pytest.approx(one + 999 * (two - one), rel=1e-4)
+
+
 def test_new_sentences_and_texts_without_letters(spark, model):
     texts = ["THE CHILDREN ARE NICE", "die kinder und das wetter", "дети в саду", "12 + 3 …", "", None]
     rows = identify_language(documents(spark, list(enumerate(texts))), model).collect()
