@@ -24,6 +24,11 @@ class InnerProduct:
         """The score of the box's corner that lies farthest in the query's direction."""
         return np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
 
+    @staticmethod
+    def reach(query_sizes: np.ndarray, point_sizes: np.ndarray) -> float:
+        """No sum on the way to a score exceeds this, given each dimension's largest magnitudes."""
+        return query_sizes @ point_sizes
+
 
 class Euclidean:
     @staticmethod
@@ -35,6 +40,10 @@ class Euclidean:
         """The score of the box's point that is nearest to the query."""
         return -((queries - np.clip(queries, low, high)) ** 2).sum(1)
 
+    @staticmethod
+    def reach(query_sizes: np.ndarray, point_sizes: np.ndarray) -> float:
+        return ((query_sizes + point_sizes) ** 2).sum()
+
 
 METRICS = {"inner_product": InnerProduct, "euclidean": Euclidean}
 
@@ -57,13 +66,14 @@ class KDTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> "KDTree":
-        """Split at the median of the widest dimension. Equal values part by id, so ties split too."""
+        """Split at the median of the widest dimension. Equal values are parted by their ids."""
         order, spans, nodes = np.arange(len(ids)), [(0, len(ids))], []
         for start, stop in spans:
             rows = order[start:stop]
             low, high, child = points[rows].min(axis=0), points[rows].max(axis=0), 0
             if stop - start > leaf_size:
-                order[start:stop] = rows[np.lexsort((ids[rows], points[rows, (high - low).argmax()]))]
+                widest = (high - low).argmax()
+                order[start:stop] = rows[np.lexsort((ids[rows], points[rows, widest]))]
                 child, middle = len(spans), (start + stop) // 2
                 spans += [(start, middle), (middle, stop)]
             nodes.append((start, stop, child, low, high, ids[rows].min()))

@@ -152,23 +152,27 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 
 
 def _search(stored, block, width, k, metric, exclude_own_id, layout) -> pa.Table:
-    """The rows of one shard that enter the top k of the queries in one block."""
+    """The rows of one shard that enter the top k of the queries in one block.
+
+    The queries go through the tree in packets of similar ones, which want the same nodes first.
+    """
     score_type = block.schema.field("floor").type
     schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score_type})
     if not len(stored) or not len(block):
         return schema.empty_table()
     fields, queries = pickle.loads(stored["tree"][0].as_py()), _matrix(block, width)
-    largest = max(np.abs(values.astype(float)).max() for values in (queries, fields["points"]))
-    reach, exact = 4 * width * largest**2, pa.types.is_integer(score_type)
+    reach = metric.reach(*(np.abs(rows.astype(float)).max(0) for rows in (queries, fields["points"])))
+    exact = pa.types.is_integer(score_type)
     if exact and reach >= 2**63:
-        raise OverflowError(f"components of up to {largest:.3g} could overflow a long score")
+        raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
 
     # Doubles are much faster to multiply, and hold integers below 2 ** 53 exactly.
     number, worst = (np.int64, -NO_ID) if exact and reach >= 2**53 else (np.float64, -np.inf)
-    tree = KDTree(**fields | {name: fields[name].astype(number) for name in ("points", "low", "high")})
+    coordinates = {name: fields[name].astype(number) for name in ("points", "low", "high")}
+    tree = KDTree(**fields | coordinates)
     query_ids, floor_ids = block["id"].to_numpy(), block["floor_id"].fill_null(NO_ID).to_numpy()
-    floors = block["floor"].fill_null(0).to_numpy().astype(number)
-    floors[block["floor"].is_null().to_numpy()] = worst
+    known = block["floor"].fill_null(0).to_numpy().astype(number)
+    floors = np.where(block["floor"].is_null().to_numpy(), worst, known)
 
     packets = KDTree.build(np.arange(len(block)), queries.astype(number), layout.packet_queries)
     results = []
