@@ -1,6 +1,7 @@
 """The typed parts of a chat turn, and a visitor that flattens them into one marked-up text."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -38,7 +39,7 @@ class MediaCosts:
     unmeasured_tokens: int = 256
 
 
-class PartVisitor:
+class PartVisitor(ABC):
     """Calls the method for each part's type, in order."""
 
     def visit(self, parts: Iterable[Mapping | None] | None) -> None:
@@ -51,20 +52,20 @@ class PartVisitor:
                 for part in run:
                     methods.get(kind, self.unknown)(part)
 
-    def text(self, text: str) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def text(self, text: str) -> None: ...
 
-    def image(self, part: Mapping) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def image(self, part: Mapping) -> None: ...
 
-    def audio(self, part: Mapping) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def audio(self, part: Mapping) -> None: ...
 
-    def document(self, part: Mapping) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def document(self, part: Mapping) -> None: ...
 
-    def unknown(self, part: Mapping) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def unknown(self, part: Mapping) -> None: ...
 
 
 class Flattener(PartVisitor):
@@ -100,8 +101,9 @@ class Flattener(PartVisitor):
             self.loss_spans.append({"start": start, "end": self.n_chars})
 
     def image(self, part: Mapping) -> None:
-        sides = (_units(part[side], 1 / self._costs.patch_pixels) for side in ("width", "height"))
-        self._attach("image", part, next(sides) * next(sides))
+        per_pixel = 1 / self._costs.patch_pixels
+        patches = _units(part["width"], per_pixel) * _units(part["height"], per_pixel)
+        self._attach("image", part, patches)
 
     def audio(self, part: Mapping) -> None:
         self._attach("audio", part, _units(part["seconds"], self._costs.audio_tokens_per_second))
