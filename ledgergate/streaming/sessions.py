@@ -14,7 +14,7 @@ from ledgergate.model import LANDED_POSITION, TOTAL
 from ledgergate.operators.skew import last_per_key
 from ledgergate.sources.batches import REMOVED, KeyedTable
 from ledgergate.streaming.runner import start_batches
-from ledgergate.streaming.state import state_changes
+from ledgergate.streaming.state import state_changes, without_copies
 
 SESSION_KEY = ("account_id", "session_start")
 SESSIONS = (
@@ -37,7 +37,7 @@ class AccountSessions:
 
     def start(self, landed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         rows = landed.select(*LANDED_POSITION, "account_id", "event_ts", "amount")
-        once = rows.dropna(subset=["account_id", "event_ts"]).dropDuplicates(list(LANDED_POSITION))
+        once = without_copies(rows.dropna(subset=["account_id", "event_ts"]), LANDED_POSITION)
         time, cents = F.unix_micros("event_ts"), F.coalesce(to_cents("amount"), F.lit(0))
         changes = state_changes(
             once.select("account_id", time.alias("first"), time.alias("last"), F.lit(1), cents),

@@ -6,7 +6,7 @@ long the stream has run.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -67,5 +67,19 @@ def state_changes(stream: DataFrame, merge: Rule, columns: str, view: Rule = lis
     return changes.select(*typed)
 
 
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row once, however late a copy comes. The state store keeps only the keys.
+
+    Copies are merged before the shuffle too. Unlike an aggregation, this may precede
+    `state_changes`.
+    """
+
+    def merge_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_early, stream.schema).dropDuplicates(list(key))
+
+
 def _parsed(text: str) -> list[tuple]:
     return list(map(tuple, json.loads(text)))
