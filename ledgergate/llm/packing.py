@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgergate.llm.batches import byte_lengths, offsets_of, runs
+from ledgergate.llm.batches import byte_lengths, flat_bytes, offsets_of, runs
 from ledgergate.llm.columns import valid_text
 from ledgergate.llm.ordering import total_before, uniform
 from ledgergate.llm.tokens import Vocabulary
 from ledgergate.operators.skew import part_count
 from ledgergate.sources.scratch import materialize
 
-SEQUENCE = "token_start long, n_tokens int, token_ids array<int>"
+SEQUENCE = "token_start long, n_tokens int, tokens binary"
 BYTES_AT_ONCE = 2**22
 
 
@@ -54,9 +54,10 @@ def pack_documents(
     `n_buckets` lengths allow. A batch is as many sequences of one bucket, in pseudo-random
     order, as fit `batch_tokens` with their padding; only a bucket's last batch can be short.
 
-    `sequences` has the id, `token_start` (in the document), `n_tokens`, `token_ids`, `bucket`,
+    `sequences` has the id, `token_start` (in the document), `n_tokens`, `tokens`, `bucket`,
     `padded_length`, `batch_id` (gapless from 0) and `slot` (in the batch). It depends on the
-    seed, but not on how the input is partitioned.
+    seed, but not on how the input is partitioned. `tokens` holds the ids as training loaders
+    read them, packed as `vocabulary.id_type`; `token_ids` turns them into an array.
 
     A null or empty text is the end token alone. Repeated rows and repeated or null ids are all
     packed, and repeats are scattered like any other rows. An empty table gives no buckets and
@@ -74,7 +75,7 @@ def pack_documents(
         cut.withColumns(
             {
                 "row": F.monotonically_increasing_id(),
-                "content": F.xxhash64(F.lit(seed), "id", "token_start", "token_ids"),
+                "content": F.xxhash64(F.lit(seed), "id", "token_start", "tokens"),
             }
         )
     )
@@ -83,20 +84,34 @@ def pack_documents(
     places = _places(stored.select("row", "content", "n_tokens"), buckets)
     sequences = stored.join(places, "row").select(
         F.col("id").alias(id_column),
-        *("token_start", "n_tokens", "token_ids", "bucket", "padded_length", "batch_id", "slot"),
+        *("token_start", "n_tokens", "tokens", "bucket", "padded_length", "batch_id", "slot"),
     )
     return Packing(buckets, sequences)
 
 
-def collate(sequences: DataFrame, pad_id: int) -> DataFrame:
+def token_ids(tokens: str | Column, vocabulary: Vocabulary) -> Column:
+    """Packed tokens as an array of ids."""
+    id_type = vocabulary.id_type
+
+    @F.arrow_udf("array<int>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(packed)
+        starts = (offsets // id_type.itemsize).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, data.view(id_type).astype(np.int32))
+
+    return unpack(tokens)
+
+
+def collate(sequences: DataFrame, vocabulary: Vocabulary, pad_id: int) -> DataFrame:
     """One row per batch, with the padded matrix `input_ids` and the true `lengths` of its rows.
 
     A batch holds at most the token budget, so gathering it is bounded.
     """
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
-    row = F.struct("slot", "n_tokens", F.concat("token_ids", padding).alias("ids"))
-    batches = sequences.groupBy("batch_id", "bucket", "padded_length").agg(
-        F.sort_array(F.collect_list(row)).alias("rows")
+    batches = (
+        sequences.withColumn("ids", F.concat(token_ids("tokens", vocabulary), padding))
+        .groupBy("batch_id", "bucket", "padded_length")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "ids"))).alias("rows"))
     )
     return batches.withColumns(
         {"input_ids": F.col("rows.ids"), "lengths": F.col("rows.n_tokens")}
@@ -175,22 +190,18 @@ def _sequences(
     encode, end = vocabulary.encoder(), np.uint32([vocabulary.end_of_text])
     for batch in batches:
         for some in runs(byte_lengths(batch["text"]), BYTES_AT_ONCE):
-            encoded = [np.concatenate([encode(text.as_py()), end]) for text in batch["text"][some]]
-            owner, start, size = np.array(
-                [
-                    (index, start, min(max_length, len(tokens) - start))
-                    for index, tokens in enumerate(encoded)
-                    for start in range(0, len(tokens), max_length)
-                ]
-            ).T
-            token_ids = pa.ListArray.from_arrays(
-                offsets_of(size).astype(np.int32), np.concatenate(encoded).view(np.int32)
-            )
+            owners, starts, pieces = [], [], []
+            for index, text in enumerate(batch["text"][some]):
+                ids = np.concatenate([encode(text.as_py()), end]).astype(vocabulary.id_type)
+                for start in range(0, len(ids), max_length):
+                    owners.append(index)
+                    starts.append(start)
+                    pieces.append(ids[start : start + max_length])
             yield pa.record_batch(
                 {
-                    "id": batch["id"][some].take(owner),
-                    "token_start": start,
-                    "n_tokens": size.astype(np.int32),
-                    "token_ids": token_ids,
+                    "id": batch["id"][some].take(owners),
+                    "token_start": starts,
+                    "n_tokens": pa.array(map(len, pieces), pa.int32()),
+                    "tokens": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
                 }
             )

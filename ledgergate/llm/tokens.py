@@ -43,6 +43,11 @@ class Vocabulary:
     def end_of_text(self) -> int:
         return len(self.pieces)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest little-endian integer that holds every id."""
+        return np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
+
     def encoder(self) -> Callable[[str], np.ndarray]:
         """From a text to its ids. There are no special tokens, so no text can pass for one."""
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 import tiktoken
 
-from ledgergate.llm.packing import collate, optimal_boundaries, pack_documents
+from ledgergate.llm.packing import collate, optimal_boundaries, pack_documents, token_ids
 from ledgergate.llm.tokens import SPLIT_PATTERN
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
@@ -42,7 +42,8 @@ def test_encoding_in_portions_changes_no_token(vocabulary):
 
 def test_batches_are_full_and_hold_every_token_once(corpus, vocabulary, no_broadcast):
     packing = pack_documents(corpus, vocabulary, **SMALL)
-    rows = packing.sequences.orderBy("doc_id", "token_start").collect()
+    unpacked = packing.sequences.withColumn("token_ids", token_ids("tokens", vocabulary))
+    rows = unpacked.orderBy("doc_id", "token_start").collect()
     tokens, batches = defaultdict(list), defaultdict(list)
     for row in rows:
         assert row.token_start == len(tokens[row.doc_id]) and row.n_tokens == len(row.token_ids)
@@ -63,7 +64,7 @@ def test_batches_are_full_and_hold_every_token_once(corpus, vocabulary, no_broad
         assert sorted(row.slot for row in batch) == list(range(len(batch)))
         assert len(batch) == 256 // padded or is_last and len(batch) < 256 // padded
 
-    for matrix in collate(packing.sequences, pad_id=-1).collect():
+    for matrix in collate(packing.sequences, vocabulary, pad_id=-1).collect():
         own = sorted(batches[matrix.batch_id], key=lambda row: row.slot)
         assert matrix.lengths == [row.n_tokens for row in own]
         assert matrix.input_ids == [(r.token_ids + [-1] * 64)[: r.padded_length] for r in own]
@@ -71,7 +72,7 @@ def test_batches_are_full_and_hold_every_token_once(corpus, vocabulary, no_broad
 
 def test_the_partitioning_does_not_matter(corpus, vocabulary):
     def places(docs) -> set:
-        return set(pack_documents(docs, vocabulary, **SMALL).sequences.drop("token_ids").collect())
+        return set(pack_documents(docs, vocabulary, **SMALL).sequences.drop("tokens").collect())
 
     assert places(corpus) == places(corpus.repartition(7))
 

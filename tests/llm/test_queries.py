@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ledgergate.llm import queries, queries_sql
+from ledgergate.llm.packing import token_ids
 from ledgergate.session import using
 from tests.llm.corpus import DOCUMENTS, documents, odd_documents, prose, with_clashes
 
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
         *((n, prose(n, 100), "en", "web") for n in range(10, 16)),
     ]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    packed = sequences.withColumn("token_ids", token_ids("tokens", vocabulary)).collect()
     draws = Counter(row.doc_id for row in packed)
     texts = {
         row.doc_id: b"".join(vocabulary.pieces[token] for token in row.token_ids[:-1]).decode()
