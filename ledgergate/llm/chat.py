@@ -30,14 +30,16 @@ from ledgergate.llm.tokens import Vocabulary
 
 SEGMENT = """
     block long, piece int, text string, loss_spans array<struct<start: long, end: long>>,
-    attachments array<struct<kind: string, uri: string, offset: long, token_start: long, n_tokens: long>>,
+    attachments array<struct<
+        kind: string, uri: string, offset: long, token_start: long, n_tokens: long
+    >>,
     n_turns long, n_tokens long
 """
 DIGEST = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     n_tokens long, n_attachments long
 """
-TURN = re.compile("{}(.*?){}(.*?){}".format(*map(re.escape, (TURN_START, ROLE_END, TURN_END))), re.S)
+TURN = re.compile("(.*?)".join(map(re.escape, (TURN_START, ROLE_END, TURN_END))), re.DOTALL)
 LAST_BLOCK = 2**63 - 1
 ROWS_AT_ONCE = 64
 
@@ -73,9 +75,10 @@ def format_conversations(
     table stays empty, and other columns are ignored.
     """
     number = F.col("turn").cast("long")
+    block = F.coalesce(F.call_function("div", number, F.lit(block_turns)), F.lit(LAST_BLOCK))
     rows = turns.select(
         F.col(id_column).alias("id"),
-        F.coalesce(F.call_function("div", number, F.lit(block_turns)), F.lit(LAST_BLOCK)).alias("block"),
+        block.alias("block"),
         number.alias("turn"),
         valid_text("role").alias("role"),
         F.col("parts").cast(f"array<{PART}>").alias("parts"),
@@ -83,7 +86,7 @@ def format_conversations(
 
     def segments(ordered: Iterator[dict]) -> Iterator[tuple]:
         encode = vocabulary.encoder()
-        for (conversation, block), own in groupby(ordered, itemgetter("id", "block")):
+        for identity, own in groupby(ordered, itemgetter("id", "block")):
             for piece, first in enumerate(own):
                 flat = Flattener(lambda text: len(encode(text)), costs)
                 for row in chain([first], own):
@@ -91,7 +94,7 @@ def format_conversations(
                     if flat.n_chars >= segment_chars:
                         break
                 content = (flat.formatted, flat.loss_spans, flat.attachments)
-                yield conversation, block, piece, *content, flat.n_turns, flat.n_tokens
+                yield *identity, piece, *content, flat.n_turns, flat.n_tokens
 
     ordered = rows.repartition("id", "block").sortWithinPartitions(*rows.columns)
     return _streamed(ordered, segments, id_column, SEGMENT)

@@ -101,7 +101,8 @@ def mix_sources(
     )
 
     at = F.col(visit)
-    in_block = Window.partitionBy(key, block, at["epoch"]).orderBy(F.xxhash64(identity, at["epoch"]))
+    epoch = at["epoch"]
+    in_block = Window.partitionBy(key, block, epoch).orderBy(F.xxhash64(identity, epoch))
     read_so_far = F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     middle = private("middle")
     block_end = F.least(at["start"] + at["block_tokens"], at["budget"])
@@ -112,7 +113,7 @@ def mix_sources(
         .withColumns(
             {
                 "n_tokens": F.col(size),
-                "epoch": at["epoch"],
+                "epoch": epoch,
                 "source_weight": at["weight"],
                 "position": (at["start"] + block_end) / 2 / at["budget"],
             }
@@ -139,7 +140,7 @@ def find_exponent(sizes: np.ndarray, counts: np.ndarray, budget: float, target:
         return (weights(exponent) * budget / sizes).max() <= target.max_epochs
 
     if budget > target.max_epochs * (counts @ sizes):
-        raise ValueError(f"{budget:.0f} tokens take more than {target.max_epochs} epochs of all data")
+        raise ValueError(f"{budget:.0f} tokens are over {target.max_epochs} epochs of all data")
     return max(_turning_point(too_narrow)[0], _turning_point(within_limit)[1])
 
 

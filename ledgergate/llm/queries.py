@@ -47,7 +47,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), 64).alias("embedding"))
+    vectors = embeddings.withColumn("embedding", search.quantize(F.col("embedding"), 64))
     return search.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
@@ -56,7 +56,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_language_model(docs.where(~F.col("held_out")), Vocabulary.load())
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def top_k(
         return rows.where(F.col("id").isNotNull() & _is_usable(F.col("values")))
 
     sizes = {"count": F.count("*"), "width": F.coalesce(F.max(F.size("values")), F.lit(1))}
-    asked = ScratchTable(usable(queries).groupBy("id").agg(F.min("values").alias("values")), **sizes)
+    once = usable(queries).groupBy("id").agg(F.min("values").alias("values"))
+    asked = ScratchTable(once, **sizes)
     points = usable(vectors)
     n_points, width = points.agg(*sizes.values()).first()
     width = max(width, asked.measured["width"], 1)
@@ -161,8 +162,8 @@ def _search(stored, block, width, k, metric, exclude_own_id, layout) -> pa.Table
     if not len(stored) or not len(block):
         return schema.empty_table()
     fields, queries = pickle.loads(stored["tree"][0].as_py()), _matrix(block, width)
-    reach = metric.reach(*(np.abs(rows.astype(float)).max(0) for rows in (queries, fields["points"])))
-    exact = pa.types.is_integer(score_type)
+    magnitudes = [np.abs(rows.astype(float)).max(axis=0) for rows in (queries, fields["points"])]
+    reach, exact = metric.reach(*magnitudes), pa.types.is_integer(score_type)
     if exact and reach >= 2**63:
         raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
 

@@ -39,6 +39,11 @@ class UrlRule:
     def name(self) -> str:
         return self.host + self.path
 
+    @property
+    def precedence(self) -> tuple:
+        """The least wins."""
+        return -self.priority, -len(self.name), self.verdict != "block", self.name
+
     @property
     def pattern(self) -> str:
         path = self.path[:-1] if self.path.endswith("$") else self.path + "*"
@@ -60,9 +65,7 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
-    ranked = sorted(
-        rules, key=lambda rule: (-rule.priority, -len(rule.name), rule.verdict != "block", rule.name)
-    )
+    ranked = sorted(rules, key=lambda rule: rule.precedence)
     automaton = GlobAutomaton([rule.pattern for rule in ranked], BARRIER)
     outcomes = pa.StructArray.from_arrays(
         [
