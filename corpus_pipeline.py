@@ -4,12 +4,15 @@ Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of
 The operators' docstrings say how nulls, empty and long texts, repeats and empty tables fare.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate.llm import mixing, packing, pii, quality, simhash
 from ledgergate.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, pseudonym_key, read_table
 from ledgergate.llm.tokens import Vocabulary
+from ledgergate.session import build_session
 from ledgergate.sources.scratch import ScratchTable
 
 
@@ -63,3 +66,11 @@ def _as_documents(rows: DataFrame, text: str = "text") -> DataFrame:
     """The columns of `documents` and no others, with `n_chars` true to the text."""
     n_chars = F.length(text).cast("long").alias("n_chars")
     return rows.select("doc_id", F.col(text).alias("text"), "lang", "source", n_chars)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
