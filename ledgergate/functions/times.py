@@ -26,7 +26,8 @@ def instant(value: Column, arrived: Column | None = None) -> Column:
     """
     text = value.cast("string")
     day = F.lit(None) if arrived is None else arrived.cast("date").cast("string")
-    dated = F.regexp_replace(text, TIME_OF_DAY, F.concat(F.coalesce(day, F.lit("1970-01-01")), F.lit(" ")))
+    prefix = F.concat(F.coalesce(day, F.lit("1970-01-01")), F.lit(" "))
+    dated = F.regexp_replace(text, TIME_OF_DAY, prefix)
     return (
         F.when(text.rlike(r"^\d{4}-"), text.try_cast("timestamp"))
         .when(text.rlike(TIME_OF_DAY), dated.try_cast("timestamp"))
@@ -36,7 +37,8 @@ def instant(value: Column, arrived: Column | None = None) -> Column:
 
 def event_instant(rows: DataFrame) -> Column:
     """The `instant` of these rows' `event_ts`, going by the arrival time that they carry."""
-    arrivals = [F.col(name).try_cast("timestamp") for name in ARRIVAL_COLUMNS if name in rows.columns]
+    carried = [name for name in ARRIVAL_COLUMNS if name in rows.columns]
+    arrivals = [F.col(name).try_cast("timestamp") for name in carried]
     return instant(F.col("event_ts"), F.coalesce(*arrivals) if arrivals else None)
 
 

@@ -1,5 +1,6 @@
 """Erase the rows of closed accounts from the tables that otherwise only grow."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -14,6 +15,8 @@ from ledgergate.sources.scratch import materialize
 from ledgergate.sources.tables import ACCOUNTS, CORRECTIONS, FEED, HISTORY, LANDED, Table
 
 LOG = "erasure_log.parquet"
+# A row is erased if this value of it is in this one-column table.
+Reason = tuple[Column, DataFrame]
 
 
 def erase_closed_accounts(
@@ -31,27 +34,24 @@ def erase_closed_accounts(
     """
     files.require_apart(spark, source_dir, target_dir)
     closed = read_table(spark, ACCOUNTS.path(source_dir)).where(F.col("closed_at") < cutoff)
-    due = materialize(closed.select(_name("account_id").alias("_key")).dropna().distinct())
+    due = materialize(closed.select(_name("account_id")).dropna().distinct())
 
-    def erase(table: Table, record_key: list[str], *reasons: tuple[Column, DataFrame]) -> DataFrame:
-        stored = read_table(spark, table.path(source_dir))
-        rows = stored.withColumn("_erased", F.lit(False))
-        for value, listed in reasons:
-            keyed, like = (part.withColumn("_key", value) for part in (rows, stored))
-            hits = listed.withColumn("_hit", F.lit(True))
-            rows = lookup(keyed, hits, ["_key"], record_key, like=like)
-            rows = rows.withColumn("_erased", F.col("_erased") | F.col("_hit").isNotNull())
-            rows = rows.drop("_key", "_hit")
-        with computed_once(rows) as marked:
-            write_table(marked.where("not _erased").drop("_erased"), table.path(target_dir), mode)
+    def erase(table: Table, record_key: list[str], *reasons: Reason) -> DataFrame:
+        stored, copy = read_table(spark, table.path(source_dir)), table.path(target_dir)
+        with computed_once(_marked(stored, record_key, reasons)) as marked:
+            write_table(marked.where("not _erased").drop("_erased"), copy, mode)
             key = F.concat_ws(":", *record_key).alias("record_key")
-            erased = materialize(marked.where("_erased").groupBy(key).agg(F.count("*").alias("copies")))
-        rows_left = F.lit(read_table(spark, table.path(target_dir)).count()).cast("long")
-        return erased.select(F.lit(table.name).alias("table_name"), "*", rows_left.alias("rows_left"))
+            erased = materialize(marked.where("_erased").groupBy(key).count())
+        return erased.select(
+            F.lit(table.name).alias("table_name"),
+            "record_key",
+            F.col("count").alias("copies"),
+            F.lit(read_table(spark, copy).count()).cast("long").alias("rows_left"),
+        )
 
     by_account = (_name("account_id"), due)
     from_feed = erase(FEED, ["row_id"], by_account)
-    by_feed_row = (F.col("row_id"), from_feed.select(F.col("record_key").cast("long").alias("_key")))
+    by_feed_row = (F.col("row_id"), from_feed.select(F.col("record_key").cast("long")))
     logs = [
         from_feed,
         erase(LANDED, list(LANDED_POSITION), by_account),
@@ -63,6 +63,17 @@ def erase_closed_accounts(
     return read_table(spark, log_path)
 
 
+def _marked(stored: DataFrame, record_key: list[str], reasons: Sequence[Reason]) -> DataFrame:
+    rows = stored.withColumn("_erased", F.lit(False))
+    for value, listed in reasons:
+        keyed, like = (part.withColumn("_key", value) for part in (rows, stored))
+        hits = listed.toDF("_key").withColumn("_hit", F.lit(True))
+        rows = lookup(keyed, hits, ["_key"], record_key, like=like)
+        rows = rows.withColumn("_erased", F.col("_erased") | F.col("_hit").isNotNull())
+        rows = rows.drop("_key", "_hit")
+    return rows
+
+
 def _name(column: str) -> Column:
     """The account that a value names; null and blank text name none."""
     return F.nullif(F.upper(F.trim(column)), F.lit(""))

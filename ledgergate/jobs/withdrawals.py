@@ -26,12 +26,12 @@ def withdraw_deliveries(stored: StoredOutputs, batch_ids: Iterable[int] | DataFr
     """
     if not isinstance(batch_ids, DataFrame):
         batch_ids = listed(stored.spark, "batch_id", list(batch_ids))
-    leaving = batch_ids.select(F.col("batch_id").cast("long"), F.lit(True).alias("leaves")).distinct()
+    leaving = batch_ids.select(F.col("batch_id").cast("long"), F.lit(True).alias("leaves"))
     as_judged = stored.valid().withColumn("amount", F.col("amount").cast("string"))
     rows = stored.rejected().unionByName(as_judged, allowMissingColumns=True)
 
     decisive = rows.select("row_id", "batch_id", "event_id", "event_ts", "amount", "reason_code")
-    marked = lookup(decisive, leaving, ["batch_id"], ["row_id"])
+    marked = lookup(decisive, leaving.distinct(), ["batch_id"], ["row_id"])
     withdrawn = marked.where("leaves").withColumns(
         {
             "new_outcome": F.lit(WITHDRAWN),

@@ -68,7 +68,8 @@ def _seeded_tries(profiles: DataFrame, segments: int, seed: int) -> np.ndarray:
         speed = F.array_min(_squared_distances(F.col("centres"), known)) if known else F.lit(1.0)
         time = -F.log(draws.integer(f"centre {known}", 1, FRACTION_STEPS) / FRACTION_STEPS)
         finish = F.coalesce(F.try_divide(time, speed), F.lit(float("inf")))
-        winners = _for_each_try(profiles, tries).groupBy("try").agg(F.min(F.struct(finish, *SHARES)))
+        first = F.min(F.struct(finish, *SHARES))
+        winners = _for_each_try(profiles, tries).groupBy("try").agg(first)
         drawn = [winner[1:] for _, winner in sorted(winners.collect())]
         tries = np.concatenate([tries, np.array(drawn)[:, None]], axis=1)
     return tries

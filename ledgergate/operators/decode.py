@@ -16,6 +16,7 @@ PARSED = ("entries", "types", "plain_entries")
 # No amount, time, id or word has this many zeros, so rules judge such a number alike whether it
 # is written out or not. Left as sent, a few bytes from one sender cannot fill an executor.
 ZEROS_WORTH_JUDGING = 10_000
+LIKELY_ID = r'"event_id"\s*+:\s*+" *+([^" ]*+)'
 # The raw table's lineage columns, and the parts of the envelope that they copy.
 LINEAGE = {
     "kafka_timestamp": "msg_timestamp",
@@ -107,7 +108,7 @@ def to_raw_rows(messages: DataFrame) -> DataFrame:
 
 def guessed_ids(messages: DataFrame) -> DataFrame:
     """Most messages' `event_id` at a fraction of the cost of parsing. Good only for estimates."""
-    found = F.regexp_extract(F.col("msg_value").cast("string"), r'"event_id"\s*+:\s*+" *+([^" ]*+)', 1)
+    found = F.regexp_extract(F.col("msg_value").cast("string"), LIKELY_ID, 1)
     return messages.select(found.alias("event_id"))
 
 

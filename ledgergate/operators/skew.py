@@ -151,7 +151,7 @@ def _hot_keys(
         is_total.alias("is_total"),
         (F.count_if("eligible") >= SAMPLES_PER_PART).alias("is_frequent"),
     )
-    heaviest = weights.where("is_total or is_frequent").orderBy(F.desc("is_total"), F.desc("weight"))
-    found = heaviest.take(parts + 1)
+    candidates = weights.where("is_total or is_frequent")
+    found = candidates.orderBy(F.desc("is_total"), F.desc("weight")).take(parts + 1)
     filled = {row.key_hash: row.weight * parts / found[0].weight for row in found[1:]}
     return {key_hash: ceil(count) for key_hash, count in filled.items() if count >= 1}

@@ -122,7 +122,8 @@ class KeyedTable:
         stored = self.read(spark, number)
         unchanged = stored.withColumns({REMOVED: F.lit(False), BATCH: F.lit(number - 1)})
         changed = rows.withColumn(BATCH, F.lit(number)).select(*unchanged.columns)
-        self._changes.write(last_per_key(changed.unionByName(unchanged), self.keys, [BATCH]), number)
+        whole = last_per_key(changed.unionByName(unchanged), self.keys, [BATCH])
+        self._changes.write(whole, number)
         files.touch(spark, files.child(self.path, f"{SNAPSHOTS}/{number}"))
 
         previous = self._last_snapshot(spark, number)

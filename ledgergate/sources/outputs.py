@@ -87,8 +87,8 @@ class GateOutputs:
     """Where the valid and the rejected rows go; one format and layout applies to both.
 
     Corrections and withdrawals change both outputs at once. They write a revision below
-    REVISIONS in the two folders, which counts once its marker exists. Read through
-    `StoredOutputs` to see revisions: a plain reader of a folder sees it as it was before them.
+    REVISIONS in the two folders, which counts once its marker exists. Read through `open` to
+    see revisions: a plain reader of a folder sees it as it was before them.
     """
 
     valid_path: str
@@ -113,6 +113,12 @@ class GateOutputs:
             self.write_like(rows, folder, mode)
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
+    def open(self, spark: SparkSession) -> "StoredOutputs":
+        """Outputs of an earlier run, in a format that keeps its schema, such as Parquet or ORC."""
+        paths = (self.valid_path, self.rejected_path)
+        schemas = [read_table(spark, path, file_format=self.file_format).schema for path in paths]
+        return StoredOutputs(spark, self, *schemas)
+
     def write_like(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows to any path in the format and layout of these outputs."""
         write_table(rows, path, mode, self.file_format, self.partition_by)
@@ -134,10 +140,9 @@ class GateOutputs:
         """The folders that make up a table now: its last full version, then what was added."""
         folders = [] if table == "withdrawn" else [self.home(table)]
         for revision in self.revisions(spark):
-            replaced, added = (self.revision_folder(revision, table, k) for k in ("replaced", "added"))
-            if files.exists(spark, replaced):
+            if files.exists(spark, replaced := self.revision_folder(revision, table, "replaced")):
                 folders = [replaced]
-            if files.exists(spark, added):
+            if files.exists(spark, added := self.revision_folder(revision, table, "added")):
                 folders.append(added)
         return folders
 

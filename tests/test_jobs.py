@@ -142,7 +142,8 @@ def test_a_withdrawal_promotes_the_next_copy_and_is_all_or_nothing(spark, monkey
     bad = [event(1, amount="3.00"), event(2, status="X"), event(3), event(4, event_ts="2026-04-01")]
     good = [event(1), event(1), event(2), event(3, source="fax"), event(3), event(4)]
     events = feed(spark, [*({**e, "batch_id": 7} for e in bad), *good])
-    stored = gating.run_gate(events, GateOutputs.under(tmp_path), tie_break=["row_id"])
+    gating.run_gate(events, GateOutputs.under(tmp_path), tie_break=["row_id"])
+    stored = GateOutputs.under(tmp_path).open(spark)
 
     def tables() -> list[list[int]]:
         return [row_ids(rows) for rows in (stored.valid(), stored.rejected(), stored.withdrawn())]
