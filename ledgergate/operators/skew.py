@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.session import shuffle_partitions
+from ledgergate.sources.scratch import ScratchTable
 
 PARTS_PER_TASK = 8
 MAX_PARTS = 16_384
@@ -36,6 +37,15 @@ def hot_keys_among(key_hash: Column, size: Column, total: int, parts: int) -> Co
     return F.collect_list(F.when(size > part_rows, F.array(key_hash, F.ceil(size / part_rows))))
 
 
+def stored_with_hot_keys(
+    table: DataFrame, key: str, size: str, total: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """Store an aggregation by `key`, and learn the hot keys from its `size` without a sample."""
+    hot = hot_keys_among(F.xxhash64(key), F.col(size), total, part_count(table))
+    stored = ScratchTable(table, hot=hot)
+    return stored.rows, dict(stored.measured["hot"])
+
+
 def thinned(rows: DataFrame) -> DataFrame:
     """A sample taken in one pass, without a count. It steers how work is split, never a result.
 

@@ -9,9 +9,9 @@ from ledgergate.model import AMOUNT, FIELDS
 from ledgergate.operators import gate
 from ledgergate.operators import sliced_window as sliced
 from ledgergate.operators.components import connected_components
-from ledgergate.operators.skew import lookup
+from ledgergate.operators.skew import join_in_lanes, lookup, stored_with_hot_keys
 from ledgergate.operators.sliced_window import SlicedWindow
-from ledgergate.sources.scratch import materialize
+from ledgergate.sources.scratch import ScratchTable, materialize
 
 OTHER_FIELDS = [field for field in FIELDS if field != "event_id"]
 PAYMENT = ("account_id", "event_type", "amount")
@@ -109,31 +109,38 @@ def payment_clusters(history: DataFrame, max_gap: int = 60 * SECOND) -> DataFram
     burst of close entries is one vertex, and only an id in several bursts makes an edge.
     """
     entries = history.select(*PAYMENT, "event_ts", F.lower("event_id").alias("folded_id"))
-    members = materialize(_bursts(entries, max_gap))
-    anchors = members.groupBy("folded_id").agg(F.min("burst").alias("vertex"))
-    edges = lookup(members, anchors, ["folded_id"], ["burst"]).select(
-        F.col("burst").alias("a"), F.col("vertex").alias("b")
+    members = ScratchTable(_bursts(entries, max_gap), total=F.count("*"))
+    by_id = members.rows.groupBy("folded_id").agg(
+        F.min("burst").alias("vertex"), F.count("*").alias("entries")
     )
-    components = lookup(anchors, connected_components(edges), ["vertex"], ["folded_id"]).select(
+    anchors, hot_ids = stored_with_hot_keys(by_id, "folded_id", "entries", **members.measured)
+    linking = anchors.where("entries > 1")
+    edges = join_in_lanes(members.rows, linking, ["folded_id"], ["burst"], hot_ids, "inner")
+    labels = connected_components(edges.select("burst", "vertex").toDF("a", "b"))
+    components = lookup(anchors, labels, ["vertex"], ["folded_id"]).select(
         "folded_id", F.coalesce("component", "vertex").alias("component")
     )
 
     # Repeats are gone by now, so a folded id has only its few spellings.
     spellings = F.count("*").over(Window.partitionBy("folded_id"))
     cluster = F.struct("component", F.when(F.col("component").isNull(), F.col("folded_id")))
-    clustered = materialize(
+    clustered = ScratchTable(
         history.select("event_id", F.lower("event_id").alias("folded_id"))
         .distinct()
         .withColumn("spellings", spellings)
         .join(components, "folded_id", "left")
         .where(F.col("component").isNotNull() | (F.col("spellings") > 1))
-        .select("event_id", cluster.alias("cluster"))
+        .select("event_id", cluster.alias("cluster")),
+        total=F.count("*"),
     )
-    clusters = clustered.groupBy("cluster").agg(
+    clusters = clustered.rows.groupBy("cluster").agg(
         F.min("event_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    shared = clusters.where(F.col("cluster_size") > 1)
-    return lookup(clustered, shared, ["cluster"], ["event_id"], "inner").drop("cluster")
+    shared, hot_clusters = stored_with_hot_keys(
+        clusters.where("cluster_size > 1"), "cluster", "cluster_size", **clustered.measured
+    )
+    found = join_in_lanes(clustered.rows, shared, ["cluster"], ["event_id"], hot_clusters, "inner")
+    return found.drop("cluster")
 
 
 def _bursts(entries: DataFrame, max_gap: int) -> DataFrame:
