@@ -22,7 +22,7 @@ from ledgergate.llm.batches import runs
 from ledgergate.llm.bk_tree import BKTree
 from ledgergate.llm.columns import private
 from ledgergate.operators.components import connected_components
-from ledgergate.operators.skew import hot_keys_among, join_in_lanes, part_count
+from ledgergate.operators.skew import join_in_lanes, stored_with_hot_keys
 from ledgergate.session import shuffle_partitions
 from ledgergate.sources.scratch import ScratchTable
 
@@ -112,7 +112,7 @@ def close_links(
     placed = fingerprints.select(
         F.explode(F.array_distinct(F.array(*homes))).alias("shard"), "fingerprint"
     )
-    crowded, hot_shards = _with_hot_keys(
+    crowded, hot_shards = stored_with_hot_keys(
         placed.groupBy("shard").count().where(F.col("count") > tree_size),
         key="shard",
         size="count",
@@ -149,7 +149,7 @@ def _groups(docs, ids, texts, shingle_words, max_distance, tree_size) -> DataFra
         total=F.count("*"),
     )
     total = prints.measured["total"]
-    vertices, hot_prints = _with_hot_keys(
+    vertices, hot_prints = stored_with_hot_keys(
         prints.rows.groupBy("fingerprint").agg(
             F.min("document").alias("first"), F.count("*").alias("copies")
         ),
@@ -160,7 +160,7 @@ def _groups(docs, ids, texts, shingle_words, max_distance, tree_size) -> DataFra
     labels = connected_components(close_links(vertices, total, max_distance, tree_size))
     labelled = vertices.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    components, hot_components = _with_hot_keys(
+    components, hot_components = stored_with_hot_keys(
         labelled.groupBy("component").agg(
             F.min("first").alias("keeper"), F.sum("copies").alias("component_size")
         ),
@@ -173,13 +173,6 @@ def _groups(docs, ids, texts, shingle_words, max_distance, tree_size) -> DataFra
     return join_in_lanes(prints.rows, groups, ["fingerprint"], ["document"], hot_prints)
 
 
-def _with_hot_keys(table: DataFrame, key: str, size: str, total: int) -> tuple[DataFrame, dict]:
-    """Store a table with one row per key, and note the keys whose size makes them hot."""
-    hot = hot_keys_among(F.xxhash64(key), F.col(size), total, part_count(table))
-    stored = ScratchTable(table, hot=hot)
-    return stored.rows, dict(stored.measured["hot"])
-
-
 def _identity(ids: Column, texts: Column) -> Column:
     """Sorts by id with nulls last, and tells apart different texts under one id."""
     return F.struct(ids.isNull().alias("unnamed"), ids.alias("id"), F.xxhash64(texts).alias("hash"))
