@@ -5,6 +5,7 @@ import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from ledgergate.llm.columns import valid_text
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-# How these vocabularies cut a text into stretches before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How these vocabularies cut a text into stretches before merging bytes. The group changes no
+# match, but lets the matcher try all that needs no lookahead in one step.
+SPLIT_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+)
 # A long text is encoded in portions that end before a space and a word, which changes no token.
 # A portion without such a place is cut anyway, as a very long run would overflow the encoder.
 PORTION = re.compile(r".{1,16384}(?= \S|\Z)|.{16384}", re.DOTALL)
@@ -49,15 +53,17 @@ class Vocabulary:
         return np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
 
     def encoder(self) -> Callable[[str], np.ndarray]:
-        """From a text to its ids. There are no special tokens, so no text can pass for one."""
+        """From a text to its ids. No text can pass for the end token, not even its name."""
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
+        # Without any special token, the encoder would find the empty one at every character.
+        special = {"<|endoftext|>": self.end_of_text}
         encoding = tiktoken.Encoding(
-            "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
+        as_ordinary = partial(encoding.encode_to_numpy, disallowed_special=())
 
         def encode(text: str) -> np.ndarray:
-            portions = PORTION.findall(text) or [""]
-            return np.concatenate([encoding.encode_to_numpy(portion) for portion in portions])
+            return np.concatenate(list(map(as_ordinary, PORTION.findall(text) or [""])))
 
         return encode
 

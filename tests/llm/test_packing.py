@@ -6,10 +6,11 @@ import pytest
 import tiktoken
 
 from ledgergate.llm.packing import collate, optimal_boundaries, pack_documents, token_ids
-from ledgergate.llm.tokens import SPLIT_PATTERN
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
 SMALL = {"max_length": 64, "n_buckets": 4, "batch_tokens": 256}
+# The split pattern as it is published with the vocabulary.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def padded_size(histogram: dict[int, int], boundaries) -> int:
@@ -34,7 +35,7 @@ def test_no_other_boundaries_pad_less(seed):
 
 def test_encoding_in_portions_changes_no_token(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("whole", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
     text = prose(0, 30_000).replace("a ", "a  \n ").replace("e ", "é's <|endoftext|> ")
     assert vocabulary.encoder()(text).tolist() == whole.encode_ordinary(text)
     assert len(vocabulary.encoder()(" " * 1_100_000))
