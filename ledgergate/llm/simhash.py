@@ -87,8 +87,10 @@ def drop_near_duplicates(
     ids, texts, identity = F.col(id_column), F.col(text), private("identity")
     groups = _groups(docs, ids, texts, shingle_words, max_distance, tree_size)
     keepers = groups.where(F.col("document") == F.col("keeper"))
+    # With the same type on both sides, the join reuses the shuffle that removes repeated rows.
+    own_identity = _identity(ids, texts).cast(groups.schema["keeper"].dataType)
     return (
-        docs.withColumn(identity, _identity(ids, texts))
+        docs.withColumn(identity, own_identity)
         .dropDuplicates([identity])
         .join(keepers.select(F.col("keeper").alias(identity)), identity, "left_semi")
         .drop(identity)

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from ledgergate.llm import queries, simhash
 from ledgergate.llm.bk_tree import BKTree, hamming
 from ledgergate.operators.components import connected_components
-from tests.llm.corpus import documents, odd_documents, prose, with_clashes
+from tests.llm.corpus import documents, odd_documents, plan_of, prose, with_clashes
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -99,5 +99,11 @@ def test_odd_rows_and_a_hot_group(spark, no_broadcast):
     assert sorted(ids) == [-1, 1, 2, 2, 5, 7, 8, 100]
 
 
+def test_the_texts_are_shuffled_once(spark, no_broadcast):
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text")]))
+    assert len(re.findall(r"Exchange hashpartitioning\(\D*_identity", plan_of(kept))) == 2
+    assert "cast(_identity" not in plan_of(kept)
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
