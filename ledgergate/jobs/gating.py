@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgergate import model
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION
 from ledgergate.operators import gate
-from ledgergate.operators.decode import decode_text, guessed_ids
+from ledgergate.operators.decode import decode_text
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.outputs import (
@@ -48,8 +48,11 @@ def gate_raw_table(
 
 def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append") -> StoredOutputs:
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
-    events = decode_text(messages).drop("is_object")
-    with computed_once(gate.judge(events, MESSAGE_POSITION, like=guessed_ids(messages))) as judged:
+    # The gate samples the ids and treats hot ones apart, neither of which should parse again.
+    with (
+        computed_once(decode_text(messages).drop("is_object")) as events,
+        computed_once(gate.judge(events, MESSAGE_POSITION)) as judged,
+    ):
         valid = gate.valid_rows(judged).drop("msg_key", "msg_value")
         return outputs.write(valid, gate.rejected_rows(judged), mode)
 
