@@ -97,7 +97,7 @@ def flag_first(
         final = entrants.withColumn(LANE, F.when(finalist, FINALISTS).otherwise(otherwise))
         return final.withColumn(flag, (lane == FINALISTS) & leads).drop(LANE)
 
-    hot_hashes = _hot_keys(rows if like is None else like, keys, among=competes)
+    hot_hashes = hot_keys(rows if like is None else like, keys, among=competes)
     if not hot_hashes:
         return decided(rows, competes, dealt)
     hot = F.xxhash64(*keys).isin(list(hot_hashes))
@@ -119,7 +119,7 @@ def lookup(
     repeated for each lane. Spark still broadcasts a table that is under its threshold. `like` is
     a cheaper frame with the same skew to find the hot keys in.
     """
-    parts_filled = _hot_keys(rows if like is None else like, keys)
+    parts_filled = hot_keys(rows if like is None else like, keys)
     return join_in_lanes(rows, table, keys, spread_by, parts_filled, how)
 
 
@@ -146,7 +146,7 @@ def _lane(spread_by: Sequence[Column | str], lanes: int) -> Column:
     return F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(lanes))
 
 
-def _hot_keys(
+def hot_keys(
     rows: DataFrame, keys: Sequence[Column | str], among: Column | None = None
 ) -> dict[int, int]:
     """The hash of each key that fills a part on its own, and how many parts it fills.
