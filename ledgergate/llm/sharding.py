@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgergate.llm.columns import private
 from ledgergate.llm.ordering import total_before, uniform
+from ledgergate.operators.skew import hot_keys
 from ledgergate.session import shuffle_partitions
+from ledgergate.sources.scratch import materialize
 
 Weights = Mapping[int, float]
 STRETCHES_PER_TASK = 4
@@ -46,24 +48,28 @@ def assign_shards(rows: DataFrame, weights: Weights, key: str = "doc_id") -> Dat
 
     Only the key and the weights decide the shard; what else a row holds, null or large, does
     not matter. Rows with equal keys, null included, share a shard and take neighbouring slots
-    in no set order. An empty table stays empty, and input columns named `shard` or `slot` are
-    replaced. A shard of any size is numbered by many tasks.
+    in no set order. A shard of any size is numbered by many tasks, so the rows of a key that is
+    too frequent for one are scattered instead, and the slots of that shard can vary between runs.
+    An empty table stays empty, and input columns named `shard` or `slot` are replaced.
     """
-    shard, slot = private("shard"), private("slot")
+    shard, slot, salt = private("shard"), private("slot"), private("salt")
+    key_text = F.col(key).cast("string")
+    parts_filled = hot_keys(rows, [key_text])
     stretches_per_weight = (
         STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(weights.values())
     )
     own_weight = F.create_map(*[F.lit(x) for entry in weights.items() for x in entry])[F.col(shard)]
     numbered = total_before(
-        rows.withColumn(shard, shard_of(key, weights)),
+        _salted(rows, salt, key_text, list(parts_filled)).withColumn(shard, shard_of(key, weights)),
         slot,
         amount=F.lit(1),
         group=[shard],
-        draw=uniform(F.lit("slot"), F.col(key).cast("string")),
-        stretches=F.ceil(own_weight * stretches_per_weight),
-        ties=[F.col(key)],
+        draw=uniform(F.lit("slot"), key_text, F.col(salt)),
+        stretches=F.ceil(own_weight * stretches_per_weight) + sum(parts_filled.values()),
+        ties=[F.col(key), F.col(salt)],
     )
-    return numbered.withColumns({"shard": F.col(shard), "slot": F.col(slot)}).drop(shard, slot)
+    placed = numbered.withColumns({"shard": F.col(shard), "slot": F.col(slot)})
+    return placed.drop(shard, slot, salt)
 
 
 def write_shards(
@@ -80,3 +86,13 @@ def moved_rows(rows: DataFrame, old: Weights, new: Weights, key: str = "doc_id")
     """The rows that a change of shards or weights moves, with `from_shard` and `to_shard`."""
     moves = rows.withColumns({"from_shard": shard_of(key, old), "to_shard": shard_of(key, new)})
     return moves.where(F.col("from_shard") != F.col("to_shard"))
+
+
+def _salted(rows: DataFrame, salt: str, key: Column, hot_hashes: list[int]) -> DataFrame:
+    """Add `salt`: unique on the rows of hot keys, which are stored to keep it fixed, else null."""
+    plain = rows.withColumn(salt, F.lit(None).cast("long"))
+    if not hot_hashes:
+        return plain
+    hot = F.xxhash64(key).isin(hot_hashes)
+    salted = materialize(rows.where(hot).withColumn(salt, F.monotonically_increasing_id()))
+    return plain.where(~hot).union(salted)

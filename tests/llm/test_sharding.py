@@ -55,6 +55,18 @@ def test_slots_do_not_depend_on_how_the_work_is_split(spark, keys):
     assert finer == set(assign_shards(keys, WEIGHTS).collect())
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, no_broadcast, hot_key):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key).cast("long")).otherwise(F.col("id") + 100)
+    skewed = with_clashes(spark.range(9000).select(key.alias("doc_id")), "salt")
+    with using(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = assign_shards(skewed, WEIGHTS).withColumn("task", F.spark_partition_id()).collect()
+    copies = [row for row in rows if row.doc_id == hot_key]
+    assert (len(rows), len(copies), len({row.shard for row in copies})) == (9000, 3000, 1)
+    assert len({row.task for row in copies}) > 2
+    assert_gapless(rows)
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     docs = with_clashes(documents(spark, odd_documents()), "shard", "slot")
     rows = write_shards(docs, str(tmp_path / "shards"), equal_weights(3)).collect()
