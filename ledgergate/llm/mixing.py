@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.llm.columns import private
-from ledgergate.llm.ordering import total_before, uniform
+from ledgergate.llm.ordering import total_before, uniform, with_copy_numbers
 from ledgergate.llm.tokens import Vocabulary, token_count
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.scratch import materialize
@@ -66,17 +66,19 @@ def mix_sources(
     blocks of all sources interleave, so that every stretch of the stream has the target mix.
 
     Null is a source like any other. Null and empty texts count as one token, and long ones
-    whole. Repeated rows, and rows with equal or null ids, are separate documents, ordered by a
-    hash of their text. An empty table gives an empty mix. Input columns named like the new ones
-    are replaced. A budget that no exponent meets within `max_epochs` raises a ValueError.
+    whole. Repeated rows, and rows with equal or null ids, are separate documents, scattered over
+    the blocks like any others. An empty table gives an empty mix. Input columns named like the
+    new ones are replaced. A budget that no exponent meets within `max_epochs` raises a ValueError.
     """
     key, identity, size, block = map(private, ("source", "identity", "size", "block"))
+    row, copy = private("row"), private("copy")
     counted = materialize(
         docs.withColumns(
             {
                 key: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")),
-                identity: F.xxhash64(F.lit(seed), id_column, text),
+                identity: F.xxhash64(F.lit(seed), source, id_column, text),
                 size: token_count(text, vocabulary) + 1,
+                row: F.monotonically_increasing_id(),
             }
         )
     )
@@ -89,7 +91,9 @@ def mix_sources(
     block_counts = sources.select(
         F.col("key").alias(key), F.ceil(F.col("tokens") / block_tokens).alias(n_blocks)
     )
-    blocked = _with_block_counts(counted, block_counts, key, identity, n_blocks)
+    parted = with_copy_numbers(counted, copy, identity, row)
+    parted = parted.withColumn(identity, F.xxhash64(identity, copy)).drop(row, copy)
+    blocked = _with_block_counts(parted, block_counts, key, identity, n_blocks)
     blocked = blocked.withColumn(block, F.pmod(identity, n_blocks)).drop(n_blocks)
     blocks = blocked.groupBy(F.col(key).alias("key"), F.col(block).alias("block")).agg(
         F.sum(size).alias("block_tokens")

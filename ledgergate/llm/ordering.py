@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.llm.columns import private
+from ledgergate.operators.skew import part_count
+from ledgergate.sources.scratch import ScratchTable
 
 
 def uniform(*values: Column) -> Column:
@@ -43,3 +45,25 @@ def total_before(
     total = F.col(earlier) + F.coalesce(F.sum(amount).over(within), F.lit(0))
     joined = rows.join(offsets, [*group, stretch])
     return joined.withColumn(name, total).drop(stretch, earlier)
+
+
+def with_copy_numbers(stored: DataFrame, name: str, content: str, row: str) -> DataFrame:
+    """Add `name`, which numbers the rows of each `content` from 0, so that copies can be parted.
+
+    `row` must be unique and stored, so that every read sees the same. Only these two columns are
+    shuffled to count, and many tasks share the copies of one content.
+    """
+    numbered = total_before(
+        stored.select(content, row),
+        name,
+        amount=F.lit(1),
+        group=[content],
+        draw=uniform(F.col(row)),
+        stretches=F.lit(part_count(stored)),
+        ties=[F.col(row)],
+    )
+    repeats = ScratchTable(numbered.where(F.col(name) > 0).select(row, name), total=F.count("*"))
+    first = F.lit(0).cast("long")
+    if not repeats.measured["total"]:
+        return stored.withColumn(name, first)
+    return stored.join(repeats.rows, row, "left").withColumn(name, F.coalesce(name, first))

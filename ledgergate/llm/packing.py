@@ -7,12 +7,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.batches import byte_lengths, flat_bytes, offsets_of, runs
 from ledgergate.llm.columns import valid_text
-from ledgergate.llm.ordering import total_before, uniform
+from ledgergate.llm.ordering import total_before, uniform, with_copy_numbers
 from ledgergate.llm.tokens import Vocabulary
 from ledgergate.operators.skew import part_count
 from ledgergate.sources.scratch import materialize
@@ -164,10 +164,9 @@ def _places(rows: DataFrame, buckets: list[Bucket]) -> DataFrame:
         return listed(field)[F.col("bucket")]
 
     too_short = F.filter(listed("padded_length"), lambda length: length < F.col("n_tokens"))
-    copy = F.row_number().over(Window.partitionBy("content").orderBy("row"))
     total = sum(bucket.sequences for bucket in buckets) or 1
     ranked = total_before(
-        rows.withColumns({"bucket": F.size(too_short), "copy": copy}),
+        with_copy_numbers(rows, "copy", "content", "row").withColumn("bucket", F.size(too_short)),
         "rank",
         amount=F.lit(1),
         group=["bucket"],

@@ -61,6 +61,19 @@ def test_the_seed_decides_the_mix_and_the_partitioning_does_not(corpus, vocabula
     assert drawn(corpus, 0) == drawn(corpus.repartition(7), 0) != drawn(corpus, 1)
 
 
+def test_copies_of_one_row_are_scattered_over_the_blocks(spark, vocabulary, no_broadcast):
+    rows = [(0, prose(0, 10))] * 200 + [(n, prose(n, 10)) for n in range(1, 401)]
+
+    def drawn(docs) -> Counter:
+        mix = mix_sources(docs, vocabulary, block_tokens=600)
+        return Counter(mix.documents.select("doc_id", "position").collect())
+
+    draws = drawn(documents(spark, rows))
+    per_block = [count for row, count in draws.items() if row.doc_id == 0]
+    assert draws.total() == 600 and sum(per_block) == 200 and max(per_block) < 30
+    assert draws == drawn(documents(spark, rows).repartition(7))
+
+
 def test_the_natural_mix_returns_every_odd_row_once(spark, vocabulary):
     docs = with_clashes(documents(spark, odd_documents()), "epoch", "position", "key", "block", "weight")
     mix = mix_sources(docs, vocabulary, MixTarget(entropy=0))
