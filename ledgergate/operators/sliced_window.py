@@ -92,15 +92,22 @@ class SlicedWindow:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
 
     `order` must tell the rows of a key apart. `like` is only sampled: pass the cheapest frame
-    that has these columns and about the same skew as the rows to be measured.
+    that has these columns and about the same skew as the rows to be measured. A key is not cut
+    into slices of fewer than about `least_slice_rows`, which changes the plan but no result.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        least_slice_rows: int = SAMPLES_PER_PART,
+    ):
         self._keys, self._order = list(keys), list(order)
         key_hash = F.xxhash64(*keys)
         self._place = F.struct(key_hash.alias("key_hash"), *order)
         places = like.select(self._place.alias("place"))
-        cuts = _sample_cuts(places)
+        cuts = _sample_cuts(places, least_slice_rows)
         self._is_cut = key_hash.isin(list({cut.key_hash for cut in cuts})) if cuts else None
         self._cut_count = len(cuts)
         listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
@@ -147,14 +154,17 @@ class SlicedWindow:
         return F.aggregate(F.array(*steps), F.lit(0), advance)
 
 
-def _sample_cuts(places: DataFrame) -> list:
+def _sample_cuts(places: DataFrame, least_rows: int) -> list:
     """A sampled row after each part's worth of a key's rows, as JSON; small keys yield none.
 
     The table is read once. Its sample tells the size, and is then thinned to a bounded one.
     """
     sample, parts, weight = thinned(places).persist(), part_count(places), F.col(WEIGHT)
     try:
-        part_rows = max((sample.agg(F.sum(weight)).first()[0] or 0) / parts, SAMPLES_PER_PART)
+        total = sample.agg(F.sum(weight)).first()[0] or 0
+        if total < least_rows:
+            return []
+        part_rows = max(total / parts, least_rows)
         least_weight = part_rows / SAMPLES_PER_PART
         in_order = Window.partitionBy("place.key_hash").orderBy("place").rowsBetween(START, 0)
         filled, as_text = F.col("filled"), F.to_json("place", {"timestampFormat": WIRE_FORMAT})

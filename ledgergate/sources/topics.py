@@ -43,13 +43,15 @@ class FolderTopic:
 
     As on a broker, a publication continues each partition's offsets without a gap, so no
     position is used twice. Order is stated by the offsets, so many tasks can write one
-    partition, however busy an account is. Only one publication may run at a time.
+    partition, however busy an account is; each takes at least about `least_task_messages`.
+    Only one publication may run at a time.
     """
 
     path: str
     name: str = "transactions"
     partitions: int = 12
     max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+    least_task_messages: int = 100_000
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, model.MESSAGES)
@@ -83,7 +85,7 @@ class FolderTopic:
             F.col("msg_value").cast("binary").alias("msg_value"),
         )
         last_offset = F.lit(self._last_offsets(messages.sparkSession))[F.col("msg_partition")]
-        in_order = SlicedWindow(enveloped, ["msg_partition"], [SEQUENCE])
+        in_order = SlicedWindow(enveloped, ["msg_partition"], [SEQUENCE], self.least_task_messages)
         numbered = in_order.measure(enveloped, number=position()).withColumns(
             {
                 "msg_offset": last_offset + F.col("number"),

@@ -86,8 +86,9 @@ def test_producing_again_continues_a_folder_topic(spark, tmp_path):
     assert len({row["msg_value"] for row in published}) == 5
 
 
-def test_publishing_twice_continues_each_partition_without_a_gap(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path / "topic"))
+@pytest.mark.parametrize("least_task_messages", [16, 100_000], ids=["sliced", "whole"])
+def test_publishing_twice_continues_each_partition_without_a_gap(spark, tmp_path, least_task_messages):
+    topic = FolderTopic(str(tmp_path / "topic"), least_task_messages=least_task_messages)
     number = F.col("id")
     key = F.when(number % 2 == 0, "busy").when(number % 3 == 0, number.cast("string"))
     for publication in "ab":
