@@ -40,6 +40,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name. Nothing is ever replaced: the name must be free."""
+    (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
