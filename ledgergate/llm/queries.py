@@ -5,7 +5,21 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgergate.llm import chat, language, mixing, packing, pii, quality, search, sharding, simhash
+from ledgergate.llm import (
+    chat,
+    language,
+    mixing,
+    negatives,
+    packing,
+    periodic,
+    pii,
+    quality,
+    search,
+    sharding,
+    simhash,
+    warc,
+)
+from ledgergate.llm.archives import read_archives
 from ledgergate.llm.tokens import Vocabulary
 from ledgergate.llm.url_filter import UrlRule, judge_urls
 from ledgergate.sources import files
@@ -13,6 +27,7 @@ from ledgergate.sources.scratch import scratch_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
+PAGE_ID_HEADER = "X-Page-Id"
 
 SITE_PRIORITY = 1
 SITE_RULES = (
@@ -127,3 +142,44 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, and where these stand."""
     rewritten = pii.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
     return rewritten.select("doc_id", "text", F.size("pii_spans").alias("n_pii"), "pii_spans")
+
+
+def audit_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest run, and digests of all its runs and of its collapsed text."""
+    longest = periodic.longest_run("runs")
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+    )
+    return periodic.find_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def audit_arc_conversion(legacy: DataFrame) -> DataFrame:
+    """Convert ARC files to WARC files, and list the pages that these hold when read back.
+
+    Each capture names its page in PAGE_ID_HEADER. Of equal payloads, the greatest id keeps its own.
+    """
+    spark, headers = legacy.sparkSession, F.decode("http_headers", "ISO-8859-1")
+    page_id = F.regexp_extract(headers, rf"\n{PAGE_ID_HEADER}: (-?\d+)", 1).try_cast("long")
+    folder = files.child(scratch_folder(spark, "warc"), "archives")
+    warc.convert_arc(legacy, folder, revisit_from_bytes=0, precedence=F.bitwise_not(page_id))
+    records = warc.warc_records(read_archives(spark, folder)).withColumn("page_id", page_id)
+    return warc.resolve_revisits(records, "page_id", "intact").select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type"),
+        F.col("original.page_id").alias("refers_to"),
+        "intact",
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, five negatives within a fifth of each of five positives."""
+    vectors = embeddings.withColumn("embedding", search.quantize(F.col("embedding"), 256))
+    return negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
