@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.model import FIELDS
+from ledgergate.model import FIELDS, REASON_COLUMNS
 from ledgergate.operators import gate
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
-from ledgergate.sources.outputs import GateOutputs, StoredOutputs
-from ledgergate.sources.scratch import materialize
+from ledgergate.sources.outputs import Change, GateOutputs, StoredOutputs
+from ledgergate.sources.scratch import ScratchTable, materialize
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -31,29 +32,37 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return rows.join(fixes, "row_id").withColumns(values).drop("_fixes")
 
 
-def replay_corrections(feed: DataFrame, corrections: DataFrame, outputs: GateOutputs) -> DataFrame:
+def replay_corrections(
+    feed: DataFrame, corrections: DataFrame, outputs: GateOutputs, rules: GateRules = DEFAULT_RULES
+) -> DataFrame:
     """Recover the rejected rows of a gated feed that pass once they are corrected.
 
     One revision of the outputs adds the recovered rows to the valid one and leaves only failing
-    rows in the rejected one. So each row is in exactly one of them, also after a stop, and a
-    repeated replay changes nothing. Corrections replace raw values, which is why the feed is
-    needed.
+    rows in the rejected one. So each row is in exactly one of them, also after a stop and a rerun.
+    Only files that hold a changed row are rewritten, and a repeated replay touches none.
+    Corrections replace raw values, which is why the feed is needed.
 
     Returns the corrected rows, judged, with `fields_corrected` and `old_reason`.
     """
     spark = feed.sparkSession
-    checked = gate.judge_fields(gate.clean_events(feed))
-    stored = StoredOutputs(spark, outputs, gate.valid_rows(checked).schema, checked.schema)
-    valid, rejected = stored.valid(), stored.rejected()
-
-    old_reasons = rejected.select("row_id", F.col("reason_code").alias("old_reason"))
-    corrected = materialize(apply_corrections(feed, corrections).join(old_reasons, "row_id"))
-    owners = valid.select("event_id", F.col("row_id").alias("owner_row_id"))
-    judged = gate.judge(corrected, ["row_id"])
+    checked = gate.judge_fields(gate.clean_events(feed), rules)
+    stored = StoredOutputs(spark, outputs, gate.valid_rows(checked, rules).schema, checked.schema)
+
+    content, reason = F.struct(*FIELDS, *REASON_COLUMNS), F.col("reason_code")
+    old = stored.rejected().select("row_id", reason.alias("old_reason"), content.alias("_before"))
+    corrected = materialize(apply_corrections(feed, corrections).join(old, "row_id"))
+    owners = stored.valid().select("event_id", F.col("row_id").alias("_owner"))
+    judged = gate.judge(corrected, ["row_id"], rules)
     judged = lookup(judged, owners, ["event_id"], ["row_id"], like=gate.clean_events(corrected))
-    verdicts = materialize(gate.reject_as_duplicate(judged, F.col("owner_row_id").isNotNull()))
 
-    untouched = rejected.join(verdicts, "row_id", "left_anti")
-    failing = untouched.unionByName(gate.rejected_rows(verdicts).select(*rejected.columns))
-    stored.revise(replaced={"rejected": failing}, added={"valid": gate.valid_rows(verdicts)})
-    return verdicts.drop("owner_row_id")
+    differs = ~content.eqNullSafe(F.col("_before"))
+    verdicts = ScratchTable(
+        gate.reject_as_duplicate(judged, F.col("_owner").isNotNull()), changes=F.count_if(differs)
+    )
+    if verdicts.measured["changes"]:
+        changed = verdicts.rows.where(differs)
+        stored.revise(
+            valid=Change(added=gate.valid_rows(changed, rules)),
+            rejected=Change(changed.select("row_id"), gate.rejected_rows(changed)),
+        )
+    return verdicts.rows.drop("_before", "_owner")

@@ -1,8 +1,8 @@
 """Erase the rows of closed accounts from the tables that otherwise only grow."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgergate.model import LANDED_POSITION
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
-from ledgergate.sources.outputs import NEW_ONLY, computed_once, read_table, write_table
+from ledgergate.sources.outputs import computed_once, read_table, write_table
+from ledgergate.sources.revisions import write_once
 from ledgergate.sources.scratch import materialize
 from ledgergate.sources.tables import ACCOUNTS, CORRECTIONS, FEED, HISTORY, LANDED, Table
 
@@ -20,33 +21,40 @@ Reason = tuple[Column, DataFrame]
 
 
 def erase_closed_accounts(
-    spark: SparkSession, source_dir: str, target_dir: str, cutoff: datetime, mode: str = NEW_ONLY
+    spark: SparkSession, source_dir: str, target_dir: str, cutoff: datetime
 ) -> DataFrame:
     """Write the raw, feed, correction and accepted tables without the accounts closed by `cutoff`.
 
     The copies in `target_dir` take the place of those in `source_dir`, which are only read. An
     erased row is never written there, not even for a moment. An account is recognised whatever
     its case and outer spaces. A correction also goes if it names such an account, or fixes a
-    feed row that went. In the mode "overwrite", a run after a stop gives the same tables.
+    feed row that went. A rerun, also after a stop, gives the same tables and log.
 
-    The log is written last, to LOG in `target_dir`, and returned. It has the key and number of
+    The log is written to LOG in `target_dir`, and returned. It has the key and number of
     `copies` of each erased record and the `rows_left` in its table, but no account ids.
     """
     files.require_apart(spark, source_dir, target_dir)
-    closed = read_table(spark, ACCOUNTS.path(source_dir)).where(F.col("closed_at") < cutoff)
+    tables = (ACCOUNTS, FEED, LANDED, HISTORY, CORRECTIONS)
+    sources = {table.name: read_table(spark, table.path(source_dir)) for table in tables}
+    write_once(target_dir, list(sources.values()), cutoff, partial(_write_copies, sources, cutoff))
+    return read_table(spark, files.child(target_dir, LOG))
+
+
+def _write_copies(sources: Mapping[str, DataFrame], cutoff: datetime, folder: str) -> None:
+    closed = sources[ACCOUNTS.name].where(F.col("closed_at") < cutoff)
     due = materialize(closed.select(_name("account_id")).dropna().distinct())
 
     def erase(table: Table, record_key: list[str], *reasons: Reason) -> DataFrame:
-        stored, copy = read_table(spark, table.path(source_dir)), table.path(target_dir)
+        stored, copy = sources[table.name], table.path(folder)
         with computed_once(_marked(stored, record_key, reasons)) as marked:
-            write_table(marked.where("not _erased").drop("_erased"), copy, mode)
+            write_table(marked.where("not _erased").drop("_erased"), copy)
             key = F.concat_ws(":", *record_key).alias("record_key")
             erased = materialize(marked.where("_erased").groupBy(key).count())
         return erased.select(
             F.lit(table.name).alias("table_name"),
             "record_key",
             F.col("count").alias("copies"),
-            F.lit(read_table(spark, copy).count()).cast("long").alias("rows_left"),
+            F.lit(read_table(due.sparkSession, copy).count()).cast("long").alias("rows_left"),
         )
 
     by_account = (_name("account_id"), due)
@@ -58,9 +66,7 @@ def erase_closed_accounts(
         erase(HISTORY, ["entry_id"], by_account),
         erase(CORRECTIONS, ["correction_id"], (_name("new_value"), due), by_feed_row),
     ]
-    log_path = files.child(target_dir, LOG)
-    write_table(reduce(DataFrame.unionByName, logs), log_path, mode)
-    return read_table(spark, log_path)
+    write_table(reduce(DataFrame.unionByName, logs), files.child(folder, LOG))
 
 
 def _marked(stored: DataFrame, record_key: list[str], reasons: Sequence[Reason]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgergate import model
 from ledgergate.operators import gate
 from ledgergate.operators.skew import lookup
-from ledgergate.sources.outputs import StoredOutputs
-from ledgergate.sources.scratch import ScratchTable
+from ledgergate.sources.outputs import Change, StoredOutputs
+from ledgergate.sources.scratch import ScratchTable, materialize
 from ledgergate.sources.tables import listed
 
 WITHDRAWN = "WITHDRAWN"
@@ -19,63 +19,62 @@ def withdraw_deliveries(stored: StoredOutputs, batch_ids: Iterable[int] | DataFr
     """Move these deliveries' rows from both outputs to the quarantine, `stored.withdrawn()`.
 
     A row that was rejected only because a withdrawn one came first under its id becomes valid,
-    if it is now the first. All of it is one revision of the outputs, so after a stop at any
-    point each row is in exactly one of the three tables. A repeat changes nothing.
+    if it is now the first. All of it is one revision of the outputs, so after a stop and a rerun
+    each row is in exactly one of the three tables. A repeat changes nothing. Only the ids that
+    lose a row are grouped, and only the files that hold a changed row are rewritten.
 
     Returns the rows whose outcome changed, with the change in the valid total that each causes.
     """
     if not isinstance(batch_ids, DataFrame):
         batch_ids = listed(stored.spark, "batch_id", list(batch_ids))
-    leaving = batch_ids.select(F.col("batch_id").cast("long"), F.lit(True).alias("leaves"))
+    leaving = batch_ids.select(F.col("batch_id").cast("long"))
     as_judged = stored.valid().withColumn("amount", F.col("amount").cast("string"))
     rows = stored.rejected().unionByName(as_judged, allowMissingColumns=True)
 
     decisive = rows.select("row_id", "batch_id", "event_id", "event_ts", "amount", "reason_code")
-    marked = lookup(decisive, leaving.distinct(), ["batch_id"], ["row_id"])
-    withdrawn = marked.where("leaves").withColumns(
+    gone = materialize(lookup(decisive, leaving.distinct(), ["batch_id"], ["row_id"], "inner"))
+    withdrawn = gone.withColumns(
         {
             "new_outcome": F.lit(WITHDRAWN),
             "amount_change": F.coalesce(-gate.valid_amount(), F.lit(0)).cast(model.AMOUNT),
         }
     )
-    promoted = _heirs(marked).withColumns(
+    promoted = _heirs(decisive, gone).withColumns(
         {"new_outcome": F.lit(model.VALID), "amount_change": F.col("amount").cast(model.AMOUNT)}
     )
     changes = ScratchTable(
-        withdrawn.drop("leaves").unionByName(promoted).select(
+        withdrawn.unionByName(promoted).select(
             *("row_id", "batch_id", "event_id", gate.outcome().alias("old_outcome")),
             *("new_outcome", "amount_change"),
         ),
         count=F.count("*"),
+        promotions=F.count_if(F.col("new_outcome") == model.VALID),
     )
     if changes.measured["count"]:
-        _revise(stored, rows, changes.rows)
+        _revise(stored, rows, changes.rows, changes.measured["promotions"] > 0)
     return changes.rows
 
 
-def _heirs(marked: DataFrame) -> DataFrame:
+def _heirs(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """The duplicates that are now first of an id which lost a row and has no valid one."""
-    stays, row = F.col("leaves").isNull(), F.struct(*marked.drop("leaves").columns)
-    entrant = F.struct(F.struct(*gate.copy_order(["row_id"])), row.alias("row"))
-    ids = marked.groupBy("event_id").agg(
-        F.min(F.when(stays, entrant))["row"].alias("first"),
-        (F.bool_or(~stays) & ~F.bool_or(stays & ~gate.is_rejected())).alias("is_vacant"),
+    rivals = lookup(rows, gone.select("event_id").distinct(), ["event_id"], ["row_id"], "inner")
+    entrant = F.struct(F.struct(*gate.copy_order(["row_id"])), F.struct(*rows.columns).alias("row"))
+    ids = rivals.join(gone, "row_id", "left_anti").groupBy("event_id").agg(
+        F.min(entrant)["row"].alias("first"), F.bool_and(gate.is_rejected()).alias("is_vacant")
     )
     heirs = ids.where(F.col("is_vacant") & (F.col("first.reason_code") == model.DUPLICATE))
     return heirs.select("first.*")
 
 
-def _revise(stored: StoredOutputs, rows: DataFrame, changes: DataFrame) -> None:
+def _revise(stored: StoredOutputs, rows: DataFrame, changes: DataFrame, promotes: bool) -> None:
     def rows_that_become(outcome: str, among: DataFrame) -> DataFrame:
         return among.join(changes.where(F.col("new_outcome") == outcome), "row_id", "left_semi")
 
     cleared = {name: F.lit(None).cast("string") for name in model.REASON_COLUMNS}
     promoted = rows_that_become(model.VALID, stored.rejected()).withColumns(cleared)
-    staying = stored.valid().join(changes, "row_id", "left_anti")
+    changed = changes.select("row_id")
     stored.revise(
-        replaced={
-            "valid": staying.unionByName(gate.valid_rows(promoted)),
-            "rejected": stored.rejected().join(changes, "row_id", "left_anti"),
-        },
-        added={"withdrawn": rows_that_become(WITHDRAWN, rows)},
+        valid=Change(changed, gate.valid_rows(promoted) if promotes else None),
+        rejected=Change(changed),
+        withdrawn=Change(added=rows_that_become(WITHDRAWN, rows)),
     )

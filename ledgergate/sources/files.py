@@ -1,5 +1,8 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from urllib.parse import unquote, urlsplit
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +44,54 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another name. Nothing is ever replaced: the name must be free."""
+    """Give a file or folder another name. Nothing is ever replaced: the name must be free."""
     (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as one of settings."""
+    system, location = hadoop_path(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small file, which appears whole or not at all."""
+    draft = child(str(path).rpartition("/")[0], f"_draft-{uuid4().hex}")
+    system, location = hadoop_path(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether readers of a folder pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark reads as the table in a folder, by their paths within it."""
+    if not exists(spark, folder):
+        return []
+    listing = spark.read.schema("_unread int").parquet(str(folder)).inputFiles()
+    return sorted(paths_within(spark, folder, listing))
+
+
+def paths_within(spark: SparkSession, folder: str, uris: list[str]) -> list[str]:
+    """The paths within a folder of files that Spark names by their URIs."""
+    prefix = child(hadoop_path(spark, folder)[1].toUri().getPath(), "")
+    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):

@@ -1,23 +1,27 @@
 """The gate's two output folders, in any file format, written so that they read back unchanged."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgergate.operators.gate import side_by_side
 from ledgergate.session import preferring
 from ledgergate.sources import files
+from ledgergate.sources.revisions import RevisionLog
 
 # The save mode of jobs whose result must not be added to an earlier one. It keeps them from
 # replacing a folder, unless their caller asks for that with "overwrite".
 NEW_ONLY = "errorifexists"
-REVISIONS, COMMITTED = "_revisions", "_COMMITTED"
+# Where withdrawn rows are kept within the folder of the rejected ones, unseen by its readers.
+QUARANTINE = "_withdrawn/rows"
 
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
 # mishandle quotes and line breaks.
@@ -57,15 +61,22 @@ def write_table(
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    file_format: str = "parquet",
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a table back; without a schema, the files' own is used."""
+    """Read a table back, or `only` some of its files; without a schema, the files' own is used."""
     options = dict(FORMAT_OPTIONS.get(file_format.lower(), {}))
     if file_format.lower() == "csv":
         # Null is written as nothing and empty text as "". The reader tells them apart only if
         # it is given a spelling of null that no text has.
         options["nullValue"] = uuid4().hex
-    return spark.read.load(str(path), file_format, schema, **options)
+    if only:
+        options["basePath"] = str(path)
+    paths = [files.child(path, name) for name in only] or str(path)
+    return spark.read.load(paths, file_format, schema, **options)
 
 
 @contextmanager
@@ -84,12 +95,7 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class GateOutputs:
-    """Where the valid and the rejected rows go; one format and layout applies to both.
-
-    Corrections and withdrawals change both outputs at once. They write a revision below
-    REVISIONS in the two folders, which counts once its marker exists. Read through `open` to
-    see revisions: a plain reader of a folder sees it as it was before them.
-    """
+    """Where the valid and the rejected rows go; one format and layout applies to both."""
 
     valid_path: str
     rejected_path: str
@@ -108,13 +114,14 @@ class GateOutputs:
         """
         spark = valid.sparkSession
         files.require_apart(spark, self.valid_path, self.rejected_path)
-        for table, rows in (("valid", valid), ("rejected", rejected)):
-            folder = self.folders(spark, table)[0] if mode == "append" else self.home(table)
-            self.write_like(rows, folder, mode)
+        self.revisions(spark).finish()
+        self.write_like(valid, self.valid_path, mode)
+        self.write_like(rejected, self.rejected_path, mode)
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
     def open(self, spark: SparkSession) -> "StoredOutputs":
         """Outputs of an earlier run, in a format that keeps its schema, such as Parquet or ORC."""
+        self.revisions(spark).finish()
         paths = (self.valid_path, self.rejected_path)
         schemas = [read_table(spark, path, file_format=self.file_format).schema for path in paths]
         return StoredOutputs(spark, self, *schemas)
@@ -123,33 +130,28 @@ class GateOutputs:
         """Write rows to any path in the format and layout of these outputs."""
         write_table(rows, path, mode, self.file_format, self.partition_by)
 
-    def home(self, table: str) -> str:
-        """Withdrawn rows are kept with the rejected ones."""
-        return self.valid_path if table == "valid" else self.rejected_path
+    @property
+    def folders(self) -> dict[str, str]:
+        quarantine = files.child(self.rejected_path, QUARANTINE)
+        return {"valid": self.valid_path, "rejected": self.rejected_path, "withdrawn": quarantine}
 
-    def revisions(self, spark: SparkSession) -> list[str]:
-        """The names of the committed revisions, oldest first."""
-        folder = files.child(self.valid_path, REVISIONS)
-        names = sorted(files.names_in(spark, folder))
-        return [name for name in names if files.exists(spark, f"{folder}/{name}/{COMMITTED}")]
+    def revisions(self, spark: SparkSession) -> RevisionLog:
+        return RevisionLog(spark, self.folders)
 
-    def revision_folder(self, revision: str, table: str, kind: str) -> str:
-        return files.child(self.home(table), f"{REVISIONS}/{revision}/{table}-{kind}")
 
-    def folders(self, spark: SparkSession, table: str) -> list[str]:
-        """The folders that make up a table now: its last full version, then what was added."""
-        folders = [] if table == "withdrawn" else [self.home(table)]
-        for revision in self.revisions(spark):
-            if files.exists(spark, replaced := self.revision_folder(revision, table, "replaced")):
-                folders = [replaced]
-            if files.exists(spark, added := self.revision_folder(revision, table, "added")):
-                folders.append(added)
-        return folders
+class Change(NamedTuple):
+    """What a table loses and gains: the keys of the rows that are `removed`, and `added` rows."""
+
+    removed: DataFrame | None = None
+    added: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class StoredOutputs:
-    """Outputs that were written, with the schemas to read them back by."""
+    """Outputs that were written, with the schemas to read them back by.
+
+    Reading first finishes a revision that a stop has interrupted.
+    """
 
     spark: SparkSession
     outputs: GateOutputs
@@ -169,24 +171,44 @@ class StoredOutputs:
     def verdicts(self) -> DataFrame:
         return side_by_side(self.valid(), self.rejected())
 
-    def revise(self, replaced: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> None:
-        """Replace some tables and add to others, all or nothing. One job may revise at a time.
+    def revise(self, **changes: Change) -> None:
+        """Change the tables `valid`, `rejected` and `withdrawn` together; see `RevisionLog`.
 
-        Every attempt writes folders of its own, so nothing is overwritten, and the new rows may
-        be computed from the present ones.
+        Only files that hold a removed row are rewritten, and a scan of the key columns finds
+        them. The changes may be computed from the present rows.
         """
-        revision = f"{len(self.outputs.revisions(self.spark)):08}-{uuid4().hex}"
-        for kind, tables in (("replaced", replaced), ("added", added)):
-            for table, rows in tables.items():
-                folder = self.outputs.revision_folder(revision, table, kind)
-                self.outputs.write_like(rows.select(*self._schema(table).names), folder, NEW_ONLY)
-        marker = files.child(self.outputs.valid_path, f"{REVISIONS}/{revision}/{COMMITTED}")
-        files.touch(self.spark, marker)
+        self.outputs.revisions(self.spark).revise(
+            {table: partial(self._rewrite, table, *change) for table, change in changes.items()}
+        )
+
+    def _rewrite(
+        self, table: str, removed: DataFrame | None, added: DataFrame | None, staging: str
+    ) -> list[str]:
+        affected = [] if removed is None else self._files_holding(table, removed)
+        columns = [F.col(f"`{name}`") for name in self._schema(table).names]
+        if affected:
+            staying = self._read(table, affected).join(removed, removed.columns, "left_anti")
+            self.outputs.write_like(staying.select(*columns), staging, "append")
+        if added is not None:
+            self.outputs.write_like(added.select(*columns), staging, "append")
+        return affected
+
+    def _files_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """The list is no longer than the table's list of files, which Spark's driver holds too."""
+        located = self._read(table).select(*keys.columns, "_metadata.file_path")
+        found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        uris = [row.file_path for row in found.collect()]
+        names = files.paths_within(self.spark, self.outputs.folders[table], uris)
+        if any(name.count("/") != len(self.outputs.partition_by) for name in names):
+            raise ValueError(f"the {table} rows are not partitioned by {self.outputs.partition_by}")
+        return names
 
     def _schema(self, table: str) -> StructType:
         return self.valid_schema if table == "valid" else self.rejected_schema
 
-    def _read(self, table: str) -> DataFrame:
-        schema, folders = self._schema(table), self.outputs.folders(self.spark, table)
-        parts = [read_table(self.spark, path, schema, self.outputs.file_format) for path in folders]
-        return reduce(DataFrame.unionByName, parts or [self.spark.createDataFrame([], schema)])
+    def _read(self, table: str, only: Sequence[str] = ()) -> DataFrame:
+        self.outputs.revisions(self.spark).finish()
+        folder, schema = self.outputs.folders[table], self._schema(table)
+        if table == "withdrawn" and not files.exists(self.spark, folder):
+            return self.rejected().limit(0)
+        return read_table(self.spark, folder, schema, self.outputs.file_format, only)
