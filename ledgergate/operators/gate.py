@@ -6,7 +6,6 @@ The gate's result is one *judged* table: the cleaned input with `reason_code` an
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from ledgergate.functions.cleaning import CLEANERS, cleaned
 from ledgergate.functions.once import evaluated_once
 from ledgergate.functions.times import WIRE_FORMAT, event_instant
 from ledgergate.model import FIELDS, REASON_COLUMNS
-from ledgergate.operators.skew import first_per_key, flag_first
+from ledgergate.operators.rules import CompiledRule, Rule, RuleError, as_rules, compile_rules
+from ledgergate.operators.skew import Skew, first_per_key, flag_first
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,10 @@ class GateRules:
 
     By default all rows compete for an id, even invalid ones; ids differ by case; and the copy
     with the least `event_ts`, compared as delivered, wins.
+
+    `own_rules` see the cleaned row with a decimal `amount` and a timestamp in `event_ts`, null
+    where these are malformed. They follow the built-in field rules, unless they name the one that
+    they come `before`, and always precede the rule against duplicates.
     """
 
     event_types: Sequence[str] = model.EVENT_TYPES
@@ -36,6 +40,7 @@ class GateRules:
     invalid_rows_compete: bool = True
     ignore_id_case: bool = False
     order_by_instant: bool = False
+    own_rules: Sequence[Rule] = ()
 
     @property
     def vocabularies(self) -> dict[str, Sequence[str]]:
@@ -49,14 +54,6 @@ class GateRules:
 DEFAULT_RULES = GateRules()
 
 
-class FieldRule(NamedTuple):
-    """A row for which `broken` holds is rejected with this `code` and `detail`."""
-
-    code: str
-    broken: Column
-    detail: Column
-
-
 def clean_events(events: DataFrame) -> DataFrame:
     """Normalise ids, words and amounts in place, keeping every row and every other column.
 
@@ -96,15 +93,15 @@ def first_missing_field() -> Column:
     return F.coalesce(*[F.when(missing, field) for field, missing in missing_fields().items()])
 
 
-def field_rules(events: DataFrame, rules: GateRules = DEFAULT_RULES) -> list[FieldRule]:
+def field_rules(events: DataFrame, rules: GateRules = DEFAULT_RULES) -> list[CompiledRule]:
     """The rules for the fields of a cleaned row, in order of precedence."""
     well_formed = well_formed_fields(events, rules)
     present = [
-        FieldRule(model.MISSING, missing, F.lit(f"missing field: {field}"))
+        CompiledRule(model.MISSING, missing, F.lit(f"missing field: {field}"))
         for field, missing in missing_fields().items()
     ]
     valid = [
-        FieldRule(code, ~well_formed[field], _quoting("invalid", field))
+        CompiledRule(code, ~well_formed[field], _quoting("invalid", field))
         for field, code in model.INVALID.items()
     ]
     return present + valid
@@ -113,6 +110,8 @@ def field_rules(events: DataFrame, rules: GateRules = DEFAULT_RULES) -> list[Fie
 def judge_fields(cleaned_events: DataFrame, rules: GateRules = DEFAULT_RULES) -> DataFrame:
     """Add the reason columns for the first field rule that a row breaks. Works on a stream."""
     in_order = field_rules(cleaned_events, rules)
+    if rules.own_rules:
+        cleaned_events, in_order = _with_own_rules(cleaned_events, in_order, rules)
     first_broken = F.coalesce(*[F.when(rule.broken, n) for n, rule in enumerate(in_order, start=1)])
     reasons = {
         "reason_code": F.elt("_broken", *[F.lit(rule.code) for rule in in_order]),
@@ -122,7 +121,7 @@ def judge_fields(cleaned_events: DataFrame, rules: GateRules = DEFAULT_RULES) ->
         cleaned_events.drop(*REASON_COLUMNS)
         .withColumn("_broken", evaluated_once(first_broken))
         .withColumns(reasons)
-        .drop("_broken")
+        .drop("_broken", "_own_details")
     )
 
 
@@ -143,12 +142,17 @@ def copy_order(tie_break: Sequence[str], time: Column | None = None) -> list[Col
     return [time.isNull(), time, *map(F.col, tie_break)]
 
 
+def order_of(events: DataFrame, tie_break: Sequence[str], rules: GateRules) -> list[Column]:
+    """The `copy_order` that these rules ask for."""
+    return copy_order(tie_break, event_instant(events) if rules.order_by_instant else None)
+
+
 def reject_repeats(
     judged: DataFrame,
     order: Sequence[Column],
     rules: GateRules = DEFAULT_RULES,
     within: Sequence[str] = (),
-    like: DataFrame | None = None,
+    like: Skew | None = None,
 ) -> DataFrame:
     """Reject all but the first row of each id, looking for repeats only `within` these columns.
 
@@ -167,7 +171,7 @@ def judge(
     tie_break: Sequence[str] = (),
     rules: GateRules = DEFAULT_RULES,
     within: Sequence[str] = (),
-    like: DataFrame | None = None,
+    like: Skew | None = None,
 ) -> DataFrame:
     """Run the whole gate. `tie_break` names columns that identify a row, such as its position.
 
@@ -180,8 +184,7 @@ def judge(
     if not tie_break:
         as_text = F.to_json(F.struct("*"), {"timestampFormat": WIRE_FORMAT})
         checked, tie_break = checked.withColumn("_row_hash", F.xxhash64(as_text)), ["_row_hash"]
-    order = copy_order(tie_break, event_instant(events) if rules.order_by_instant else None)
-    like = tidy if like is None else like
+    order, like = order_of(events, tie_break, rules), tidy if like is None else like
     return reject_repeats(checked, order, rules, within, like).drop("_row_hash")
 
 
@@ -243,5 +246,32 @@ def accepted_events(
     return valid_rows(first_per_key(competing, ["event_id"], ["_order"]).drop("_order"))
 
 
+def _with_own_rules(
+    events: DataFrame, built_in: Sequence[CompiledRule], rules: GateRules
+) -> tuple[DataFrame, list[CompiledRule]]:
+    """The events with the details of the user's broken rules, and all rules in their order."""
+    is_amount = checks.is_amount(F.col("amount"), rules.amount_precision)
+    values = {
+        "amount": F.when(is_amount, F.col("amount").try_cast(rules.amount_type)),
+        "event_ts": event_instant(events),
+    }
+    typed = events.withColumns({"_as_text": F.struct(*values), **values})
+    own = as_rules(rules.own_rules)
+    compiled = compile_rules(own, typed, taken_codes=(*model.REASON_CODES, model.VALID))
+
+    ahead_of = {code: [] for code in model.REASON_CODES}
+    for number, rule in enumerate(own):
+        place, detail = rule.before or model.DUPLICATE, F.col("_own_details")[number]
+        if place not in ahead_of:
+            raise RuleError(rule.code, f"the gate has no rule {place} to come before")
+        ahead_of[place].append(CompiledRule(rule.code, detail.isNotNull(), detail))
+    in_order = [each for rule in built_in for each in (*ahead_of.pop(rule.code, ()), rule)]
+
+    details = F.array(*[F.when(rule.broken, rule.detail) for rule in compiled])
+    as_text = {name: F.col("_as_text")[name] for name in values}
+    judged = typed.withColumns({"_own_details": details, **as_text}).drop("_as_text")
+    return judged, in_order + ahead_of[model.DUPLICATE]
+
+
 def _quoting(problem: str, field: str) -> Column:
     return F.concat(F.lit(f"{problem} {field}: "), F.col(field).cast("string"))

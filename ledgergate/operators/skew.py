@@ -21,6 +21,8 @@ SAMPLES_PER_TASK = 1024
 WEIGHT = "_weight"
 LANE = "_lane"
 FINALISTS = -1
+# A cheaper frame with the same skew to find the hot keys in, or its `hot_keys` if they are known.
+Skew = DataFrame | Mapping[int, int]
 
 
 def part_count(rows: DataFrame) -> int:
@@ -79,15 +81,14 @@ def flag_first(
     order: Sequence[Column],
     flag: str,
     competes: Column | None = None,
-    like: DataFrame | None = None,
+    like: Skew | None = None,
 ) -> DataFrame:
     """Keep all rows and add `flag`, true on exactly one per key: its least, nulls first.
 
     An ordinary key is shuffled once. The rows of a hot key are dealt into lanes and each lane
     finds its least row; only those finalists meet in one group. Keys for which `competes` is
-    false have no first row and are simply spread. `like` is a cheaper frame with the same skew
-    to find the hot keys in. Rows that tie in `order` must be interchangeable, or a retried task
-    could pick another one.
+    false have no first row and are simply spread. Rows that tie in `order` must be
+    interchangeable, or a retried task could pick another one.
     """
     competes = F.lit(True) if competes is None else competes
     lane, dealt = F.col(LANE), _lane(order, part_count(rows))
@@ -97,7 +98,8 @@ def flag_first(
         final = entrants.withColumn(LANE, F.when(finalist, FINALISTS).otherwise(otherwise))
         return final.withColumn(flag, (lane == FINALISTS) & leads).drop(LANE)
 
-    hot_hashes = hot_keys(rows if like is None else like, keys, among=competes)
+    like = rows if like is None else like
+    hot_hashes = like if isinstance(like, Mapping) else hot_keys(like, keys, among=competes)
     if not hot_hashes:
         return decided(rows, competes, dealt)
     hot = F.xxhash64(*keys).isin(list(hot_hashes))
