@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgergate import model
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION
 from ledgergate.operators import gate
-from ledgergate.operators.decode import decode_text
+from ledgergate.operators.decode import decode_for_gate
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
-from ledgergate.operators.skew import lookup
+from ledgergate.operators.skew import hot_keys, join_in_lanes, lookup
+from ledgergate.sources.accepted_ids import accepted_ids
 from ledgergate.sources.outputs import (
     NEW_ONLY,
     GateOutputs,
@@ -50,7 +51,7 @@ def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
     # The gate samples the ids and treats hot ones apart, neither of which should parse again.
     with (
-        computed_once(decode_text(messages).drop("is_object")) as events,
+        computed_once(decode_for_gate(messages)) as events,
         computed_once(gate.judge(events, MESSAGE_POSITION)) as judged,
     ):
         valid = gate.valid_rows(judged).drop("msg_key", "msg_value")
@@ -70,24 +71,33 @@ def ingest_and_gate(
 
 
 def gate_against_accepted(
-    feed: DataFrame, accepted_path: str, rejected_path: str, mode: str = NEW_ONLY
+    feed: DataFrame,
+    accepted_path: str,
+    rejected_path: str,
+    mode: str = NEW_ONLY,
+    rules: GateRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Gate a feed so that no id in the accepted table is accepted again, and append to it.
 
     `mode` is the save mode of the rejected rows. The append comes last, so a run that stops
     before it can be repeated, and a run after it finds every id taken. Returns the judged feed
     with `known_entry_id`, the id's first entry in the accepted table.
+
+    Ids are looked up in the table's index, so a run shuffles its feed and what was appended since
+    the last run, however long the history is. A table that does not exist yet is begun.
     """
-    spark = feed.sparkSession
-    accepted = read_parquet(spark, accepted_path, model.HISTORY)
-    known = accepted.groupBy("event_id").agg(F.min("entry_id").alias("known_entry_id"))
-    judged = lookup(
-        gate.judge(feed, ["row_id"]), known, ["event_id"], ["row_id"], like=gate.clean_events(feed)
-    )
-    verdicts = materialize(gate.reject_as_duplicate(judged, F.col("known_entry_id").isNotNull()))
+    if rules.amount_type != model.AMOUNT or rules.ignore_id_case:
+        raise ValueError("the accepted table has a fixed amount type and compares ids exactly")
+    tidy = gate.clean_events(feed)
+    checked, hot = gate.judge_fields(tidy, rules), hot_keys(tidy, ["event_id"])
+    judged = gate.reject_repeats(checked, gate.order_of(feed, ["row_id"], rules), rules, like=hot)
+    with accepted_ids(feed.sparkSession, accepted_path) as index:
+        judged = join_in_lanes(judged, index.first_entries(tidy), ["event_id"], ["row_id"], hot)
+        is_known = F.col("known_entry_id").isNotNull()
+        verdicts = materialize(gate.reject_as_duplicate(judged, is_known))
     write_table(gate.rejected_rows(verdicts), rejected_path, mode)
 
-    last_entry = F.coalesce(accepted.agg(F.max("entry_id")).scalar(), F.lit(0))
+    last_entry = index.last_entry_id or 0
     first_row = verdicts.agg(F.min("row_id")).scalar()
     entries = gate.with_instants(gate.valid_rows(verdicts)).withColumns(
         {

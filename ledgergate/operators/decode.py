@@ -25,20 +25,20 @@ LINEAGE = {
 }
 
 
-def parse_payloads(messages: DataFrame, all_digits: bool = False) -> DataFrame:
+def parse_payloads(messages: DataFrame, max_zeros: int | None = ZEROS_WORTH_JUDGING) -> DataFrame:
     """Add three maps over the top-level keys of `msg_value`.
 
     `entries` holds each value as text and is null unless the payload is a JSON object. `types`
     holds the JSON types and is null if all are strings. `plain_entries` is `entries` with
-    numbers in plain digits; those beyond ZEROS_WORTH_JUDGING only if `all_digits` asks for it.
+    numbers in plain digits, but for those that would need more than `max_zeros`.
     The usual message, all strings, is parsed once.
     """
     text, entries, types = F.col("_text"), F.col("entries"), F.col("types")
 
     def plain(key: Column, value: Column) -> Column:
         digits = json_text.plain_digits(value)
-        if not all_digits:
-            digits = F.when(json_text.outgrows(value, ZEROS_WORTH_JUDGING), value).otherwise(digits)
+        if max_zeros:
+            digits = F.when(json_text.outgrows(value, max_zeros), value).otherwise(digits)
         return F.when(types[key] == "number", digits).otherwise(entries[key])
 
     has_numbers = entries.isNotNull() & F.array_contains(F.map_values(types), "number")
@@ -72,7 +72,17 @@ def decode_text(messages: DataFrame, all_digits: bool = False) -> DataFrame:
     Set `all_digits` where the text is the result, rather than the input of a verdict.
     """
     decoded = {"is_object": is_object(), **text_fields()}
-    return parse_payloads(messages, all_digits).withColumns(decoded).drop(*PARSED)
+    parsed = parse_payloads(messages, None if all_digits else ZEROS_WORTH_JUDGING)
+    return parsed.withColumns(decoded).drop(*PARSED)
+
+
+def decode_for_gate(messages: DataFrame) -> DataFrame:
+    """Text decoding with all digits, since rejected rows quote them.
+
+    A number whose digits no string can hold stays as it was sent, so that it is rejected instead
+    of stopping the gate.
+    """
+    return parse_payloads(messages, json_text.MAX_ZEROS).withColumns(text_fields()).drop(*PARSED)
 
 
 def decode_typed(messages: DataFrame) -> DataFrame:
@@ -100,10 +110,10 @@ def decode_typed(messages: DataFrame) -> DataFrame:
     )
 
 
-def to_raw_rows(messages: DataFrame) -> DataFrame:
-    """Rows for the raw table: the typed event followed by the message's lineage."""
+def to_raw_rows(messages: DataFrame, *more: Column) -> DataFrame:
+    """Rows for the raw table: the typed event, the message's lineage and any `more` columns."""
     lineage = [F.col(source).alias(name) for name, source in LINEAGE.items()]
-    return decode_typed(messages).select(*PAYLOAD_KEYS, *lineage)
+    return decode_typed(messages).select(*PAYLOAD_KEYS, *lineage, *more)
 
 
 def guessed_ids(messages: DataFrame) -> DataFrame:

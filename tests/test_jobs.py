@@ -1,5 +1,6 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
+import json
 from contextlib import contextmanager
 from decimal import Decimal
 
@@ -47,6 +48,13 @@ def test_rejected_messages_keep_their_payload(spark, tmp_path):
     assert "msg_value" not in stored.valid().columns
 
 
+def test_a_rejection_quotes_a_huge_number_in_digits(spark, tmp_path):
+    payloads = [json.dumps(event(amount="?")).replace('"?"', number) for number in ("1e10020", "1e999999999")]
+    rejected = gating.gate_messages(messages(spark, payloads), GateOutputs.under(tmp_path)).rejected()
+    quoted = ["1" + "0" * 10_020, "1e999999999"]
+    assert column(rejected, "reason_detail", "msg_offset") == [f"invalid amount: {text}" for text in quoted]
+
+
 def test_a_small_input_is_not_written_as_many_files(spark, tmp_path):
     with using(spark, {"spark.sql.shuffle.partitions": "50"}):
         settings = dict(spark.conf.getAll)
@@ -183,7 +191,7 @@ def test_an_erasure_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     )
     target = str(tmp_path / "target")
     for _ in ("run", "rerun"):
-        log = erasure.erase_closed_accounts(spark, source, target, START, "overwrite")
+        log = erasure.erase_closed_accounts(spark, source, target, START)
         assert sorted(map(tuple, log.collect())) == [
             ("txn_corrections", "0", 1, 2),
             ("txn_corrections", "1", 1, 2),
