@@ -83,6 +83,15 @@ MESSAGES = schema(
     msg_timestamp=TimestampType(),
     timestamp_type=IntegerType(),
 )
+# Whole messages, kept so that keys which nobody had declared can be used later.
+STORED = schema(
+    msg_partition=IntegerType(),
+    msg_offset=LongType(),
+    msg_timestamp=TimestampType(),
+    msg_key=BinaryType(),
+    body=VariantType(),
+    verbatim=BinaryType(),
+)
 LANDED = schema(
     **TYPED_EVENT,
     kafka_timestamp=TimestampType(),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ledgergate import model
 from ledgergate.functions.times import HOUR, MINUTE
 from ledgergate.operators.decode import to_raw_rows
+from ledgergate.operators.upgrade import to_stored_rows
 from ledgergate.sources.tables import read_parquet
 from ledgergate.streaming.runner import configured
 
@@ -41,6 +42,13 @@ def start_ingest(
     return append_to_parquet(to_raw_rows(messages), raw_path, checkpoint, every)
 
 
+def start_storing(
+    messages: DataFrame, stored_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each message with its lineage and all its keys, undeclared and nested ones too."""
+    return append_to_parquet(to_stored_rows(messages), stored_path, checkpoint, every)
+
+
 def lane() -> Column:
     """How a raw row's own time relates to the time it reached the broker."""
     happened, sent = F.unix_micros("event_ts"), F.unix_micros("kafka_timestamp")
