@@ -38,6 +38,10 @@ class BatchTable:
         rows = self._read_folders(spark, [str(self.path)] if begun else [])
         return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches, each with its number in `batch`."""
+        return self._read_folders(spark, [str(self.path)] if files.exists(spark, self.path) else [])
+
     def read_batches(self, spark: SparkSession, numbers: Iterable[int]) -> DataFrame:
         """The rows of these batches, each with its number in `batch`. No others are listed."""
         folders = map(self.folder, numbers)

@@ -5,11 +5,12 @@ Both kinds give their messages the columns of `model.MESSAGES`. Both publish row
 in sequence order.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,21 @@ KAFKA_COLUMNS = {
 SENDER_TIME = 0
 SEQUENCE = "msg_sequence"
 SEQUENCED = StructType([*model.MESSAGES]).add(SEQUENCE, "long")
+START_POSITIONS = "start-positions.json"
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """A stream of `messages`, and the last offset that each partition had when it was joined."""
+
+    messages: DataFrame
+    joined_after: Mapping[int, int] = field(default_factory=dict)
+
+    def start_of(self, partition: Column) -> Column:
+        """The offset that a partition was joined after; null if none is known."""
+        partitions = F.lit(list(self.joined_after)).cast("array<int>")
+        offsets = F.lit(list(self.joined_after.values())).cast("array<long>")
+        return F.map_from_arrays(partitions, offsets)[partition]
 
 
 @dataclass(frozen=True)
@@ -63,6 +79,23 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, model.MESSAGES, self.max_bytes_per_batch)
 
+    def subscribe(self, spark: SparkSession, checkpoint: str, latest: bool = True) -> Subscription:
+        """Join the topic at its `latest` offsets, or else at its beginning.
+
+        The start is stored with the `checkpoint` at once. A restart keeps it, whatever it asks
+        for and even if nothing has landed, so messages that arrive during a stop are not skipped.
+        """
+        stored = files.child(checkpoint, START_POSITIONS)
+        if not files.exists(spark, stored):
+            is_new = not files.exists(spark, files.child(checkpoint, "offsets"))
+            start = self.last_offsets(spark) if latest and is_new else {}
+            files.write_text(spark, stored, json.dumps(sorted(start.items())))
+        joined_after = dict(json.loads(files.read_text(spark, stored)))
+        # In this form the condition reaches the Parquet reader, which then skips the backlog.
+        is_later = [f"(msg_partition != {p} or msg_offset > {o})" for p, o in joined_after.items()]
+        messages = self.stream(spark).where(" and ".join(is_later) or "true")
+        return Subscription(messages, joined_after)
+
     def create(self, spark: SparkSession) -> "FolderTopic":
         """Make the folder, so that a consumer can subscribe before the first message."""
         files.make_folder(spark, self.path)
@@ -84,7 +117,8 @@ class FolderTopic:
             key.alias("msg_key"),
             F.col("msg_value").cast("binary").alias("msg_value"),
         )
-        last_offset = F.lit(self._last_offsets(messages.sparkSession))[F.col("msg_partition")]
+        last, partition = self.last_offsets(messages.sparkSession), F.col("msg_partition")
+        last_offset = F.lit([last.get(number, -1) for number in range(self.partitions)])[partition]
         in_order = SlicedWindow(enveloped, ["msg_partition"], [SEQUENCE], self.least_task_messages)
         numbered = in_order.measure(enveloped, number=position()).withColumns(
             {
@@ -100,11 +134,11 @@ class FolderTopic:
         """Add messages that have their envelope already, such as those of an archive."""
         messages.write.mode("append").parquet(str(self.path))
 
-    def _last_offsets(self, spark: SparkSession) -> list[int]:
+    def last_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The greatest offset of each partition that has messages."""
         if not files.names_in(spark, self.path):
-            return [-1] * self.partitions
-        last = dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
-        return [last.get(partition, -1) for partition in range(self.partitions)]
+            return {}
+        return dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
 
 
 @dataclass(frozen=True)
@@ -128,6 +162,11 @@ class BrokerTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribed(spark, require_utc(spark).readStream)
 
+    def subscribe(self, spark: SparkSession, checkpoint: str, latest: bool = True) -> Subscription:
+        """The connector itself finds the start, and stores it with the query's checkpoint."""
+        start = {"startingOffsets": "latest" if latest else "earliest"}
+        return Subscription(replace(self, options={**start, **self.options}).stream(spark))
+
     def next_sequence(self, spark: SparkSession) -> int:
         """A broker assigns its own offsets, so any sequence number will do."""
         return 0
