@@ -5,7 +5,7 @@ aggregation instead, so copies are merged before the shuffle. There is no waterm
 recognised however late it comes, and the state keeps two timestamps per value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,13 +14,28 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return _arrivals(stream).where("first_time").drop("first_time")
 
 
-def repeat_arrivals(stream: DataFrame) -> DataFrame:
-    """The distinct rows of each micro-batch that an earlier micro-batch had too."""
-    return _arrivals(stream).where("not first_time").drop("first_time")
+def repeat_arrivals(stream: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of each micro-batch that an earlier micro-batch had too.
 
+    The rows of the second stream `known` count as having arrived before the first micro-batch.
+    """
+    return _arrivals(stream, known).where("not first_time").drop("first_time")
 
-def _arrivals(stream: DataFrame) -> DataFrame:
+
+def remembered(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The values in the state of a query's last micro-batch, and whether each `was_known`."""
+    state = spark.read.format("statestore").load(str(checkpoint))
+    return state.select("key.*", (F.col("value.min") == _long_ago()).alias("was_known"))
+
+
+def _arrivals(stream: DataFrame, known: DataFrame | None = None) -> DataFrame:
     # On a stream this is the micro-batch's own time, which the checkpoint keeps for a replay.
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    if known is not None:
+        stamped = stamped.unionByName(known.withColumn("_batch_time", _long_ago()))
     in_one_batch = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(*stream.columns).agg(in_one_batch.alias("first_time"))
+
+
+def _long_ago() -> Column:
+    return F.timestamp_seconds(F.lit(0))

@@ -5,18 +5,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType
 
 from ledgergate.functions.checks import is_event_id
 from ledgergate.functions.cleaning import trimmed
-from ledgergate.model import MESSAGE_POSITION
+from ledgergate.model import MESSAGE_POSITION, schema
 from ledgergate.operators import gate
-from ledgergate.operators.decode import decode_text, parse_payloads
+from ledgergate.operators.decode import decode_for_gate, parse_payloads
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.sources.batches import BATCH, BatchTable
 from ledgergate.sources.outputs import computed_once
-from ledgergate.streaming.arrivals import repeat_arrivals
+from ledgergate.sources.tables import stream_parquet
+from ledgergate.streaming.arrivals import remembered, repeat_arrivals
 from ledgergate.streaming.runner import start_batches
 
 DELIVERY_ORDER = ("msg_timestamp", *MESSAGE_POSITION)
+IDS = schema(event_id=StringType())
 
 
 @dataclass(frozen=True)
@@ -26,27 +30,40 @@ class StreamGate:
     Spark's state store holds the ids, so a micro-batch costs the same however many came before.
     It adds a bare marker row for each id that it has seen earlier. Having no position, a marker
     sorts before the id's messages, and the ordinary duplicate rule then rejects them all.
+
+    `known_path` names a table whose `event_id`s are taken already, such as the accepted table of
+    the batch gate. The first micro-batch loads them all into the state, and later ones add what
+    was appended since. A checkpoint must be resumed as it was begun: with this table or without.
     """
 
     valid_path: str
     rejected_path: str
+    known_path: str | None = None
+    rules: GateRules = DEFAULT_RULES
+
+    def __post_init__(self):
+        rules = self.rules
+        if rules.ignore_id_case or rules.order_by_instant or not rules.invalid_rows_compete:
+            raise ValueError("on a stream, the first arrival of exactly the same id always wins")
 
     def start(
         self, messages: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        checked = gate.judge_fields(gate.clean_events(decode_text(messages).drop("is_object")))
+        checked = gate.judge_fields(gate.clean_events(decode_for_gate(messages)), self.rules)
         event_id = trimmed(F.col("entries")["event_id"])
         # A malformed id is rejected as such, so it need not be remembered.
-        remembered = F.when(is_event_id(event_id), event_id).alias("event_id")
-        ids = parse_payloads(messages).select(remembered)
-        with_markers = checked.unionByName(repeat_arrivals(ids), allowMissingColumns=True)
+        well_formed = F.when(is_event_id(event_id), event_id).alias("event_id")
+        ids, known = parse_payloads(messages).select(well_formed), None
+        if self.known_path:
+            known = stream_parquet(messages.sparkSession, self.known_path, IDS, max_bytes=None)
+        with_markers = checked.unionByName(repeat_arrivals(ids, known), allowMissingColumns=True)
         return start_batches(with_markers, self.write_batch, checkpoint, every)
 
     def write_batch(self, with_markers: DataFrame, number: int) -> None:
         with computed_once(with_markers) as arrived:
             judged = gate.reject_repeats(arrived, [F.col(name) for name in DELIVERY_ORDER])
             with computed_once(judged.where(F.col("msg_offset").isNotNull())) as rows:
-                valid = gate.valid_rows(rows).drop("msg_key", "msg_value")
+                valid = gate.valid_rows(rows, self.rules).drop("msg_key", "msg_value")
                 rejected = gate.rejected_rows(rows)
                 BatchTable(self.valid_path, valid.schema).write(valid, number)
                 BatchTable(self.rejected_path, rejected.schema).write(rejected, number)
@@ -55,3 +72,12 @@ class StreamGate:
         """Both outputs as one table; see `gate.side_by_side`."""
         paths = (self.valid_path, self.rejected_path)
         return gate.side_by_side(*(spark.read.parquet(path).drop(BATCH) for path in paths))
+
+
+def remembered_ids(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every `event_id` that a stream gate will refuse from now on, read from its state store.
+
+    `was_known` tells those of its table of known ids. Written out, the ids can be the `known_path`
+    of a new checkpoint, which is how the gate moves to another number of state partitions.
+    """
+    return remembered(spark, checkpoint).where(F.col("event_id").isNotNull())
