@@ -3,18 +3,25 @@
 import argparse
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from ledgergate.jobs import gating, publishing, raw_table
+from ledgergate.jobs import corrections, gating, publishing, raw_table, versions, withdrawals
+from ledgergate.jobs.sweep import sweep as sweep_table
+from ledgergate.operators.gate import GateRules
+from ledgergate.operators.rules import Rule, parse_rules
 from ledgergate.operators.synth import Damage, Traffic
+from ledgergate.operators.upgrade import Upgrades
 from ledgergate.plans import catalog
 from ledgergate.session import build_session
+from ledgergate.sources import files
 from ledgergate.sources.outputs import NEW_ONLY, GateOutputs, read_table, write_table
-from ledgergate.sources.topics import BrokerTopic, FolderTopic, Topic
+from ledgergate.sources.topics import BrokerTopic, FolderTopic, Subscription, Topic
 from ledgergate.streaming.gate import StreamGate
-from ledgergate.streaming.ingest import start_ingest
+from ledgergate.streaming.ingest import start_ingest, start_storing
 from ledgergate.streaming.producer import start_producer
+from ledgergate.streaming.receipts import ReceiptedIngest
 from ledgergate.streaming.runner import run_to_end
 
 SAVE_MODES = ("append", "overwrite", "errorifexists", "ignore")
@@ -38,25 +45,71 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a topic in the raw table."""
-    run_to_end(start_ingest(_topic(args).stream(spark), args.raw, args.checkpoint, args.every))
+    subscription = _subscribe(spark, args)
+    if args.receipts:
+        job = ReceiptedIngest(args.raw, args.receipts)
+        run_to_end(job.start(subscription, args.checkpoint, args.every))
+    else:
+        run_to_end(start_ingest(subscription.messages, args.raw, args.checkpoint, args.every))
+
+
+def store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a topic's whole messages, with the keys that the event does not declare."""
+    messages = _subscribe(spark, args).messages
+    run_to_end(start_storing(messages, args.stored, args.checkpoint, args.every))
+
+
+def upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the renamed keys and newer versions of stored messages into the event's shape."""
+    upgrades = Upgrades.parse(files.read_text(spark, args.upgrades))
+    versions.upgrade_stored(spark, args.stored, upgrades, args.output)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge a topic's messages by a JSON Schema document for each version."""
+    registry = versions.load_registry(spark, args.schemas)
+    versions.validate_messages(_topic(args).read(spark), registry, args.output)
 
 
 def gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a table of events into valid and rejected rows."""
     events = read_table(spark, args.input, file_format=args.input_format)
-    gating.run_gate(events, _outputs(args), args.mode, args.tie_break)
+    gating.run_gate(events, _outputs(args), args.mode, args.tie_break, _gate_rules(spark, args))
+
+
+def admit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gate a feed against all that was accepted before, and append its new events to that."""
+    feed, rules = read_table(spark, args.input), _gate_rules(spark, args)
+    gating.gate_against_accepted(feed, args.accepted, args.rejected, args.mode, rules)
+
+
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the rejected rows of a gated feed that pass once they are corrected."""
+    feed, fixes = read_table(spark, args.input), read_table(spark, args.corrections)
+    corrections.replay_corrections(feed, fixes, _outputs(args), _gate_rules(spark, args))
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take gated deliveries back, and show how many outcomes that changed."""
+    changes = withdrawals.withdraw_deliveries(_outputs(args).open(spark), args.batch_ids)
+    changes.groupBy("old_outcome", "new_outcome").count().show(truncate=False)
+
+
+def sweep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table, setting aside the rows that break your own rules."""
+    sweep_table(spark, args.input, _own_rules(spark, args), args.output)
 
 
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what is new on a topic, then gate the whole raw table."""
-    messages = _topic(args).stream(spark)
+    messages = _subscribe(spark, args).messages
     gating.ingest_and_gate(messages, args.raw, args.checkpoint, _outputs(args), args.mode)
 
 
 def stream_gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Gate a topic's messages as they arrive, remembering ids across restarts."""
-    job = StreamGate(args.valid, args.rejected)
-    run_to_end(job.start(_topic(args).stream(spark), args.checkpoint, args.every))
+    job = StreamGate(args.valid, args.rejected, args.known, _gate_rules(spark, args))
+    run_to_end(job.start(_subscribe(spark, args).messages, args.checkpoint, args.every))
 
 
 def dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,11 +158,28 @@ def parser() -> argparse.ArgumentParser:
     outputs = ["valid", "rejected"]
     command(produce, _topic_options, _traffic_options)
     command(publish, _topic_options, _sequence_option, folders=["input", "refused"])
-    command(ingest, _topic_options, _interval_option, folders=["raw", "checkpoint"])
-    command(gate, _gate_options, _format_option, folders=["input", *outputs])
+    subscribing = (_topic_options, _start_option)
+    streaming = (*subscribing, _interval_option)
+    command(ingest, *streaming, folders=["raw", "checkpoint"]).add_argument(
+        "--receipts", metavar="FOLDER", help="account for each micro-batch, from the first run on"
+    )
+    command(store, *streaming, folders=["stored", "checkpoint"])
+    command(upgrade, folders=["stored", "output"]).add_argument(
+        "--upgrades", required=True, metavar="FILE", help="renames and mappings, as JSON"
+    )
+    command(validate, _topic_options, folders=["schemas", "output"])
+    command(gate, _gate_options, _rules_option, _layout_options, folders=["input", *outputs])
+    command(admit, _rules_option, _overwrite_option, folders=["input", "accepted", "rejected"])
+    command(correct, _rules_option, _layout_options, folders=["input", "corrections", *outputs])
+    command(withdraw, _layout_options, folders=outputs).add_argument(
+        "batch_ids", nargs="+", type=int, metavar="batch_id"
+    )
+    command(sweep, partial(_rules_option, required=True), folders=["input", "output"])
     stages = ["raw", "checkpoint", *outputs]
-    command(chain, _topic_options, _format_option, _overwrite_option, folders=stages)
-    command(stream_gate, _topic_options, _interval_option, folders=["checkpoint", *outputs])
+    command(chain, *subscribing, _layout_options, _overwrite_option, folders=stages)
+    command(stream_gate, *streaming, _rules_option, folders=["checkpoint", *outputs]).add_argument(
+        "--known", metavar="FOLDER", help="a table of event ids that are taken already"
+    )
     command(dead_letters, _topic_options, folders=["output"])
     command(backfill, _topic_options, _overwrite_option, folders=["raw", "output"])
     command(compact, folders=["raw", "output"])
@@ -147,6 +217,19 @@ def _interval_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help='run until stopped, at an interval such as "10 seconds"')
 
 
+def _start_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--start",
+        choices=("earliest", "latest"),
+        help="where a new checkpoint joins; by default a folder's beginning and a broker's end",
+    )
+
+
+def _rules_option(options: argparse.ArgumentParser, required: bool = False) -> None:
+    about = "your own rules: rows of code, condition and message, as CSV or JSON"
+    options.add_argument("--rules", required=required, metavar="FILE", help=about)
+
+
 def _gate_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--input-format", default="parquet")
     options.add_argument("--mode", choices=SAVE_MODES, default="append")
@@ -164,8 +247,9 @@ def _overwrite_option(options: argparse.ArgumentParser) -> None:
     )
 
 
-def _format_option(options: argparse.ArgumentParser) -> None:
+def _layout_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--format", default="parquet", help="the file format of both outputs")
+    options.add_argument("--partition-by", action="append", default=[], metavar="COLUMN")
 
 
 def _query_options(options: argparse.ArgumentParser) -> None:
@@ -185,8 +269,21 @@ def _topic(args: argparse.Namespace) -> Topic:
     return BrokerTopic(args.servers, args.topic, settings)
 
 
+def _subscribe(spark: SparkSession, args: argparse.Namespace) -> Subscription:
+    latest = args.start == "latest" if args.start else bool(args.servers)
+    return _topic(args).subscribe(spark, args.checkpoint, latest)
+
+
+def _own_rules(spark: SparkSession, args: argparse.Namespace) -> list[Rule]:
+    return parse_rules(files.read_text(spark, args.rules)) if args.rules else []
+
+
+def _gate_rules(spark: SparkSession, args: argparse.Namespace) -> GateRules:
+    return GateRules(own_rules=_own_rules(spark, args))
+
+
 def _outputs(args: argparse.Namespace) -> GateOutputs:
-    return GateOutputs(args.valid, args.rejected, args.format)
+    return GateOutputs(args.valid, args.rejected, args.format, args.partition_by)
 
 
 def _utc_time(text: str) -> datetime:

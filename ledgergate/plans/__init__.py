@@ -14,6 +14,7 @@ MODULES = (
     "gating",
     "publishing",
     "landing",
+    "governing",
     "streams",
     "quality",
     "topic",

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 from functools import partial, reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate import model
@@ -12,17 +12,19 @@ from ledgergate.functions.money import total
 from ledgergate.jobs import raw_table
 from ledgergate.model import LANDED_POSITION, MESSAGE_POSITION, PAYLOAD_KEYS
 from ledgergate.operators import contract, decode
-from ledgergate.operators.instalments import instalments
+from ledgergate.operators.instalments import instalment_number, instalments
 from ledgergate.session import use_utc
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import materialize, scratch_folder
 from ledgergate.sources.tables import LANDED, MESSAGES, PAYLOADS, read_parquet
 from ledgergate.sources.topics import FolderTopic
 from ledgergate.streaming import ingest
+from ledgergate.streaming.receipts import ReceiptedIngest, added_up
 from ledgergate.streaming.runner import run_to_end, run_until_idle
 
 RAW_COLUMNS = (*LANDED_POSITION, "kafka_timestamp", *PAYLOAD_KEYS)
 DRILL_STOP = datetime(2026, 3, 11, tzinfo=timezone.utc)
+JOIN_TIME = datetime(2026, 3, 2, tzinfo=timezone.utc)
 LIVE_ARRIVALS = [datetime(2026, 3, day, tzinfo=timezone.utc) for day in (8, 15)]
 
 
@@ -116,6 +118,28 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def join_running_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the topic at its latest offsets and land what follows; the receipts of each restart.
+
+    The topic holds its backlog up to JOIN_TIME when it is joined. Instalment 1, up to DRILL_STOP,
+    and instalment 2 each arrive while the ingest is stopped. The receipts are checked against the
+    raw table.
+    """
+    archive, folder = PAYLOADS.read(spark, data_dir), scratch_folder(spark, "join")
+    stage = _times_passed(MESSAGES.read(spark, data_dir), [JOIN_TIME, DRILL_STOP])
+    topic, checkpoint = FolderTopic(child(folder, "topic")), child(folder, "checkpoint")
+    job = ReceiptedIngest(child(folder, "raw"), child(folder, "receipts"))
+    batches_after = []
+    for number in range(3):
+        topic.append(archive.where(stage == number))
+        run_to_end(job.start(topic.subscribe(spark, checkpoint), checkpoint))
+        batches_after.append(job.next_batch(spark))
+    if wrong := job.discrepancies(spark).take(1):
+        raise RuntimeError(f"the raw table differs from a receipt: {wrong[0]}")
+    instalment = instalment_number(F.col("batch"), batches_after)
+    return added_up(job.receipts(spark).withColumn("instalment", instalment), "instalment")
+
+
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in lanes of timely, late, future-dated and undated events."""
     path, checkpoint = _sink_paths(spark)
@@ -146,6 +170,17 @@ def compact_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_table.compact(use_utc(spark), LANDED.path(data_dir), target)
 
 
+def _times_passed(messages: DataFrame, times: list[datetime]) -> Column:
+    """How many of these times a message's partition has reached at the message's offset."""
+    offset = F.col("msg_offset")
+    firsts = F.array(*[F.min(F.when(F.col("msg_timestamp") >= time, offset)) for time in times])
+    cuts = dict(messages.groupBy("msg_partition").agg(firsts).collect())
+    by_partition = F.map_from_arrays(
+        F.lit(list(cuts)).cast("array<int>"), F.lit(list(cuts.values())).cast("array<array<long>>")
+    )
+    return F.size(F.filter(by_partition[F.col("msg_partition")], lambda cut: offset >= cut))
+
+
 def _sink_paths(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_folder(spark, "ingest")
     return child(folder, "rows"), child(folder, "checkpoint")

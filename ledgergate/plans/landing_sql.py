@@ -44,6 +44,23 @@ FROM {RAW_ROWS}, (VALUES (1), (2), (3)) AS runs(run_number)
 WHERE run_number > 1 OR kafka_timestamp < TIMESTAMPTZ '2026-03-11 00:00:00+00'
 GROUP BY run_number, kafka_partition"""
 
+JOIN_RUNNING_TOPIC = f"""
+WITH clocked AS (
+    SELECT msg_partition AS kafka_partition, msg_offset AS kafka_offset, msg_value,
+        max(msg_timestamp) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS reached,
+        (reached >= TIMESTAMPTZ '2026-03-02')::INTEGER + (reached >= TIMESTAMPTZ '2026-03-11')::INTEGER AS instalment
+    FROM txn_messages
+), staged AS (
+    SELECT *, max(kafka_offset) FILTER (WHERE instalment = 0) OVER (PARTITION BY kafka_partition) AS joined_after
+    FROM clocked
+)
+SELECT instalment, kafka_partition, joined_after, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+    count(*) AS messages,
+    count(*) FILTER (WHERE {" AND ".join(f"{key} IS NULL" for key in PAYLOAD_KEYS)}) AS empty_rows,
+    coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
+FROM staged JOIN {RAW_ROWS} USING (kafka_partition, kafka_offset)
+WHERE instalment > 0 GROUP BY ALL"""
+
 STREAM_LATE_ROUTING = f"""
 SELECT kafka_partition, kafka_offset, kafka_timestamp, event_id, event_ts,
     CASE WHEN event_ts IS NULL THEN 'undated'

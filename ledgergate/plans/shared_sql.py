@@ -118,14 +118,14 @@ PAYLOADS = """(SELECT *, CASE WHEN json_valid(text) THEN
 NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE')"
 
 
-def _text_of(key: str) -> str:
+def text_of(key: str) -> str:
     value = f"(body ->> '{key}')"
     return rf"""CASE WHEN json_type(body, '{key}') = 'DOUBLE'
         THEN regexp_replace({value}, '\.0$', '') ELSE {value} END"""
 
 
 TEXT_MESSAGES = f"""(SELECT *, body IS NOT NULL AS is_object,
-    {", ".join(f"{_text_of(key)} AS {key}" for key in PAYLOAD_KEYS)} FROM {PAYLOADS})"""
+    {", ".join(f"{text_of(key)} AS {key}" for key in PAYLOAD_KEYS)} FROM {PAYLOADS})"""
 
 _TYPED = {
     **{key: f"body ->> '{key}'" for key in PAYLOAD_KEYS},

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgergate.model import MESSAGE_POSITION, REASON_COLUMNS
+from ledgergate.model import DUPLICATE, MESSAGE_POSITION, REASON_COLUMNS
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import scratch_folder
 from ledgergate.sources.tables import HISTORY, LANDED, PAYLOADS
-from ledgergate.streaming.gate import StreamGate
+from ledgergate.streaming.gate import StreamGate, remembered_ids
 from ledgergate.streaming.positions import AccountPositions
 from ledgergate.streaming.replay import replay
 from ledgergate.streaming.retries import RetryFilter
@@ -17,7 +18,7 @@ from ledgergate.streaming.sessions import AccountSessions
 from ledgergate.streaming.settlement import SettlementTimes
 from ledgergate.streaming.windows import HourlyTotals, RejectAlerts
 
-GATE_INSTALMENTS = 3
+GATE_INSTALMENTS, HANDOVER_INSTALMENTS = 3, 2
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,24 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read(spark).select(*MESSAGE_POSITION, "event_id", "amount", *REASON_COLUMNS)
 
 
+def stream_gate_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the streaming gate take over from the batch gate; each id that it then remembers.
+
+    An id that `was_known` from the accepted table is not accepted again. Each id comes with the
+    number of its messages that were accepted, and of those that were rejected as duplicates.
+    """
+    folder = scratch_folder(spark, "handover")
+    job = StreamGate(child(folder, "valid"), child(folder, "rejected"), HISTORY.path(data_dir))
+    start = partial(job.start, checkpoint=child(folder, "checkpoint"))
+    replay(PAYLOADS.read(spark, data_dir), HANDOVER_INSTALMENTS, child(folder, "inbox"), start)
+    counts = job.read(spark).groupBy("event_id").agg(
+        F.count_if(F.col("reason_code").isNull()).alias("accepted"),
+        F.count_if(F.col("reason_code") == DUPLICATE).alias("duplicates"),
+    )
+    ids = remembered_ids(spark, child(folder, "checkpoint"))
+    return ids.join(counts, "event_id", "left").fillna(0)
+
+
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stream without producer retries; real updates of an event stay."""
     folder = scratch_folder(spark, "retries")

@@ -6,6 +6,16 @@ STREAM_QUALITY_GATE = f"""
 SELECT msg_partition, msg_offset, event_id, amount, reason_code, reason_detail
 FROM {sql.judged(sql.TEXT_MESSAGES, "msg_timestamp, msg_partition, msg_offset")}"""
 
+STREAM_GATE_HANDOVER = f"""
+SELECT event_id, bool_or(outcome IS NULL) AS was_known,
+    CASE WHEN was_known THEN 0 ELSE count(*) FILTER (WHERE outcome = 'VALID') END AS accepted,
+    count(*) FILTER (WHERE outcome IN ('VALID', 'DUPLICATE_EVENT_ID')) - accepted AS duplicates
+FROM (
+    SELECT event_id, outcome FROM {sql.judged(sql.TEXT_MESSAGES, "msg_timestamp, msg_partition, msg_offset")}
+    WHERE {sql.accepts("event_id")}
+    UNION ALL SELECT event_id, NULL FROM txn_history
+) GROUP BY event_id"""
+
 STREAM_DROP_RETRIES = f"""
 SELECT DISTINCT {sql.SEVEN} FROM txn_landed WHERE event_id IS NOT NULL AND event_ts IS NOT NULL"""
 

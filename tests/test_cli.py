@@ -1,8 +1,10 @@
 """The command line, from producing events to gating them."""
 
+from pathlib import Path
+
 import pytest
 
-from ledgergate import model
+from ledgergate import config, model
 from ledgergate.cli import main, parser
 from tests.builders import column, event, message, typed_event, write_file
 
@@ -63,3 +65,34 @@ def test_a_named_query_is_shown(spark, data_dir, capsys):
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "nothing_like_it", "somewhere"])
+
+
+def test_own_rules_a_withdrawal_and_a_sweep(spark, tmp_path, capsys):
+    rows = [event(n, row_id=n, batch_id=n, amount=str(10**n)) for n in range(4)]
+    write_file(tmp_path / "feed", "rows", rows, model.FEED)
+    (tmp_path / "rules.csv").write_text("code,condition,message\nLARGE,amount > 500,too large\n")
+    feed, rules, valid, rejected = (tmp_path / name for name in ("feed", "rules.csv", "valid", "rejected"))
+    run("gate", input=feed, valid=valid, rejected=rejected, rules=rules, partition_by="batch_id")
+    run("withdraw 0 1", valid=valid, rejected=rejected, partition_by="batch_id")
+    assert column(spark.read.parquet(str(valid)), "row_id", "row_id") == [2]
+    assert "WITHDRAWN" in capsys.readouterr().out
+
+    run("admit", input=feed, accepted=tmp_path / "accepted", rejected=tmp_path / "refused")
+    run("sweep", input=tmp_path / "accepted", rules=rules, output=tmp_path / "swept")
+    assert column(spark.read.parquet(str(tmp_path / "swept" / "quarantine")), "amount", "entry_id") == [1000]
+
+
+def test_join_store_validate_and_upgrade(spark, tmp_path):
+    topic, settings = tmp_path / "topic", Path(config.__file__).parent
+    ingest = {"topic": topic, **{name: tmp_path / name for name in ("raw", "checkpoint", "receipts")}}
+    write_file(topic, "first", [message(0, event())], model.MESSAGES)
+    run("ingest", start="latest", **ingest)
+    write_file(topic, "second", [message(1, {"Amount": "7"})], model.MESSAGES)
+    run("ingest", **ingest)
+    assert column(spark.read.parquet(str(tmp_path / "receipts")), "first_offset", "batch") == [1]
+
+    run("validate", topic=topic, schemas=settings / "schemas", output=tmp_path / "judged")
+    run("store", topic=topic, stored=tmp_path / "stored", checkpoint=tmp_path / "storing")
+    run("upgrade", stored=tmp_path / "stored", upgrades=settings / "upgrades.json", output=tmp_path / "new")
+    assert column(spark.read.parquet(str(tmp_path / "judged" / "conforming")), "version", "msg_offset") == ["v1.0"]
+    assert column(spark.read.parquet(str(tmp_path / "new" / "events")), "amount", "msg_offset") == ["10.00", "7"]

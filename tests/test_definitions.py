@@ -15,6 +15,11 @@ SHAPE_DEPENDENT = [
     "publish_outbox",
     "enforce_contract",
     "stream_ingest",
+    "withdraw_deliveries",
+    "join_running_topic",
+    "sweep_accepted_events",
+    "validate_schema_versions",
+    "upgrade_stored_events",
     "rank_duplicates",
     "duplicate_conflicts",
     "resent_batches",
@@ -44,6 +49,12 @@ NEVER_TRIVIAL = [
     "duplicate_clusters",
     "amount_limits",
     "stream_account_state",
+    "incremental_gate",
+    "replay_corrections",
+    "withdraw_deliveries",
+    "join_running_topic",
+    "validate_schema_versions",
+    "stream_gate_handover",
 ]
 
 
