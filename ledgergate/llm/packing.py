@@ -17,7 +17,7 @@ from ledgergate.llm.tokens import Vocabulary
 from ledgergate.operators.skew import part_count
 from ledgergate.sources.scratch import materialize
 
-SEQUENCE = "token_start long, n_tokens int, tokens binary"
+SEQUENCE = "place double, token_start long, n_tokens int, tokens binary"
 BYTES_AT_ONCE = 2**22
 
 
@@ -46,6 +46,7 @@ def pack_documents(
     seed: int = 0,
     id_column: str = "doc_id",
     text: str = "text",
+    order: str | None = None,
 ) -> Packing:
     """Tokenise the documents and give every sequence its place in a batch.
 
@@ -53,6 +54,9 @@ def pack_documents(
     further sequences, so no token is lost. The bucket boundaries give the least padding that
     `n_buckets` lengths allow. A batch is as many sequences of one bucket, in pseudo-random
     order, as fit `batch_tokens` with their padding; only a bucket's last batch can be short.
+    Of equally good boundaries, the shorter ones are taken, from the last bucket backwards. `order`
+    can name a column of evenly spread places from 0 to 1, such as a mix's `position`; each bucket
+    is then filled in that order.
 
     `sequences` has the id, `token_start` (in the document), `n_tokens`, `tokens`, `bucket`,
     `padded_length`, `batch_id` (gapless from 0) and `slot` (in the batch). It depends on the
@@ -65,7 +69,8 @@ def pack_documents(
     """
     if not 1 <= max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("there must be a bucket, and a batch must fit a sequence of max_length")
-    texts = docs.select(F.col(id_column).alias("id"), valid_text(text).alias("text"))
+    place = (F.col(order) if order else F.lit(None)).cast("double").alias("place")
+    texts = docs.select(F.col(id_column).alias("id"), place, valid_text(text).alias("text"))
     cut = texts.mapInArrow(
         lambda batches: _sequences(batches, vocabulary, max_length),
         f"id {texts.schema['id'].dataType.simpleString()}, {SEQUENCE}",
@@ -81,7 +86,7 @@ def pack_documents(
     )
     histogram = dict(stored.groupBy("n_tokens").count().collect())
     buckets = _buckets(histogram, n_buckets, batch_tokens)
-    places = _places(stored.select("row", "content", "n_tokens"), buckets)
+    places = _places(stored.select("row", "content", "place", "n_tokens"), buckets)
     sequences = stored.join(places, "row").select(
         F.col("id").alias(id_column),
         *("token_start", "n_tokens", "tokens", "bucket", "padded_length", "batch_id", "slot"),
@@ -170,7 +175,7 @@ def _places(rows: DataFrame, buckets: list[Bucket]) -> DataFrame:
         "rank",
         amount=F.lit(1),
         group=["bucket"],
-        draw=uniform(F.col("content"), F.col("copy")),
+        draw=F.coalesce("place", uniform(F.col("content"), F.col("copy"))),
         stretches=F.ceil(own("sequences") * (part_count(rows) / total)),
         ties=[F.col("content"), F.col("copy")],
     )
@@ -199,6 +204,7 @@ def _sequences(
             yield pa.record_batch(
                 {
                     "id": batch["id"][some].take(owners),
+                    "place": batch["place"][some].take(owners),
                     "token_start": starts,
                     "n_tokens": pa.array(map(len, pieces), pa.int32()),
                     "tokens": pa.array([piece.tobytes() for piece in pieces], pa.binary()),

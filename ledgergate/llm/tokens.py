@@ -5,7 +5,8 @@ import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,12 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (
     r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 )
-# A long text is encoded in portions that end before a space and a word, which changes no token.
-# A portion without such a place is cut anyway, as a very long run would overflow the encoder.
-PORTION = re.compile(r".{1,16384}(?= \S|\Z)|.{16384}", re.DOTALL)
+# Unicode's white space, which is what the encoder means by \s.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The matcher overflows on a huge run of white space. So a long run is taken out beforehand, just
+# as the split pattern would take it: all of it, or all but the last character if a word follows.
+LONG_RUN = 2**16
+LONG_SPACE = re.compile(f"((?<![{SPACE}])[{SPACE}]{{{LONG_RUN},}}(?![^{SPACE}]))")
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,8 @@ class Vocabulary:
 
         Only the submitting process needs the file.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         ranked = sorted(map(bytes.split, file.read_bytes().splitlines()), key=lambda e: int(e[1]))
         return cls(tuple(b64decode(piece) for piece, _ in ranked))
@@ -57,13 +63,18 @@ class Vocabulary:
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         # Without any special token, the encoder would find the empty one at every character.
         special = {"<|endoftext|>": self.end_of_text}
-        encoding = tiktoken.Encoding(
-            "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
-        )
-        as_ordinary = partial(encoding.encode_to_numpy, disallowed_special=())
+
+        @cache
+        def splitting_by(pattern: str) -> Callable[[str], np.ndarray]:
+            encoding = tiktoken.Encoding(
+                "pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special
+            )
+            return partial(encoding.encode_to_numpy, disallowed_special=())
 
         def encode(text: str) -> np.ndarray:
-            return np.concatenate(list(map(as_ordinary, PORTION.findall(text) or [""])))
+            parts = LONG_SPACE.split(text) if len(text) >= LONG_RUN else [text]
+            patterns = cycle((SPLIT_PATTERN, r"\s+"))
+            return np.concatenate([splitting_by(by)(part) for part, by in zip(parts, patterns)])
 
         return encode
 

@@ -2,10 +2,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 
+from ledgergate.llm import queries
 from ledgergate.llm.packing import collate, optimal_boundaries, pack_documents, token_ids
+from ledgergate.llm.tokens import Vocabulary
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
 SMALL = {"max_length": 64, "n_buckets": 4, "batch_tokens": 256}
@@ -33,12 +36,42 @@ def test_no_other_boundaries_pad_less(seed):
     assert padded_size(histogram, found) == min(padded_size(histogram, (*c, longest)) for c in choices)
 
 
-def test_encoding_in_portions_changes_no_token(vocabulary):
+def test_long_texts_have_the_tokens_of_the_published_encoder(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
     whole = tiktoken.Encoding("whole", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    text = prose(0, 30_000).replace("a ", "a  \n ").replace("e ", "é's <|endoftext|> ")
-    assert vocabulary.encoder()(text).tolist() == whole.encode_ordinary(text)
-    assert len(vocabulary.encoder()(" " * 1_100_000))
+    gap, encode = " \n\u3000" * 30_000, vocabulary.encoder()
+    texts = [prose(0, 30_000).replace("a ", "a  \n ").replace("e ", "é's <|endoftext|> ")]
+    texts += ["international\n" * 3000, "没有空格的长文本" * 9000, f"{gap}a{gap} b{gap}\x1c{gap}", ""]
+    for text in texts:
+        assert encode(text).tolist() == whole.encode_ordinary(text)
+    for text in (" " * 1_100_000, "x" * 1_100_000):
+        assert b"".join(vocabulary.pieces[token] for token in encode(text)).decode() == text
+
+
+def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Vocabulary.load()
+
+
+def test_of_equally_good_boundaries_the_shorter_is_taken():
+    assert optimal_boundaries({1: 1, 2: 1, 3: 1}, 2) == [1, 3]
+
+
+def test_buckets_are_filled_in_the_order_of_a_mix(corpus, vocabulary):
+    placed = corpus.selectExpr("*", "1 - (doc_id + 0.5) / 300 as position")
+    sequences = pack_documents(placed, vocabulary, order="position", **SMALL).sequences
+    rows = [(row.bucket, -row.doc_id) for row in sequences.orderBy("batch_id", "slot").collect()]
+    assert rows == sorted(rows)
+
+
+def test_the_stored_documents_come_back_from_their_sequences(spark, data_dir, vocabulary):
+    texts = defaultdict(bytes)
+    for row in queries.packed_sequences(spark, data_dir).orderBy("doc_id", "token_start").collect():
+        ids = np.frombuffer(row.tokens, vocabulary.id_type)
+        texts[row.doc_id] += b"".join(vocabulary.pieces[n] for n in ids if n != vocabulary.end_of_text)
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    assert texts == {doc.doc_id: doc.text.encode() for doc in docs}
 
 
 def test_batches_are_full_and_hold_every_token_once(corpus, vocabulary, no_broadcast):
