@@ -7,8 +7,7 @@ probabilities are learned by expectation-maximisation, as in Kudo, "Subword regu
 
 Texts are put in lower case and parted at white space, and a word is read with a space before
 it. No piece spans two words, so a text's probability is the product of its words'. Training and
-scoring therefore work on each distinct word once. A run of more than WORD_BYTES without white
-space is read as several words, so that even such a text takes bounded memory and linear time.
+scoring therefore work on each distinct word once, however long it is.
 """
 
 from collections.abc import Iterator
@@ -20,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.batches import byte_lengths, flat_bytes, ranges, runs
+from ledgergate.llm.batches import byte_lengths, runs
 from ledgergate.llm.columns import valid_text, with_fields
-from ledgergate.llm.lattice import Lattice, PieceTrie
+from ledgergate.llm.lattice import PieceTrie, Words
 from ledgergate.llm.tokens import Vocabulary
 from ledgergate.sources.scratch import ScratchTable
 
@@ -30,9 +29,6 @@ UNDETERMINED = "und"
 # Bounds the model, which every task receives: 256 languages and 50,000 pieces take 51 MB.
 MAX_LANGUAGES = 256
 TEXT_BYTES_AT_ONCE = 2**24
-WORD_BYTES = 1024
-LATTICE_BYTES = 2**18
-LANGUAGES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -114,12 +110,7 @@ def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     split = _split(texts)
     encoded = split.flatten().dictionary_encode()
     words, word_index = encoded.dictionary, encoded.indices.to_numpy()
-    by_word = np.zeros((len(model.languages), len(words)), np.float32)
-    for owners, lattice in _lattices(model.trie, words):
-        covered, firsts = np.unique(owners, return_index=True)
-        for group in runs(np.ones(len(model.languages)), LANGUAGES_AT_ONCE):
-            found = lattice.log_likelihoods(model.log_probs[:, group].copy())
-            by_word[group, covered] += np.add.reduceat(found, firsts).T
+    by_word = _spaced(model.trie, words).log_likelihoods(model.log_probs).T.copy()
     # Splitting leaves an empty word at white space on either end, and one for an empty text.
     by_word[:, byte_lengths(words) == 0] = 0
     starts = split.offsets.to_numpy()[:-1]
@@ -130,17 +121,9 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.utf8_lower(texts))
 
 
-def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size, and for each of their words the index of the one it is from."""
+def _spaced(trie: PieceTrie, words: pa.Array) -> Words:
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(space, words, nothing))
-    n_cuts = -(-np.diff(offsets) // WORD_BYTES)
-    owners = np.repeat(np.arange(len(words)), n_cuts)
-    cuts = np.append(offsets[owners] + WORD_BYTES * ranges(0, n_cuts), len(data))
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    cut_words = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers)
-    for some in runs(np.diff(cuts), LATTICE_BYTES):
-        yield owners[some], Lattice(trie, cut_words[some])
+    return Words(trie, pc.binary_join_element_wise(space, words, nothing))
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -167,9 +150,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         for batch in batches:
             for language, own in _by_language(batch):
                 column, weights = column_of[language], own["count"].to_numpy()
-                log_probs = model.log_probs[:, column].copy()
-                for owners, lattice in _lattices(model.trie, own["word"]):
-                    totals[:, column] += lattice.expected_counts(log_probs, weights[owners])
+                log_probs, spaced = model.log_probs[:, column].copy(), _spaced(model.trie, own["word"])
+                totals[:, column] += spaced.expected_counts(log_probs, weights)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals.ravel()[cells]})
 

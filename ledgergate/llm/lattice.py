@@ -5,13 +5,17 @@ segmentation is a path from the first node to the last. Many words share one lat
 step of the forward algorithm is one numpy operation for all of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from ledgergate.llm.batches import flat_bytes, offsets_of
+from ledgergate.llm.batches import byte_lengths, flat_bytes, offsets_of, runs
+
+# How much is worked on at a time. None of these changes a result.
+LATTICE_BYTES, STRETCH_BYTES, MODELS_AT_ONCE = 2**18, 512, 8
+NO_PIECE = -1
 
 
 class PieceTrie:
@@ -23,7 +27,7 @@ class PieceTrie:
         prefixes = {piece[:size] for piece in pieces for size in range(1, len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(ordered)}
-        self.n_pieces = len(pieces)
+        self.n_pieces, self.longest = len(pieces), max(map(len, pieces))
         # Node b is the byte b, and node 256 + i is reached by `branches[i]`: parent * 256 + byte.
         self.branches = np.array(
             [*(node_of[p[:-1]] * 256 + p[-1] for p in ordered[256:]), np.iinfo(np.int32).max],
@@ -39,6 +43,19 @@ class PieceTrie:
         exists = self.branches[branch] == wanted
         return exists, branch[exists] + 256
 
+    def pieces_in(self, data: np.ndarray, at: np.ndarray, word_end: np.ndarray) -> list[np.ndarray]:
+        """The start, size and id of each piece that begins `at` a byte and ends by its word's end."""
+        found, node = [], data[at].astype(np.int32)
+        for size in count(1):
+            piece = self.piece_at[node]
+            whole = piece >= 0
+            found.append((at[whole], np.full(whole.sum(), size, np.int32), piece[whole]))
+            room = at + size < word_end[at]
+            exists, node = self.step(node[room], data[at[room] + size])
+            at = at[room][exists]
+            if not len(at):
+                return list(map(np.concatenate, zip(*found)))
+
 
 class Lattice:
     """The segmentations of words that are not empty."""
@@ -46,23 +63,11 @@ class Lattice:
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, offsets = flat_bytes(words)
         word_of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
-        word_end = offsets[1:][word_of]
-
-        found = []
-        at, node = np.arange(len(data), dtype=np.int32), data.astype(np.int32)
-        for size in count(1):
-            piece = trie.piece_at[node]
-            whole = piece >= 0
-            found.append((at[whole], np.full(whole.sum(), size, np.int32), piece[whole]))
-            room = at + size < word_end[at]
-            exists, node = trie.step(node[room], data[at[room] + size])
-            at = at[room][exists]
-            if not len(at):
-                break
-        at, sizes, piece = map(np.concatenate, zip(*found))
+        every_byte = np.arange(len(data), dtype=np.int32)
+        at, sizes, piece = trie.pieces_in(data, every_byte, offsets[1:][word_of])
 
         # Edges of one size that end equally far into their words touch no node twice.
-        step = (at + sizes - offsets[word_of[at]]) * size + sizes - 1
+        step = (at + sizes - offsets[word_of[at]]) * sizes.max(initial=1) + sizes - 1
         order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
         at, self._piece = at[order], piece[order]
         self._word = word_of[at]
@@ -97,3 +102,94 @@ class Lattice:
             arriving = total.take(sources[edges], 0) + log_probs.take(self._piece[edges], 0)
             total[targets[edges]] = np.logaddexp(total.take(targets[edges], 0), arriving)
         return total
+
+
+class Words:
+    """Words of any length, with the sums of a `Lattice` over all their segmentations.
+
+    A long word would need a large lattice and a step for each byte, so it is cut. Every
+    segmentation passes a cut by exactly one *bridge*: a piece that spans the cut, or none. Between
+    two bridges lies a stretch that is segmented freely, like a short word. All stretches are summed
+    in shared lattices, and a second forward pass chains them over the bridges, exactly.
+    """
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        self._trie, spacing = trie, max(STRETCH_BYTES, 2 * trie.longest)
+        words = words.cast(pa.large_binary())
+        self._is_short = byte_lengths(words) <= 2 * spacing
+        short, stretches = words.filter(self._is_short), {}
+
+        def links(word: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
+            """From cut to cut: the stretch between each two bridges, and the later ones' pieces."""
+            found = []
+            for (_, ends, _), (starts, _, pieces) in pairwise(_bridges(trie, word, spacing)):
+                texts = [word[end:start] for end in ends for start in starts]
+                numbers = [stretches.setdefault(text, len(short) + len(stretches)) for text in texts]
+                found.append((np.reshape(numbers, (len(ends), len(starts))), pieces))
+            return found
+
+        self._long = {n: links(words[n].as_py()) for n in np.flatnonzero(~self._is_short)}
+        self._parts = pa.concat_arrays([short, pa.array(list(stretches), short.type)])
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        parts = self._part_likelihoods(log_probs)
+        found = np.empty((len(self._is_short), log_probs.shape[1]))
+        found[self._is_short] = parts[: self._is_short.sum()]
+        for word, links in self._long.items():
+            found[word] = _chained([_step(link, parts, log_probs) for link in links])[-1]
+        return found
+
+    def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        counts, uses = np.zeros(len(log_probs)), np.zeros(len(self._parts))
+        n_short, model = self._is_short.sum(), log_probs[:, None]
+        uses[:n_short] = word_counts[self._is_short]
+        parts = self._part_likelihoods(model, first=n_short)
+        for word, links in self._long.items():
+            steps = [_step(link, parts, model) for link in links]
+            before = _chained(steps)
+            after = _chained([step.swapaxes(0, 1) for step in reversed(steps)])[::-1]
+            for (stretches, pieces), step, earlier, later in zip(links, steps, before, after[1:]):
+                shares = word_counts[word] * np.exp(earlier[:, None] + step + later - before[-1])
+                np.add.at(uses, stretches, shares[..., 0])
+                np.add.at(counts, pieces, shares.sum(axis=(0, 2)) * (pieces != NO_PIECE))
+        for some, lattice in self._lattices():
+            counts += lattice.expected_counts(log_probs, uses[some])
+        return counts
+
+    def _part_likelihoods(self, log_probs: np.ndarray, first: int = 0) -> np.ndarray:
+        found = np.zeros((len(self._parts), log_probs.shape[1]))
+        for some, lattice in self._lattices(first):
+            for models in runs(np.ones(log_probs.shape[1]), MODELS_AT_ONCE):
+                found[first:][some, models] = lattice.log_likelihoods(log_probs[:, models].copy())
+        return found
+
+    def _lattices(self, first: int = 0) -> Iterator[tuple[slice, Lattice]]:
+        parts = self._parts[first:]
+        for some in runs(byte_lengths(parts), LATTICE_BYTES):
+            yield some, Lattice(self._trie, parts[some])
+
+
+def _bridges(trie: PieceTrie, word: bytes, spacing: int) -> list[np.ndarray]:
+    """Rows of starts, ends and pieces for each cut, of which the word's two ends are two."""
+    inner = np.arange(spacing, len(word) - trie.longest, spacing)
+    near = (inner[:, None] - np.arange(1, trie.longest)).ravel()
+    word_end = np.broadcast_to(len(word), len(word))
+    at, sizes, pieces = trie.pieces_in(np.frombuffer(word, np.uint8), near, word_end)
+    cuts, next_cut = np.array([0, *inner, len(word)]), at // spacing + 1
+    spanning = np.stack([next_cut, at, at + sizes, pieces])[:, at + sizes > cuts[next_cut]]
+    both = np.hstack([(np.arange(len(cuts)), cuts, cuts, np.full(len(cuts), NO_PIECE)), spanning])
+    return np.hsplit(both[1:, np.argsort(both[0])], np.cumsum(np.bincount(both[0]))[:-1])
+
+
+def _step(link: tuple, parts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+    """The log probability of going on from each bridge to and over each next one, by model."""
+    stretches, pieces = link
+    return parts[stretches] + np.where(pieces[:, None] == NO_PIECE, 0, log_probs[pieces])
+
+
+def _chained(steps: list[np.ndarray]) -> list[np.ndarray]:
+    """The forward algorithm over bridges: the total of all paths up to and over each."""
+    totals = [np.zeros((1, 1))]
+    for step in steps:
+        totals.append(np.logaddexp.reduce(totals[-1][:, None] + step, axis=0))
+    return totals

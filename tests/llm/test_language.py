@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,8 @@ import pytest
 
 from ledgergate.llm import queries
 from ledgergate.llm.language import identify_language, log_likelihoods, train_language_model
-from ledgergate.llm.lattice import Lattice, PieceTrie
+from ledgergate.llm.lattice import Lattice, PieceTrie, Words
+from ledgergate.llm.tokens import Vocabulary
 from tests.llm.corpus import documents, odd_documents, with_clashes
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b"abab", b"bbbb", "é".encode()]
@@ -62,12 +64,52 @@ def test_a_text_scores_as_the_sum_of_its_words(model):
     assert whole == pytest.approx(sum(words)) and not empty.any()
 
 
+def test_cutting_long_words_loses_no_segmentation(probs, monkeypatch):
+    monkeypatch.setattr("ledgergate.llm.lattice.STRETCH_BYTES", 8)
+    draw, trie = random.Random(0), PieceTrie(PIECES)
+    words = pa.array(["b" * 50, *("".join(draw.choices("aabbé", k=size)) for size in range(1, 80))])
+    cut, uncut, counts = Words(trie, words), Lattice(trie, words), np.arange(len(words)) + 1
+    assert cut.log_likelihoods(np.log(probs)) == pytest.approx(uncut.log_likelihoods(np.log(probs)))
+    one_model = np.log(probs[:, 0])
+    assert cut.expected_counts(one_model, counts) == pytest.approx(uncut.expected_counts(one_model, counts))
+
+
 def test_every_byte_of_an_endless_word_counts(model):
-    # With the space before it, each of these fills a whole number of cuts.
-    one, two, many = log_likelihoods(model, pa.array(["x" * (1024 * n - 1) for n in (1, 2, 1000)]))
+    run = "thechildrenare" * 280 + "天气很好" * 100
+    uncut = Lattice(model.trie, pa.array([f" {run}"])).log_likelihoods(model.log_probs)
+    assert log_likelihoods(model, pa.array([run])) == pytest.approx(uncut, rel=1e-9)
+    one, two, many = log_likelihoods(model, pa.array(["x" * 1000 * n for n in (1, 2, 1000)]))
     assert many == pytest.approx(one + 999 * (two - one), rel=1e-4)
 
 
+def test_training_and_prediction_equal_sums_over_listed_segmentations(spark):
+    texts = {"a": "abab aba ab", "b": "bbbbb ba bbbb"}
+
+    def paths(word: str, probs: np.ndarray) -> list[tuple[list[int], float]]:
+        return [(path, probs[path].prod()) for path in segmentations(f" {word}".encode())]
+
+    def trained(text: str) -> np.ndarray:
+        probs = np.full(len(PIECES), 1 / len(PIECES))
+        for _ in range(3):
+            uses = np.zeros(len(PIECES))
+            for weighted in (paths(word, probs) for word in text.split()):
+                for path, weight in weighted:
+                    np.add.at(uses, path, weight / sum(each for _, each in weighted))
+            probs = 0.99 * uses / uses.sum() + 0.01 / len(PIECES)
+        return probs
+
+    joint = [sum(weight for _, weight in paths("abba", trained(text))) for text in texts.values()]
+    docs = documents(spark, [(0, text, language, "web") for language, text in texts.items()])
+    learned = train_language_model(docs, Vocabulary(tuple(PIECES)))
+    row = identify_language(documents(spark, [(1, "abba")]), learned).first()
+    assert (row.lang_pred, row.score) == ("ab"[np.argmax(joint)], pytest.approx(max(joint) / sum(joint), rel=1e-4))
+
+
+def test_too_many_labels_are_refused(spark, vocabulary):
+    with pytest.raises(ValueError, match="more than 256"):
+        train_language_model(documents(spark, [(n, "a", str(n), "web") for n in range(257)]), vocabulary)
+
+
 def test_new_sentences_and_texts_without_letters(spark, model):
     texts = ["THE CHILDREN ARE NICE", "die kinder und das wetter", "дети в саду", "12 + 3 …", "", None]
     rows = identify_language(documents(spark, list(enumerate(texts))), model).collect()
