@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.columns import private
-from ledgergate.llm.ordering import total_before, uniform
-from ledgergate.operators.skew import hot_keys
+from ledgergate.llm.ordering import total_before, uniform, with_copy_numbers
+from ledgergate.operators.skew import hot_keys, join_in_lanes
 from ledgergate.session import shuffle_partitions
-from ledgergate.sources.scratch import materialize
+from ledgergate.sources.scratch import ScratchTable, materialize
 
 Weights = Mapping[int, float]
 STRETCHES_PER_TASK = 4
@@ -47,20 +47,20 @@ def assign_shards(rows: DataFrame, weights: Weights, key: str = "doc_id") -> Dat
     """Add each row's `shard`, and its `slot` there: gapless from 0, in a pseudo-random order.
 
     Only the key and the weights decide the shard; what else a row holds, null or large, does
-    not matter. Rows with equal keys, null included, share a shard and take neighbouring slots
-    in no set order. A shard of any size is numbered by many tasks, so the rows of a key that is
-    too frequent for one are scattered instead, and the slots of that shard can vary between runs.
+    not matter. Rows with equal keys, null included, share a shard. They are scattered over
+    its slots by their content and, among identical rows, by their copy number. So many tasks
+    number a shard even if one key fills it, and every run gives the same slots.
     An empty table stays empty, and input columns named `shard` or `slot` are replaced.
     """
     shard, slot, salt = private("shard"), private("slot"), private("salt")
     key_text = F.col(key).cast("string")
-    parts_filled = hot_keys(rows, [key_text])
+    salted, parts_filled = _salted(rows, salt, key_text)
     stretches_per_weight = (
         STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(weights.values())
     )
     own_weight = F.create_map(*[F.lit(x) for entry in weights.items() for x in entry])[F.col(shard)]
     numbered = total_before(
-        _salted(rows, salt, key_text, list(parts_filled)).withColumn(shard, shard_of(key, weights)),
+        salted.withColumn(shard, shard_of(key, weights)),
         slot,
         amount=F.lit(1),
         group=[shard],
@@ -88,11 +88,17 @@ def moved_rows(rows: DataFrame, old: Weights, new: Weights, key: str = "doc_id")
     return moves.where(F.col("from_shard") != F.col("to_shard"))
 
 
-def _salted(rows: DataFrame, salt: str, key: Column, hot_hashes: list[int]) -> DataFrame:
-    """Add `salt`: unique on the rows of hot keys, which are stored to keep it fixed, else null."""
+def _salted(rows: DataFrame, salt: str, key: Column) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with a `salt` that parts those of one key, else null, and the hot keys."""
+    key_hash, repeats, row, copy = map(private, ("key", "repeats", "row", "copy"))
     plain = rows.withColumn(salt, F.lit(None).cast("long"))
-    if not hot_hashes:
-        return plain
-    hot = F.xxhash64(key).isin(hot_hashes)
-    salted = materialize(rows.where(hot).withColumn(salt, F.monotonically_increasing_id()))
-    return plain.where(~hot).union(salted)
+    keys = rows.groupBy(F.xxhash64(key).alias(key_hash)).agg((F.count("*") > 1).alias(repeats))
+    repeated = ScratchTable(keys.where(F.col(repeats)), keys=F.count("*"))
+    if not repeated.measured["keys"]:
+        return plain, {}
+    hot, keyed = hot_keys(rows, [F.xxhash64(key)]), plain.withColumn(key_hash, F.xxhash64(key))
+    marked = join_in_lanes(keyed, repeated.rows, [key_hash], [key_hash], hot).drop(key_hash)
+    identity = {salt: F.xxhash64(F.to_json(F.struct("*"))), row: F.monotonically_increasing_id()}
+    stored = materialize(marked.where(F.col(repeats)).drop(repeats).withColumns(identity))
+    parted = with_copy_numbers(stored, copy, salt, row).withColumn(salt, F.xxhash64(salt, copy))
+    return marked.where(F.isnull(repeats)).drop(repeats).union(parted.drop(row, copy)), hot

@@ -67,6 +67,12 @@ def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, no_broa
     assert_gapless(rows)
 
 
+def test_the_slots_of_a_hot_key_are_the_same_in_every_run(spark):
+    skewed = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as doc_id", "id % 50 as content")
+    first, second = (set(assign_shards(rows, WEIGHTS).collect()) for rows in (skewed, skewed.repartition(7)))
+    assert first == second and len(first) == 3000
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     docs = with_clashes(documents(spark, odd_documents()), "shard", "slot")
     rows = write_shards(docs, str(tmp_path / "shards"), equal_weights(3)).collect()
