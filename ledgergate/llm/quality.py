@@ -22,6 +22,9 @@ WINDOW = 3
 # Sentence marks of Latin, CJK, Arabic and Indic scripts; quotes and brackets may follow them.
 SENTENCE_END = r"""[.!?…:][)\]"'»”’]*+(?!\S)|[。！？؟।]"""
 MENU_SEPARATOR = r"(?<=\s)[|»›>·•](?!\S)"
+LINK = r"(?:https?://|www\.)\S++"
+COPYRIGHT = r"(?:©|\(c\)|copyright) ?(?:19|20)\d\d"
+DECORATION = r"[^\p{L}\p{N}]*+"
 # Labels of links, which fail only as a whole line.
 NAVIGATION_LABELS = (
     "back to top", "click here", "contact us", "home", "log in", "main menu", "next page",
@@ -45,6 +48,7 @@ class QualityRules:
     max_sentence_words: int = 200
     max_symbols_per_word: float = 0.5
     max_separators_per_word: float = 0.15
+    max_link_share: float = 0.5
     max_notice_chars: int = 200
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
@@ -61,8 +65,8 @@ def clean_documents(
 
     A line fails under the first of these rules that it breaks. Blank lines always stay.
 
-    - navigation: it is a link label, or is full of menu separators;
-    - boilerplate: it is a short notice with a stock phrase, or repeats an earlier line;
+    - navigation: it is a link label, is full of menu separators, or is mostly web addresses;
+    - boilerplate: it is a short notice with a stock phrase or a copyright, or repeats an earlier line;
     - punctuation: it has too few sentence marks for its words, or too many symbols or `!!`.
 
     `clean_text` holds the other lines, `removed_lines` counts the failures by rule, and
@@ -159,20 +163,25 @@ def _broken_rule(line: Column, repeat: Column, rules: QualityRules) -> Column:
     def occurrences(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
-    def short_and_like(pattern: str, phrases: tuple[str, ...]) -> Column:
-        choice = "|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)"
-        return (F.length(line) <= rules.max_notice_chars) & line.rlike(pattern.format(choice))
+    def short_and_like(pattern: str) -> Column:
+        return (F.length(line) <= rules.max_notice_chars) & line.rlike(f"(?iu){pattern}")
+
+    def any_of(phrases: tuple[str, ...]) -> str:
+        return "|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)"
 
     def by_words(n_words: Column) -> Column:
         menu = occurrences(MENU_SEPARATOR) > F.greatest(
             F.lit(1.0), rules.max_separators_per_word * n_words
         )
-        label = short_and_like(r"(?iu)^\W*(?:{})\W*$", rules.navigation_labels)
-        notice = short_and_like("(?iu){}", rules.boilerplate_phrases)
+        label = short_and_like(rf"\A{DECORATION}(?:{any_of(rules.navigation_labels)}){DECORATION}\z")
+        linked = F.length(line) - F.length(F.regexp_replace(line, LINK, ""))
+        has_link = line.contains("://") | line.contains("www.")
+        links = has_link & (linked > rules.max_link_share * F.length(line))
+        notice = short_and_like(f"{any_of(rules.boilerplate_phrases)}|{COPYRIGHT}")
         run_on = occurrences(SENTENCE_END) * rules.max_sentence_words < n_words
         noisy = occurrences(f"{SYMBOL}|!!") > rules.max_symbols_per_word * n_words
         return (
-            F.when(menu | label, "navigation")
+            F.when(menu | label | links, "navigation")
             .when(repeat | notice, "boilerplate")
             .when(run_on | noisy, "punctuation")
         )

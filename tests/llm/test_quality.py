@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from ledgergate.llm import queries
-from ledgergate.llm.quality import QualityRules, clean_documents
+from ledgergate.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_LABELS, QualityRules, clean_documents
 from tests.llm.corpus import documents, odd_documents, plan_of, prose, with_clashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -25,6 +25,27 @@ def counted_by_hand(text: str | None) -> tuple:
     )
 
 
+def cleaned_by_hand(text: str) -> tuple[str, bool]:
+    def fails(line: str, earlier: list[str]) -> bool:
+        words, folded = line.split(), line.lower()
+        bare = folded.strip("".join(c for c in folded if not c.isalnum()))
+        is_notice = any(phrase in folded for phrase in BOILERPLATE_PHRASES) or "© 2026" in line
+        marks = sum(word.rstrip(")»").endswith((".", "!", "?")) for word in words) + line.count("。")
+        return bool(words) and (
+            sum(word in "|»" for word in words[1:]) > max(1, 0.15 * len(words))
+            or len(line) <= 200 and (bare in NAVIGATION_LABELS or is_notice)
+            or sum(len(word) for word in words if word.startswith("http://")) > len(line) / 2
+            or line in earlier
+            or 200 * marks < len(words)
+            or sum(map(line.count, [*"#*$%&|<>", "!!"])) > len(words) / 2
+        )
+
+    lines = text.split("\n")
+    staying = [line for number, line in enumerate(lines) if not fails(line, lines[:number])]
+    enough = 2 * sum(map(len, staying)) >= sum(map(len, lines))
+    return "\n".join(staying), enough and not counted_by_hand(text)[-1]
+
+
 def judged(spark, *texts: str, rules: QualityRules = QualityRules()) -> list:
     docs = documents(spark, list(enumerate(texts)))
     return clean_documents(docs, rules).orderBy("doc_id").collect()
@@ -40,14 +61,29 @@ def test_measures_equal_a_count_by_hand(spark):
         assert tuple(row[name] for name in MEASURES) == counted_by_hand(row.text)
 
 
+def test_cleaned_texts_and_verdicts_equal_those_by_hand(spark):
+    draw = random.Random(1)
+    odd = ["Home", "Главная", "首页。", "|", "»", "read more", "Privacy Policy", "© 2026", "$$", "so!!", "(end.)"]
+    odd += ["http://example.org/a/b/c", "end."]
+
+    def line() -> str:
+        words = prose(draw.randrange(60), draw.choice([0, 0, 2, 25, 40]), 50).rstrip(".").split()
+        return " ".join(words + draw.choices(odd, k=draw.randrange(5)))
+
+    rows = judged(spark, *("\n".join(line() for _ in range(draw.randrange(12))) for _ in range(300)))
+    assert [(row.clean_text, row.kept) for row in rows] == [cleaned_by_hand(row.text) for row in rows]
+    assert 30 < sum(row.kept for row in rows) < 270
+
+
 def test_each_line_rule_removes_its_lines_and_no_others(spark):
     body = prose(0, 200).split("\n")
     failing = {
-        "navigation": ["Home | News | Sport | Weather", "« Read more »"],
-        "boilerplate": ["© 2026 Example. All Rights Reserved.", body[0]],
+        "navigation": ["Home | News | Sport | Weather", "« Read more »", "See https://example.org/a/long/path."],
+        "boilerplate": ["© 2026 Example. All Rights Reserved.", "© 2026 Пример.", body[0]],
         "punctuation": ["a heading without a mark", "buy$$$ now### please.", "WOW!! SO!! CHEAP!!"],
     }
     passing = ["", "  ", 'She said: "It costs $5."', "A sentence. And a trailing tag", "完成了。"]
+    passing += ["按下Home键即可返回手机的主屏幕。", "Нажмите Home, чтобы вернуться.", "It is all told at www.a.org."]
     lines = [*body[:5], *(line for own in failing.values() for line in own), *passing, "", *body[5:]]
     [row] = judged(spark, "\n".join(lines))
     assert row.clean_text == "\n".join([*body[:5], *passing, "", *body[5:]])
