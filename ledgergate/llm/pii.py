@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from ipaddress import IPv6Address
+from itertools import batched
 from string import ascii_lowercase, digits, hexdigits
 from unicodedata import category
 
@@ -40,8 +41,12 @@ OCTETS = [list(map(str, span)) for span in (range(10), range(10, 100), range(100
 
 # Every format holds one of these characters, so other lines need no closer look.
 TRIGGER = re.compile("[0-9@]")
-NUMBER_START, NUMBER_END = r"(?<![\w+])(?<![0-9][.-])", r"(?!\w|[.-][0-9])"
-MONTH = "|".join(MONTHS)
+# Only ASCII letters and digits make a number part of a word: many scripts put no space before it.
+NUMBER_START, NUMBER_END = r"(?<![A-Za-z0-9+])(?<![0-9][.-])", r"(?![A-Za-z0-9]|[.-][0-9])"
+SHORT_MONTHS = tuple(name[:3] for name in MONTHS)
+MONTH = "|".join(MONTHS + SHORT_MONTHS)
+# A longer value is permuted in stretches of this many characters, which keeps the work linear.
+SYMBOLS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -58,18 +63,21 @@ class Cipher:
         """Permute the characters that have an alphabet; separators and upper case stay put."""
         folded = [c.lower() if c.isascii() else c for c in text]
         places = [place for place, c in enumerate(folded) if alphabet_of(c)]
-        old = [folded[place] for place in places]
-        for place, new in zip(places, self.symbols(purpose, old, list(map(alphabet_of, old)))):
-            folded[place] = new.upper() if "A" <= text[place] <= "Z" else new
+        for number, some in enumerate(batched(places, SYMBOLS_AT_ONCE)):
+            old, tweak = [folded[place] for place in some], f"{purpose} {number or ''}".strip()
+            for place, new in zip(some, self.symbols(tweak, old, list(map(alphabet_of, old)))):
+                folded[place] = new.upper() if "A" <= text[place] <= "Z" else new
         return "".join(folded)
 
     def digits(self, purpose: str, text: str) -> str:
         return self.characters(purpose, text, lambda c: digits if c in digits else "")
 
 
-def _email(match: re.Match, cipher: Cipher) -> str:
+def _email(match: re.Match, cipher: Cipher) -> str | None:
     """The domain is permuted on its own, so that addresses of one domain still share one."""
     local, domain, top_level = match.groups()
+    if not domain:
+        return None
     new_local = cipher.characters("mailbox", local, _own_alphabet)
     return f"{new_local}@{cipher.characters('domain', domain, _own_alphabet)}.{top_level}"
 
@@ -145,9 +153,13 @@ def _ipv6(match: re.Match, cipher: Cipher) -> str | None:
 
 
 def _date(match: re.Match, cipher: Cipher) -> str | None:
-    """The day is permuted, not its digits, so a date has one pseudonym in all its spellings."""
-    named = match["month"] in MONTHS
-    month = MONTHS.index(match["month"]) + 1 if named else int(match["month"])
+    """The day is permuted, not its digits, so a date has one pseudonym in all its spellings.
+
+    Days up to the twelfth stay among themselves. So a date that can only be read day first stays
+    one, and the two readings of slashes never give the same text.
+    """
+    names = next((names for names in (MONTHS, SHORT_MONTHS) if match["month"] in names), None)
+    month = names.index(match["month"]) + 1 if names else int(match["month"])
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
@@ -155,11 +167,13 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
     days = Feistel(cipher.key, "date", (LAST_DAY - FIRST_DAY).days + 1)
-    new = FIRST_DAY + timedelta(days.successor((day - FIRST_DAY).days, cipher.step))
-    padded = not named and len(match["month"]) == len(match["day"]) == 2
+    new = day
+    while new == day or (new.day > len(MONTHS)) != (day.day > len(MONTHS)):
+        new = FIRST_DAY + timedelta(days.successor((new - FIRST_DAY).days, cipher.step))
+    padded = not names and len(match["month"]) == len(match["day"]) == 2
     fields = {
         "year": str(new.year),
-        "month": MONTHS[new.month - 1] if named else str(new.month).zfill(2 * padded),
+        "month": names[new.month - 1] if names else str(new.month).zfill(2 * padded),
         "day": str(new.day).zfill(2 * padded),
     }
     spelled = match[0]
@@ -176,28 +190,27 @@ def _number(pattern: str) -> re.Pattern:
 YEAR, MONTH_NUMBER, DAY = "(?P<year>[0-9]{4})", "(?P<month>[0-9]{1,2})", "(?P<day>[0-9]{1,2})"
 # Kind, pattern and replacement, which is None for an invalid value. Earlier formats win overlaps.
 FORMATS = (
-    (
-        "email",
-        re.compile(r"(\w[\w.%+-]{0,63})@((?:[\w-]{1,63}\.){0,8}[\w-]{1,63})\.([^\W\d_]{2,63})"),
-        _email,
-    ),
+    # A run without a domain is matched too, and left alone, so that it is read only once.
+    ("email", re.compile(r"(\w[\w.%+'’-]*+)(?:@([\w.-]+)\.([^\W\d_]{2,}))?"), _email),
     ("iban", _number("([A-Z]{2})([0-9]{2})([A-Z0-9]{11,30})"), _iban),
     ("iban", _number("([A-Z]{2})([0-9]{2})((?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"), _iban),
     ("phone", _number(r"(\+[0-9]{1,3}[ .-]?|)(\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})"), _phone),
-    ("phone", _number(r"(\+[0-9]{1,3}[ .-]|)([0-9]{3}[.-][0-9]{3}[.-][0-9]{4})"), _phone),
+    ("phone", _number(r"(\+[0-9]{1,3}[ .-]|)([0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})"), _phone),
     ("card", _number("[0-9]{13,19}"), _card),
     ("card", _number("(?:[0-9]{4}[ -]){3}[0-9]{4}"), _card),
     ("card", _number("[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
     ("account", _number("[0-9]{16}"), _account),
+    ("account", _number("(?:[0-9]{4}[ -]){3}[0-9]{4}"), _account),
     ("ssn", _number("([0-9]{3})-([0-9]{2})-([0-9]{4})"), _ssn),
     ("ip", _number(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"), _ipv4),
     ("ip", _number("(?<!:)[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?!:)"), _ipv6),
     ("date", re.compile(f"{NUMBER_START}{YEAR}-{MONTH_NUMBER}-{DAY}(?![0-9])"), _date),
+    ("date", _number(f"{YEAR}(?P<mark>[/.]){MONTH_NUMBER}(?P=mark){DAY}"), _date),
     ("date", _number(rf"{DAY}\.{MONTH_NUMBER}\.{YEAR}"), _date),
     ("date", _number(f"{MONTH_NUMBER}/{DAY}/{YEAR}"), _date),
     ("date", _number(f"{DAY}/{MONTH_NUMBER}/{YEAR}"), _date),
-    ("date", _number(f"(?P<month>{MONTH}) {DAY},? {YEAR}"), _date),
-    ("date", _number(f"{DAY} (?P<month>{MONTH}) {YEAR}"), _date),
+    ("date", _number(rf"(?P<month>{MONTH})\.? {DAY},? {YEAR}"), _date),
+    ("date", _number(rf"{DAY} (?P<month>{MONTH})\.? {YEAR}"), _date),
     ("phone", _number(r"(\+(?:[17]|[0-9]{2,3}?))((?:[ .-]?\(?[0-9]{1,4}\)?){1,5}[0-9])"), _phone),
 )
 KINDS = frozenset(kind for kind, _, _ in FORMATS)
@@ -226,8 +239,8 @@ def restore(
 ) -> DataFrame:
     """Undo `pseudonymise`, given the same key and kinds.
 
-    A date with slashes can come back wrong if it was meant day first, and the day and month of
-    a date may gain a leading zero. Every other value comes back exactly.
+    A date comes back as the same day, but may gain a leading zero or have its month written out.
+    Every other value comes back exactly.
     """
     return _rewritten(docs, Cipher(key, -1), kinds, text).drop("pii_spans")
 

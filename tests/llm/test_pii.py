@@ -1,7 +1,7 @@
 """All names, addresses, numbers and keys here are made up for the tests."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -20,6 +20,11 @@ VALUES = {
     "+1 (017) 555-7713": "phone",
     "(212) 555-0142": "phone",
     "212.555.0142": "phone",
+    "o'brien@example.org": "email",
+    "212 555 0142": "phone",
+    "4111 1111 1111 1112": "account",
+    "1990/03/05": "date",
+    "25/03/1990": "date",
     "+44 20 7946 0958": "phone",
     "+4930901820": "phone",
     "4111111111111111": "card",
@@ -65,6 +70,37 @@ def test_a_value_becomes_another_valid_one_and_comes_back(value, kind):
     assert hidden(pseudonym, step=-1) == value
 
 
+@pytest.mark.parametrize("text", ["卡号{}。", "电话{}", "card_{}_old", "Тел.{}"])
+@pytest.mark.parametrize("value", ["4111111111111111", "212-555-0142", "Jan 5, 1990"])
+def test_a_value_needs_no_space_around_it(text, value):
+    assert hidden(text.format(value)) == text.format(hidden(value)) != text.format(value)
+
+
+def test_a_very_long_mailbox_is_hidden_whole():
+    address = "john.smith.private." * 5000 + "x@example.org"
+    assert not re.search("smith.private|example", hidden(address))
+    assert hidden(hidden(address), step=-1) == address
+
+
+def test_dates_follow_one_tabulated_permutation_in_every_spelling():
+    days = [pii.FIRST_DAY + timedelta(n) for n in range((pii.LAST_DAY - pii.FIRST_DAY).days + 1)]
+    cipher, table = Feistel(KEY, "date", len(days)), {}
+    keyed_order = [days[n] for n in sorted(range(len(days)), key=cipher.forward)]
+    for is_early in (True, False):
+        ring = [day for day in keyed_order if (day.day <= 12) == is_early]
+        table |= zip(ring, ring[1:] + ring[:1])
+    assert sorted(table.values()) == days
+    for day in days[::47]:
+        day_first = ["%d/%m/%Y"] if day.day > 12 else []
+        spellings = " ; ".join(["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%-d %B %Y", *day_first])
+        assert hidden(day.strftime(spellings)) == table[day].strftime(spellings)
+
+
+def test_no_two_dates_written_day_first_share_a_pseudonym():
+    written = [(date(1970, 1, 1) + timedelta(n)).strftime("%d/%m/%Y") for n in range(20_000)]
+    assert len(set(hidden(" ; ".join(written)).split(" ; "))) == len(written)
+
+
 def test_pseudonyms_pass_independent_validation():
     card = [int(digit) for digit in reversed(hidden("4111111111111111"))]
     assert sum(d if at % 2 == 0 else d * 2 - 9 * (d > 4) for at, d in enumerate(card)) % 10 == 0
