@@ -1,21 +1,29 @@
 """Allow or block URLs by glob rules on their host and path, all matched in one pass."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.columns import valid_text, with_fields
-from ledgergate.llm.wildcards import GlobAutomaton
+from ledgergate.llm.wildcards import first_match
 
 VERDICTS = ("block", "allow")
 HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
 # Parts host from path in the canonical form. Neither can contain it, and no wildcard crosses it.
 BARRIER = "#"
 LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
+# Browsers drop tabs and line breaks from a URL, and read a backslash as a slash.
+AS_BROWSERS_READ = str.maketrans("\\", "/", "\t\n\r")
+# Percent escapes, but for those of `#`, `%`, `/` and `?`, which would change a URL's structure.
+ESCAPES = re.compile(r"(?:%(?!23|25|2F|3F)[0-9A-F]{2})+", re.IGNORECASE)
+PORT = re.compile(r":[0-9]*\Z")
+MATCH = "matched_url string, rule string, rule_priority int, verdict string"
 
 
 @dataclass(frozen=True)
@@ -50,11 +58,36 @@ class UrlRule:
         return f"*.{self.host.translate(LOWER_CASE)}{BARRIER}{path}"
 
 
+def canonical_form(host: str, path: str) -> tuple[str, str]:
+    """The host and path that a request would reach, so that no other spelling evades a rule.
+
+    User name, port, outer dots and upper case leave the host. Escapes are decoded, dot segments
+    and doubled slashes are resolved, and a host without a path gets `/`.
+    """
+    authority, slash, rest = (host + path).translate(AS_BROWSERS_READ).partition("/")
+    host = _decoded(PORT.sub("", authority.rpartition("@")[2])).translate(LOWER_CASE).strip(".")
+    segments, resolved = _decoded(rest).split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del resolved[-1:]
+        elif segment not in ("", "."):
+            resolved.append(segment)
+    folder = [""] if segments[-1] in ("", ".", "..") and (host or slash) else []
+    return host, "/".join(["", *resolved, *folder])
+
+
 def judge_urls(
-    pages: DataFrame, rules: Iterable[UrlRule], default: str = "allow", url: str = "url"
+    pages: DataFrame,
+    rules: Iterable[UrlRule],
+    default: str = "allow",
+    url: str = "url",
+    canonical: bool = True,
 ) -> DataFrame:
     """Add each URL's `host` and `path`, the winning `rule`, its `rule_priority`, and the `verdict`.
 
+    The rules, of which there may be any number, are matched against the `canonical_form`, or else
+    against host and path as they stand. `matched_url` shows what they saw.
+
     The host is what follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case;
     the path is what follows that up to `?` or `#`. Both are empty for a null URL or one without
     `://`. Where no rule fits, `rule` is null and the verdict is `default`.
@@ -66,7 +99,7 @@ def judge_urls(
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
     ranked = sorted(rules, key=lambda rule: rule.precedence)
-    automaton = GlobAutomaton([rule.pattern for rule in ranked], BARRIER)
+    patterns = pa.array([rule.pattern for rule in ranked], pa.string())
     outcomes = pa.StructArray.from_arrays(
         [
             pa.array([None, *(rule.name for rule in ranked)], pa.string()),
@@ -76,11 +109,20 @@ def judge_urls(
         ["rule", "rule_priority", "verdict"],
     )
 
-    @F.arrow_udf("rule string, rule_priority int, verdict string")
-    def outcome(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(canonical) + 1)
+    @F.arrow_udf(MATCH)
+    def outcome(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        written = zip(hosts.to_pylist(), paths.to_pylist())
+        urls = [canonical_form(*parts) if canonical else parts for parts in written]
+        texts = pa.array([f".{host}{BARRIER}{path}" for host, path in urls], pa.string())
+        found = outcomes.take(first_match(patterns, texts, BARRIER) + 1)
+        columns = [pa.array(map("".join, urls), pa.string()), *found.flatten()]
+        return pa.StructArray.from_arrays(columns, ["matched_url", *found.type.names])
 
     host, path = (F.regexp_extract(valid_text(url), HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     parsed = pages.withColumns({"host": host, "path": path})
-    return with_fields(parsed, outcome(F.concat(F.lit("."), "host", F.lit(BARRIER), "path")))
+    return with_fields(parsed, outcome("host", "path"))
+
+
+def _decoded(text: str) -> str:
+    return ESCAPES.sub(lambda escapes: unquote(escapes[0]), text)

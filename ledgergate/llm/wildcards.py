@@ -14,42 +14,47 @@ import pyarrow as pa
 from ledgergate.llm.batches import byte_lengths, flat_bytes, runs
 
 WORD_BITS = 64
-# Bounds the two mask tables, which every task receives, at 32 MiB each.
-MAX_STATES = 2**20
-WORDS_AT_ONCE = 2**18
+# Bounds the two mask tables of an automaton at 2 MiB each. Further patterns get further automata.
+MAX_STATES = 2**16
+WORDS_AT_ONCE = 2**15
 ALL_BYTES = np.arange(256)
 CONTINUATION = (ALL_BYTES & 0xC0) == 0x80
 
 
+def first_match(patterns: pa.Array, texts: pa.Array, barrier: str) -> np.ndarray:
+    """`GlobAutomaton.first_match` for any number of patterns, with one automaton alive at a time."""
+    found = np.full(len(texts), -1)
+    for some in runs(byte_lengths(patterns) + 1, MAX_STATES):
+        unmatched = np.flatnonzero(found < 0)
+        matches = GlobAutomaton(patterns[some].to_pylist(), barrier).first_match(texts.take(unmatched))
+        found[unmatched] = np.where(matches < 0, -1, matches + some.start)
+    return found
+
+
 class GlobAutomaton:
     """`*` matches any run of characters and `?` any one, but neither matches `barrier`."""
 
     def __init__(self, patterns: Sequence[str], barrier: str):
-        encoded = [pattern.encode() for pattern in patterns]
-        n_states = sum(1 + len(pattern.replace(b"*", b"")) for pattern in encoded)
-        if n_states > MAX_STATES:
-            raise ValueError(f"the patterns have {n_states} states; the limit is {MAX_STATES}")
-        n_words = n_states // WORD_BITS + 1
-        self._enter, self._stay = np.zeros((2, 256, n_words), np.uint64)
-        self._start, self._accept = np.zeros((2, n_words), np.uint64)
-        self._pattern_at = np.full(n_words * WORD_BITS, -1)
+        # A space stands in for the start bit of each pattern, which no byte enters.
+        data, offsets = flat_bytes(pa.array([f" {pattern}" for pattern in patterns], pa.string()))
+        is_star, is_one = data == ord("*"), data == ord("?")
+        is_plain, state = ~is_star & ~is_one, np.cumsum(~is_star) - 1
+        is_plain[offsets[:-1]] = False
+        n_words, last = len(data) // WORD_BITS + 1, offsets[1:] - 1
+        word, bit = state // WORD_BITS, np.uint64(1) << (state % WORD_BITS).astype(np.uint64)
 
-        anything, state = ALL_BYTES != ord(barrier), -1
-        for index, pattern in enumerate(encoded):
-            state += 1
-            _set(self._start, ..., state)
-            for byte in pattern:
-                if byte == ord("*"):
-                    _set(self._stay, anything, state)
-                    continue
-                state += 1
-                if byte == ord("?"):
-                    _set(self._enter, anything & ~CONTINUATION, state)
-                    _set(self._stay, CONTINUATION, state)
-                else:
-                    _set(self._enter, byte, state)
-            _set(self._accept, ..., state)
-            self._pattern_at[state] = index
+        def mask(places: np.ndarray) -> np.ndarray:
+            words = np.zeros(n_words, np.uint64)
+            np.bitwise_or.at(words, word[places], bit[places])
+            return words
+
+        anything, continues = (ALL_BYTES != ord(barrier))[:, None], CONTINUATION[:, None]
+        self._start, self._accept = mask(offsets[:-1]), mask(last)
+        self._stay = anything * mask(is_star) | continues * mask(is_one)
+        self._enter = (anything & ~continues) * mask(is_one)
+        np.bitwise_or.at(self._enter, (data[is_plain], word[is_plain]), bit[is_plain])
+        self._pattern_at = np.full(n_words * WORD_BITS, -1)
+        self._pattern_at[state[last]] = np.arange(len(patterns))
 
     def first_match(self, texts: pa.Array) -> np.ndarray:
         """For each text, the index of the first pattern that matches all of it, or -1."""
@@ -78,7 +83,3 @@ class GlobAutomaton:
         bits = accepted[np.arange(len(states)), word]
         trailing_zeros = np.bitwise_count(~bits & (bits - 1)) % WORD_BITS
         return np.where(bits != 0, self._pattern_at[word * WORD_BITS + trailing_zeros], -1)
-
-
-def _set(masks: np.ndarray, rows, state: int) -> None:
-    masks[rows, state // WORD_BITS] |= np.uint64(1 << state % WORD_BITS)
