@@ -26,13 +26,15 @@ BLOCKS_PER_STRETCH = 4096
 class MixTarget:
     """`entropy` is a share of the greatest possible, which equal weights have; 0 asks for none.
 
-    No source is read more than `max_epochs` times; where the two conflict, this limit wins.
+    The mix also closes the share `gap_closed` of what the natural one lacks of that greatest.
+    No source is read more than `max_epochs` times; in a conflict, this limit wins.
     `budget_tokens` is the size of the mix, by default that of the corpus.
     """
 
     entropy: float = 0.95
     max_epochs: float = 4.0
     budget_tokens: int | None = None
+    gap_closed: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,9 @@ def mix_sources(
     its source were. The result depends on the seed, but not on how the input is partitioned.
 
     `documents` has one row per draw: the input's columns, `n_tokens` (with the token that ends
-    a document), `epoch`, `source_weight` and `position`. Sorted by `position`, from 0 to 1, the
-    blocks of all sources interleave, so that every stretch of the stream has the target mix.
+    a document), `epoch`, `source_weight` and `position`. That is the share of its source's budget
+    read at a pseudo-random point of the document, so draws do not tie. Sorted by it, each source
+    keeps its order, and every stretch of the stream has the target mix.
 
     Null is a source like any other. Null and empty texts count as one token, and long ones
     whole. Repeated rows, and rows with equal or null ids, are separate documents, scattered over
@@ -108,22 +111,23 @@ def mix_sources(
     epoch = at["epoch"]
     in_block = Window.partitionBy(key, block, epoch).orderBy(F.xxhash64(identity, epoch))
     read_so_far = F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    middle = private("middle")
-    block_end = F.least(at["start"] + at["block_tokens"], at["budget"])
+    begin = private("begin")
+    within_budget = F.least(F.col(size), at["budget"] - F.col(begin))
+    point = F.col(begin) + within_budget * uniform(F.lit("point"), F.col(identity), epoch)
     drawn = (
         blocked.join(visits, [key, block])
-        .withColumn(middle, at["start"] + read_so_far - F.col(size) / 2)
-        .where(F.col(middle) < at["budget"])
+        .withColumn(begin, at["start"] + read_so_far - F.col(size))
+        .where(F.col(begin) + F.col(size) / 2 < at["budget"])
         .withColumns(
             {
                 "n_tokens": F.col(size),
                 "epoch": epoch,
                 "source_weight": at["weight"],
-                "position": (at["start"] + block_end) / 2 / at["budget"],
+                "position": point / at["budget"],
             }
         )
     )
-    return Mix(exponent, sources.drop("key"), drawn.drop(key, identity, size, block, visit, middle))
+    return Mix(exponent, sources.drop("key"), drawn.drop(key, identity, size, block, visit, begin))
 
 
 def find_exponent(sizes: np.ndarray, counts: np.ndarray, budget: float, target: MixTarget) -> float:
@@ -136,9 +140,14 @@ def find_exponent(sizes: np.ndarray, counts: np.ndarray, budget: float, target:
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (counts @ sizes**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -counts @ (weights(exponent) * np.log(weights(exponent)))
+
+    natural, greatest = entropy(1.0), np.log(counts.sum())
+    wanted = max(target.entropy * greatest, natural + target.gap_closed * (greatest - natural))
+
     def too_narrow(exponent: float) -> bool:
-        entropy = -counts @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy < target.entropy * np.log(counts.sum())
+        return entropy(exponent) < wanted
 
     def within_limit(exponent: float) -> bool:
         return (weights(exponent) * budget / sizes).max() <= target.max_epochs
