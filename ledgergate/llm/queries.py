@@ -28,6 +28,7 @@ from ledgergate.sources.scratch import scratch_folder
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
 PAGE_ID_HEADER = "X-Page-Id"
+MIX_TARGET = mixing.MixTarget(entropy=0.95, gap_closed=0.75)
 
 SITE_PRIORITY = 1
 SITE_RULES = (
@@ -83,16 +84,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the longest site `rule`, or else by a `generic_rule`."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + GENERIC_RULES)
-    by_site = F.col("rule_priority") == SITE_PRIORITY
-    return judged.select(
-        "page_id",
-        "host",
-        "path",
-        F.when(by_site, F.col("rule")).alias("rule"),
-        "verdict",
-        F.when(~by_site, F.col("rule")).alias("generic_rule"),
+    """Whether each page is allowed: by the longest site `rule` that fits its URL as written.
+
+    Where there is none, the `canonical_rule` decides: the site or generic rule that fits the URL's
+    canonical form.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    canonical = judge_urls(pages, SITE_RULES + GENERIC_RULES).withColumnsRenamed(
+        {"rule": "canonical_rule", "verdict": "canonical_verdict"}
+    )
+    is_open = F.col("rule").isNull()
+    return judge_urls(canonical, SITE_RULES, canonical=False).select(
+        *("page_id", "host", "path", "rule"),
+        F.when(is_open, F.col("canonical_verdict")).otherwise(F.col("verdict")).alias("verdict"),
+        F.when(is_open, F.col("canonical_rule")).alias("canonical_rule"),
     )
 
 
@@ -134,8 +139,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mix as large as the corpus, with its sources evened out to 95 percent of full entropy."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"), Vocabulary.load()).documents
+    """A mix as large as the corpus, with its sources evened out as MIX_TARGET asks."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, Vocabulary.load(), MIX_TARGET).documents
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

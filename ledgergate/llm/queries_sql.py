@@ -17,35 +17,48 @@ FROM scored
 QUALIFY rank <= 20
 """
 
-URL_VERDICTS = r"""
+
+def _site_rule(host: str, path: str) -> str:
+    return f"""CASE
+        WHEN '.' || {host} LIKE '%.www.example.com' AND {path} LIKE '/en/%' THEN 'www.example.com/en/'
+        WHEN '.' || {host} LIKE '%.example.com' AND {path} LIKE '/en/%' THEN 'example.com/en/'
+        WHEN '.' || {host} LIKE '%.net' AND {path} LIKE '/es/%' THEN 'net/es/'
+        WHEN '.' || {host} LIKE '%.net' AND {path} LIKE '/fr/%' THEN 'net/fr/'
+        WHEN '.' || {host} LIKE '%.com' AND {path} LIKE '/%' THEN 'com/'
+    END"""
+
+
+URL_VERDICTS = rf"""
 WITH parsed AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
-), matched AS (
+), canonical AS (
     SELECT *,
-        CASE
-            WHEN '.' || host LIKE '%.www.example.com' AND path LIKE '/en/%' THEN 'www.example.com/en/'
-            WHEN '.' || host LIKE '%.example.com' AND path LIKE '/en/%' THEN 'example.com/en/'
-            WHEN '.' || host LIKE '%.net' AND path LIKE '/es/%' THEN 'net/es/'
-            WHEN '.' || host LIKE '%.net' AND path LIKE '/fr/%' THEN 'net/fr/'
-            WHEN '.' || host LIKE '%.com' AND path LIKE '/%' THEN 'com/'
-        END AS rule,
-        CASE
-            WHEN rule IS NOT NULL THEN NULL
-            WHEN host LIKE '%casino%' THEN '*casino*'
-            WHEN regexp_matches(path, '\.(apk|exe|iso|zip)$') THEN '**' || right(path, 4) || '$'
-            WHEN '.' || host LIKE '%.adult-%' THEN 'adult-*'
-            WHEN host LIKE '%porn%' THEN '*porn*'
-            WHEN '.' || host LIKE '%.spam-%' THEN 'spam-*'
-        END AS generic_rule
+        trim(lower(url_decode(regexp_replace(host, '^.*@|:\d*$', '', 'g'))), '.') AS true_host,
+        list_reduce(
+            string_split(url_decode(path), '/'),
+            lambda done, next: CASE WHEN next = '..' THEN regexp_replace(done, '[^/]+/?$', '')
+                ELSE rtrim(done, '/') || '/' || CASE WHEN next = '.' THEN '' ELSE next END END,
+            ''
+        ) AS true_path
     FROM parsed
+), matched AS (
+    SELECT *, {_site_rule("host", "path")} AS rule,
+        CASE WHEN rule IS NULL THEN coalesce({_site_rule("true_host", "true_path")}, CASE
+            WHEN true_host LIKE '%casino%' THEN '*casino*'
+            WHEN regexp_matches(true_path, '\.(apk|exe|iso|zip)$') THEN '**' || right(true_path, 4) || '$'
+            WHEN '.' || true_host LIKE '%.adult-%' THEN 'adult-*'
+            WHEN true_host LIKE '%porn%' THEN '*porn*'
+            WHEN '.' || true_host LIKE '%.spam-%' THEN 'spam-*'
+        END) END AS canonical_rule
+    FROM canonical
 )
 SELECT page_id, host, path, rule,
-    CASE WHEN coalesce(rule, generic_rule, 'com/') IN ('com/', 'www.example.com/en/')
+    CASE WHEN coalesce(rule, canonical_rule, 'com/') IN ('com/', 'www.example.com/en/')
         THEN 'allow' ELSE 'block' END AS verdict,
-    generic_rule
+    canonical_rule
 FROM matched
 """

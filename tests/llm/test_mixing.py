@@ -1,8 +1,12 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
+from ledgergate.llm import queries
 from ledgergate.llm.mixing import MixTarget, find_exponent, mix_sources
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
@@ -14,6 +18,45 @@ def weights_at(exponent: float) -> np.ndarray:
     return powers / powers.sum()
 
 
+def hashed(*values: str | np.integer) -> np.int64:
+    """Spark's `xxhash64`, in which each value's hash seeds that of the next."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value if isinstance(value, str) else value.tobytes(), state)
+    return np.uint64(state).view(np.int64)
+
+
+def uniform(*values: str | np.integer) -> float:
+    return ((int(hashed(*values)) % 2**64 >> 12) + 0.5) / 2**52
+
+
+def mixed_by_hand(docs: list, encode, target: MixTarget, block_tokens: int = 2**18) -> tuple[float, list]:
+    """The exponent, and the id, epoch and position of each draw, one document after the other."""
+    seed, sources = np.int32(0), defaultdict(list)
+    for doc in docs:
+        identity = hashed(hashed(seed, doc.source, np.int64(doc.doc_id), doc.text), np.int64(0))
+        sources[f"={doc.source}"].append((identity, doc.doc_id, len(encode(doc.text)) + 1))
+    tokens = np.array([sum(size for *_, size in own) for own in sources.values()], float)
+    exponent = find_exponent(*np.unique(tokens, return_counts=True), tokens.sum(), target)
+    budgets = np.round(tokens**exponent / (tokens**exponent).sum() * tokens.sum())
+
+    def endless(key: str, n_blocks: int):
+        for epoch in map(np.int32, count()):
+            places = [(uniform(seed, key, epoch, doc[0] % n_blocks), hashed(doc[0], epoch)) for doc in sources[key]]
+            yield from ((epoch, *doc) for _, doc in sorted(zip(places, sources[key])))
+
+    draws = []
+    for key, total, budget in zip(sources, tokens, budgets):
+        read = 0
+        for epoch, identity, doc_id, size in endless(key, ceil(total / block_tokens)):
+            if read + size / 2 >= budget:
+                break
+            point = read + min(size, budget - read) * uniform("point", identity, epoch)
+            draws.append((doc_id, epoch, point / budget))
+            read += size
+    return exponent, sorted(draws)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     sources = ["big"] * 400 + ["middle"] * 80 + ["small"] * 20
@@ -53,6 +96,22 @@ def test_sources_fill_their_budgets_epoch_by_epoch(corpus, vocabulary, no_broadc
     assert sorted(by_epoch[0]) == sorted(by_epoch[1]) and by_epoch[0] != by_epoch[1]
 
 
+def test_the_stored_documents_are_mixed_as_by_hand(spark, data_dir, vocabulary):
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    exponent, expected = mixed_by_hand(docs, vocabulary.encoder(), queries.MIX_TARGET)
+    drawn = queries.mixed_documents(spark, data_dir).select("doc_id", "epoch", "position").collect()
+    assert np.array(sorted(drawn)) == pytest.approx(np.array(expected))
+    draws = Counter(row.doc_id for row in drawn)
+    assert 0 < exponent < 1 and len(draws) < len(docs) and max(draws.values()) > 1
+    assert len({row.position for row in drawn}) == len(drawn)
+
+
+def test_many_blocks_are_read_as_by_hand(corpus, vocabulary):
+    _, expected = mixed_by_hand(corpus.collect(), vocabulary.encoder(), MixTarget(), block_tokens=300)
+    drawn = mix_sources(corpus, vocabulary, block_tokens=300).documents.select("doc_id", "epoch", "position")
+    assert np.array(sorted(drawn.collect())) == pytest.approx(np.array(expected))
+
+
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(corpus, vocabulary):
     def drawn(docs, seed: int) -> set:
         mix = mix_sources(docs, vocabulary, block_tokens=300, seed=seed)
@@ -69,7 +128,7 @@ def test_copies_of_one_row_are_scattered_over_the_blocks(spark, vocabulary, no_b
         return Counter(mix.documents.select("doc_id", "position").collect())
 
     draws = drawn(documents(spark, rows))
-    per_block = [count for row, count in draws.items() if row.doc_id == 0]
+    per_block = Counter(int(row.position * 25) for row in draws.elements() if row.doc_id == 0).values()
     assert draws.total() == 600 and sum(per_block) == 200 and max(per_block) < 30
     assert draws == drawn(documents(spark, rows).repartition(7))
 

@@ -42,7 +42,7 @@ def test_the_longest_site_rule_wins(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judged(spark, cases, queries.SITE_RULES) == list(cases.values())
+    assert judged(spark, cases, queries.SITE_RULES, canonical=False) == list(cases.values())
 
 
 def test_wildcards_anchors_priorities_and_ties(spark):
@@ -60,6 +60,25 @@ def test_wildcards_anchors_priorities_and_ties(spark):
     assert verdicts == ["block", "allow", "block", "allow", "allow", "block", "block"]
 
 
+def test_no_other_spelling_evades_a_rule(spark, tmp_path):
+    blocked = ["a.net:80/es/", "a.net./es/", "a.net/%65s/", "a.net/x/../es/", "a.org/x%2Eexe", "me:pw@a.net//es/."]
+    blocked += ["a.net\\es\\", "a.%4Eet/x/%2e%2E/es/", "a.n\tet/../es/"]
+    allowed = ["casino@good.org", "a.net/es%2F", "a.net/%2565s/", "a.net/es", "a.org/%23/%zz"]
+    rows = [(number, f"http://{url}") for number, url in enumerate(blocked + allowed)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in found] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+    assert [(row.host + row.path, row.rule) for row in found[:6]] == [(url, None) for url in blocked[:6]]
+
+
+def test_a_hundred_thousand_rules(spark):
+    rules = [UrlRule("block", f"site{number}.example") for number in range(100_000)]
+    rules += [UrlRule("allow", "example", priority=-1), UrlRule("allow", "site7.example", "/open/to/all")]
+    urls = [f"x://{url}" for url in ("www.site99999.example/", "site7.example/", "site7.example/open/to/all")]
+    found = [row[2] for row in judged(spark, [*urls, "x://site100000.example/", "x://other/"], rules)]
+    assert found == ["site99999.example", "site7.example", "site7.example/open/to/all", "example", None]
+
+
 def test_no_rules_and_no_rows(spark):
     assert judged(spark, ["x://a/"], [], default="block") == [("a", "/", None, "block")]
     assert judged(spark, [], queries.SITE_RULES) == []
