@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgergate.llm import mixing, packing, pii, quality, simhash
+from ledgergate.llm import mixing, packing, pii, quality, queries, simhash
 from ledgergate.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, pseudonym_key, read_table
 from ledgergate.llm.tokens import Vocabulary
 from ledgergate.session import build_session
@@ -33,12 +33,21 @@ def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; a document has a row for each draw."""
-    return _as_documents(mixing.mix_sources(_as_documents(docs), Vocabulary.load()).documents)
+    """Thin out large sources and repeat small ones; a document has a row for each draw.
+
+    Null is a source, a null or empty text is one token, a long one counts whole, and repeated rows
+    are drawn apart. An empty table stays empty, and other columns are dropped.
+    """
+    mix = mixing.mix_sources(_as_documents(docs), Vocabulary.load(), queries.MIX_TARGET)
+    return _as_documents(mix.documents)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and place its sequences in batches."""
+    """Tokenise every row, repeats included, and deal its sequences evenly over the batches.
+
+    A null or empty text is the end token alone, and a long one continues in further sequences.
+    An empty table gives no batch, and other columns are ignored.
+    """
     return packing.pack_documents(docs, Vocabulary.load()).sequences
 
 
@@ -68,9 +77,16 @@ def _as_documents(rows: DataFrame, text: str = "text") -> DataFrame:
     return rows.select("doc_id", F.col(text).alias("text"), "lang", "source", n_chars)
 
 
-if __name__ == "__main__":
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed sequences")
-    args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+    parser.add_argument("--trial", action="store_true", help="allow pseudonyms by a public key")
+    args, spark = parser.parse_args(arguments), build_session("corpus-pipeline")
+    if not args.trial and not spark.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING}, or ask for a --trial that anyone can undo")
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
