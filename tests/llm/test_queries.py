@@ -56,6 +56,12 @@ def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
     assert address not in texts[4] and len(texts[4]) == len(rows[3][1])
 
 
+def test_the_script_refuses_to_run_without_a_key(spark, capsys):
+    with using(spark, {queries.KEY_SETTING: ""}), pytest.raises(SystemExit):
+        corpus_pipeline.main(["tables", "output"])
+    assert queries.KEY_SETTING in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, rows):
     docs = with_clashes(documents(spark, rows), "kept", "clean_text", "epoch", "pii_spans", "id")
@@ -67,4 +73,6 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, rows):
             assert result.dtypes == spark.createDataFrame([], DOCUMENTS).dtypes
     if rows:
         assert [counts[name] for name in ("quality_rules", "near_dedup", "pii")] == [6, 7, 10]
+        packed = result.where("token_start = 0").select("doc_id").collect()
+        assert Counter(row.doc_id for row in packed) == Counter(row[0] for row in rows)
     assert all(counts.values()) if rows else not any(counts.values())
