@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,8 @@ from ledgergate.sources import files
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 READ_BYTES, BATCH_BYTES, RECORD_OVERHEAD = 2**14, 2**22, 512
+# The empty line that ends the headers of an HTTP answer. Old servers ended lines with LF alone.
+HEADERS_END = re.compile(rb"\n\r?\n")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +32,10 @@ def split_records(
     """The records that `parse` finds in each archive, with the archive's path in `archive`.
 
     A task holds one file as it is stored. It is unpacked as a stream, and its records, which have
-    their bulk in `block`, go on in batches of bounded size. Null content holds no record.
+    their bulk in `block`, go on in batches of bounded size. `header_bytes` is the length of the
+    HTTP headers that a block begins with, or 0. Null content holds no record.
     """
-    schema = StructType.fromDDL(f"archive string, {columns}")
+    schema = StructType.fromDDL(f"archive string, header_bytes int, {columns}")
     layout = to_arrow_schema(schema)
 
     def split(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +43,8 @@ def split_records(
         for batch in arrived:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for record in parse(_opened(path, content.as_buffer() or b"")):
-                    records.append({"archive": path, **record})
+                    record.update(archive=path, header_bytes=_header_bytes(record["block"]))
+                    records.append(record)
                     size += len(record["block"]) + RECORD_OVERHEAD
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(records, layout)
@@ -80,6 +85,13 @@ def write_archives(records: DataFrame, folder: str, suffix: str, level: int = 6)
             files.move(spark, files.child(folder, name), files.child(folder, named))
 
 
+def _header_bytes(block: bytes) -> int:
+    if not block.startswith(b"HTTP/"):
+        return 0
+    end = HEADERS_END.search(block)
+    return end.end() if end else len(block)
+
+
 def _opened(path: str, content: pa.Buffer | bytes) -> io.BufferedReader:
     data = memoryview(content).cast("B")
     chunks = (data[start : start + READ_BYTES] for start in range(0, len(data), READ_BYTES))

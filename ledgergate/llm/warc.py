@@ -22,6 +22,11 @@ HTTP_RESPONSE, ANY_BYTES = "application/http;msgtype=response", "application/oct
 # Digits in base 32 as Spark writes them, and as RFC 4648 does.
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 UNKNOWN_DATE, UNKNOWN_URI = "1970-01-01T00:00:00Z", "about:blank"
+CONVERTED_FROM = (
+    *("archive", "offset", "header_line", "ip_address", "content_type", "problem", "precedence"),
+    *("record_id", "record_type", "warc_date", "target_uri"),
+    *("http_headers", "payload", "payload_bytes", "payload_digest"),
+)
 # The columns that `warc_records` takes from named header fields.
 READ_FIELDS = {
     "record_id": "warc-record-id",
@@ -45,18 +50,21 @@ def convert_arc(
     least `precedence`, an expression over `warc_equivalents` that defaults to the time of capture.
     Nulls come last, and ties go to the least record id.
 
-    The files are read twice, so that only digests are grouped, however frequent a payload is.
-    Payloads are shuffled once at most, by record, and only if the revisits are too many for Spark
-    to broadcast. Null, empty and no archives give no records. A repeated archive repeats its
-    records, a very long record is kept whole, and other columns are ignored.
+    The files are parsed once, into a scratch table. Only digests are grouped, however frequent a
+    payload is. Payloads are shuffled once at most, by record, and only if the revisits are too
+    many for Spark to broadcast. Null, empty and no archives give no records. A repeated archive
+    repeats its records, a very long record is kept whole, and other columns are ignored.
     """
-    records = warc_equivalents(arc.arc_records(archives))
+    order = F.col("captured_at") if precedence is None else precedence
+    described = warc_equivalents(arc.arc_records(archives)).withColumn("precedence", order)
+    records = ScratchTable(described.select(*CONVERTED_FROM))
     is_whole = (F.col("record_type") == "response") & F.col("problem").isNull()
-    shareable = records.where(is_whole & (F.col("payload_bytes") >= F.lit(revisit_from_bytes)))
-    revisits = _revisits(shareable, F.col("captured_at") if precedence is None else precedence)
-    decided = records.join(revisits.rows, "record_id", "left")
+    is_large = F.col("payload_bytes") >= F.lit(revisit_from_bytes)
+    revisits = ScratchTable(_revisits(records.rows.where(is_whole & is_large)))
+    decided = records.rows.join(revisits.rows, "record_id", "left")
     write_archives(decided.select(_converted_record()), folder, ".warc.gz")
     revisits.release()
+    records.release()
 
 
 def warc_equivalents(records: DataFrame) -> DataFrame:
@@ -74,7 +82,7 @@ def warc_equivalents(records: DataFrame) -> DataFrame:
     record_type = (
         F.when(F.col("problem") == arc.UNREADABLE, "metadata")
         .when(F.col("url").startswith(arc.DESCRIPTION_SCHEME), "warcinfo")
-        .when(_is_http(), "response")
+        .when(F.col("header_bytes") > 0, "response")
         .otherwise("resource")
     )
     described = {
@@ -164,18 +172,15 @@ def parse_warc(stream: io.BufferedReader) -> Iterator[dict]:
         yield {"offset": offset, "fields": fields, "block": block}
 
 
-def _revisits(responses: DataFrame, precedence: Column) -> ScratchTable:
+def _revisits(responses: DataFrame) -> DataFrame:
     """The id of each response that is not the first of its payload, and that first `original`."""
-    entrant = F.struct(precedence.isNull(), precedence, "record_id", "target_uri", "warc_date")
+    entrant = F.struct(F.isnull("precedence"), "precedence", "record_id", "target_uri", "warc_date")
+    first, is_shared = F.min(entrant).alias("original"), (F.count("*") > 1).alias("is_shared")
     payload = ["payload_digest", "payload_bytes"]
-    index = ScratchTable(responses.select("record_id", *payload, entrant.alias("entrant")))
-    first, is_shared = F.min("entrant").alias("original"), (F.count("*") > 1).alias("is_shared")
-    shared = index.rows.groupBy(*payload).agg(first, is_shared).where("is_shared").drop("is_shared")
-    members = lookup(index.rows.drop("entrant"), shared, payload, ["record_id"], "inner")
+    shared = responses.groupBy(*payload).agg(first, is_shared).where("is_shared")
+    members = lookup(responses.select("record_id", *payload), shared, payload, ["record_id"], "inner")
     later = members.where(F.col("record_id") != F.col("original.record_id"))
-    revisits = ScratchTable(later.select("record_id", "original").distinct())
-    index.release()
-    return revisits
+    return later.select("record_id", "original").distinct()
 
 
 def _converted_record() -> Column:
@@ -201,27 +206,20 @@ def _converted_record() -> Column:
         "ARC-Header-Line": F.col("header_line"),
         "Content-Type": content_type.otherwise(ANY_BYTES),
     }
-    return warc_record(fields, F.when(is_revisit, F.col("http_headers")).otherwise(F.col("block")))
+    block = F.when(is_revisit, F.col("http_headers")).otherwise(F.concat("http_headers", "payload"))
+    return warc_record(fields, block)
 
 
 def _with_payload(records: DataFrame) -> DataFrame:
     """Part an HTTP answer after its first empty line. Any other block is all payload."""
-    block, size = F.col("block"), F.length("block")
-    # In this encoding a character is a byte. Old servers ended their lines with LF alone.
-    head = F.regexp_extract(F.decode(block, "ISO-8859-1"), r"(?s)\A.*?(?:\n\r?\n|\z)", 0)
-    is_answer = F.col("record_type").isin("response", "revisit") & _is_http()
-    cut = F.col("_cut")
+    is_answer, size = F.col("record_type").isin("response", "revisit"), F.length("block")
+    cut = F.when(is_answer, F.col("header_bytes")).otherwise(0)
     parts = {
-        "http_headers": F.substring(block, 1, cut),
-        "payload": F.substring(block, cut + 1, size),
+        "http_headers": F.substring("block", 1, cut),
+        "payload": F.substring("block", cut + 1, size),
         "payload_bytes": (size - cut).cast("long"),
     }
-    parted = records.withColumn("_cut", F.when(is_answer, F.length(head)).otherwise(0))
-    return parted.withColumns(parts).withColumn("payload_digest", sha1_base32("payload")).drop(cut)
-
-
-def _is_http() -> Column:
-    return F.substring("block", 1, 5) == F.lit(b"HTTP/")
+    return records.withColumns(parts).withColumn("payload_digest", sha1_base32("payload"))
 
 
 def _labelled(digest: Column) -> Column:
