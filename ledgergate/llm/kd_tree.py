@@ -72,7 +72,7 @@ class KDTree:
             rows = order[start:stop]
             low, high, child = points[rows].min(axis=0), points[rows].max(axis=0), 0
             if stop - start > leaf_size:
-                widest = (high - low).argmax()
+                widest = np.subtract(high, low, dtype=float).argmax()
                 order[start:stop] = rows[np.lexsort((ids[rows], points[rows, widest]))]
                 child, middle = len(spans), (start + stop) // 2
                 spans += [(start, middle), (middle, stop)]
@@ -87,7 +87,8 @@ class Search:
     """The k best rows so far for a packet of queries. The k-th of each is its bar to beat.
 
     `floor` is a score and an id per query that k rows of other shards are known to reach. It
-    fills the list at the start, so the search prunes from its first step.
+    fills the list at the start, so the search prunes from its first step. The list is kept from
+    one tree to the next. Integer floors ask for exact integer scores.
     """
 
     def __init__(self, metric, queries, own_ids, floor: tuple[np.ndarray, np.ndarray], k: int):
@@ -96,13 +97,15 @@ class Search:
         self.found = np.zeros(self.ids.shape, bool)
         self.scored_pairs = 0
 
-    def run(self, tree: KDTree, slack: float = 0) -> None:
+    def run(self, tree: KDTree) -> None:
         """Visit nodes in the order of their best bound, each with the queries it can still help."""
-        queue = []
+        queries, surplus, slack = self._fitted_to(tree)
+        low, high, queue = tree.low.astype(queries.dtype), tree.high.astype(queries.dtype), []
 
         def offer(node: int, asking: np.ndarray) -> None:
-            bounds = self._metric.bound(self._queries[asking], tree.low[node], tree.high[node])
-            heappush(queue, (-bounds.max(), tree.least_id[node], node, asking, bounds + slack))
+            bounds = self._metric.bound(queries[asking], low[node], high[node]) + surplus[asking]
+            bounds = (bounds + slack).astype(self.scores.dtype)
+            heappush(queue, (-bounds.max(), tree.least_id[node], node, asking, bounds))
 
         offer(0, np.arange(len(self._queries)))
         while queue:
@@ -113,14 +116,28 @@ class Search:
                 offer(tree.child[node] + 1, asking)
             elif len(asking):
                 rows = slice(tree.start[node], tree.stop[node])
-                self._scan(asking, tree.points[rows], tree.ids[rows])
+                scores = self._metric.scores(queries[asking], tree.points[rows].astype(low.dtype))
+                scores += surplus[asking, None]
+                self._enter(asking, scores.astype(self.scores.dtype, copy=False), tree.ids[rows])
+
+    def _fitted_to(self, tree: KDTree) -> tuple[np.ndarray, np.ndarray, float]:
+        """The queries at the tree's width, the score of their further components, and the slack."""
+        width, exact = tree.points.shape[1], self.scores.dtype.kind == "i"
+        padded = np.pad(self._queries, ((0, 0), (0, max(width - self._queries.shape[1], 0))))
+        corners = np.pad([tree.low[0], tree.high[0]], ((0, 0), (0, padded.shape[1] - width)))
+        reach = self._metric.reach(*(np.abs(rows.astype(float)).max(0) for rows in (padded, corners)))
+        if exact and reach >= 2**63:
+            raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
+        # Doubles are much faster to multiply, and hold integers below 2 ** 53 exactly.
+        queries, rest = np.hsplit(padded.astype(int if exact and reach >= 2**53 else float), [width])
+        surplus = self._metric.scores(rest, np.zeros_like(rest[:1]))[:, 0]
+        return queries, surplus, 0 if exact else ROUNDING * reach
 
     def _beats_kth(self, asking: np.ndarray, scores: np.ndarray, ids) -> np.ndarray:
         kth_score, kth_id = self.scores[asking, -1:], self.ids[asking, -1:]
         return (scores > kth_score) | ((scores == kth_score) & (ids < kth_id))
 
-    def _scan(self, asking: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
-        scores = self._metric.scores(self._queries[asking], points)
+    def _enter(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         self.scored_pairs += scores.size
         better = self._beats_kth(asking, scores, ids)
         if self._own_ids is not None:

@@ -1,35 +1,38 @@
 """Exact top-k search with a KD-tree per shard.
 
-Vectors are hashed into shards of bounded size, and each shard's tree is built once. Queries are
-hashed into blocks, and a task searches one tree for one block. Shards are searched in waves of
-growing size. After each wave, a query's k-th score travels on to the next, where it prunes the
-trees and keeps all but a few candidates out of the shuffle.
+Vectors are hashed into shards of bounded size, and each shard's tree is built and stored once.
+The queries go to the stored trees in bounded blocks, so no tree is shuffled. A task carries each
+query's k-th score from tree to tree. A first wave searches a few shards, and its k-th scores go on
+to all others, where they prune the trees and keep all but a few candidates out of the shuffle.
 """
 
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ledgergate.llm.kd_tree import METRICS, NO_ID, ROUNDING, KDTree, Search
+from ledgergate.llm.blocks import Share, answered_in_blocks, by_width, narrowed
+from ledgergate.llm.kd_tree import METRICS, NO_ID, KDTree, Search
 from ledgergate.operators.skew import part_count
-from ledgergate.sources.scratch import ScratchTable
+from ledgergate.sources.scratch import ScratchTable, materialize
 
-WAVE_GROWTH = 8
+# One shard in this many is searched in the first wave.
+FIRST_WAVE_EVERY = 16
 
 
 @dataclass(frozen=True)
 class SearchLayout:
     """How the work is cut up, which bounds a task's memory and never changes a result."""
 
-    shard_values: int = 2**20
-    block_queries: int = 1024
+    shard_values: int = 2**19
+    block_values: int = 2**22
     packet_queries: int = 256
     leaf_size: int = 128
 
@@ -71,54 +74,54 @@ def top_k(
 
     def usable(table: DataFrame) -> DataFrame:
         values = F.col(vector).cast(f"array<{number}>")
+        values = F.when(F.size(values) == 0, F.array(F.lit(0))).otherwise(values)
         rows = table.select(F.col(id_column).cast("long").alias("id"), values.alias("values"))
         return rows.where(F.col("id").isNotNull() & _is_usable(F.col("values")))
 
-    sizes = {"count": F.count("*"), "width": F.coalesce(F.max(F.size("values")), F.lit(1))}
-    once = usable(queries).groupBy("id").agg(F.min("values").alias("values"))
-    asked = ScratchTable(once, **sizes)
-    points = usable(vectors)
-    n_points, width = points.agg(*sizes.values()).first()
-    width = max(width, asked.measured["width"], 1)
-    n_shards = max(ceil(n_points * width / layout.shard_values), 1)
-    n_blocks = max(ceil(asked.measured["count"] / layout.block_queries), 1)
-
     def build(key: tuple, shard: pa.Table) -> pa.Table:
-        tree = KDTree.build(shard["id"].to_numpy(), _matrix(shard, width), layout.leaf_size)
-        return pa.table({"shard": [key[0].as_py()], "tree": [pickle.dumps(vars(tree))]})
-
-    def search(stored: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(stored, block, width, k, METRICS[metric], exclude_own_id, layout)
-
+        """A tree for each length of vector in the shard."""
+        built = [
+            KDTree.build(rows["id"].to_numpy(), narrowed(points), layout.leaf_size)
+            for rows, points in by_width(shard)
+        ]
+        is_first = [key[0].as_py() % FIRST_WAVE_EVERY == 0] * len(built)
+        return pa.table({"is_first": is_first, "tree": [pickle.dumps(vars(tree)) for tree in built]})
+
+    def searched(wave: DataFrame, block: Broadcast, floors: Broadcast) -> DataFrame:
+        def search(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packets = _packets(block.value, layout.packet_queries, *floors.value)
+            searches = [
+                (ids, Search(METRICS[metric], points, ids if exclude_own_id else None, floor, k))
+                for ids, points, floor in packets
+            ]
+            return _search(searches, stored)
+
+        return wave.mapInArrow(search, f"query_id long, id long, score {number}")
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def best(block: pa.Table, share: Share) -> DataFrame:
+        shared, worst = share(block), -NO_ID if exact else -np.inf
+        no_floors = share((worst, None))
+        leaders = materialize(ranked(searched(trees.rows.where("is_first"), shared, no_floors)))
+        floors = share((worst, leaders.where(F.col("rank") == k).toArrow()))
+        others = searched(trees.rows.where("not is_first"), shared, floors)
+        return ranked(others.union(leaders.drop("rank")))
+
+    n_values = vectors.agg(F.sum(F.greatest(F.size(vector), F.lit(1)))).first()[0] or 1
+    n_shards = ceil(n_values / layout.shard_values)
     # Hashing the id spreads any number of equal vectors over the shards.
     home = F.pmod(F.xxhash64("id", "values"), F.lit(n_shards))
-    sharded = points.withColumn("shard", home).groupBy("shard")
-    trees = ScratchTable(sharded.applyInArrow(build, "shard long, tree binary"))
-
-    best, first = None, 0
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    while first < n_shards:
-        last = min(max(first * WAVE_GROWTH, 1), n_shards) - 1
-        wave = trees.rows.where(F.col("shard").between(first, last))
-        wave = wave.withColumn("block", _each(0, n_blocks - 1))
-        blocks = (
-            _with_floors(asked.rows, best, k, number)
-            .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-            .withColumn("shard", _each(first, last))
-        )
-        found = (
-            _by_task(wave, (last - first + 1) * n_blocks)
-            .cogroup(_by_task(blocks, (last - first + 1) * n_blocks))
-            .applyInArrow(search, f"query_id long, id long, score {number}")
-        )
-        candidates = found.unionByName(best.rows.drop("rank")) if best else found
-        ranked = candidates.withColumn("rank", F.row_number().over(ranking))
-        best, superseded, first = ScratchTable(ranked.where(F.col("rank") <= k)), best, last + 1
-        if superseded:
-            superseded.release()
+    # A tree is much work for few bytes, so Spark must not merge the partitions by size.
+    sharded = usable(vectors).withColumn("shard", home).repartition(part_count(vectors), "shard")
+    trees = ScratchTable(sharded.groupBy("shard").applyInArrow(build, "is_first boolean, tree binary"))
+    once = usable(queries).groupBy("id").agg(F.min("values").alias("values"))
+    columns = f"query_id long, rank int, id long, score {number}"
+    found = answered_in_blocks(once, best, columns, layout.block_values)
     trees.release()
-    asked.release()
-    return best.rows.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    return found.withColumnRenamed("id", id_column)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -126,63 +129,33 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
-
-
-def _by_task(rows: DataFrame, n_searches: int):
-    """A search is much work for few bytes, so Spark must not merge the partitions by size."""
-    tasks = min(n_searches, part_count(rows))
-    return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-
-def _with_floors(queries: DataFrame, best: ScratchTable | None, k: int, number: str) -> DataFrame:
-    """The queries with the score and id of their k-th result so far, if they have one."""
-    if best is None:
-        nothing = {"floor": F.lit(None).cast(number), "floor_id": F.lit(None).cast("long")}
-        return queries.withColumns(nothing)
-    kth = best.rows.where(F.col("rank") == k).select("query_id", "score", "id")
-    return queries.join(kth.toDF("id", "floor", "floor_id"), "id", "left")
-
-
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    values = pc.list_flatten(rows["values"]).to_numpy()
-    matrix = np.zeros((len(rows), width), values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(rows["values"]).to_numpy()[:, None]] = values
-    return matrix
-
-
-def _search(stored, block, width, k, metric, exclude_own_id, layout) -> pa.Table:
-    """The rows of one shard that enter the top k of the queries in one block.
+def _packets(block: pa.Table, size: int, worst: float, kth: pa.Table | None) -> Iterator[tuple]:
+    """The ids, vectors and floors of packets of similar queries, which want the same nodes first.
 
-    The queries go through the tree in packets of similar ones, which want the same nodes first.
+    A floor is the score and id of the query's k-th result so far, or else the worst possible.
     """
-    score_type = block.schema.field("floor").type
-    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score_type})
-    if not len(stored) or not len(block):
-        return schema.empty_table()
-    fields, queries = pickle.loads(stored["tree"][0].as_py()), _matrix(block, width)
-    magnitudes = [np.abs(rows.astype(float)).max(axis=0) for rows in (queries, fields["points"])]
-    reach, exact = metric.reach(*magnitudes), pa.types.is_integer(score_type)
-    if exact and reach >= 2**63:
-        raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
-
-    # Doubles are much faster to multiply, and hold integers below 2 ** 53 exactly.
-    number, worst = (np.int64, -NO_ID) if exact and reach >= 2**53 else (np.float64, -np.inf)
-    coordinates = {name: fields[name].astype(number) for name in ("points", "low", "high")}
-    tree = KDTree(**fields | coordinates)
-    query_ids, floor_ids = block["id"].to_numpy(), block["floor_id"].fill_null(NO_ID).to_numpy()
-    known = block["floor"].fill_null(0).to_numpy().astype(number)
-    floors = np.where(block["floor"].is_null().to_numpy(), worst, known)
-
-    packets = KDTree.build(np.arange(len(block)), queries.astype(number), layout.packet_queries)
-    results = []
-    for packet in packets.leaves():
-        rows = packets.ids[packet]
-        own_ids = query_ids[rows] if exclude_own_id else None
-        search = Search(metric, packets.points[packet], own_ids, (floors[rows], floor_ids[rows]), k)
-        search.run(tree, slack=0 if exact else ROUNDING * reach)
-        owners = query_ids[rows[np.nonzero(search.found)[0]]]
-        scores = search.scores[search.found].astype(queries.dtype)
-        results.append(pa.table([owners, search.ids[search.found], scores], schema=schema))
-    return pa.concat_tables(results)
+    for rows, points in by_width(block):
+        ids = rows["id"].to_numpy()
+        scores, floor_ids = np.full(len(rows), worst), np.full(len(rows), NO_ID)
+        if kth is not None:
+            _, own, known = np.intersect1d(ids, kth["query_id"], return_indices=True)
+            scores[own], floor_ids[own] = (kth[name].to_numpy()[known] for name in ("score", "id"))
+        packets = KDTree.build(np.arange(len(rows)), points, size)
+        for packet in packets.leaves():
+            members = packets.ids[packet]
+            yield ids[members], packets.points[packet], (scores[members], floor_ids[members])
+
+
+def _search(
+    searches: list[tuple[np.ndarray, Search]], stored: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task's trees that enter the top k of the queries."""
+    for batch in stored:
+        for pickled in batch["tree"]:
+            tree = KDTree(**pickle.loads(pickled.as_buffer()))
+            for _, search in searches:
+                search.run(tree)
+    for ids, search in searches:
+        found = np.nonzero(search.found)
+        columns = [ids[found[0]], search.ids[found], search.scores[found]]
+        yield pa.record_batch(columns, ["query_id", "id", "score"])

@@ -1,13 +1,16 @@
+from itertools import zip_longest
+
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgergate.llm.kd_tree import METRICS, NO_ID, KDTree, Search
 from ledgergate.llm.search import SearchLayout, quantize, top_k
 from tests.llm.corpus import with_clashes
 
-# Several waves of shards, several blocks and packets, and deep trees.
-FINE = SearchLayout(shard_values=120, block_queries=16, packet_queries=4, leaf_size=4)
+# Two waves of shards, several blocks and packets, and deep trees.
+FINE = SearchLayout(shard_values=120, block_values=1600, packet_queries=4, leaf_size=4)
 
 
 def table(spark, rows, element: str = "long"):
@@ -16,7 +19,7 @@ def table(spark, rows, element: str = "long"):
 
 def by_brute_force(points: list, queries: list, k: int, metric: str = "inner_product") -> list:
     def score(q, p):
-        pairs = zip(q, p)
+        pairs = zip_longest(q, p, fillvalue=0)
         return sum(a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in pairs)
 
     return [
@@ -83,6 +86,19 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_one_very_long_vector_widens_no_other(spark, metric):
+    points = [(0, [1] * 100_000), *((n, [n % 5, -n][: 1 + n % 2]) for n in range(1, 60))]
+    found = searched(table(spark, points), table(spark, points[:3]), 59, metric)
+    assert found == by_brute_force(points, points[:3], 59, metric)
+
+
+def test_scores_that_could_overflow_are_refused(spark):
+    huge = table(spark, [(1, [2**32]), (2, [2**32])])
+    with pytest.raises(PythonException, match="overflow"):
+        searched(huge, huge, 1)
+
+
 def test_empty_tables(spark):
     some, none = table(spark, [(1, [1])]), table(spark, [])
     assert searched(some, none, 3) == searched(none, some, 3) == []
