@@ -5,13 +5,13 @@ document part is a numbered placeholder such as `<|image:0|>`.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from hashlib import sha256
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
@@ -27,9 +27,11 @@ from ledgergate.llm.chat_parts import (
 )
 from ledgergate.llm.columns import valid_text
 from ledgergate.llm.tokens import Vocabulary
+from ledgergate.sources.scratch import ScratchTable, materialize
 
 SEGMENT = """
-    block long, piece int, text string, loss_spans array<struct<start: long, end: long>>,
+    block long, piece int, is_whole boolean, text_start long,
+    text string, loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<
         kind: string, uri: string, offset: long, token_start: long, n_tokens: long
     >>,
@@ -68,6 +70,8 @@ def format_conversations(
     attachments expanded. An ordinary conversation is one row. An endless one is cut between
     turns into rows that join up in the order of `block` and `piece`: a block is `block_turns`
     turn numbers and goes to a task of its own, and a piece ends once it has `segment_chars`.
+    Placeholder numbers, spans, offsets and token starts run through the whole conversation, so the
+    joined rows equal the uncut one. A row's text begins at `text_start`; an uncut one `is_whole`.
 
     Turns sort by number with nulls last, then by role and content; repeated rows all stay. A
     null role, text or list of parts is empty, and null ids form one conversation. Texts are
@@ -87,17 +91,33 @@ def format_conversations(
     def segments(ordered: Iterator[dict]) -> Iterator[tuple]:
         encode = vocabulary.encoder()
         for identity, own in groupby(ordered, itemgetter("id", "block")):
-            for piece, first in enumerate(own):
-                flat = Flattener(lambda text: len(encode(text)), costs)
+            first, piece = next(own), 0
+            is_only_block = first["first_number"] is None
+            flat = Flattener(lambda text: len(encode(text)), costs, first["first_number"] or 0)
+            while first:
+                start, earlier_tokens = flat.n_chars, flat.n_tokens
                 for row in chain([first], own):
                     flat.turn(row["role"], row["parts"], row["role"] in trained_roles)
-                    if flat.n_chars >= segment_chars:
+                    if flat.n_chars - start >= segment_chars:
                         break
-                content = (flat.formatted, flat.loss_spans, flat.attachments)
-                yield *identity, piece, *content, flat.n_turns, flat.n_tokens
-
-    ordered = rows.repartition("id", "block").sortWithinPartitions(*rows.columns)
-    return _streamed(ordered, segments, id_column, SEGMENT)
+                first = next(own, None)
+                place = (piece, is_only_block and not piece and not first, start)
+                yield *identity, *place, *flat.hand_over(), flat.n_tokens - earlier_tokens
+                piece += 1
+
+    def formatted(blocks: DataFrame) -> DataFrame:
+        ordered = blocks.repartition("id", "block").sortWithinPartitions(*rows.columns)
+        return _streamed(ordered, segments, "id", SEGMENT)
+
+    attached = F.filter("parts.type", lambda kind: ~kind.isin("", "text"))
+    numbers = _before_block(rows, first_number=F.size(F.coalesce(attached, F.array())))
+    split = ScratchTable(numbers, blocks=F.count("*"))
+    alone = rows.withColumn("first_number", F.lit(None).cast("long"))
+    if not split.measured["blocks"]:
+        return formatted(alone).withColumnRenamed("id", id_column)
+    pieces = materialize(formatted(_of_blocks(rows, split.rows, "inner")))
+    both = formatted(_of_blocks(alone, split.rows, "anti")).union(_continued(pieces))
+    return both.withColumnRenamed("id", id_column)
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -110,31 +130,80 @@ def digest_conversations(formatted: DataFrame, id_column: str = "conv_id") -> Da
 
     For each: `n_turns` and `turns_sha256` over `role\\ncontent\\n` of the parsed turns,
     `loss_chars` and `loss_sha256` of the unescaped text under the loss spans, `formatted_chars`,
-    `n_tokens` and `n_attachments`. SHA-256 is sequential, so one task reads a conversation's
-    rows, but it streams them and holds only the running digests.
+    `n_tokens` and `n_attachments`. A whole conversation is digested where it lies. SHA-256 is
+    sequential, so the rows of a cut one go to one task, which streams them.
     """
+    piece = F.struct(*formatted.drop(id_column).columns)
+    rows = formatted.select(F.col(id_column).alias("id"), piece.alias("piece"))
+
+    def digest_whole(unordered: Iterator[dict]) -> Iterator[tuple]:
+        for row in unordered:
+            own = row["piece"]
+            yield (row["id"], None, _digest([own])) if own["is_whole"] else (row["id"], own, None)
 
-    def digests(ordered: Iterator[dict]) -> Iterator[tuple]:
+    def digest_cut(ordered: Iterator[dict]) -> Iterator[tuple]:
         for conversation, own in groupby(ordered, itemgetter("id")):
-            turns, loss = sha256(), sha256()
-            n_turns = loss_chars = chars = tokens = attachments = 0
-            for row in own:
-                for role, content in parse_turns(row["text"]):
-                    turns.update(f"{role}\n{content}\n".encode())
-                    n_turns += 1
-                for span in row["loss_spans"]:
-                    trained = unescape(row["text"][span["start"] : span["end"]])
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-                chars += len(row["text"])
-                tokens += row["n_tokens"]
-                attachments += len(row["attachments"])
-            audit = (n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)
-            yield conversation, *audit, tokens, attachments
-
-    rows = formatted.withColumnRenamed(id_column, "id")
-    ordered = rows.repartition("id").sortWithinPartitions("id", "block", "piece")
-    return _streamed(ordered, digests, id_column, DIGEST)
+            first = next(own)
+            pieces = (row["piece"] for row in chain([first], own))
+            yield conversation, *(first["digest"].values() if first["digest"] else _digest(pieces))
+
+    columns = f"piece {rows.schema['piece'].dataType.simpleString()}, digest struct<{DIGEST}>"
+    halfway = _streamed(rows, digest_whole, "id", columns)
+    ordered = halfway.repartition("id").sortWithinPartitions("id", "piece.block", "piece.piece")
+    return _streamed(ordered, digest_cut, id_column, DIGEST)
+
+
+def _digest(pieces: Iterable[dict]) -> tuple:
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = chars = tokens = attachments = 0
+    for piece in pieces:
+        for role, content in parse_turns(piece["text"]):
+            turns.update(f"{role}\n{content}\n".encode())
+            n_turns += 1
+        for span in piece["loss_spans"]:
+            trained = unescape(piece["text"][span["start"] - chars : span["end"] - chars])
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+        chars += len(piece["text"])
+        tokens += piece["n_tokens"]
+        attachments += len(piece["attachments"])
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, tokens, attachments
+
+
+def _before_block(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """For each block of a conversation that has several, the sums over the earlier blocks."""
+    sums = rows.groupBy("id", "block").agg(*[F.sum(n).alias(name) for name, n in amounts.items()])
+    in_order = Window.partitionBy("id").orderBy("block")
+    earlier = {name: F.sum(name).over(in_order) - F.col(name) for name in amounts}
+    neighbour = F.coalesce(F.lag("block").over(in_order), F.lead("block").over(in_order))
+    several = sums.withColumns({**earlier, "other": neighbour}).where("other is not null")
+    return several.drop("other").withColumnsRenamed({"id": "its_id", "block": "its_block"})
+
+
+def _of_blocks(rows: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("block") == F.col("its_block"))
+    return rows.join(blocks, same, how).drop("its_id", "its_block")
+
+
+def _continued(pieces: DataFrame) -> DataFrame:
+    """Let offsets that count from the start of a block count from that of its conversation."""
+    chars, tokens = F.col("chars"), F.col("tokens")
+
+    def moved(entries: str, **steps: Column) -> Column:
+        def move(entry: Column) -> Column:
+            for name, step in steps.items():
+                entry = entry.withField(name, entry[name] + step)
+            return entry
+
+        return F.transform(entries, move)
+
+    earlier = _before_block(pieces, chars=F.length("text"), tokens=F.col("n_tokens"))
+    shifted = {
+        "text_start": F.col("text_start") + chars,
+        "loss_spans": moved("loss_spans", start=chars, end=chars),
+        "attachments": moved("attachments", offset=chars, token_start=tokens),
+    }
+    return _of_blocks(pieces, earlier, "inner").withColumns(shifted).select(*pieces.columns)
 
 
 def _streamed(ordered: DataFrame, convert, id_column: str, columns: str) -> DataFrame:

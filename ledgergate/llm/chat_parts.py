@@ -72,18 +72,20 @@ class Flattener(PartVisitor):
     """Writes turns in the template, and records loss spans, attachments and token counts.
 
     Offsets count code points. A marker is one token, and a placeholder counts as the tokens that
-    its attachment expands to.
+    its attachment expands to. Placeholders are numbered from `first_number`.
     """
 
-    def __init__(self, count_tokens: Callable[[str], int], costs: MediaCosts):
-        self._count_tokens, self._costs = count_tokens, costs
+    def __init__(self, count_tokens: Callable[[str], int], costs: MediaCosts, first_number: int = 0):
+        self._count_tokens, self._costs, self.next_number = count_tokens, costs, first_number
         self._pieces, self._trained = [], False
         self.loss_spans, self.attachments = [], []
         self.n_chars = self.n_turns = self.n_tokens = 0
 
-    @property
-    def formatted(self) -> str:
-        return "".join(self._pieces)
+    def hand_over(self) -> tuple[str, list[dict], list[dict], int]:
+        """The text, loss spans, attachments and number of turns since the last call."""
+        written = "".join(self._pieces), self.loss_spans, self.attachments, self.n_turns
+        self._pieces, self.loss_spans, self.attachments, self.n_turns = [], [], [], 0
+        return written
 
     def turn(self, role: str, parts: Iterable[Mapping | None] | None, trained: bool) -> None:
         self._write(TURN_START, 1)
@@ -115,7 +117,7 @@ class Flattener(PartVisitor):
         self._attach("file", part, 0)
 
     def _attach(self, kind: str, part: Mapping, tokens: int) -> None:
-        tokens, number = tokens or self._costs.unmeasured_tokens, len(self.attachments)
+        tokens = tokens or self._costs.unmeasured_tokens
         self.attachments.append(
             {
                 "kind": kind,
@@ -125,7 +127,8 @@ class Flattener(PartVisitor):
                 "n_tokens": tokens,
             }
         )
-        self._write(PLACEHOLDER.format(kind=kind, number=number), tokens)
+        self._write(PLACEHOLDER.format(kind=kind, number=self.next_number), tokens)
+        self.next_number += 1
 
     def _write_text(self, text: str) -> None:
         escaped = escape(text)

@@ -107,6 +107,29 @@ def test_an_endless_conversation_is_cut_into_bounded_rows(spark, vocabulary):
     assert read_back(chat.digest_conversations(formatted)) == digests_by_hand(rows)
 
 
+def test_the_rows_of_a_cut_conversation_join_up_to_the_uncut_one(spark, vocabulary, no_broadcast):
+    def parts(number: int) -> list:
+        return [part("image", uri=f"{number}.png"), None, part(None, text=f"é😀 <|{number}")][number % 3 :]
+
+    rows = [(conv, n, ("user", "assistant")[n % 2], parts(n)) for conv in (1, None) for n in range(20)]
+    rows += [(2, 0, "assistant", parts(0)), (1, None, "user", None)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART}>")
+
+    def joined(**cuts) -> tuple[dict, int]:
+        whole, segments = {}, chat.format_conversations(turns, vocabulary, **cuts).orderBy("block", "piece").collect()
+        for row in segments:
+            earlier = whole.get(row.conv_id, ("", [], [], 0, 0))
+            assert row.text_start == len(earlier[0])
+            assert row.is_whole == (sum(other.conv_id == row.conv_id for other in segments) == 1)
+            own = (row.text, row.loss_spans, row.attachments, row.n_turns, row.n_tokens)
+            whole[row.conv_id] = tuple(before + more for before, more in zip(earlier, own))
+        return whole, len(segments)
+
+    (uncut, few), (cut, many) = joined(), joined(block_turns=6, segment_chars=60)
+    assert cut == uncut and (few, many) == (4, 22)
+    assert cut[None][0].count("<|image:") == 7 and "<|image:6|>" in cut[None][0]
+
+
 def test_stored_conversations_are_read_back_unchanged(spark, data_dir):
     turns = queries.read_table(spark, data_dir, "conversations")
     assert read_back(queries.audit_chat_format(turns)) == digests_by_hand(turns.collect())
