@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgergate.functions.checks import matches
 from ledgergate.model import AMOUNT, CREDIT_TYPES, TOTAL
@@ -31,14 +30,6 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0)).cast(TOTAL)
 
 
-def to_cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("long")
-
-
-def from_cents(cents: str, amount_type: DecimalType = AMOUNT) -> Column:
-    return (F.col(cents).cast("decimal(20,0)") / 100).cast(amount_type)
-
-
 def is_credit() -> Column:
     return F.col("event_type").isin(*CREDIT_TYPES)
 

@@ -3,25 +3,21 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgergate.functions.checks import holds
-from ledgergate.functions.money import from_cents, signed_amount, to_cents, total
+from ledgergate.functions.money import signed_amount, total
 from ledgergate.operators.history import ENTRY_ORDER
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
 from ledgergate.sources.batches import BatchTable, KeyedTable
 from ledgergate.sources.outputs import computed_once
 from ledgergate.streaming.runner import start_batches
-from ledgergate.streaming.state import state_changes
 
-ENTRY = (
-    "micros bigint, entry_id bigint, account_id string,"
-    " event_type string, cents bigint, status string"
-)
+ENTRY = (*ENTRY_ORDER, "account_id", "event_type", "amount", "status")
 JOURNAL = (
     "event_id string, event_ts timestamp, entry_id bigint, account_id string,"
     " event_type string, amount decimal(10,2), status string, sign int"
@@ -36,8 +32,9 @@ POSITIONS = (
 class AccountPositions:
     """Keeps a journal of effects and the positions that they add up to.
 
-    The state store keeps each event's current entry. When another takes its place, the journal
-    books the new one with sign 1 and the old one with sign -1, even in another account.
+    The state store keeps each event's entries. These are few, since a run of the gate accepts an
+    id at most once, and copies merge before the shuffle. When an entry becomes the current one,
+    the journal books it with sign 1 and its forerunner with sign -1, even in another account.
     Positions move by the sums of a micro-batch's bookings, so an account's past is not added up
     again. Older bookings are read only if an account's latest event moves to another account.
     """
@@ -47,14 +44,7 @@ class AccountPositions:
     def start(
         self, history: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        entries = history.select(
-            *("event_id", F.unix_micros("event_ts"), "entry_id"),
-            *("account_id", "event_type", to_cents("amount"), "status"),
-        )
-        bookings = state_changes(entries, _latest, ENTRY).withColumns(
-            {"event_ts": F.timestamp_micros("micros"), "amount": from_cents("cents")}
-        )
-        return start_batches(bookings, self.add_batch, checkpoint, every)
+        return start_batches(_bookings(history), self.add_batch, checkpoint, every)
 
     def add_batch(self, bookings: DataFrame, number: int) -> None:
         spark = bookings.sparkSession
@@ -95,8 +85,21 @@ class AccountPositions:
         return KeyedTable(path, StructType.fromDDL(POSITIONS), ["account_id"])
 
 
-def _latest(entries: list[tuple]) -> list[tuple]:
-    return [max(entries, key=lambda entry: entry[:2])]
+def _bookings(history: DataFrame) -> DataFrame:
+    # On a stream this is the micro-batch's own time, which the checkpoint keeps for a replay.
+    now = F.current_timestamp()
+    arrival = F.struct(F.struct(*ENTRY).alias("entry"), now.alias("batch_time"))
+    stamped = history.select("event_id", arrival.alias("arrival"))
+    events = stamped.groupBy("event_id").agg(F.collect_set("arrival").alias("arrivals"))
+    events = events.withColumn("now", now)
+    earlier = F.filter("arrivals", lambda arrived: arrived["batch_time"] != F.col("now"))
+    current, previous = (F.array_max(arrivals)["entry"] for arrivals in ("arrivals", earlier))
+
+    def booked(entry: Column, sign: int) -> Column:
+        return entry.withField("sign", F.lit(sign))
+
+    bookings = F.array_compact(F.array(booked(previous, -1), booked(current, 1)))
+    return events.select("event_id", F.inline(F.when(~current.eqNullSafe(previous), bookings)))
 
 
 def _moves(bookings: DataFrame) -> DataFrame:

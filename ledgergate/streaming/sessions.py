@@ -1,24 +1,22 @@
 """Each account's sessions of activity, kept current as raw rows arrive in any order."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgergate.functions.money import from_cents, to_cents
-from ledgergate.functions.times import MINUTE
-from ledgergate.model import LANDED_POSITION, TOTAL
-from ledgergate.operators.skew import last_per_key
-from ledgergate.sources.batches import REMOVED, KeyedTable
+from ledgergate.functions.money import total
+from ledgergate.functions.times import MINUTE, micros_between, slot
+from ledgergate.model import LANDED_POSITION
+from ledgergate.sources.batches import KeyedTable
 from ledgergate.streaming.runner import start_batches
-from ledgergate.streaming.state import state_changes, without_copies
 
-SESSION_KEY = ("account_id", "session_start")
-SESSIONS = (
-    "account_id string, session_start timestamp, session_last timestamp,"
+STRETCH_KEY = ("account_id", "slot")
+STRETCHES = (
+    "account_id string, slot bigint, session_start timestamp, session_last timestamp,"
     " messages bigint, total_amount decimal(20,2)"
 )
 
@@ -27,51 +25,51 @@ SESSIONS = (
 class AccountSessions:
     """A session ends when an account is quiet for more than `gap` microseconds.
 
-    The state store keeps an account's sessions, of which there is at most one per gap of time.
-    A new row is a session of its own until it is merged with them. Rows are merged before the
-    shuffle too, so the busiest account brings a few stretches, however many events it has.
+    Time is cut into slots as long as that gap, so an account's rows in one slot always share a
+    session. The state and the stored table hold four numbers for each such stretch. A row changes
+    its own stretch and no other, however late it comes and however busy its account is. Reading
+    joins up the stretches that lie close enough.
     """
 
     path: str
     gap: int = 30 * MINUTE
 
     def start(self, landed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        rows = landed.select(*LANDED_POSITION, "account_id", "event_ts", "amount")
-        once = without_copies(rows.dropna(subset=["account_id", "event_ts"]), LANDED_POSITION)
-        time, cents = F.unix_micros("event_ts"), F.coalesce(to_cents("amount"), F.lit(0))
-        changes = state_changes(
-            once.select("account_id", time.alias("first"), time.alias("last"), F.lit(1), cents),
-            partial(_merged, gap=self.gap),
-            "first bigint, last bigint, messages bigint, cents decimal(20,0)",
+        rows = landed.dropna(subset=["account_id", "event_ts"]).select(
+            *LANDED_POSITION, "account_id", "event_ts", F.col("amount").alias("total_amount")
         )
-        return start_batches(changes, self.add_batch, checkpoint, every)
-
-    def add_batch(self, changes: DataFrame, number: int) -> None:
-        """A session that kept its start both vanished and appeared; the new version wins."""
-        sessions = changes.withColumns(
-            {
-                "session_start": F.timestamp_micros("first"),
-                "session_last": F.timestamp_micros("last"),
-                "total_amount": from_cents("cents", TOTAL),
-                REMOVED: F.col("sign") < 0,
-            }
+        time = F.col("event_ts")
+        alone = {"session_start": time, "session_last": time, "messages": F.lit(1)}
+        stretches = (
+            rows.dropDuplicates(list(LANDED_POSITION))
+            .withColumns({"slot": slot(time, max(self.gap, 1)), **alone})
+            .groupBy(*STRETCH_KEY)
+            .agg(*_merged())
         )
-        self._table.upsert(last_per_key(sessions, SESSION_KEY, ["sign"]), number)
+        return start_batches(stretches, self._stretches.upsert, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        """An account has at most one stretch per slot, so no account outgrows its task."""
+        in_order = Window.partitionBy("account_id").orderBy("slot")
+        quiet = micros_between(F.lag("session_last").over(in_order), "session_start")
+        return (
+            self._stretches.read(spark)
+            .withColumn("opens", quiet > self.gap)
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .groupBy("account_id", "session")
+            .agg(*_merged())
+            .drop("session")
+        )
 
     @cached_property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, StructType.fromDDL(SESSIONS), SESSION_KEY)
+    def _stretches(self) -> KeyedTable:
+        return KeyedTable(self.path, StructType.fromDDL(STRETCHES), STRETCH_KEY)
 
 
-def _merged(stretches: list[tuple], gap: int) -> list[tuple]:
-    sessions = []
-    for first, last, messages, cents in sorted(stretches):
-        if sessions and first - sessions[-1][1] <= gap:
-            start, end, earlier_messages, earlier_cents = sessions.pop()
-            first, last = start, max(end, last)
-            messages, cents = messages + earlier_messages, cents + earlier_cents
-        sessions.append((first, last, messages, cents))
-    return sessions
+def _merged() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_last").alias("session_last"),
+        F.sum("messages").alias("messages"),
+        total("total_amount").alias("total_amount"),
+    ]

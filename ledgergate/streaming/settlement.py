@@ -1,24 +1,22 @@
 """Match each pending event on the raw stream with the message that settles it."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgergate.functions.times import HOUR, SECOND, floor_div
-from ledgergate.sources.batches import KeyedTable
+from ledgergate.functions.times import HOUR, SECOND, floor_div, micros_between
+from ledgergate.operators.skew import lookup
+from ledgergate.sources.batches import BatchTable
+from ledgergate.streaming.arrivals import first_arrivals
 from ledgergate.streaming.runner import start_batches
-from ledgergate.streaming.state import state_changes
 
 # In this order, which also decides between two settlements at the same time.
 SETTLING = ("FAILED", "POSTED")
-WAITS = (
-    "event_id string, pending_ts timestamp, settled_ts timestamp,"
-    " settled_status string, wait_seconds bigint"
-)
+MOMENTS = "event_id string, event_ts timestamp, status string"
 
 
 @dataclass(frozen=True)
@@ -26,51 +24,37 @@ class SettlementTimes:
     """For each event that was pending, its first settlement within `patience` microseconds.
 
     A settlement can arrive before its pending row, and a still earlier pending row can change
-    which settlement counts. So the state store keeps an id's earliest pending time, and its
-    settlements up to the first one from that time on. Later ones can never count.
+    which settlement counts, so no match is ever final. The stream therefore stores each moment
+    at which an event was pending or settled, once, and reading matches them. Every moment is an
+    entry of its own in the state, so a placeholder id is spread over all tasks.
     """
 
     path: str
     patience: int = 72 * HOUR
 
     def start(self, landed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        rows = landed.select("event_id", F.unix_micros("event_ts"), "status").dropna()
-        changes = state_changes(
-            rows.where(F.col("status").isin("PENDING", *SETTLING)),
-            _worth_keeping,
-            "pending bigint, settled bigint, settled_status string",
-            partial(_wait, patience=self.patience),
-        )
-        waits = changes.where("sign = 1").select(
-            "event_id",
-            F.timestamp_micros("pending").alias("pending_ts"),
-            F.timestamp_micros("settled").alias("settled_ts"),
-            "settled_status",
-            floor_div(F.col("settled") - F.col("pending"), SECOND).alias("wait_seconds"),
-        )
-        return start_batches(waits, self._waits.upsert, checkpoint, every)
+        rows = landed.where(F.col("status").isin("PENDING", *SETTLING))
+        moments = first_arrivals(rows.select(*self._moments.schema.names).dropna())
+        return start_batches(moments, self._moments.write, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._waits.read(spark)
+        moments, is_pending = self._moments.read(spark), F.col("status") == "PENDING"
+        earliest = F.min("event_ts").alias("pending_ts")
+        pending = moments.where(is_pending).groupBy("event_id").agg(earliest)
+        wait = micros_between("pending_ts", "event_ts")
+        settlement = F.struct(
+            F.col("event_ts").alias("settled_ts"),
+            F.col("status").alias("settled_status"),
+            floor_div(wait, SECOND).alias("wait_seconds"),
+        )
+        first = F.min(F.when(~is_pending & wait.between(0, self.patience), settlement))
+        return (
+            lookup(moments, pending, ["event_id"], ["event_ts"], "inner")
+            .groupBy("event_id", "pending_ts")
+            .agg(first.alias("first"))
+            .select("event_id", "pending_ts", "first.*")
+        )
 
     @cached_property
-    def _waits(self) -> KeyedTable:
-        return KeyedTable(self.path, StructType.fromDDL(WAITS), ["event_id"])
-
-
-def _worth_keeping(rows: list[tuple]) -> list[tuple]:
-    """The earliest pending row, if any, and then the settlements that can still count."""
-    pending = min((row for row in rows if row[1] == "PENDING"), default=None)
-    settlements = sorted({row for row in rows if row[1] != "PENDING"})
-    if pending is None:
-        return settlements
-    too_early = sum(time < pending[0] for time, _ in settlements)
-    return [pending, *settlements[: too_early + 1]]
-
-
-def _wait(kept: list[tuple], patience: int) -> list[tuple]:
-    if not kept or kept[0][1] != "PENDING":
-        return []
-    (pending, _), (settled, status) = kept[0], kept[-1]
-    in_time = status != "PENDING" and 0 <= settled - pending <= patience
-    return [(pending, settled, status) if in_time else (pending, None, None)]
+    def _moments(self) -> BatchTable:
+        return BatchTable(self.path, StructType.fromDDL(MOMENTS))
