@@ -2,6 +2,7 @@
 
 The index is a bucketed table in a hidden folder of the accepted table. A manifest lists the files
 that it covers. Each use first takes in the files that were added since, whoever added them.
+As everywhere in Spark, a file is taken never to change under its name.
 """
 
 import json

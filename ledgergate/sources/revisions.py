@@ -9,9 +9,11 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgergate.sources import files
 
@@ -94,8 +96,7 @@ def write_once(
     changes nothing. A `target` that holds anything else is refused.
     """
     spark, record = inputs[0].sparkSession, files.child(target, JOB)
-    sources = [sorted(rows.inputFiles()) or rows.semanticHash() for rows in inputs]
-    job = sha256(repr((sources, settings)).encode()).hexdigest()
+    job = sha256(repr([*map(_fingerprint, inputs), settings]).encode()).hexdigest()
     if not files.exists(spark, record):
         if not all(map(files.is_hidden, files.names_in(spark, target))):
             raise FileExistsError(f"{target} is not empty")
@@ -108,3 +109,12 @@ def write_once(
     staging = files.child(target, committed["attempt"])
     for table in files.names_in(spark, staging):
         files.move(spark, files.child(staging, table), files.child(target, table))
+
+
+def _fingerprint(rows: DataFrame) -> int:
+    """A hash of the name, size and time of each file behind the rows, or else of their plan."""
+    paths = list(map(unquote, rows.inputFiles()))
+    if not paths:
+        return rows.semanticHash()
+    listing = rows.sparkSession.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -6,7 +6,7 @@ from ledgergate import model
 from ledgergate.jobs.gating import gate_against_accepted
 from ledgergate.sources.accepted_ids import accepted_ids
 from tests.builders import column, event, feed, typed_event, uuid, write_file
-from tests.test_revisions import stopped_at_move
+from tests.stops import stopped_at_move
 
 
 def accept(folder, name: str, entries: dict[int, int]) -> None:

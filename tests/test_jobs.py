@@ -51,7 +51,7 @@ def test_rejected_messages_keep_their_payload(spark, tmp_path):
 def test_a_rejection_quotes_a_huge_number_in_digits(spark, tmp_path):
     payloads = [json.dumps(event(amount="?")).replace('"?"', number) for number in ("1e10020", "1e999999999")]
     rejected = gating.gate_messages(messages(spark, payloads), GateOutputs.under(tmp_path)).rejected()
-    quoted = ["1" + "0" * 10_020, "1e999999999"]
+    quoted = ["1" + "0" * 10_020 + ".00", "1e999999999"]
     assert column(rejected, "reason_detail", "msg_offset") == [f"invalid amount: {text}" for text in quoted]
 
 

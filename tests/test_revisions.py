@@ -1,8 +1,5 @@
 """Revised outputs are right for any reader, cost only the files they touch, and survive stops."""
 
-from contextlib import contextmanager
-from itertools import count
-
 import duckdb
 import pytest
 
@@ -13,7 +10,8 @@ from ledgergate.jobs.withdrawals import withdraw_deliveries
 from ledgergate.sources import files
 from ledgergate.sources.outputs import Change, read_table
 from ledgergate.sources.revisions import write_once
-from tests.builders import column, event, feed, frame
+from tests.builders import column, event, feed, frame, write_file
+from tests.stops import stopped_at_move
 
 
 def plain_ids(spark, outputs: GateOutputs) -> list[list[int]]:
@@ -22,21 +20,6 @@ def plain_ids(spark, outputs: GateOutputs) -> list[list[int]]:
     return [column(spark.read.parquet(path), "row_id", "row_id") for path in paths]
 
 
-@contextmanager
-def stopped_at_move(monkeypatch, number: int):
-    """Stop a job just before it renames a file for this time, counted from 0."""
-    calls, move = count(), files.move
-
-    def move_or_stop(*arguments):
-        if next(calls) == number:
-            raise InterruptedError
-        move(*arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "move", move_or_stop)
-        yield
-
-
 def numbered(spark, *row_ids: int):
     rows = [{"row_id": n, "shelf": f"a b:{'xy'[n % 2]}%", "memo": 'say "hi",\n'} for n in row_ids]
     return frame(spark, rows, "row_id long, memo string, shelf string").coalesce(1)
@@ -130,3 +113,13 @@ def test_tables_that_are_written_once_appear_after_any_stop(spark, monkeypatch,
         write_once(tmp_path, [rows], "other settings", write)
     with pytest.raises(FileExistsError, match="not empty"):
         write_once(tmp_path / "one", [rows], "settings", write)
+
+
+def test_tables_are_not_passed_off_as_those_of_an_input_that_has_changed(spark, tmp_path):
+    def run(*row_ids: int) -> None:
+        write_file(tmp_path / "an input", "rows", [{"row_id": n} for n in row_ids], model.FEED)
+        write_once(tmp_path / "output", [read_table(spark, tmp_path / "an input")], None, lambda _: None)
+
+    run(1)
+    with pytest.raises(FileExistsError, match="other input"):
+        run(1, 2)

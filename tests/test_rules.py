@@ -11,8 +11,7 @@ from ledgergate.jobs.sweep import sweep
 from ledgergate.operators.rules import RuleError, parse_rules
 from ledgergate.streaming.gate import StreamGate
 from tests.builders import START, at, bag, column, event, feed, message, records, typed_event, write_file
-from tests.test_revisions import stopped_at_move
-from tests.test_streaming import deliver
+from tests.stops import deliver, stopped_at_move
 
 LARGE = Rule("TOO_LARGE", "amount > 100", "{amount} from {source} is too much")
 

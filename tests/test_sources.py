@@ -249,6 +249,7 @@ def test_a_broker_topic_is_published_in_order_and_landed_once(spark, tmp_path):
         numbered = spark.range(first, first + 20).repartition(3)
         payload = F.to_json(F.struct(F.col("id").cast("string").alias("amount")))
         topic.publish(numbered.select("id", F.lit("acct-1").alias("msg_key"), payload.alias("msg_value")), "id")
-        run_until_idle(start_ingest(topic.stream(spark), raw, checkpoint, every="100 milliseconds"))
+        messages = topic.subscribe(spark, checkpoint, latest=False).messages
+        run_until_idle(start_ingest(messages, raw, checkpoint, every="100 milliseconds"))
     landed = records(spark.read.schema(model.LANDED).parquet(raw), "kafka_offset")
     assert [(row["kafka_offset"], row["amount"]) for row in landed] == [(n, n) for n in range(40)]

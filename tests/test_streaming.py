@@ -3,7 +3,6 @@
 import shutil
 from decimal import Decimal
 from itertools import pairwise
-from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
@@ -25,6 +24,7 @@ from ledgergate.streaming.windows import HourlyTotals, RejectAlerts
 from tests.awkward import awkward_rows
 from tests.builders import at, bag, column, event, message, records, typed_event, write_file
 from tests.definitions import assert_matches_definition
+from tests.stops import deliver
 
 JOBS = {
     "stream_window_totals": (HourlyTotals, tables.HISTORY),
@@ -39,24 +39,6 @@ def in_thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[start:end] for start, end in pairwise(len(rows) * n // 3 for n in range(4))]
 
 
-def forget_last_commit(checkpoint: Path) -> None:
-    """Leave the checkpoint as a crash after a micro-batch's writes, before its commit, would."""
-    for commits in checkpoint.glob("**/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-def deliver(spark, start, instalments, schema, folder: Path, crash_after: int | None = None) -> None:
-    """Start the job anew for each instalment."""
-    for number, rows in enumerate(instalments):
-        write_file(folder / "inbox", f"part-{number}", rows, schema)
-        started = start(stream_parquet(spark, folder / "inbox", schema), str(folder / "checkpoint"))
-        run_to_end(*(started if isinstance(started, tuple) else [started]))
-        if number == crash_after:
-            forget_last_commit(folder / "checkpoint")
-
-
 @pytest.mark.usefixtures("no_broadcast", "frequent_snapshots")
 @pytest.mark.parametrize("name", JOBS)
 def test_stored_results_do_not_depend_on_arrival(spark, awkward_dir, tmp_path, name):

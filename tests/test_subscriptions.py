@@ -9,7 +9,7 @@ from ledgergate.streaming.ingest import start_ingest
 from ledgergate.streaming.receipts import ReceiptedIngest, added_up
 from ledgergate.streaming.runner import run_to_end
 from tests.builders import column, event, message, typed_event, uuid, write_file
-from tests.test_streaming import deliver, forget_last_commit
+from tests.stops import deliver, forget_last_commit
 
 
 def send(topic: FolderTopic, *positions: tuple[int, int], payload: str | None = "{}") -> None:
