@@ -6,7 +6,7 @@ for a text of n words is O(n log n).
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,15 @@ from ledgergate.llm.columns import let, with_fields
 SPACE = r"\x20\x09-\x0D"
 WORD_CHARACTER = f"[^{SPACE}]"
 SYMBOL = "[#*$%&|<>]"
+# A symbol or `!!`, written with one class in front so that other characters fail at once.
+NOISE = "[#*$%&|<>!](?:(?<!!)|!)"
 WINDOW = 3
+# A window is sorted as one long: its hash above, and its place in these lowest bits.
+PLACE_BITS = 2**31 - 1
 
 # Sentence marks of Latin, CJK, Arabic and Indic scripts; quotes and brackets may follow them.
 SENTENCE_END = r"""[.!?…:][)\]"'»”’]*+(?!\S)|[。！？؟।]"""
-MENU_SEPARATOR = r"(?<=\s)[|»›>·•](?!\S)"
+MENU_SEPARATOR = r"\s[|»›>·•](?!\S)"
 LINK = r"(?:https?://|www\.)\S++"
 COPYRIGHT = r"(?:©|\(c\)|copyright) ?(?:19|20)\d\d"
 DECORATION = r"[^\p{L}\p{N}]*+"
@@ -111,8 +115,16 @@ def _word_measures(words: Column) -> Column:
     count = F.size(words)
     n_windows = count - (WINDOW - 1)
     shifted = [F.slice(words, k + 1, n_windows).alias(f"word{k}") for k in range(WINDOW)]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), n_windows).alias("at")))
-    repeated = F.when(n_windows > 1, let(windows, _words_in_equal_windows)).otherwise(0)
+
+    def hashed(window: Column, at: Column) -> Column:
+        return F.xxhash64(window).bitwiseAND(~PLACE_BITS).bitwiseOR(at)
+
+    def window_at(at: Column) -> Column:
+        return F.struct(*[words[at + k].alias(f"word{k}") for k in range(WINDOW)], at.alias("at"))
+
+    by_hash = F.sort_array(F.transform(F.arrays_zip(*shifted), hashed))
+    suspects = F.sort_array(F.transform(let(by_hash, _places_with_equal_hashes), window_at))
+    repeated = F.when(n_windows > 1, let(suspects, _words_in_equal_windows)).otherwise(0)
     return F.struct(
         count.cast("long").alias("count"),
         F.length(F.array_join(words, "")).cast("long").alias("chars"),
@@ -120,6 +132,17 @@ def _word_measures(words: Column) -> Column:
     )
 
 
+def _places_with_equal_hashes(keys: Column) -> Column:
+    """Only these windows can occur twice, and numbers are cheaper to sort than words."""
+
+    def both_places(key: Column, following: Column) -> Column:
+        places = [each.bitwiseAND(PLACE_BITS).cast("int") for each in (key, following)]
+        return F.when(following <= key.bitwiseOR(PLACE_BITS), F.array(*places))
+
+    pairs = F.zip_with(keys, F.slice(keys, 2, F.size(keys)), both_places)
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+
 def _words_in_equal_windows(windows: Column) -> Column:
     """Sorted, equal windows are neighbours. The words themselves are compared, not hashes."""
 
@@ -132,7 +155,8 @@ def _words_in_equal_windows(windows: Column) -> Column:
         return F.array(*[windows[i]["at"] + k for i in (index - 1, index) for k in range(WINDOW)])
 
     repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), equals_previous)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    words = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    return F.when(F.size(windows) > 1, words).otherwise(0)
 
 
 def _judged_lines(text: Column, rules: QualityRules) -> Column:
@@ -163,30 +187,37 @@ def _broken_rule(line: Column, repeat: Column, rules: QualityRules) -> Column:
     def occurrences(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
-    def short_and_like(pattern: str) -> Column:
-        return (F.length(line) <= rules.max_notice_chars) & line.rlike(f"(?iu){pattern}")
-
-    def any_of(phrases: tuple[str, ...]) -> str:
-        return "|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)"
-
-    def by_words(n_words: Column) -> Column:
-        menu = occurrences(MENU_SEPARATOR) > F.greatest(
-            F.lit(1.0), rules.max_separators_per_word * n_words
-        )
-        label = short_and_like(rf"\A{DECORATION}(?:{any_of(rules.navigation_labels)}){DECORATION}\z")
-        linked = F.length(line) - F.length(F.regexp_replace(line, LINK, ""))
-        has_link = line.contains("://") | line.contains("www.")
-        links = has_link & (linked > rules.max_link_share * F.length(line))
-        notice = short_and_like(f"{any_of(rules.boilerplate_phrases)}|{COPYRIGHT}")
-        run_on = occurrences(SENTENCE_END) * rules.max_sentence_words < n_words
-        noisy = occurrences(f"{SYMBOL}|!!") > rules.max_symbols_per_word * n_words
-        return (
-            F.when(menu | label | links, "navigation")
-            .when(repeat | notice, "boilerplate")
-            .when(run_on | noisy, "punctuation")
-        )
-
-    return let(occurrences(f"{WORD_CHARACTER}++"), by_words)
+    # Counting a line's words is costly, so each rule first looks whether it needs their number.
+    n_words = occurrences(f"{WORD_CHARACTER}++")
+
+    def too_many(pattern: str, per_word: float, tolerated: int = 0) -> Column:
+        return let(occurrences(pattern), lambda n: (n > tolerated) & (n > per_word * n_words))
+
+    def exceeds(allowed: Column) -> Column:
+        return (F.octet_length(line) > 2 * allowed) & (n_words > allowed)
+
+    def is_notice(folded: Column) -> Column:
+        phrases = [folded.contains(phrase.lower()) for phrase in rules.boilerplate_phrases]
+        return reduce(or_, phrases, folded.rlike(COPYRIGHT))
+
+    menu = too_many(MENU_SEPARATOR, rules.max_separators_per_word, tolerated=1)
+    labels = "|".join(rf"\Q{label}\E" for label in rules.navigation_labels) or "(?!)"
+    is_brief = F.length(line) <= rules.max_notice_chars
+    label = is_brief & line.rlike(rf"(?iu)\A{DECORATION}(?:{labels}){DECORATION}\z")
+    linked = F.length(line) - F.length(F.regexp_replace(line, LINK, ""))
+    has_link = line.contains("://") | line.contains("www.")
+    links = has_link & (linked > rules.max_link_share * F.length(line))
+    notice = is_brief & let(F.lower(line), is_notice)
+    one_will_do = F.octet_length(line) <= 2 * rules.max_sentence_words
+    first_mark = line.rlike(SENTENCE_END).cast("int")
+    marks = F.when(one_will_do, first_mark).otherwise(occurrences(SENTENCE_END))
+    run_on = let(marks * rules.max_sentence_words, exceeds)
+    noisy = too_many(NOISE, rules.max_symbols_per_word)
+    return (
+        F.when(menu | label | links, "navigation")
+        .when(repeat | notice, "boilerplate")
+        .when(run_on | noisy, "punctuation")
+    )
 
 
 def _line_measures(lines: Column) -> Column:
