@@ -75,7 +75,7 @@ class Flattener(PartVisitor):
     its attachment expands to. Placeholders are numbered from `first_number`.
     """
 
-    def __init__(self, count_tokens: Callable[[str], int], costs: MediaCosts, first_number: int = 0):
+    def __init__(self, count_tokens: Callable[[str], int], costs: MediaCosts, first_number: int):
         self._count_tokens, self._costs, self.next_number = count_tokens, costs, first_number
         self._pieces, self._trained = [], False
         self.loss_spans, self.attachments = [], []

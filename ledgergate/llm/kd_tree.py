@@ -125,11 +125,13 @@ class Search:
         width, exact = tree.points.shape[1], self.scores.dtype.kind == "i"
         padded = np.pad(self._queries, ((0, 0), (0, max(width - self._queries.shape[1], 0))))
         corners = np.pad([tree.low[0], tree.high[0]], ((0, 0), (0, padded.shape[1] - width)))
-        reach = self._metric.reach(*(np.abs(rows.astype(float)).max(0) for rows in (padded, corners)))
+        magnitudes = [np.abs(rows.astype(float)).max(axis=0) for rows in (padded, corners)]
+        reach = self._metric.reach(*magnitudes)
         if exact and reach >= 2**63:
             raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
         # Doubles are much faster to multiply, and hold integers below 2 ** 53 exactly.
-        queries, rest = np.hsplit(padded.astype(int if exact and reach >= 2**53 else float), [width])
+        number = np.int64 if exact and reach >= 2**53 else np.float64
+        queries, rest = np.hsplit(padded.astype(number), [width])
         surplus = self._metric.scores(rest, np.zeros_like(rest[:1]))[:, 0]
         return queries, surplus, 0 if exact else ROUNDING * reach
 

@@ -150,7 +150,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         for batch in batches:
             for language, own in _by_language(batch):
                 column, weights = column_of[language], own["count"].to_numpy()
-                log_probs, spaced = model.log_probs[:, column].copy(), _spaced(model.trie, own["word"])
+                log_probs = model.log_probs[:, column].copy()
+                spaced = _spaced(model.trie, own["word"])
                 totals[:, column] += spaced.expected_counts(log_probs, weights)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals.ravel()[cells]})

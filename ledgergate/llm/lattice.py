@@ -44,7 +44,7 @@ class PieceTrie:
         return exists, branch[exists] + 256
 
     def pieces_in(self, data: np.ndarray, at: np.ndarray, word_end: np.ndarray) -> list[np.ndarray]:
-        """The start, size and id of each piece that begins `at` a byte and ends by its word's end."""
+        """The start, size and id of each piece that begins `at` a byte and stays in its word."""
         found, node = [], data[at].astype(np.int32)
         for size in count(1):
             piece = self.piece_at[node]
@@ -124,8 +124,8 @@ class Words:
             found = []
             for (_, ends, _), (starts, _, pieces) in pairwise(_bridges(trie, word, spacing)):
                 texts = [word[end:start] for end in ends for start in starts]
-                numbers = [stretches.setdefault(text, len(short) + len(stretches)) for text in texts]
-                found.append((np.reshape(numbers, (len(ends), len(starts))), pieces))
+                numbers = [stretches.setdefault(text, len(stretches)) for text in texts]
+                found.append((len(short) + np.reshape(numbers, (len(ends), len(starts))), pieces))
             return found
 
         self._long = {n: links(words[n].as_py()) for n in np.flatnonzero(~self._is_short)}

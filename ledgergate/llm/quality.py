@@ -70,7 +70,7 @@ def clean_documents(
     A line fails under the first of these rules that it breaks. Blank lines always stay.
 
     - navigation: it is a link label, is full of menu separators, or is mostly web addresses;
-    - boilerplate: it is a short notice with a stock phrase or a copyright, or repeats an earlier line;
+    - boilerplate: it is a short notice with a stock phrase or a copyright, or repeats a line;
     - punctuation: it has too few sentence marks for its words, or too many symbols or `!!`.
 
     `clean_text` holds the other lines, `removed_lines` counts the failures by rule, and

@@ -152,14 +152,14 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_periodic_runs(docs: DataFrame) -> DataFrame:
     """Every document's longest run, and digests of all its runs and of its collapsed text."""
-    longest = periodic.longest_run("runs")
+    longest, fields = periodic.longest_run("runs"), ("start", "length", "period")
     lines = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+        "runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in fields))
     )
     return periodic.find_runs(docs.select("doc_id", "text")).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
-        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        *(longest[name].alias(name) for name in fields),
         F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed_text", 256).alias("collapsed_sha256"),

@@ -25,6 +25,7 @@ from ledgergate.sources.scratch import ScratchTable, materialize
 
 # One shard in this many is searched in the first wave.
 FIRST_WAVE_EVERY = 16
+TREES = "is_first boolean, tree binary"
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ def top_k(
             for rows, points in by_width(shard)
         ]
         is_first = [key[0].as_py() % FIRST_WAVE_EVERY == 0] * len(built)
-        return pa.table({"is_first": is_first, "tree": [pickle.dumps(vars(tree)) for tree in built]})
+        pickled = [pickle.dumps(vars(tree)) for tree in built]
+        return pa.table({"is_first": is_first, "tree": pickled})
 
     def searched(wave: DataFrame, block: Broadcast, floors: Broadcast) -> DataFrame:
         def search(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +118,7 @@ def top_k(
     home = F.pmod(F.xxhash64("id", "values"), F.lit(n_shards))
     # A tree is much work for few bytes, so Spark must not merge the partitions by size.
     sharded = usable(vectors).withColumn("shard", home).repartition(part_count(vectors), "shard")
-    trees = ScratchTable(sharded.groupBy("shard").applyInArrow(build, "is_first boolean, tree binary"))
+    trees = ScratchTable(sharded.groupBy("shard").applyInArrow(build, TREES))
     once = usable(queries).groupBy("id").agg(F.min("values").alias("values"))
     columns = f"query_id long, rank int, id long, score {number}"
     found = answered_in_blocks(once, best, columns, layout.block_values)

@@ -44,7 +44,7 @@ class Vocabulary:
         Only the submitting process needs the file.
         """
         if not path and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"give a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}")
+            raise ValueError(f"give a path, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         ranked = sorted(map(bytes.split, file.read_bytes().splitlines()), key=lambda e: int(e[1]))
         return cls(tuple(b64decode(piece) for piece, _ in ranked))

@@ -178,7 +178,8 @@ def _revisits(responses: DataFrame) -> DataFrame:
     first, is_shared = F.min(entrant).alias("original"), (F.count("*") > 1).alias("is_shared")
     payload = ["payload_digest", "payload_bytes"]
     shared = responses.groupBy(*payload).agg(first, is_shared).where("is_shared")
-    members = lookup(responses.select("record_id", *payload), shared, payload, ["record_id"], "inner")
+    digests = responses.select("record_id", *payload)
+    members = lookup(digests, shared, payload, ["record_id"], "inner")
     later = members.where(F.col("record_id") != F.col("original.record_id"))
     return later.select("record_id", "original").distinct()
 

@@ -22,11 +22,12 @@ CONTINUATION = (ALL_BYTES & 0xC0) == 0x80
 
 
 def first_match(patterns: pa.Array, texts: pa.Array, barrier: str) -> np.ndarray:
-    """`GlobAutomaton.first_match` for any number of patterns, with one automaton alive at a time."""
+    """`GlobAutomaton.first_match` for any number of patterns, one automaton at a time."""
     found = np.full(len(texts), -1)
     for some in runs(byte_lengths(patterns) + 1, MAX_STATES):
+        automaton = GlobAutomaton(patterns[some].to_pylist(), barrier)
         unmatched = np.flatnonzero(found < 0)
-        matches = GlobAutomaton(patterns[some].to_pylist(), barrier).first_match(texts.take(unmatched))
+        matches = automaton.first_match(texts.take(unmatched))
         found[unmatched] = np.where(matches < 0, -1, matches + some.start)
     return found
 
