@@ -56,7 +56,7 @@ class SchemaError(ValueError):
 
 
 class Value(NamedTuple):
-    """A tagged JSON value, its `path` (null for the message) and its `members` if parsed already."""
+    """A tagged JSON value, its `path` (null for the message) and any parsed `members`."""
 
     tagged: Column
     path: Column
@@ -179,7 +179,11 @@ class _Compiler:
                 forbidden = self.compile(argument, place)
                 return lambda value: ~forbidden.fits(value)
         kind, holds = self.test_of_one_type(keyword, argument, place)
-        return lambda value: F.when(has_type(value.tagged, kind), holds(value.tagged)).otherwise(True)
+
+        def holds_if_it_applies(value: Value) -> Column:
+            return F.when(has_type(value.tagged, kind), holds(value.tagged)).otherwise(True)
+
+        return holds_if_it_applies
 
     def test_of_one_type(self, keyword: str, argument: object, place: str) -> tuple[str, Callable]:
         """Keywords that say nothing about values of other types."""
@@ -244,10 +248,12 @@ class _Compiler:
         return part
 
     def conditional(self, schema: dict, place: str) -> Test:
-        test, then, otherwise = (self.optional(schema, key, place) for key in ("if", "then", "else"))
-        return lambda value: F.when(test.fits(value), then.violations(value)).otherwise(
-            otherwise.violations(value)
-        )
+        test, yes, no = (self.optional(schema, key, place) for key in ("if", "then", "else"))
+
+        def part(value: Value) -> Column:
+            return F.when(test.fits(value), yes.violations(value)).otherwise(no.violations(value))
+
+        return part
 
     def referenced(self, reference: object, place: str) -> list[Check]:
         is_local = isinstance(reference, str) and reference.split("/")[0] == "#"

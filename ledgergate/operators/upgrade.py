@@ -86,7 +86,7 @@ def upgrade_events(stored: DataFrame, upgrades: Upgrades) -> DataFrame:
     ).otherwise(json_values.members_of_text(json_text.utf8_text(F.col("verbatim"))))
     rows = stored.withColumn("extras", evaluated_once(members)).where(extras.isNotNull())
 
-    slots = {key: _slot(extras[key], F.map_contains_key(extras, key), False) for key in PAYLOAD_KEYS}
+    slots = {key: _slot(extras[key], F.map_contains_key(extras, key)) for key in PAYLOAD_KEYS}
     undeclared = F.map_filter(extras, lambda key, _: ~key.isin(*PAYLOAD_KEYS))
     rows = rows.withColumns({**slots, "extras": undeclared})
     for old, new in upgrades.renames.items():
@@ -106,7 +106,7 @@ def upgrade_events(stored: DataFrame, upgrades: Upgrades) -> DataFrame:
     )
 
 
-def _slot(value: Column, present: Column | bool, upgraded: bool) -> Column:
+def _slot(value: Column, present: Column | bool = True, upgraded: bool = False) -> Column:
     """An event field on its way through the upgrades."""
     flags = F.lit(present).alias("present"), F.lit(upgraded).alias("upgraded")
     return F.struct(value.alias("value"), *flags)
@@ -116,7 +116,7 @@ def _renamed(rows: DataFrame, old: str, new: str) -> DataFrame:
     extras, slot = F.col("extras"), F.col(new)
     applies = F.map_contains_key(extras, old) & ~slot["present"]
     remaining = F.map_filter(extras, lambda key, _: (key != old) | slot["present"])
-    filled = F.when(applies, _slot(extras[old], True, True)).otherwise(slot)
+    filled = F.when(applies, _slot(extras[old], upgraded=True)).otherwise(slot)
     return rows.withColumns({new: filled, "extras": remaining})
 
 
@@ -125,8 +125,8 @@ def _mapped(rows: DataFrame, version: str, mapping: FieldMapping) -> DataFrame:
     for path, expected in {"schema_version": version, **mapping.where}.items():
         applies &= checks.holds(json_values.string(_at(path)[0]) == F.lit(expected))
     value, present = _at(mapping.source)
-    filled = F.when(applies & present, _slot(value, True, True)).otherwise(F.col(mapping.field))
-    return rows.withColumn(mapping.field, filled)
+    filled = F.when(applies & present, _slot(value, upgraded=True))
+    return rows.withColumn(mapping.field, filled.otherwise(F.col(mapping.field)))
 
 
 def _at(path: str) -> tuple[Column, Column]:

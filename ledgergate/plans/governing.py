@@ -37,7 +37,8 @@ def validate_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upgrade_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic with all its keys, then apply `config/upgrades.json` to the stored rows."""
-    upgrades, folder = Upgrades.parse(config.read("upgrades.json")), scratch_folder(spark, "upgrade")
+    upgrades = Upgrades.parse(config.read("upgrades.json"))
+    folder = scratch_folder(spark, "upgrade")
     stored, checkpoint = child(folder, "stored"), child(folder, "checkpoint")
     run_to_end(start_storing(PAYLOADS.stream(spark, data_dir), stored, checkpoint))
     events = versions.upgrade_stored(spark, stored, upgrades, child(folder, "upgraded"))
