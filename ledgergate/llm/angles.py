@@ -1,7 +1,10 @@
 """Bounds on inner products from the angles that vectors make with a few reference directions.
 
 Angles obey the triangle inequality. If two vectors make the angles a and b with one direction,
-the angle between them is at least |a - b| and at most the lesser of a + b and 2 pi - a - b.
+their cosine lies between cos(a + b) and cos(a - b), that is within cos a cos b -+ sin a sin b.
+All that is left open is the angle between their parts at right angles to the direction, and the
+next reference bounds that in the same way. So with references at right angles to each other, the
+products of the cosines add up, and the interval is as wide as the sines of the angles to their span.
 """
 
 from collections.abc import Sequence
@@ -9,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The arc cosine of a rounded cosine can be off by the root of the rounding error, and angles are
-# stored in single precision. These margins cover both for vectors of ten million components.
+# The arc cosine of a rounded cosine can be off by the root of the rounding error, and each stored
+# angle adds an error of single precision. The margins cover vectors of ten million components.
 ANGLE_MARGIN, COSINE_MARGIN = 2e-4, 2e-6
 REFINEMENTS = 5
 PRODUCTS_AT_ONCE = 2**18
@@ -27,48 +30,47 @@ class Tile(NamedTuple):
 
 
 def choose_references(sample: Sequence[Sequence[int]], count: int) -> np.ndarray:
-    """Unit vectors at the centres of the sample's clusters, since near references bound best.
+    """Unit vectors at right angles that span the centres of the sample's clusters.
 
-    They are seeded far apart and refined by spherical k-means. Any choice gives the same results.
+    Vectors near that span are bounded best. The centres are seeded far apart and refined by
+    spherical k-means. There are no more than a vector has components, and any give the same results.
     """
     usable = [vector for vector in sample if any(vector)] or [[1]]
     usual_width = np.bincount([len(vector) for vector in usable]).argmax()
     units = np.array([vector for vector in usable if len(vector) == usual_width], float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     centres = units[:1].copy()
-    while len(centres) < min(count, len(units)):
+    while len(centres) < min(count, *units.shape):
         centres = np.vstack([centres, units[(units @ centres.T).max(axis=1).argmin()]])
     for _ in range(REFINEMENTS):
         sums = np.zeros_like(centres)
         np.add.at(sums, (units @ centres.T).argmax(axis=1), units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0.5)
-    return centres
+    return np.linalg.qr(centres.T)[0].T
 
 
 def norms_and_angles(points: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shorter of a vector and a reference counts as padded with zeros."""
+    """Each vector's norm, and its angles to each reference and lastly to the span of them all.
+
+    The shorter of a vector and a reference counts as padded with zeros.
+    """
     points, width = points.astype(float), min(points.shape[1], references.shape[1])
     norms = np.linalg.norm(points, axis=1)
     # Only the zero vector has a norm below 1, and its bounds are zero whatever its angles.
     cosines = points[:, :width] @ references[:, :width].T / np.maximum(norms, 1)[:, None]
+    cosines = np.column_stack([cosines, np.linalg.norm(cosines, axis=1)])
     return norms, np.arccos(cosines.clip(-1, 1)).astype(np.float32)
 
 
 def score_bounds(anchors: Tile, rows: Tile) -> tuple[np.ndarray, np.ndarray]:
     """Whole numbers between which each anchor's inner product with each row is sure to lie."""
-    row_angles = np.ascontiguousarray(rows.angles.T)
+    middle = np.cos(anchors.angles[:, :-1]) @ np.cos(rows.angles[:, :-1]).T
+    sines = (np.sin(tile.angles[:, -1]) + ANGLE_MARGIN for tile in (anchors, rows))
+    radius = np.outer(*sines) + COSINE_MARGIN * rows.angles.shape[1]
     lengths = np.outer(anchors.norms, rows.norms)
-
-    def ceiling(anchor_angles: np.ndarray) -> np.ndarray:
-        least_angle = np.zeros(lengths.shape, np.float32)
-        for own, others in zip(anchor_angles.T, row_angles):
-            np.maximum(least_angle, np.abs(own[:, None] - others), out=least_angle)
-        cosine = np.cos(np.maximum(least_angle - ANGLE_MARGIN, 0)) + COSINE_MARGIN
-        return np.ceil(lengths * cosine)
-
-    # The least score of an anchor is minus the greatest of its opposite.
-    return -ceiling(np.pi - anchors.angles), ceiling(anchors.angles)
+    least, greatest = lengths * (middle - radius), lengths * (middle + radius)
+    return np.floor(least, out=least), np.ceil(greatest, out=greatest)
 
 
 class WindowSearch:
@@ -88,12 +90,7 @@ class WindowSearch:
         reach = self.anchors.norms.max() * rows.norms.max()
         if reach * (1 + COSINE_MARGIN) >= 2**63:
             raise OverflowError(f"scores of up to {reach:.3g} could overflow a long")
-        least, greatest = score_bounds(self.anchors, rows)
-        overlaps = np.zeros(least.shape, bool)
-        for low, high in zip(self.low.T[:, :, None], self.high.T[:, :, None]):
-            overlaps |= (low <= high) & (greatest >= low) & (least <= high)
-        overlaps &= (self.anchors.labels[:, None] == rows.labels) == self.same_label
-        anchor, row = np.nonzero(overlaps & (self.anchors.ids[:, None] != rows.ids))
+        anchor, row = self._overlapping(rows)
         scores = self._exact_scores(anchor, rows, row)
         inside = (self.low[anchor] <= scores[:, None]) & (scores[:, None] <= self.high[anchor])
         pair, window = np.nonzero(inside)
@@ -105,6 +102,19 @@ class WindowSearch:
         anchor_ids = self.anchors.ids[anchor]
         return {"anchor_id": anchor_ids, "slot": window, "id": self.ids, "score": self.scores}
 
+    def _overlapping(self, rows: Tile) -> tuple[np.ndarray, np.ndarray]:
+        """The anchor and row of each eligible pair whose bounds overlap one of the windows."""
+        least, greatest = score_bounds(self.anchors, rows)
+        anchor, row = np.nonzero(greatest >= self.low.min(axis=1, keepdims=True))
+        eligible = (self.anchors.labels[anchor] == rows.labels[row]) == self.same_label
+        eligible &= self.anchors.ids[anchor] != rows.ids[row]
+        anchor, row = anchor[eligible], row[eligible]
+        least, greatest = least[anchor, row], greatest[anchor, row]
+        overlaps = np.zeros(len(anchor), bool)
+        for low, high in zip(self.low.T, self.high.T):
+            overlaps |= (low <= high)[anchor] & (greatest >= low[anchor]) & (least <= high[anchor])
+        return anchor[overlaps], row[overlaps]
+
     def _exact_scores(self, anchor: np.ndarray, rows: Tile, row: np.ndarray) -> np.ndarray:
         width = min(self.anchors.points.shape[1], rows.points.shape[1])
         own, others = self.anchors.points[:, :width], rows.points[:, :width]

@@ -37,10 +37,11 @@ LEAST, GREATEST = -(2**63), 2**63 - 1
 class MiningLayout:
     """How the work is cut up and pruned, which bounds memory and never changes a result.
 
-    The `references` are fitted on the `sample_rows` rows whose ids hash lowest.
+    The `references` are fitted on the `sample_rows` rows whose ids hash lowest. Each costs four
+    bytes a row. Vectors without clusters are pruned only by more than half as many as their width.
     """
 
-    references: int = 16
+    references: int = 48
     sample_rows: int = 2048
     block_values: int = 2**22
     packet_anchors: int = 64
@@ -117,7 +118,7 @@ def with_angles(rows: DataFrame, references: np.ndarray) -> DataFrame:
         for batch in arrived:
             for alike, points in by_width(pa.table(batch)):
                 norms, angles = norms_and_angles(points, references)
-                lists = pa.FixedSizeListArray.from_arrays(angles.ravel(), len(references))
+                lists = pa.FixedSizeListArray.from_arrays(angles.ravel(), angles.shape[1])
                 measured = alike.append_column("norm", pa.array(norms))
                 measured = measured.append_column("angles", lists.cast(pa.list_(pa.float32())))
                 yield from measured.to_batches()

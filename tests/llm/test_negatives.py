@@ -123,6 +123,37 @@ def test_clustered_rows_are_mostly_not_scored():
     assert search.pairs_scored <= scores.size / 10
 
 
+def test_the_bounds_are_as_tight_as_the_triangle_at_any_single_reference():
+    points = np.random.default_rng(4).integers(-300, 301, (60, 12))
+    rows = tile(points, angles.choose_references(points.tolist(), 5), 0)
+    least, greatest = angles.score_bounds(rows, rows)
+    own, other = rows.angles[:, None, :-1], rows.angles[None, :, :-1]
+    lengths, slack = np.outer(rows.norms, rows.norms), 1e-3
+    assert (greatest / lengths <= np.cos(own - other).min(axis=2) + slack).all()
+    assert (least / lengths >= np.cos(own + other).max(axis=2) - slack).all()
+
+
+def test_bounds_hold_if_the_sample_is_one_vector_and_others_are_longer():
+    points = np.random.default_rng(5).integers(-(10**6), 10**6, (50, 9))
+    references = angles.choose_references([[1, 2, 3, 4, 5, 6]] * 20, 48)
+    for width in (3, 6, 9):
+        bounds = angles.score_bounds(tile(points[:, :width], references, 0), tile(points, references, 1))
+        scores = points[:, :width] @ points[:, :width].T
+        assert (bounds[0] <= scores).all() and (scores <= bounds[1]).all()
+
+
+def test_rows_without_clusters_are_mostly_not_scored_either():
+    points = np.random.default_rng(6).integers(-100, 101, (8000, 64))
+    references = angles.choose_references(points[:500].tolist(), MiningLayout().references)
+    anchors, rows = tile(points[:16], references, 0), tile(points[16:], references, 1, first_id=16)
+    scores = anchors.points @ rows.points.T
+    high = scores.max(axis=1, keepdims=True)
+    search = angles.WindowSearch(anchors, high * 9 // 10, high, 1, same_label=False)
+    search.visit(rows)
+    assert search.scores.tolist() == high.ravel().tolist()
+    assert search.pairs_scored <= scores.size / 5
+
+
 def test_no_block_of_queries_outweighs_its_bound(spark):
     queries = spark.range(50, numPartitions=2).withColumn("values", F.array_repeat("id", 6))
     sizes = []
