@@ -53,11 +53,13 @@ def arc_records(archives: DataFrame) -> DataFrame:
     line with `-` as null, the `captured_at` time in UTC, and the `block`. An impossible date is
     null. Nothing is skipped: bytes that follow no header become rows with the `problem`
     UNREADABLE, and reading goes on at the next header line. A block that ends before its declared
-    length is TRUNCATED. Corrupt compressed data raises an error that names the file.
+    length is TRUNCATED. A corrupt gzip member is UNREADABLE as a whole. Its block is its bytes as
+    stored, which is also what later offsets count, and reading goes on at the next member.
     """
     digits = F.concat(F.rpad("date", 14, "0"), F.lit("Z"))
     captured_at = F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmssX"))
-    return split_records(archives, parse_arc, COLUMNS).withColumn("captured_at", captured_at)
+    records = split_records(archives, parse_arc, COLUMNS, if_corrupt={"problem": UNREADABLE})
+    return records.withColumn("captured_at", captured_at)
 
 
 def parse_arc(stream: io.BufferedReader) -> Iterator[dict]:

@@ -4,7 +4,9 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,13 @@ from pyspark.sql.types import StructType
 from ledgergate.sources import files
 
 GZIP_MAGIC = b"\x1f\x8b"
+# A gzip member begins with the magic, the number of deflate, and flags whose high bits are unset.
+MEMBER_START, NOT_PADDING = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]"), re.compile(rb"[^\x00]")
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 READ_BYTES, BATCH_BYTES, RECORD_OVERHEAD = 2**14, 2**22, 512
 # The empty line that ends the headers of an HTTP answer. Old servers ended lines with LF alone.
 HEADERS_END = re.compile(rb"\n\r?\n")
+Parse = Callable[[io.BufferedReader], Iterator[dict]]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -27,13 +32,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_records(
-    archives: DataFrame, parse: Callable[[io.BufferedReader], Iterator[dict]], columns: str
+    archives: DataFrame, parse: Parse, columns: str, if_corrupt: dict | None = None
 ) -> DataFrame:
     """The records that `parse` finds in each archive, with the archive's path in `archive`.
 
     A task holds one file as it is stored. It is unpacked as a stream, and its records, which have
     their bulk in `block`, go on in batches of bounded size. `header_bytes` is the length of the
     HTTP headers that a block begins with, or 0. Null content holds no record.
+
+    No byte of a corrupt gzip member is parsed. It raises an error that names the file, unless
+    `if_corrupt` gives the fields of a record that keeps its compressed bytes. Parsing then begins
+    anew at the next sound member.
     """
     schema = StructType.fromDDL(f"archive string, header_bytes int, {columns}")
     layout = to_arrow_schema(schema)
@@ -42,7 +51,7 @@ def split_records(
         records, size = [], 0
         for batch in arrived:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in parse(_opened(path, content.as_buffer() or b"")):
+                for record in _records(path, content.as_buffer() or b"", parse, if_corrupt):
                     record.update(archive=path, header_bytes=_header_bytes(record["block"]))
                     records.append(record)
                     size += len(record["block"]) + RECORD_OVERHEAD
@@ -92,30 +101,76 @@ def _header_bytes(block: bytes) -> int:
     return end.end() if end else len(block)
 
 
-def _opened(path: str, content: pa.Buffer | bytes) -> io.BufferedReader:
-    data = memoryview(content).cast("B")
-    chunks = (data[start : start + READ_BYTES] for start in range(0, len(data), READ_BYTES))
-    return io.BufferedReader(_Chunks(_unpacked(path, chunks) if data[:2] == GZIP_MAGIC else chunks))
-
+def _records(
+    path: str, content: pa.Buffer | bytes, parse: Parse, if_corrupt: dict | None
+) -> Iterator[dict]:
+    data, offset = memoryview(content).cast("B"), 0
+    stretches = _members(data) if data[:2] == GZIP_MAGIC else [(True, [data])]
+    for is_sound, alike in groupby(stretches, key=lambda stretch: stretch[0]):
+        chunks = chain.from_iterable(chunks for _, chunks in alike)
+        stream = io.BufferedReader(_Chunks(chunks, offset))
+        if is_sound:
+            yield from parse(stream)
+        elif if_corrupt is None:
+            raise ValueError(f"the compressed data of {path} is corrupt after {offset} bytes")
+        else:
+            while block := stream.read(BATCH_BYTES):
+                yield {**if_corrupt, "offset": stream.tell() - len(block), "block": block}
+        offset = stream.tell()
+
+
+def _members(data: memoryview) -> Iterator[tuple[bool, Iterable[bytes | memoryview]]]:
+    """Whether each member is sound, and its bytes: unpacked if it is, and else as they are stored.
+
+    Unlike Python's gzip reader, this also yields what a file that was cut off still holds.
+    """
+    start, is_sound = 0, True
+    while found := NOT_PADDING.search(data, start):
+        rest = data[found.start() :]
+        member = _Member(rest)
+        if member.is_cut_off and is_sound:
+            # A spoiled length looks like a cut too, but would swallow the members after it.
+            later = (_Member(rest[match.start() :]) for match in MEMBER_START.finditer(rest, 1))
+            is_sound = not any(each.size for each in later)
+        else:
+            is_sound = bool(member.size)
+        following = None if is_sound else MEMBER_START.search(rest, 1)
+        size = member.size or (following.start() if following else len(rest))
+        yield is_sound, member.chunks if is_sound else [rest[:size]]
+        start = found.start() + size
+
+
+class _Member:
+    """The gzip member that some data begins with. It has a stored `size` if its checksum holds.
+
+    A large member is unpacked twice, to check it and for its `chunks`, rather than held in memory.
+    """
 
-def _unpacked(path: str, chunks: Iterator[memoryview]) -> Iterator[bytes]:
-    """Unlike Python's gzip reader, this also yields what a file that was cut off still holds."""
-    member = None
-    for chunk in chunks:
-        while chunk := (chunk if member else bytes(chunk).lstrip(b"\0")):
-            member = member or zlib.decompressobj(GZIP_FORMAT)
-            try:
-                yield member.decompress(chunk)
-            except zlib.error as error:
-                raise ValueError(f"the compressed data of {path} is corrupt: {error}") from error
-            chunk, member = (member.unused_data, None) if member.eof else (b"", member)
+    def __init__(self, data: memoryview):
+        self.size, self.is_cut_off, held, unpacked = 0, False, [], 0
+        with suppress(zlib.error):
+            for chunk in self._unpack(data):
+                unpacked += len(chunk)
+                if unpacked <= BATCH_BYTES:
+                    held.append(chunk)
+        self.chunks = held if unpacked <= BATCH_BYTES else self._unpack(data)
+
+    def _unpack(self, data: memoryview) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(GZIP_FORMAT)
+        for start in range(0, len(data), READ_BYTES):
+            stored = data[start : start + READ_BYTES]
+            yield inflater.decompress(stored)
+            if inflater.eof:
+                self.size = start + len(stored) - len(inflater.unused_data)
+                return
+        self.is_cut_off = True
 
 
 class _Chunks(io.RawIOBase):
-    """A series of byte strings as one stream."""
+    """A series of byte strings as one stream, whose first byte is at `position`."""
 
-    def __init__(self, chunks: Iterator[bytes | memoryview]):
-        self._chunks, self._rest, self._position = filter(len, chunks), b"", 0
+    def __init__(self, chunks: Iterator[bytes | memoryview], position: int):
+        self._chunks, self._rest, self._position = filter(len, chunks), b"", position
 
     def readable(self) -> bool:
         return True

@@ -145,6 +145,33 @@ def test_damage_is_kept_and_marked_and_reading_goes_on(spark, tmp_path):
     ]
 
 
+def flipped(data: bytes, place: int) -> bytes:
+    return data[:place] + bytes([data[place] ^ 0x55]) + data[place + 1 :]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_any_spoiled_byte_of_a_gzip_member_costs_at_most_its_record(spark, level):
+    blocks = [HEAD + name * 9 for name in (b"before ", b"spoiled ", b"after ")]
+    parts = [description(2), *(record("http://a.example/", block, version=2) for block in blocks)]
+    first, before, middle, after = (gzip.compress(part, level, mtime=0) for part in parts)
+    spoiled = [flipped(middle, place) for place in range(len(middle))]
+    legacy = archives(spark, *(first + before + member + after for member in spoiled))
+    rows = arc.arc_records(legacy).where("offset > 0").orderBy("offset").collect()
+    for place, member in enumerate(spoiled):
+        found = [(row.block, row.problem) for row in rows if row.archive == f"/crawl/{place}.arc"]
+        # No checksum covers a member's time and system, which are its bytes 4 to 9.
+        fate = (blocks[1], None) if 4 <= place <= 9 else (member, arc.UNREADABLE)
+        assert found == [(blocks[0], None), fate, (blocks[2], None)]
+
+
+def test_a_large_corrupt_member_becomes_metadata_and_no_response(spark, tmp_path):
+    large = gzip.compress(record("http://a.example/", HEAD + b"long " * 2_000_000))
+    spoiled, sound = flipped(large, len(large) - 6), gzip.compress(record("http://b.example/", HEAD))
+    warc.convert_arc(archives(spark, spoiled + sound + b"trailing junk"), tmp_path / "new")
+    found = [(fields["WARC-Type"], block) for fields, block in stored_records(tmp_path / "new")]
+    assert found == [("metadata", spoiled), ("response", HEAD), ("metadata", b"trailing junk")]
+
+
 def test_a_very_long_record_and_null_empty_and_repeated_archives(spark, tmp_path):
     block = HEAD + b"long " * 3_500_000
     repeated = archives(spark, record("http://a.example/", HEAD))
