@@ -19,7 +19,7 @@ from ledgergate.session import shuffle_partitions
 from ledgergate.sources import files
 
 INDEX = "_ids"
-# Each addition leaves one more file in every bucket, so the index is built anew after this many.
+# Each addition leaves one more file in every bucket. Beyond this many, they are merged.
 MAX_ADDITIONS = 64
 
 
@@ -66,32 +66,47 @@ def accepted_ids(
     manifest = _Manifest(buckets or shuffle_partitions(spark))
     if versions:
         stored = _Manifest(**json.loads(files.read_text(spark, files.child(log, versions[-1]))))
-        fits = buckets in (None, stored.buckets) and stored.additions < MAX_ADDITIONS
-        if fits and set(stored.covered) <= set(present):
+        if buckets in (None, stored.buckets) and set(stored.covered) <= set(present):
             manifest = stored
 
-    folder = files.child(accepted_path, f"{INDEX}/{manifest.generation}")
-    with _bucketed_table(spark, folder, manifest.buckets) as table:
-        if added := sorted(set(present) - set(manifest.covered)):
-            paths = [files.child(accepted_path, name) for name in added]
-            entries = spark.read.schema(model.HISTORY).parquet(*paths)
-            manifest = replace(_add(entries, table, manifest), covered=present)
-            version = files.child(log, f"{len(versions):08}.json")
-            files.write_text(spark, version, json.dumps(asdict(manifest)))
+    if added := sorted(set(present) - set(manifest.covered)):
+        paths = [files.child(accepted_path, name) for name in added]
+        manifest = _add(spark.read.schema(model.HISTORY).parquet(*paths), accepted_path, manifest)
+        if manifest.additions > MAX_ADDITIONS:
+            manifest = _merge(spark, accepted_path, manifest)
+        version = files.child(log, f"{len(versions):08}.json")
+        files.write_text(spark, version, json.dumps(asdict(replace(manifest, covered=present))))
+    with _bucketed_table(spark, accepted_path, manifest) as table:
         yield AcceptedIds(spark.table(table), manifest.buckets, manifest.last_entry_id)
 
 
-def _add(entries: DataFrame, table: str, manifest: _Manifest) -> _Manifest:
-    ids = entries.groupBy("event_id").agg(F.min("entry_id"))
-    ids.repartition(manifest.buckets, "event_id").write.insertInto(table)
+def _add(entries: DataFrame, accepted_path: str, manifest: _Manifest) -> _Manifest:
+    with _bucketed_table(entries.sparkSession, accepted_path, manifest) as table:
+        _least_entries(entries).repartition(manifest.buckets, "event_id").write.insertInto(table)
     [last] = entries.agg(F.greatest(F.max("entry_id"), F.lit(manifest.last_entry_id))).first()
     return replace(manifest, additions=manifest.additions + 1, last_entry_id=last)
 
 
+def _merge(spark: SparkSession, accepted_path: str, manifest: _Manifest) -> _Manifest:
+    """A new generation with one file a bucket. A task merges each bucket, so nothing is shuffled."""
+    merged = replace(manifest, generation=uuid4().hex, additions=1)
+    with (
+        _bucketed_table(spark, accepted_path, manifest) as old,
+        _bucketed_table(spark, accepted_path, merged) as new,
+    ):
+        _least_entries(spark.table(old)).write.insertInto(new)
+    return merged
+
+
+def _least_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("event_id").agg(F.min("entry_id"))
+
+
 @contextmanager
-def _bucketed_table(spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
+def _bucketed_table(spark: SparkSession, accepted_path: str, manifest: _Manifest) -> Iterator[str]:
     """Spark knows of buckets only through its catalog. The entry goes again, and the files stay."""
-    name = f"accepted_ids_{uuid4().hex}"
+    name, buckets = f"accepted_ids_{uuid4().hex}", manifest.buckets
+    folder = files.child(accepted_path, f"{INDEX}/{manifest.generation}")
     files.make_folder(spark, folder)
     location = files.hadoop_path(spark, folder)[1].toString()
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")

@@ -1,6 +1,7 @@
 """The index of accepted ids follows its table, and is joined without being shuffled."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgergate import model
 from ledgergate.jobs.gating import gate_against_accepted
@@ -77,6 +78,28 @@ def test_an_index_of_many_additions_is_built_anew(spark, monkeypatch, tmp_path):
     assert sizes == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_a_merge_reads_no_history_shuffles_nothing_and_survives_a_stop(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("ledgergate.sources.accepted_ids.MAX_ADDITIONS", 1)
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def recorded(writer, table):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recorded)
+    accept(tmp_path, "first", {n: n % 40 for n in range(100, 180)})
+    known(spark, tmp_path, buckets=3)
+    # Spoiled on purpose: reading this file again would fail.
+    (tmp_path / "first.parquet").write_bytes(b"no longer Parquet")
+    accept(tmp_path, "second", {5: 1, 200: 2, 201: 40})
+    with stopped_at_move(monkeypatch, 0):
+        known(spark, tmp_path)
+    assert known(spark, tmp_path) == ({uuid(1): 5, uuid(2): 122, uuid(3): 123, uuid(4): 124}, 201)
+    assert "Bucketed: true" in plans[-1] and "Exchange" not in plans[-1]
+    with accepted_ids(spark, tmp_path) as index:
+        assert (index.rows.count(), len(index.rows.inputFiles())) == (41, 3)
+
+
 def test_the_first_run_begins_the_accepted_table(spark, tmp_path):
     accepted = tmp_path / "accepted"
     for run, numbers in enumerate([(1, 2), (2, 3)]):
