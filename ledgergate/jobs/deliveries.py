@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgergate import model
 from ledgergate.functions.money import total
 from ledgergate.operators import gate
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources import files
 from ledgergate.sources.batches import BATCH, BatchTable
@@ -25,9 +26,10 @@ class Run:
     folder: str
     number: int
     judged: DataFrame
+    rules: GateRules = DEFAULT_RULES
 
     def write_valid(self) -> None:
-        self._write("valid", gate.valid_rows(self.judged))
+        self._write("valid", gate.valid_rows(self.judged, self.rules))
 
     def write_rejected(self) -> None:
         self._write("rejected", gate.rejected_rows(self.judged))
@@ -51,6 +53,7 @@ class DeliveryGate:
     """
 
     folder: str
+    rules: GateRules = DEFAULT_RULES
 
     def run(self, feed: DataFrame) -> None:
         with self.begin(feed) as run:
@@ -60,9 +63,9 @@ class DeliveryGate:
 
     @contextmanager
     def begin(self, feed: DataFrame) -> Iterator[Run]:
-        judged = gate.judge(self.unfinished(feed), ["row_id"], within=["batch_id"])
+        judged = gate.judge(self.unfinished(feed), ["row_id"], self.rules, within=["batch_id"])
         with computed_once(judged) as rows:
-            yield Run(self.folder, self.finished_runs(feed.sparkSession), rows)
+            yield Run(self.folder, self.finished_runs(feed.sparkSession), rows, self.rules)
 
     def unfinished(self, feed: DataFrame) -> DataFrame:
         """The feed's rows of deliveries that no finished run has taken."""

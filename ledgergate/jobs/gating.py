@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate import model
@@ -41,25 +41,40 @@ def run_gate(
 
 
 def gate_raw_table(
-    spark: SparkSession, raw_path: str, outputs: GateOutputs, mode: str = "append"
+    spark: SparkSession,
+    raw_path: str,
+    outputs: GateOutputs,
+    mode: str = "append",
+    rules: GateRules = DEFAULT_RULES,
 ) -> StoredOutputs:
     """Gate what the ingest has landed. Both outputs keep the lineage columns."""
-    return run_gate(read_parquet(spark, raw_path, model.LANDED), outputs, mode, LANDED_POSITION)
+    landed = read_parquet(spark, raw_path, model.LANDED)
+    return run_gate(landed, outputs, mode, LANDED_POSITION, rules)
 
 
-def gate_messages(messages: DataFrame, outputs: GateOutputs, mode: str = "append") -> StoredOutputs:
+def gate_messages(
+    messages: DataFrame,
+    outputs: GateOutputs,
+    mode: str = "append",
+    rules: GateRules = DEFAULT_RULES,
+) -> StoredOutputs:
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
     # The gate samples the ids and treats hot ones apart, neither of which should parse again.
     with (
         computed_once(decode_for_gate(messages)) as events,
-        computed_once(gate.judge(events, MESSAGE_POSITION)) as judged,
+        computed_once(gate.judge(events, MESSAGE_POSITION, rules)) as judged,
     ):
-        valid = gate.valid_rows(judged).drop("msg_key", "msg_value")
+        valid = gate.valid_rows(judged, rules).drop("msg_key", "msg_value")
         return outputs.write(valid, gate.rejected_rows(judged), mode)
 
 
 def ingest_and_gate(
-    messages: DataFrame, raw_path: str, checkpoint: str, outputs: GateOutputs, mode: str = NEW_ONLY
+    messages: DataFrame,
+    raw_path: str,
+    checkpoint: str,
+    outputs: GateOutputs,
+    mode: str = NEW_ONLY,
+    rules: GateRules = DEFAULT_RULES,
 ) -> StoredOutputs:
     """Land what is new on a stream of messages, then gate the whole raw table.
 
@@ -67,7 +82,7 @@ def ingest_and_gate(
     again after a stop at any point, and neither loses nor repeats a row.
     """
     run_to_end(start_ingest(messages, raw_path, checkpoint))
-    return gate_raw_table(messages.sparkSession, raw_path, outputs, mode)
+    return gate_raw_table(messages.sparkSession, raw_path, outputs, mode, rules)
 
 
 def gate_against_accepted(
@@ -115,15 +130,17 @@ def gate_and_hold(
     quarantine_path: str,
     tolerated: Fraction = TOLERATED,
     mode: str = "append",
+    rules: GateRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Gate a feed, but quarantine the valid rows of deliveries with too many rejections.
 
     Returns one row per `batch_id` that says how it fared and whether it was held.
     """
-    with computed_once(gate.judge(feed, ["row_id"])) as judged:
+    with computed_once(gate.judge(feed, ["row_id"], rules)) as judged:
         report = materialize(delivery_report(judged, tolerated))
         decisions = report.select("batch_id", "held")
-        valid = lookup(gate.valid_rows(judged), decisions, ["batch_id"], ["row_id"], like=feed)
+        passed = gate.valid_rows(judged, rules)
+        valid = lookup(passed, decisions, ["batch_id"], ["row_id"], like=feed)
         outputs.write_like(valid.where("held").drop("held"), quarantine_path, mode)
         outputs.write(valid.where("not held").drop("held"), gate.rejected_rows(judged), mode)
     return report
@@ -133,7 +150,7 @@ def delivery_report(judged: DataFrame, tolerated: Fraction = TOLERATED) -> DataF
     """How each delivery fared, and whether it has too many rejections and is to be `held`."""
     rows, rejected = F.col("input_rows"), F.col("rejected_rows")
     commonest = F.struct(-F.col("count"), "reason_code")
-    held = rejected * tolerated.denominator > rows * tolerated.numerator
+    held = exceeds(tolerated)
     return (
         judged.groupBy("batch_id", "reason_code")
         .count()
@@ -145,3 +162,9 @@ def delivery_report(judged: DataFrame, tolerated: Fraction = TOLERATED) -> DataF
         )
         .withColumns({"held": held, "published_rows": F.when(held, 0).otherwise(rows - rejected)})
     )
+
+
+def exceeds(tolerated: Fraction = TOLERATED) -> Column:
+    """Whether a delivery in a `delivery_report` has more than this share of its rows rejected."""
+    rows, rejected = F.col("input_rows"), F.col("rejected_rows")
+    return rejected * tolerated.denominator > rows * tolerated.numerator

@@ -17,7 +17,14 @@ from ledgergate.functions.cleaning import CLEANERS, cleaned
 from ledgergate.functions.once import evaluated_once
 from ledgergate.functions.times import WIRE_FORMAT, event_instant
 from ledgergate.model import FIELDS, REASON_COLUMNS
-from ledgergate.operators.rules import CompiledRule, Rule, RuleError, as_rules, compile_rules
+from ledgergate.operators.rules import (
+    CompiledRule,
+    Rule,
+    RuleError,
+    as_rules,
+    compile_rules,
+    with_rule_columns,
+)
 from ledgergate.operators.skew import Skew, first_per_key, flag_first
 
 
@@ -147,6 +154,11 @@ def order_of(events: DataFrame, tie_break: Sequence[str], rules: GateRules) -> l
     return copy_order(tie_break, event_instant(events) if rules.order_by_instant else None)
 
 
+def contested_id(rules: GateRules) -> Column:
+    """A cleaned row's id, in the form in which these rules compare ids."""
+    return F.lower("event_id") if rules.ignore_id_case else F.col("event_id")
+
+
 def reject_repeats(
     judged: DataFrame,
     order: Sequence[Column],
@@ -158,7 +170,7 @@ def reject_repeats(
 
     Rows with a malformed id are rejected already, so they are not grouped at all.
     """
-    event_id = F.lower("event_id") if rules.ignore_id_case else F.col("event_id")
+    event_id = contested_id(rules)
     if not rules.invalid_rows_compete:
         order = [is_rejected(), *order]
     keys, well_formed = [*map(F.col, within), event_id], checks.is_event_id(F.col("event_id"))
@@ -269,7 +281,7 @@ def _with_own_rules(
 
     details = F.array(*[F.when(rule.broken, rule.detail) for rule in compiled])
     as_text = {name: F.col("_as_text")[name] for name in values}
-    judged = typed.withColumns({"_own_details": details, **as_text}).drop("_as_text")
+    judged = with_rule_columns(typed, {"_own_details": details, **as_text}).drop("_as_text")
     return judged, in_order + ahead_of[model.DUPLICATE]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ledgergate.functions.checks import holds
+from ledgergate.session import using
 
 FINDINGS = ("reason_code", "reason_detail", "broken_codes")
 
@@ -20,6 +21,9 @@ FINDINGS = ("reason_code", "reason_detail", "broken_codes")
 class Rule(NamedTuple):
     """A row for which the SQL `condition` is true breaks the rule; unknown breaks nothing.
 
+    A value that cannot be computed, such as the number in `int('x')` or a division by zero, is
+    null, so that one dirty row cannot stop a job. Whole numbers wrap around if they overflow.
+
     `message` quotes values in braces, as in `invalid amount: {amount}`; a null reads `null`.
     In the gate, `before` can name the reason code of the built-in rule that this one precedes.
     """
@@ -92,7 +96,16 @@ def with_findings(rows: DataFrame, rules: Sequence[CompiledRule]) -> DataFrame:
         F.coalesce(*[F.when(rule.broken, rule.detail) for rule in rules], nothing),
         F.array_compact(F.array(*codes, nothing)),
     )
-    return rows.withColumns(dict(zip(FINDINGS, findings)))
+    return with_rule_columns(rows, dict(zip(FINDINGS, findings)))
+
+
+def with_rule_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns made of a user's expressions, which give null where ANSI SQL would fail.
+
+    An expression keeps the mode in which it was resolved, so the rest of the job stays strict.
+    """
+    with using(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return rows.withColumns(columns)
 
 
 def _compiled(rule: Rule, probe: DataFrame) -> CompiledRule:

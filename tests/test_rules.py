@@ -6,14 +6,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgergate import GateRules, Rule, config, judge, model
+from ledgergate import GateOutputs, GateRules, Rule, config, judge, model
+from ledgergate.jobs import gating
+from ledgergate.jobs.deliveries import DeliveryGate
 from ledgergate.jobs.sweep import sweep
 from ledgergate.operators.rules import RuleError, parse_rules
+from ledgergate.reports.rules import trial
+from ledgergate.sources.tables import stream_parquet
 from ledgergate.streaming.gate import StreamGate
 from tests.builders import START, at, bag, column, event, feed, message, records, typed_event, write_file
 from tests.stops import deliver, stopped_at_move
 
 LARGE = Rule("TOO_LARGE", "amount > 100", "{amount} from {source} is too much")
+HIGH_ACCOUNT = Rule("HIGH_ACCOUNT", "int(split(account_id, '-')[1]) > 5", "{100 / amount} of {int(source)}")
 
 
 def test_own_rules_take_their_place_in_the_order(spark):
@@ -105,3 +110,52 @@ def test_a_sweep_puts_each_row_in_one_table_also_after_a_stop(spark, monkeypatch
     for name, rules in (("again", arguments[1]), ("without rules", [])):
         second = sweep(spark, tmp_path / "swept" / "kept", rules, tmp_path / name)
         assert (second.kept.count(), second.quarantine.count()) == (4, 0)
+
+
+def test_a_value_that_cannot_be_computed_is_unknown_and_stops_no_job(spark, tmp_path):
+    accounts = ["acct-9", "acct-x", "acct", "acct-1"]
+    rows = [event(n, account_id=account, amount="0") for n, account in enumerate(accounts)]
+    rules, expected = GateRules(own_rules=[HIGH_ACCOUNT]), ["null of null"]
+    judged = judge(feed(spark, rows).repartition(2), ["row_id"], rules)
+    assert column(judged, "reason_detail", "row_id") == [*expected, None, None, None]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        judged.selectExpr("int(source)").collect()
+
+    write_file(tmp_path / "table", "rows", [{"row_id": n, **row} for n, row in enumerate(rows)], model.FEED)
+    swept = sweep(spark, tmp_path / "table", [HIGH_ACCOUNT], tmp_path / "swept")
+    assert column(swept.quarantine, "reason_detail", "row_id") == expected
+
+    job = StreamGate(str(tmp_path / "valid"), str(tmp_path / "rejected"), None, rules)
+    deliver(spark, job.start, [[message(n, row) for n, row in enumerate(rows)]], model.MESSAGES, tmp_path)
+    assert column(spark.read.parquet(str(tmp_path / "rejected")), "reason_detail", "msg_offset") == expected
+
+
+def test_every_batch_gate_takes_the_rules(spark, tmp_path):
+    rules = GateRules(amount_precision=12, own_rules=[LARGE])
+    rows = [event(0, amount="500"), *map(event, (1, 2, 3))]
+    write_file(tmp_path / "topic", "rows", [message(n, row) for n, row in enumerate(rows)], model.MESSAGES)
+    text, chained, held, runs = (GateOutputs.under(tmp_path / name) for name in ("text", "chain", "hold", "runs"))
+    gating.gate_messages(spark.read.parquet(str(tmp_path / "topic")), text, rules=rules)
+    stream = stream_parquet(spark, tmp_path / "topic", model.MESSAGES)
+    gating.ingest_and_gate(stream, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), chained, rules=rules)
+    gating.gate_and_hold(feed(spark, rows), held, tmp_path / "quarantine", rules=rules)
+    DeliveryGate(str(tmp_path / "runs"), rules).run(feed(spark, rows))
+    for outputs in (text, chained, held, runs):
+        stored = outputs.open(spark)
+        assert column(stored.rejected(), "reason_code", "event_id") == [LARGE.code]
+        assert stored.valid_schema["amount"].dataType == rules.amount_type
+
+
+def test_a_trial_counts_what_each_rule_adds(spark):
+    cases = [("500", "acct-9"), ("500", "acct-1"), ("5", "acct-9"), ("5", "acct-9"), ("x", "acct"), ("5", None)]
+    rows = feed(spark, [event(amount=amount, account_id=account) for amount, account in cases])
+    rules = [LARGE, HIGH_ACCOUNT, Rule("NEEDLESS", "amount > 400", "covered by the first")]
+    assert [tuple(row) for row in trial(rows.repartition(2).withColumn("first", F.lit(1)), rules).collect()] == [
+        (1, "TOO_LARGE", 2, 2, 0, 1),
+        (2, "HIGH_ACCOUNT", 3, 2, 2, 2),
+        (3, "NEEDLESS", 2, 0, 0, 1),
+    ]
+    with pytest.raises(RuleError, match="NO_COLUMN"):
+        trial(rows, [Rule("NO_COLUMN", "colour = 'red'", "red")])
+    with pytest.raises(ValueError, match="no rule"):
+        trial(rows, [])
