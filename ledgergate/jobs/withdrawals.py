@@ -1,21 +1,30 @@
-"""Take back deliveries that were gated, as if the gate had never seen them."""
+"""Take back deliveries that were gated, as if the gate had never seen them, or undo that.
+
+Both jobs must be given the `GateRules` by which the outputs were gated, since these say which
+copies of an id compete and which of them wins. No field is judged again.
+"""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate import model
 from ledgergate.operators import gate
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.outputs import Change, StoredOutputs
 from ledgergate.sources.scratch import ScratchTable, materialize
 from ledgergate.sources.tables import listed
 
 WITHDRAWN = "WITHDRAWN"
+Deliveries = Iterable[int] | DataFrame
 
 
-def withdraw_deliveries(stored: StoredOutputs, batch_ids: Iterable[int] | DataFrame) -> DataFrame:
+def withdraw_deliveries(
+    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules = DEFAULT_RULES
+) -> DataFrame:
     """Move these deliveries' rows from both outputs to the quarantine, `stored.withdrawn()`.
 
     A row that was rejected only because a withdrawn one came first under its id becomes valid,
@@ -25,56 +34,121 @@ def withdraw_deliveries(stored: StoredOutputs, batch_ids: Iterable[int] | DataFr
 
     Returns the rows whose outcome changed, with the change in the valid total that each causes.
     """
-    if not isinstance(batch_ids, DataFrame):
-        batch_ids = listed(stored.spark, "batch_id", list(batch_ids))
-    leaving = batch_ids.select(F.col("batch_id").cast("long"))
-    as_judged = stored.valid().withColumn("amount", F.col("amount").cast("string"))
-    rows = stored.rejected().unionByName(as_judged, allowMissingColumns=True)
-
-    decisive = rows.select("row_id", "batch_id", "event_id", "event_ts", "amount", "reason_code")
-    gone = materialize(lookup(decisive, leaving.distinct(), ["batch_id"], ["row_id"], "inner"))
-    withdrawn = gone.withColumns(
-        {
-            "new_outcome": F.lit(WITHDRAWN),
-            "amount_change": F.coalesce(-gate.valid_amount(), F.lit(0)).cast(model.AMOUNT),
-        }
-    )
-    promoted = _heirs(decisive, gone).withColumns(
-        {"new_outcome": F.lit(model.VALID), "amount_change": F.col("amount").cast(model.AMOUNT)}
-    )
-    changes = ScratchTable(
-        withdrawn.unionByName(promoted).select(
-            *("row_id", "batch_id", "event_id", gate.outcome().alias("old_outcome")),
-            *("new_outcome", "amount_change"),
-        ),
-        count=F.count("*"),
-        promotions=F.count_if(F.col("new_outcome") == model.VALID),
-    )
-    if changes.measured["count"]:
-        _revise(stored, rows, changes.rows, changes.measured["promotions"] > 0)
-    return changes.rows
+    rows = _as_judged(stored)
+    present = _entrants(rows, rules)
+    gone = _of_deliveries(present, batch_ids)
+    remaining = _rivals(present, gone).join(gone, "row_id", "left_anti")
+    ids = remaining.groupBy("id").agg(_first(present), F.bool_and(gate.is_rejected()).alias("free"))
+    heirs = ids.where(F.col("free") & (F.col("first.reason_code") == model.DUPLICATE))
+    withdrawn = _changing(gone, gate.outcome(), F.lit(WITHDRAWN))
+    promoted = _changing(heirs.select("first.*"), gate.outcome(), F.lit(model.VALID))
+    return _apply(stored, rows, withdrawn.union(promoted))
+
+
+def reinstate_deliveries(
+    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules = DEFAULT_RULES
+) -> DataFrame:
+    """Bring these deliveries back from the quarantine, as if they had never been withdrawn.
+
+    A returning row with a faulty field keeps its reason. Any other becomes valid if it is the
+    first of its id among all rows now in the outputs, and else a duplicate. A valid row that a
+    returning one displaces as the first becomes a duplicate. Deliveries that are not in the
+    quarantine are ignored, and those whose rows have been gated again since are refused.
+
+    It is one revision, with the costs, the guarantees and the result of `withdraw_deliveries`.
+    """
+    rows, quarantine = _as_judged(stored), stored.withdrawn()
+    present, back = _entrants(rows, rules), _of_deliveries(_entrants(quarantine, rules), batch_ids)
+    if again := present.join(back, "row_id", "left_semi").select("batch_id").first():
+        raise ValueError(f"delivery {again.batch_id} was gated again after its withdrawal")
+
+    rivals = materialize(_rivals(present, back))
+    field = rivals.withColumn("returns", F.lit(False))
+    field = field.unionByName(back.withColumn("returns", F.lit(True)))
+    firsts = field.groupBy("id").agg(_first(field)).select("first.*")
+    leaders = materialize(firsts.where("returns").select("id", "row_id", "returns"))
+    placed = back.join(leaders.drop("id"), "row_id", "left")
+    by_place = F.when(F.col("returns"), model.VALID).otherwise(model.DUPLICATE)
+    outcome = F.when(_is_faulty(), F.col("reason_code")).otherwise(by_place)
+    stand_ins = rivals.where(~gate.is_rejected()).join(leaders, "id", "left_semi")
+    returned = _changing(placed, F.lit(WITHDRAWN), outcome)
+    displaced = _changing(stand_ins, F.lit(model.VALID), F.lit(model.DUPLICATE))
+    return _apply(stored, rows.unionByName(quarantine), returned.union(displaced))
+
+
+def _as_judged(stored: StoredOutputs) -> DataFrame:
+    valid = stored.valid().withColumn("amount", F.col("amount").cast("string"))
+    return stored.rejected().unionByName(valid, allowMissingColumns=True)
+
 
+def _is_faulty() -> Column:
+    return ~gate.outcome().isin(model.VALID, model.DUPLICATE)
 
-def _heirs(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """The duplicates that are now first of an id which lost a row and has no valid one."""
-    rivals = lookup(rows, gone.select("event_id").distinct(), ["event_id"], ["row_id"], "inner")
-    entrant = F.struct(F.struct(*gate.copy_order(["row_id"])), F.struct(*rows.columns).alias("row"))
-    ids = rivals.join(gone, "row_id", "left_anti").groupBy("event_id").agg(
-        F.min(entrant)["row"].alias("first"), F.bool_and(gate.is_rejected()).alias("is_vacant")
+
+def _entrants(rows: DataFrame, rules: GateRules) -> DataFrame:
+    """What decides and describes a change, with the `id` that rows compete for and their `place`."""
+    order = gate.order_of(rows, ["row_id"], rules)
+    if not rules.invalid_rows_compete:
+        order = [_is_faulty(), *order]
+    return rows.select(
+        *("row_id", "batch_id", "event_id", "amount", "reason_code"),
+        gate.contested_id(rules).alias("id"),
+        F.struct(*order).alias("place"),
     )
-    heirs = ids.where(F.col("is_vacant") & (F.col("first.reason_code") == model.DUPLICATE))
-    return heirs.select("first.*")
 
 
-def _revise(stored: StoredOutputs, rows: DataFrame, changes: DataFrame, promotes: bool) -> None:
-    def rows_that_become(outcome: str, among: DataFrame) -> DataFrame:
-        return among.join(changes.where(F.col("new_outcome") == outcome), "row_id", "left_semi")
+def _of_deliveries(entrants: DataFrame, batch_ids: Deliveries) -> DataFrame:
+    if not isinstance(batch_ids, DataFrame):
+        batch_ids = listed(entrants.sparkSession, "batch_id", list(batch_ids))
+    chosen = batch_ids.select(F.col("batch_id").cast("long")).distinct()
+    return materialize(lookup(entrants, chosen, ["batch_id"], ["row_id"], "inner"))
+
+
+def _rivals(entrants: DataFrame, moving: DataFrame) -> DataFrame:
+    return lookup(entrants, moving.select("id").distinct(), ["id"], ["row_id"], "inner")
+
+
+def _first(entrants: DataFrame) -> Column:
+    return F.min_by(F.struct(*entrants.columns), "place").alias("first")
+
 
-    cleared = {name: F.lit(None).cast("string") for name in model.REASON_COLUMNS}
-    promoted = rows_that_become(model.VALID, stored.rejected()).withColumns(cleared)
-    changed = changes.select("row_id")
-    stored.revise(
-        valid=Change(changed, gate.valid_rows(promoted) if promotes else None),
-        rejected=Change(changed),
-        withdrawn=Change(added=rows_that_become(WITHDRAWN, rows)),
+def _changing(entrants: DataFrame, old: Column, new: Column) -> DataFrame:
+    outcomes = old.alias("old_outcome"), new.alias("new_outcome")
+    return entrants.select("row_id", "batch_id", "event_id", *outcomes, "amount")
+
+
+def _table_of(outcome: str) -> Column:
+    is_valid, is_withdrawn = (F.col(outcome) == name for name in (model.VALID, WITHDRAWN))
+    return F.when(is_valid, "valid").when(is_withdrawn, "withdrawn").otherwise("rejected")
+
+
+def _apply(stored: StoredOutputs, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Move each changed row to the table of its new outcome, and add its `amount_change`."""
+    amount_type, tables = stored.valid_schema["amount"].dataType, list(stored.outputs.folders)
+    source, target = _table_of("old_outcome"), _table_of("new_outcome")
+    amount = F.col("amount").try_cast(amount_type)
+    gain = F.when(target == "valid", amount).when(source == "valid", -amount).otherwise(0)
+    changed = ScratchTable(
+        changes.withColumn("amount_change", gain.cast(amount_type)).drop("amount"),
+        **{f"from_{table}": F.count_if(source == table) for table in tables},
+        **{f"to_{table}": F.count_if(target == table) for table in tables},
     )
+
+    def arriving(table: str) -> DataFrame:
+        moved = rows.join(changed.rows.where(target == table), "row_id", "left_semi")
+        if table == "valid":
+            cleared = moved.withColumn("reason_code", F.lit(None).cast("string"))
+            as_stored = replace(DEFAULT_RULES, amount_precision=amount_type.precision)
+            return gate.valid_rows(cleared, as_stored)
+        return gate.reject_as_duplicate(moved, F.lit(table == "rejected"))
+
+    def change(table: str) -> Change:
+        leaving = changed.rows.where(source == table).select("row_id")
+        return Change(
+            leaving if changed.measured[f"from_{table}"] else None,
+            arriving(table) if changed.measured[f"to_{table}"] else None,
+        )
+
+    if any(changed.measured.values()):
+        stored.revise(**{table: change(table) for table in tables})
+    return changed.rows

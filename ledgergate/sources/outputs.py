@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgergate.operators.gate import side_by_side
+from ledgergate.model import REASON_COLUMNS
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules, side_by_side, valid_rows
 from ledgergate.session import preferring
 from ledgergate.sources import files
 from ledgergate.sources.revisions import RevisionLog
@@ -119,12 +120,27 @@ class GateOutputs:
         self.write_like(rejected, self.rejected_path, mode)
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
-    def open(self, spark: SparkSession) -> "StoredOutputs":
-        """Outputs of an earlier run, in a format that keeps its schema, such as Parquet or ORC."""
+    def open(self, spark: SparkSession, rules: GateRules = DEFAULT_RULES) -> "StoredOutputs":
+        """Outputs of an earlier run, in a format that keeps its schema, such as Parquet or ORC.
+
+        A partitioned table without rows has no file to tell its columns. They then follow from
+        the other tables, and the type of valid amounts from the `rules`.
+        """
         self.revisions(spark).finish()
+        found = {
+            table: read_table(spark, folder, file_format=self.file_format)
+            for table, folder in self.folders.items()
+            if files.data_files(spark, folder)
+        }
         paths = (self.valid_path, self.rejected_path)
-        schemas = [read_table(spark, path, file_format=self.file_format).schema for path in paths]
-        return StoredOutputs(spark, self, *schemas)
+        if not found or not all(files.exists(spark, path) for path in paths):
+            raise FileNotFoundError(f"no outputs in {self.valid_path} and {self.rejected_path}")
+        rejected = found.get("rejected") or found.get("withdrawn")
+        if rejected is None:
+            as_text = dict.fromkeys(("amount", *REASON_COLUMNS), F.lit(None).cast("string"))
+            rejected = found["valid"].withColumns(as_text)
+        valid = found.get("valid") or valid_rows(rejected, rules)
+        return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
     def write_like(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows to any path in the format and layout of these outputs."""
