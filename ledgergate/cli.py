@@ -1,7 +1,7 @@
 """The command line: `python -m ledgergate <command> --help` describes each command."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
@@ -14,6 +14,7 @@ from ledgergate.operators.rules import Rule, parse_rules
 from ledgergate.operators.synth import Damage, Traffic
 from ledgergate.operators.upgrade import Upgrades
 from ledgergate.plans import catalog
+from ledgergate.reports.rules import trial
 from ledgergate.session import build_session
 from ledgergate.sources import files
 from ledgergate.sources.outputs import NEW_ONLY, GateOutputs, read_table, write_table
@@ -91,8 +92,18 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take gated deliveries back, and show how many outcomes that changed."""
-    changes = withdrawals.withdraw_deliveries(_outputs(args).open(spark), args.batch_ids)
-    changes.groupBy("old_outcome", "new_outcome").count().show(truncate=False)
+    _move_deliveries(withdrawals.withdraw_deliveries, spark, args)
+
+
+def reinstate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring withdrawn deliveries back, and show how many outcomes that changed."""
+    _move_deliveries(withdrawals.reinstate_deliveries, spark, args)
+
+
+def try_rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how many rows of a table each of your own rules would set aside, changing nothing."""
+    rules = _own_rules(spark, args)
+    trial(read_table(spark, args.input), rules).show(len(rules), truncate=False)
 
 
 def sweep(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,8 +113,8 @@ def sweep(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what is new on a topic, then gate the whole raw table."""
-    messages = _subscribe(spark, args).messages
-    gating.ingest_and_gate(messages, args.raw, args.checkpoint, _outputs(args), args.mode)
+    messages, rules = _subscribe(spark, args).messages, _gate_rules(spark, args)
+    gating.ingest_and_gate(messages, args.raw, args.checkpoint, _outputs(args), args.mode, rules)
 
 
 def stream_gate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,12 +182,14 @@ def parser() -> argparse.ArgumentParser:
     command(gate, _gate_options, _rules_option, _layout_options, folders=["input", *outputs])
     command(admit, _rules_option, _overwrite_option, folders=["input", "accepted", "rejected"])
     command(correct, _rules_option, _layout_options, folders=["input", "corrections", *outputs])
-    command(withdraw, _layout_options, folders=outputs).add_argument(
-        "batch_ids", nargs="+", type=int, metavar="batch_id"
-    )
+    for move in (withdraw, reinstate):
+        command(move, _layout_options, folders=outputs).add_argument(
+            "batch_ids", nargs="+", type=int, metavar="batch_id"
+        )
+    command(try_rules, partial(_rules_option, required=True), folders=["input"])
     command(sweep, partial(_rules_option, required=True), folders=["input", "output"])
     stages = ["raw", "checkpoint", *outputs]
-    command(chain, *subscribing, _layout_options, _overwrite_option, folders=stages)
+    command(chain, *subscribing, _rules_option, _layout_options, _overwrite_option, folders=stages)
     command(stream_gate, *streaming, _rules_option, folders=["checkpoint", *outputs]).add_argument(
         "--known", metavar="FOLDER", help="a table of event ids that are taken already"
     )
@@ -286,6 +299,12 @@ def _outputs(args: argparse.Namespace) -> GateOutputs:
     return GateOutputs(args.valid, args.rejected, args.format, args.partition_by)
 
 
+def _move_deliveries(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    changes = job(_outputs(args).open(spark), args.batch_ids)
+    counts = changes.groupBy("old_outcome", "new_outcome").count()
+    counts.orderBy("old_outcome", "new_outcome").show(counts.count(), truncate=False)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

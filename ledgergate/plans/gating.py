@@ -1,6 +1,7 @@
 """The batch gate in each of its uses, run into scratch folders and read back."""
 
 from datetime import datetime, timezone
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,8 @@ TRIAL_WRITES = (
     ("json", "append"),
     ("csv", "append"),
 )
+# A limit on a delivery's share of rejections that many sound deliveries exceed as well.
+HASTY_TOLERANCE = Fraction(1, 6)
 ERASURE_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
@@ -155,6 +158,17 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdrawals.withdraw_deliveries(stored, held)
 
 
+def reinstate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the excess of a hasty withdrawal; the outcomes that bringing deliveries back changed.
+
+    All deliveries with over a sixth rejected are withdrawn. Those within a quarter then return.
+    """
+    stored = gating.run_gate(FEED.read(spark, data_dir), _new_outputs(spark), tie_break=["row_id"])
+    suspects = materialize(gating.delivery_report(stored.verdicts(), HASTY_TOLERANCE).where("held"))
+    withdrawals.withdraw_deliveries(stored, suspects)
+    return withdrawals.reinstate_deliveries(stored, suspects.where(~gating.exceeds()))
+
+
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the growing tables without the accounts closed before March 2026; the erasure's log."""
     target = scratch_folder(spark, "erased")

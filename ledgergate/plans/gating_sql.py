@@ -115,6 +115,20 @@ SELECT row_id, before.batch_id, before.event_id, before.outcome AS old_outcome,
 FROM before LEFT JOIN after USING (row_id)
 WHERE before.outcome IS DISTINCT FROM after.outcome"""
 
+REINSTATE_DELIVERIES = f"""
+WITH shares AS (
+    SELECT batch_id, count(reason_code) AS rejected, count(*) AS delivered FROM {JUDGED_FEED} GROUP BY batch_id
+),
+spared AS (SELECT txn_feed.* FROM txn_feed JOIN shares USING (batch_id) WHERE 6 * rejected <= delivered),
+tolerated AS (SELECT txn_feed.* FROM txn_feed JOIN shares USING (batch_id) WHERE 4 * rejected <= delivered),
+before AS {sql.judged("spared", FEED_ORDER)},
+after AS {sql.judged("tolerated", FEED_ORDER)}
+SELECT row_id, after.batch_id, after.event_id, coalesce(before.outcome, 'WITHDRAWN') AS old_outcome,
+    after.outcome AS new_outcome,
+    (coalesce(after.amount, 0) - coalesce(before.amount, 0))::DECIMAL(10, 2) AS amount_change
+FROM after LEFT JOIN before USING (row_id)
+WHERE before.outcome IS DISTINCT FROM after.outcome"""
+
 
 def _is_due(column: str) -> str:
     return f"coalesce(upper(trim({column}, ' ')) IN (SELECT name FROM due), false)"

@@ -10,6 +10,7 @@ from ledgergate.model import MESSAGE_POSITION, PAYLOAD_KEYS
 from ledgergate.operators.json_schema import SchemaRegistry
 from ledgergate.operators.rules import FINDINGS, parse_rules
 from ledgergate.operators.upgrade import Upgrades
+from ledgergate.reports.rules import trial
 from ledgergate.session import use_utc
 from ledgergate.sources.files import child
 from ledgergate.sources.scratch import scratch_folder
@@ -18,6 +19,11 @@ from ledgergate.streaming.ingest import start_storing
 from ledgergate.streaming.runner import run_to_end
 
 
+def try_own_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accepted rows that each rule of `config/rules.csv` rejects or cannot decide."""
+    return trial(HISTORY.read(spark, data_dir), parse_rules(config.read("rules.csv")))
+
+
 def sweep_accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the rules of `config/rules.csv` on the accepted table; the entries set aside."""
     rules, target = parse_rules(config.read("rules.csv")), scratch_folder(spark, "sweep")

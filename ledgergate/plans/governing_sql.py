@@ -20,6 +20,18 @@ SELECT entry_id, event_id, count(*) AS copies, broken_codes[1] AS reason_code,
 FROM (SELECT *, {sql.names_where(_BROKEN_RULES)} AS broken_codes FROM txn_history)
 WHERE broken_codes <> [] GROUP BY ALL"""
 
+TRY_OWN_RULES = f"""
+WITH tried AS (SELECT *, {sql.names_where(_BROKEN_RULES)} AS broken_codes FROM txn_history)
+""" + " UNION ALL ".join(
+    f"""SELECT {number} AS rule_number, '{code}' AS code,
+    count(*) FILTER (WHERE {condition}) AS broken_rows,
+    count(*) FILTER (WHERE broken_codes[1] = '{code}') AS reported_rows,
+    count(*) FILTER (WHERE broken_codes = ['{code}']) AS sole_rows,
+    count(*) FILTER (WHERE ({condition}) IS NULL) AS undecided_rows
+FROM tried"""
+    for number, (code, condition) in enumerate(_BROKEN_RULES.items(), start=1)
+)
+
 
 def _is(path: str, json_type: str) -> str:
     return f"coalesce(json_type(body, '$.{path}') = '{json_type}', false)"

@@ -76,6 +76,10 @@ def test_own_rules_a_withdrawal_and_a_sweep(spark, tmp_path, capsys):
     run("withdraw 0 1", valid=valid, rejected=rejected, partition_by="batch_id")
     assert column(spark.read.parquet(str(valid)), "row_id", "row_id") == [2]
     assert "WITHDRAWN" in capsys.readouterr().out
+    run("reinstate 1", valid=valid, rejected=rejected, partition_by="batch_id")
+    assert column(spark.read.parquet(str(valid)), "row_id", "row_id") == [1, 2]
+    run("try-rules", input=feed, rules=rules)
+    assert "|LARGE|1 " in capsys.readouterr().out
 
     run("admit", input=feed, accepted=tmp_path / "accepted", rejected=tmp_path / "refused")
     run("sweep", input=tmp_path / "accepted", rules=rules, output=tmp_path / "swept")

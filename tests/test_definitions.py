@@ -16,6 +16,7 @@ SHAPE_DEPENDENT = [
     "enforce_contract",
     "stream_ingest",
     "withdraw_deliveries",
+    "reinstate_deliveries",
     "join_running_topic",
     "sweep_accepted_events",
     "validate_schema_versions",
@@ -52,9 +53,11 @@ NEVER_TRIVIAL = [
     "incremental_gate",
     "replay_corrections",
     "withdraw_deliveries",
+    "reinstate_deliveries",
     "join_running_topic",
     "validate_schema_versions",
     "stream_gate_handover",
+    "try_own_rules",
 ]
 
 
