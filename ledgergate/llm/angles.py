@@ -4,7 +4,7 @@ Angles obey the triangle inequality. If two vectors make the angles a and b with
 their cosine lies between cos(a + b) and cos(a - b), that is within cos a cos b -+ sin a sin b.
 All that is left open is the angle between their parts at right angles to the direction, and the
 next reference bounds that in the same way. So with references at right angles to each other, the
-products of the cosines add up, and the interval is as wide as the sines of the angles to their span.
+products of the cosines add up, and only the sines of the angles to their span stay uncertain.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,7 @@ def choose_references(sample: Sequence[Sequence[int]], count: int) -> np.ndarray
     """Unit vectors at right angles that span the centres of the sample's clusters.
 
     Vectors near that span are bounded best. The centres are seeded far apart and refined by
-    spherical k-means. There are no more than a vector has components, and any give the same results.
+    spherical k-means, at most one for each component. Any choice gives the same results.
     """
     usable = [vector for vector in sample if any(vector)] or [[1]]
     usual_width = np.bincount([len(vector) for vector in usable]).argmax()
