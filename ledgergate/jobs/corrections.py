@@ -51,13 +51,16 @@ def replay_corrections(
     content, reason = F.struct(*FIELDS, *REASON_COLUMNS), F.col("reason_code")
     old = stored.rejected().select("row_id", reason.alias("old_reason"), content.alias("_before"))
     corrected = materialize(apply_corrections(feed, corrections).join(old, "row_id"))
-    owners = stored.valid().select("event_id", F.col("row_id").alias("_owner"))
-    judged = gate.judge(corrected, ["row_id"], rules)
-    judged = lookup(judged, owners, ["event_id"], ["row_id"], like=gate.clean_events(corrected))
+    # Appended runs do not see each other, so the valid rows can hold an id more than once.
+    event_id = gate.contested_id(rules).alias("_id")
+    taken = stored.valid().select(event_id).distinct().withColumn("_taken", F.lit(True))
+    judged = gate.judge(corrected, ["row_id"], rules).select("*", event_id)
+    asked = gate.clean_events(corrected).select(event_id)
+    judged = lookup(judged, taken, ["_id"], ["row_id"], like=asked)
 
     differs = ~content.eqNullSafe(F.col("_before"))
     verdicts = ScratchTable(
-        gate.reject_as_duplicate(judged, F.col("_owner").isNotNull()), changes=F.count_if(differs)
+        gate.reject_as_duplicate(judged, F.col("_taken")), changes=F.count_if(differs)
     )
     if verdicts.measured["changes"]:
         changed = verdicts.rows.where(differs)
@@ -65,4 +68,4 @@ def replay_corrections(
             valid=Change(added=gate.valid_rows(changed, rules)),
             rejected=Change(changed.select("row_id"), gate.rejected_rows(changed)),
         )
-    return verdicts.rows.drop("_before", "_owner")
+    return verdicts.rows.drop("_before", "_id", "_taken")

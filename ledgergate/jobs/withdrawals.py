@@ -86,7 +86,7 @@ def _is_faulty() -> Column:
 
 
 def _entrants(rows: DataFrame, rules: GateRules) -> DataFrame:
-    """What decides and describes a change, with the `id` that rows compete for and their `place`."""
+    """What describes a change, with the `id` that a row competes for and its `place`."""
     order = gate.order_of(rows, ["row_id"], rules)
     if not rules.invalid_rows_compete:
         order = [_is_faulty(), *order]

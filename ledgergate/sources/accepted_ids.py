@@ -88,7 +88,7 @@ def _add(entries: DataFrame, accepted_path: str, manifest: _Manifest) -> _Manife
 
 
 def _merge(spark: SparkSession, accepted_path: str, manifest: _Manifest) -> _Manifest:
-    """A new generation with one file a bucket. A task merges each bucket, so nothing is shuffled."""
+    """A new generation with one file a bucket. A task merges each, so nothing is shuffled."""
     merged = replace(manifest, generation=uuid4().hex, additions=1)
     with (
         _bucketed_table(spark, accepted_path, manifest) as old,

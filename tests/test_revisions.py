@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ledgergate import GateOutputs, model
+from ledgergate import GateOutputs, GateRules, model
 from ledgergate.jobs.corrections import replay_corrections
 from ledgergate.jobs.gating import run_gate
 from ledgergate.jobs.withdrawals import withdraw_deliveries
@@ -54,6 +54,18 @@ def test_a_replay_that_changes_nothing_writes_nothing(spark, tmp_path):
     assert column(stored.rejected(), "reason_detail", "row_id") == ["invalid amount: y"]
 
 
+def test_a_replay_compares_ids_by_the_rules_even_if_two_runs_accepted_one(spark, tmp_path):
+    rules, outputs = GateRules(ignore_id_case=True), GateOutputs.under(tmp_path)
+    faulty = [event(1, amount="x"), event(event_id=event(1)["event_id"].upper(), event_ts="2025", amount="x")]
+    events = feed(spark, [event(1), event(1), *faulty])
+    for run in ("row_id = 0", "row_id = 1", "row_id > 1"):
+        run_gate(events.where(run), outputs, tie_break=["row_id"], rules=rules)
+    fixes = [{"correction_id": n, "row_id": n, "field_name": "amount", "new_value": "2"} for n in (2, 3)]
+    verdicts = replay_corrections(events, frame(spark, fixes, model.CORRECTIONS), outputs, rules)
+    assert column(verdicts, "reason_code", "row_id") == [model.DUPLICATE] * 2
+    assert plain_ids(spark, outputs) == [[0, 1], [2, 3]]
+
+
 @pytest.mark.parametrize("stop", range(7))
 def test_a_revision_stopped_at_any_move_is_all_or_nothing(spark, monkeypatch, tmp_path, stop):
     outputs = GateOutputs.under(tmp_path)
