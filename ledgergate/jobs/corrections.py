@@ -47,6 +47,7 @@ def replay_corrections(
     spark = feed.sparkSession
     checked = gate.judge_fields(gate.clean_events(feed), rules)
     stored = StoredOutputs(spark, outputs, gate.valid_rows(checked, rules).schema, checked.schema)
+    version = stored.version()
 
     content, reason = F.struct(*FIELDS, *REASON_COLUMNS), F.col("reason_code")
     old = stored.rejected().select("row_id", reason.alias("old_reason"), content.alias("_before"))
@@ -65,6 +66,7 @@ def replay_corrections(
     if verdicts.measured["changes"]:
         changed = verdicts.rows.where(differs)
         stored.revise(
+            version,
             valid=Change(added=gate.valid_rows(changed, rules)),
             rejected=Change(changed.select("row_id"), gate.rejected_rows(changed)),
         )

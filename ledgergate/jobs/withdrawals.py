@@ -34,7 +34,7 @@ def withdraw_deliveries(
 
     Returns the rows whose outcome changed, with the change in the valid total that each causes.
     """
-    rows = _as_judged(stored)
+    version, rows = stored.version(), _as_judged(stored)
     present = _entrants(rows, rules)
     gone = _of_deliveries(present, batch_ids)
     remaining = _rivals(present, gone).join(gone, "row_id", "left_anti")
@@ -42,7 +42,7 @@ def withdraw_deliveries(
     heirs = ids.where(F.col("free") & (F.col("first.reason_code") == model.DUPLICATE))
     withdrawn = _changing(gone, gate.outcome(), F.lit(WITHDRAWN))
     promoted = _changing(heirs.select("first.*"), gate.outcome(), F.lit(model.VALID))
-    return _apply(stored, rows, withdrawn.union(promoted))
+    return _apply(stored, version, rows, withdrawn.union(promoted))
 
 
 def reinstate_deliveries(
@@ -57,7 +57,7 @@ def reinstate_deliveries(
 
     It is one revision, with the costs, the guarantees and the result of `withdraw_deliveries`.
     """
-    rows, quarantine = _as_judged(stored), stored.withdrawn()
+    version, rows, quarantine = stored.version(), _as_judged(stored), stored.withdrawn()
     present, back = _entrants(rows, rules), _of_deliveries(_entrants(quarantine, rules), batch_ids)
     if again := present.join(back, "row_id", "left_semi").select("batch_id").first():
         raise ValueError(f"delivery {again.batch_id} was gated again after its withdrawal")
@@ -73,7 +73,7 @@ def reinstate_deliveries(
     stand_ins = rivals.where(~gate.is_rejected()).join(leaders, "id", "left_semi")
     returned = _changing(placed, F.lit(WITHDRAWN), outcome)
     displaced = _changing(stand_ins, F.lit(model.VALID), F.lit(model.DUPLICATE))
-    return _apply(stored, rows.unionByName(quarantine), returned.union(displaced))
+    return _apply(stored, version, rows.unionByName(quarantine), returned.union(displaced))
 
 
 def _as_judged(stored: StoredOutputs) -> DataFrame:
@@ -122,7 +122,7 @@ def _table_of(outcome: str) -> Column:
     return F.when(is_valid, "valid").when(is_withdrawn, "withdrawn").otherwise("rejected")
 
 
-def _apply(stored: StoredOutputs, rows: DataFrame, changes: DataFrame) -> DataFrame:
+def _apply(stored: StoredOutputs, version: int, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Move each changed row to the table of its new outcome, and add its `amount_change`."""
     amount_type, tables = stored.valid_schema["amount"].dataType, list(stored.outputs.folders)
     source, target = _table_of("old_outcome"), _table_of("new_outcome")
@@ -150,5 +150,5 @@ def _apply(stored: StoredOutputs, rows: DataFrame, changes: DataFrame) -> DataFr
         )
 
     if any(changed.measured.values()):
-        stored.revise(**{table: change(table) for table in tables})
+        stored.revise(version, **{table: change(table) for table in tables})
     return changed.rows

@@ -3,6 +3,7 @@
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -44,11 +45,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder another name. Nothing is ever replaced: the name must be free."""
+    """Give a file or folder another name. Nothing is ever replaced: the name must be free.
+
+    Raises FileExistsError if it is taken, and otherwise FileNotFoundError if the source is gone.
+    """
     (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
     system.mkdirs(new.getParent())
-    if system.exists(new) or not system.rename(old, new):
-        raise OSError(f"cannot move {source} to {target}")
+    cause = None
+    try:
+        if not system.exists(new) and system.rename(old, new):
+            return
+    except Py4JJavaError as error:
+        cause = error
+    otherwise = OSError if system.exists(old) else FileNotFoundError
+    problem = FileExistsError if system.exists(new) else otherwise
+    raise problem(f"cannot move {source} to {target}") from cause
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -187,15 +187,18 @@ class StoredOutputs:
     def verdicts(self) -> DataFrame:
         return side_by_side(self.valid(), self.rejected())
 
-    def revise(self, **changes: Change) -> None:
+    def version(self) -> int:
+        return self.outputs.revisions(self.spark).version()
+
+    def revise(self, based_on: int | None = None, **changes: Change) -> None:
         """Change the tables `valid`, `rejected` and `withdrawn` together; see `RevisionLog`.
 
         Only files that hold a removed row are rewritten, and a scan of the key columns finds
-        them. The changes may be computed from the present rows.
+        them. Changes that are computed from the stored rows name the `version` that they are
+        `based_on`, and are refused if another job has revised the tables since.
         """
-        self.outputs.revisions(self.spark).revise(
-            {table: partial(self._rewrite, table, *change) for table, change in changes.items()}
-        )
+        rewrites = {table: partial(self._rewrite, table, *each) for table, each in changes.items()}
+        self.outputs.revisions(self.spark).revise(rewrites, based_on)
 
     def _rewrite(
         self, table: str, removed: DataFrame | None, added: DataFrame | None, staging: str

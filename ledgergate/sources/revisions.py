@@ -7,6 +7,7 @@ again. The results are ordinary folders, right for any reader. No file is replac
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from hashlib import sha256
 from urllib.parse import unquote
@@ -17,74 +18,93 @@ from pyspark.sql import functions as F
 
 from ledgergate.sources import files
 
-REVISIONS, PLAN, COMMITTED, PUBLISHED = "_revisions", "plan.json", "_COMMITTED", "_PUBLISHED"
-JOB = "_JOB"
+REVISIONS, JOB = "_revisions", "_JOB"
+# The endings of a revision's two files in the log: its plan, and the mark that it is carried out.
+COMMITTED, PUBLISHED = ".committed", ".published"
 # Writes a table's new files to the folder given, and returns the names of those they supersede.
 Rewrite = Callable[[str], Sequence[str]]
 
 
+class RevisionConflict(RuntimeError):
+    """Another job revised the tables first. This one has changed nothing and can be run again."""
+
+
 @dataclass(frozen=True)
 class RevisionLog:
     """Exchanges files of several tables, given by name and folder. The log is kept with the first.
 
     Superseded files are kept below REVISIONS in their table's folder, as the record of what a
-    revision changed. Only one job may revise the tables at a time.
+    revision changed. A revision commits by taking the next number as the name of its plan. Of two
+    jobs that began from the same `version`, only one can take it.
     """
 
     spark: SparkSession
     folders: Mapping[str, str]
 
-    def revise(self, rewrites: Mapping[str, Rewrite]) -> None:
+    def version(self) -> int:
+        """How many revisions count. A job asks before it reads the rows that it will change."""
+        return len(self.committed())
+
+    def revise(self, rewrites: Mapping[str, Rewrite], based_on: int | None = None) -> None:
+        """Make one revision, or raise a RevisionConflict if the version is no longer `based_on`."""
+        number = self.version() if based_on is None else based_on
         self.finish()
-        revision, plan = f"{len(self.committed()):08}-{uuid4().hex}", {}
+        if (present := self.version()) != number:
+            raise RevisionConflict(f"{self._log} went from {number} to {present} revisions")
+        attempt, tables = f"{number:08}-{uuid4().hex}", {}
         for table, rewrite in rewrites.items():
-            staging = self._hidden(table, revision, "new")
+            staging = self._hidden(table, attempt, "new")
             superseded = sorted(rewrite(staging))
-            plan[table] = {"superseded": superseded, "new": files.data_files(self.spark, staging)}
-        files.write_text(self.spark, self._entry(revision, PLAN), json.dumps(plan, indent=1))
-        files.touch(self.spark, self._entry(revision, COMMITTED))
-        self._publish(revision)
+            tables[table] = {"superseded": superseded, "new": files.data_files(self.spark, staging)}
+        plan = json.dumps({"attempt": attempt, "tables": tables}, indent=1)
+        try:
+            files.write_text(self.spark, self._entry(number, COMMITTED), plan)
+        except FileExistsError as error:
+            raise RevisionConflict(f"another job took number {number} in {self._log}") from error
+        self._publish(number)
 
     def finish(self) -> None:
         """Publish the revision that a stopped job has committed, if there is one."""
-        latest_first = sorted(files.names_in(self.spark, self._log), reverse=True)
-        latest = next((name for name in latest_first if self._has(name, COMMITTED)), None)
-        if latest and not self._has(latest, PUBLISHED):
+        latest = self.version() - 1
+        if latest >= 0 and not files.exists(self.spark, self._entry(latest, PUBLISHED)):
             self._publish(latest)
 
     def committed(self) -> list[str]:
-        """The names of the revisions that count, oldest first."""
-        names = sorted(files.names_in(self.spark, self._log))
-        return [name for name in names if self._has(name, COMMITTED)]
-
-    def _publish(self, revision: str) -> None:
-        """Old files leave before new ones come, so that no reader ever counts a row twice."""
-        spark = self.spark
-        plan = json.loads(files.read_text(spark, self._entry(revision, PLAN)))
-        for table, names in plan.items():
+        """The names of the plans that count, oldest first."""
+        names = files.names_in(self.spark, self._log)
+        return sorted(name for name in names if name.endswith(COMMITTED))
+
+    def _publish(self, number: int) -> None:
+        """Old files leave before new ones come, so that no reader ever counts a row twice.
+
+        Any move may have been made by a stopped job, or by a reader that finishes this revision.
+        """
+        plan = json.loads(files.read_text(self.spark, self._entry(number, COMMITTED)))
+        for table, names in plan["tables"].items():
             # An object store moves by copying, so a stopped attempt may have taken a name already.
-            archive = self._hidden(table, revision, f"superseded-{uuid4().hex}")
+            archive = self._hidden(table, plan["attempt"], f"superseded-{uuid4().hex}")
             for name in names["superseded"]:
-                if files.exists(spark, visible := files.child(self.folders[table], name)):
-                    files.move(spark, visible, files.child(archive, name))
-        for table, names in plan.items():
+                with suppress(FileNotFoundError):
+                    self._move(name, self.folders[table], archive)
+        for table, names in plan["tables"].items():
+            staging = self._hidden(table, plan["attempt"], "new")
             for name in names["new"]:
-                if not files.exists(spark, visible := files.child(self.folders[table], name)):
-                    files.move(spark, self._hidden(table, revision, f"new/{name}"), visible)
-        files.touch(spark, self._entry(revision, PUBLISHED))
+                with suppress(FileExistsError):
+                    self._move(name, staging, self.folders[table])
+        files.touch(self.spark, self._entry(number, PUBLISHED))
+
+    def _move(self, name: str, source: str, target: str) -> None:
+        files.move(self.spark, files.child(source, name), files.child(target, name))
 
     @property
     def _log(self) -> str:
         return files.child(next(iter(self.folders.values())), REVISIONS)
 
-    def _entry(self, revision: str, name: str) -> str:
-        return f"{self._log}/{revision}/{name}"
-
-    def _has(self, revision: str, marker: str) -> bool:
-        return files.exists(self.spark, self._entry(revision, marker))
+    def _entry(self, number: int, ending: str) -> str:
+        return files.child(self._log, f"{number:08}{ending}")
 
-    def _hidden(self, table: str, revision: str, name: str) -> str:
-        return files.child(self.folders[table], f"{REVISIONS}/{revision}/{name}")
+    def _hidden(self, table: str, attempt: str, name: str) -> str:
+        return files.child(self.folders[table], f"{REVISIONS}/{attempt}/{name}")
 
 
 def write_once(

@@ -27,6 +27,22 @@ def stopped_at_move(monkeypatch, number: int):
         yield
 
 
+@contextmanager
+def overtaken(monkeypatch, owner, name: str, rival, number: int = 0):
+    """Let a rival job run just before a job calls this function for this time, counted from 0."""
+    calls, function = count(), getattr(owner, name)
+
+    def after_the_rival(*arguments, **named):
+        if next(calls) == number:
+            rival()
+        return function(*arguments, **named)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, after_the_rival)
+        yield
+    assert next(calls) > number
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave the checkpoint as a crash after a micro-batch's writes, before its commit, would."""
     for commits in checkpoint.glob("**/commits"):

@@ -8,10 +8,10 @@ from ledgergate.jobs.corrections import replay_corrections
 from ledgergate.jobs.gating import run_gate
 from ledgergate.jobs.withdrawals import withdraw_deliveries
 from ledgergate.sources import files
-from ledgergate.sources.outputs import Change, read_table
-from ledgergate.sources.revisions import write_once
+from ledgergate.sources.outputs import Change, StoredOutputs, read_table
+from ledgergate.sources.revisions import RevisionConflict, write_once
 from tests.builders import column, event, feed, frame, write_file
-from tests.stops import stopped_at_move
+from tests.stops import overtaken, stopped_at_move
 
 
 def plain_ids(spark, outputs: GateOutputs) -> list[list[int]]:
@@ -83,6 +83,51 @@ def test_a_revision_stopped_at_any_move_is_all_or_nothing(spark, monkeypatch, tm
     assert [*plain_ids(spark, outputs), withdrawn] == expected
 
 
+def test_of_two_revisions_at_once_the_later_changes_nothing(spark, monkeypatch, tmp_path):
+    outputs = GateOutputs.under(tmp_path)
+    stored = outputs.write(numbered(spark, 1, 2, 3), numbered(spark, 4))
+
+    def remove(row_id: int) -> None:
+        stored.revise(valid=Change(numbered(spark, row_id).select("row_id")))
+
+    with overtaken(monkeypatch, files, "move", lambda: remove(2)), pytest.raises(RevisionConflict):
+        remove(1)
+    assert plain_ids(spark, outputs) == [[1, 3], [4]]
+    remove(1)
+    assert plain_ids(spark, outputs) == [[3], [4]] and stored.version() == 2
+
+
+def test_a_withdrawal_that_decided_on_rows_since_revised_is_refused(spark, monkeypatch, tmp_path):
+    outputs = GateOutputs.under(tmp_path)
+    stored = run_gate(feed(spark, [event(1, batch_id=n) for n in range(3)]), outputs, tie_break=["row_id"])
+    with (
+        overtaken(monkeypatch, StoredOutputs, "revise", lambda: withdraw_deliveries(stored, [1])),
+        pytest.raises(RevisionConflict, match="from 0 to 1"),
+    ):
+        withdraw_deliveries(stored, [0])
+    assert plain_ids(spark, outputs) == [[0], [2]]
+
+
+@pytest.mark.parametrize("move", range(1, 5))
+def test_a_reader_may_finish_a_revision_while_its_job_publishes_it(spark, monkeypatch, tmp_path, move):
+    outputs = GateOutputs.under(tmp_path)
+    stored = outputs.write(numbered(spark, 1, 2), numbered(spark, 3, 4))
+    gone = Change(numbered(spark, 2, 3).select("row_id"))
+    with overtaken(monkeypatch, files, "move", stored.valid, move):
+        stored.revise(valid=gone, rejected=gone)
+    assert plain_ids(spark, outputs) == [[1], [4]]
+
+
+def test_a_revision_that_has_lost_a_new_file_does_not_pass_as_finished(spark, monkeypatch, tmp_path):
+    stored = GateOutputs.under(tmp_path).write(numbered(spark, 1), numbered(spark, 2))
+    with stopped_at_move(monkeypatch, 1):
+        stored.revise(valid=Change(added=numbered(spark, 3)))
+    [staged] = tmp_path.glob("valid/_revisions/*/new/part-*")
+    staged.unlink()
+    with pytest.raises(FileNotFoundError, match=staged.name):
+        stored.valid()
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_only_the_file_with_the_row_is_rewritten_and_it_is_kept(spark, tmp_path, file_format):
     valid = tmp_path / "odd name 100%"
