@@ -2,14 +2,14 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ledgergate.jobs import corrections, gating, publishing, raw_table, versions, withdrawals
 from ledgergate.jobs.sweep import sweep as sweep_table
-from ledgergate.operators.gate import GateRules
+from ledgergate.operators.gate import DEFAULT_RULES, GateRules
 from ledgergate.operators.rules import Rule, parse_rules
 from ledgergate.operators.synth import Damage, Traffic
 from ledgergate.operators.upgrade import Upgrades
@@ -87,7 +87,7 @@ def admit(spark: SparkSession, args: argparse.Namespace) -> None:
 def correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover the rejected rows of a gated feed that pass once they are corrected."""
     feed, fixes = read_table(spark, args.input), read_table(spark, args.corrections)
-    corrections.replay_corrections(feed, fixes, _outputs(args), _gate_rules(spark, args))
+    corrections.replay_corrections(feed, fixes, _outputs(args), _revising_rules(spark, args))
 
 
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -179,18 +179,18 @@ def parser() -> argparse.ArgumentParser:
         "--upgrades", required=True, metavar="FILE", help="renames and mappings, as JSON"
     )
     command(validate, _topic_options, folders=["schemas", "output"])
-    command(gate, _gate_options, _rules_option, _layout_options, folders=["input", *outputs])
-    command(admit, _rules_option, _overwrite_option, folders=["input", "accepted", "rejected"])
-    command(correct, _rules_option, _layout_options, folders=["input", "corrections", *outputs])
+    command(gate, _gate_options, _judging_options, _layout_options, folders=["input", *outputs])
+    command(admit, _judging_options, _overwrite_option, folders=["input", "accepted", "rejected"])
+    command(correct, _judging_options, _layout_options, folders=["input", "corrections", *outputs])
     for move in (withdraw, reinstate):
-        command(move, _layout_options, folders=outputs).add_argument(
+        command(move, _judging_options, _layout_options, folders=outputs).add_argument(
             "batch_ids", nargs="+", type=int, metavar="batch_id"
         )
-    command(try_rules, partial(_rules_option, required=True), folders=["input"])
-    command(sweep, partial(_rules_option, required=True), folders=["input", "output"])
-    stages = ["raw", "checkpoint", *outputs]
-    command(chain, *subscribing, _rules_option, _layout_options, _overwrite_option, folders=stages)
-    command(stream_gate, *streaming, _rules_option, folders=["checkpoint", *outputs]).add_argument(
+    command(try_rules, _rules_option, folders=["input"])
+    command(sweep, _rules_option, folders=["input", "output"])
+    stages, writing = ["checkpoint", *outputs], (_layout_options, _overwrite_option)
+    command(chain, *subscribing, _judging_options, *writing, folders=["raw", *stages])
+    command(stream_gate, *streaming, _judging_options, folders=stages).add_argument(
         "--known", metavar="FOLDER", help="a table of event ids that are taken already"
     )
     command(dead_letters, _topic_options, folders=["output"])
@@ -238,11 +238,17 @@ def _start_option(options: argparse.ArgumentParser) -> None:
     )
 
 
-def _rules_option(options: argparse.ArgumentParser, required: bool = False) -> None:
+def _rules_option(options: argparse.ArgumentParser, required: bool = True) -> None:
     about = "your own rules: rows of code, condition and message, as CSV or JSON"
     options.add_argument("--rules", required=required, metavar="FILE", help=about)
 
 
+def _judging_options(options: argparse.ArgumentParser) -> None:
+    _rules_option(options, required=False)
+    about = "vocabularies, amount precision and the order among copies: GateRules as JSON"
+    options.add_argument("--settings", metavar="FILE", help=about)
+
+
 def _gate_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--input-format", default="parquet")
     options.add_argument("--mode", choices=SAVE_MODES, default="append")
@@ -288,11 +294,25 @@ def _subscribe(spark: SparkSession, args: argparse.Namespace) -> Subscription:
 
 
 def _own_rules(spark: SparkSession, args: argparse.Namespace) -> list[Rule]:
-    return parse_rules(files.read_text(spark, args.rules)) if args.rules else []
+    return parse_rules(files.read_text(spark, args.rules))
 
 
 def _gate_rules(spark: SparkSession, args: argparse.Namespace) -> GateRules:
-    return GateRules(own_rules=_own_rules(spark, args))
+    rules = DEFAULT_RULES
+    if args.settings:
+        rules = GateRules.parse(files.read_text(spark, args.settings))
+    return _with_own_rules(rules, spark, args)
+
+
+def _revising_rules(spark: SparkSession, args: argparse.Namespace) -> GateRules:
+    """The rules that the outputs were gated by, but for those that an option replaces."""
+    if args.settings:
+        return _gate_rules(spark, args)
+    return _with_own_rules(_outputs(args).rules(spark), spark, args)
+
+
+def _with_own_rules(rules: GateRules, spark: SparkSession, args: argparse.Namespace) -> GateRules:
+    return replace(rules, own_rules=_own_rules(spark, args)) if args.rules else rules
 
 
 def _outputs(args: argparse.Namespace) -> GateOutputs:
@@ -300,7 +320,8 @@ def _outputs(args: argparse.Namespace) -> GateOutputs:
 
 
 def _move_deliveries(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    changes = job(_outputs(args).open(spark), args.batch_ids)
+    rules = _revising_rules(spark, args)
+    changes = job(_outputs(args).open(spark, rules), args.batch_ids, rules)
     counts = changes.groupBy("old_outcome", "new_outcome").count()
     counts.orderBy("old_outcome", "new_outcome").show(counts.count(), truncate=False)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgergate.model import FIELDS, REASON_COLUMNS
 from ledgergate.operators import gate
-from ledgergate.operators.gate import DEFAULT_RULES, GateRules
+from ledgergate.operators.gate import GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.outputs import Change, GateOutputs, StoredOutputs
 from ledgergate.sources.scratch import ScratchTable, materialize
@@ -33,18 +33,20 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def replay_corrections(
-    feed: DataFrame, corrections: DataFrame, outputs: GateOutputs, rules: GateRules = DEFAULT_RULES
+    feed: DataFrame, corrections: DataFrame, outputs: GateOutputs, rules: GateRules | None = None
 ) -> DataFrame:
     """Recover the rejected rows of a gated feed that pass once they are corrected.
 
     One revision of the outputs adds the recovered rows to the valid one and leaves only failing
     rows in the rejected one. So each row is in exactly one of them, also after a stop and a rerun.
     Only files that hold a changed row are rewritten, and a repeated replay touches none.
-    Corrections replace raw values, which is why the feed is needed.
+    Corrections replace raw values, which is why the feed is needed. The `rules` default to those
+    that the outputs were gated by, so a correction cannot bring in what these forbid.
 
     Returns the corrected rows, judged, with `fields_corrected` and `old_reason`.
     """
     spark = feed.sparkSession
+    rules = rules or outputs.rules(spark)
     checked = gate.judge_fields(gate.clean_events(feed), rules)
     stored = StoredOutputs(spark, outputs, gate.valid_rows(checked, rules).schema, checked.schema)
     version = stored.version()

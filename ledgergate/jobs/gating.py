@@ -37,7 +37,8 @@ def run_gate(
 ) -> StoredOutputs:
     """Judge the events once and write each to exactly one of the two outputs."""
     with computed_once(gate.judge(events, tie_break, rules)) as judged:
-        return outputs.write(gate.valid_rows(judged, rules), gate.rejected_rows(judged), mode)
+        valid = gate.valid_rows(judged, rules)
+        return outputs.write(valid, gate.rejected_rows(judged), mode, rules)
 
 
 def gate_raw_table(
@@ -65,7 +66,7 @@ def gate_messages(
         computed_once(gate.judge(events, MESSAGE_POSITION, rules)) as judged,
     ):
         valid = gate.valid_rows(judged, rules).drop("msg_key", "msg_value")
-        return outputs.write(valid, gate.rejected_rows(judged), mode)
+        return outputs.write(valid, gate.rejected_rows(judged), mode, rules)
 
 
 def ingest_and_gate(
@@ -142,7 +143,7 @@ def gate_and_hold(
         passed = gate.valid_rows(judged, rules)
         valid = lookup(passed, decisions, ["batch_id"], ["row_id"], like=feed)
         outputs.write_like(valid.where("held").drop("held"), quarantine_path, mode)
-        outputs.write(valid.where("not held").drop("held"), gate.rejected_rows(judged), mode)
+        outputs.write(valid.where("not held").drop("held"), gate.rejected_rows(judged), mode, rules)
     return report
 
 

@@ -1,18 +1,17 @@
 """Take back deliveries that were gated, as if the gate had never seen them, or undo that.
 
-Both jobs must be given the `GateRules` by which the outputs were gated, since these say which
-copies of an id compete and which of them wins. No field is judged again.
+The `GateRules` say which copies of an id compete and which of them wins. Unless others are given,
+both jobs use those that the outputs were gated by. No field is judged again.
 """
 
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate import model
 from ledgergate.operators import gate
-from ledgergate.operators.gate import DEFAULT_RULES, GateRules
+from ledgergate.operators.gate import GateRules
 from ledgergate.operators.skew import lookup
 from ledgergate.sources.outputs import Change, StoredOutputs
 from ledgergate.sources.scratch import ScratchTable, materialize
@@ -23,7 +22,7 @@ Deliveries = Iterable[int] | DataFrame
 
 
 def withdraw_deliveries(
-    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules = DEFAULT_RULES
+    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules | None = None
 ) -> DataFrame:
     """Move these deliveries' rows from both outputs to the quarantine, `stored.withdrawn()`.
 
@@ -34,6 +33,7 @@ def withdraw_deliveries(
 
     Returns the rows whose outcome changed, with the change in the valid total that each causes.
     """
+    rules = rules or stored.outputs.rules(stored.spark)
     version, rows = stored.version(), _as_judged(stored)
     present = _entrants(rows, rules)
     gone = _of_deliveries(present, batch_ids)
@@ -46,7 +46,7 @@ def withdraw_deliveries(
 
 
 def reinstate_deliveries(
-    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules = DEFAULT_RULES
+    stored: StoredOutputs, batch_ids: Deliveries, rules: GateRules | None = None
 ) -> DataFrame:
     """Bring these deliveries back from the quarantine, as if they had never been withdrawn.
 
@@ -57,6 +57,7 @@ def reinstate_deliveries(
 
     It is one revision, with the costs, the guarantees and the result of `withdraw_deliveries`.
     """
+    rules = rules or stored.outputs.rules(stored.spark)
     version, rows, quarantine = stored.version(), _as_judged(stored), stored.withdrawn()
     present, back = _entrants(rows, rules), _of_deliveries(_entrants(quarantine, rules), batch_ids)
     if again := present.join(back, "row_id", "left_semi").select("batch_id").first():
@@ -138,8 +139,7 @@ def _apply(stored: StoredOutputs, version: int, rows: DataFrame, changes: DataFr
         moved = rows.join(changed.rows.where(target == table), "row_id", "left_semi")
         if table == "valid":
             cleared = moved.withColumn("reason_code", F.lit(None).cast("string"))
-            as_stored = replace(DEFAULT_RULES, amount_precision=amount_type.precision)
-            return gate.valid_rows(cleared, as_stored)
+            return gate.valid_rows(cleared, GateRules(amount_precision=amount_type.precision))
         return gate.reject_as_duplicate(moved, F.lit(table == "rejected"))
 
     def change(table: str) -> Change:

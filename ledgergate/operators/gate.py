@@ -4,6 +4,7 @@ The gate's result is one *judged* table: the cleaned input with `reason_code` an
 `reason_detail`, both null on valid rows. The valid and rejected tables are filters on it.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,6 +58,23 @@ class GateRules:
     def amount_type(self) -> DecimalType:
         return DecimalType(self.amount_precision, 2)
 
+    def as_json(self) -> str:
+        own_rules = [rule._asdict() for rule in as_rules(self.own_rules)]
+        return json.dumps({**vars(self), "own_rules": own_rules}, indent=1, default=sorted)
+
+    @classmethod
+    def parse(cls, text: str) -> "GateRules":
+        """Rules from a JSON object with any of these fields. A wrong name or type is refused."""
+        defaults, settings = json.loads(cls().as_json()), json.loads(text)
+        for name, value in settings.items():
+            if name not in defaults:
+                raise ValueError(f"the gate has no setting {name}, only {', '.join(defaults)}")
+            if type(value) is not type(defaults[name]):
+                raise ValueError(f"the setting {name} must be like {json.dumps(defaults[name])}")
+            if isinstance(value, list):
+                settings[name] = tuple(as_rules(value) if name == "own_rules" else value)
+        return cls(**settings)
+
 
 DEFAULT_RULES = GateRules()
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,6 +24,8 @@ from ledgergate.sources.revisions import RevisionLog
 NEW_ONLY = "errorifexists"
 # Where withdrawn rows are kept within the folder of the rejected ones, unseen by its readers.
 QUARANTINE = "_withdrawn/rows"
+# Where the folder of the valid rows keeps each set of rules that a run has gated them by.
+RULES = "_rules"
 
 # Spark's defaults cut times to milliseconds, and its CSV defaults also trim spaces and
 # mishandle quotes and line breaks.
@@ -107,8 +110,14 @@ class GateOutputs:
     def under(cls, folder: str, file_format: str = "parquet") -> "GateOutputs":
         return cls(files.child(folder, "valid"), files.child(folder, "rejected"), file_format)
 
-    def write(self, valid: DataFrame, rejected: DataFrame, mode: str = "append") -> "StoredOutputs":
-        """Write the valid rows, then the rejected ones.
+    def write(
+        self,
+        valid: DataFrame,
+        rejected: DataFrame,
+        mode: str = "append",
+        rules: GateRules | None = None,
+    ) -> "StoredOutputs":
+        """Write the valid rows, then the `rules` that they passed, then the rejected rows.
 
         The two writes are not one transaction. To rerun after a stop, overwrite, or use
         `jobs.deliveries.DeliveryGate`.
@@ -116,15 +125,31 @@ class GateOutputs:
         spark = valid.sparkSession
         files.require_apart(spark, self.valid_path, self.rejected_path)
         self.revisions(spark).finish()
+        is_ignored = mode.lower() == "ignore" and files.exists(spark, self.valid_path)
         self.write_like(valid, self.valid_path, mode)
+        if rules and not is_ignored:
+            self._record(spark, rules)
         self.write_like(rejected, self.rejected_path, mode)
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
-    def open(self, spark: SparkSession, rules: GateRules = DEFAULT_RULES) -> "StoredOutputs":
+    def rules(self, spark: SparkSession) -> GateRules:
+        """The rules that these outputs were gated by; the default ones if no run named any.
+
+        If runs with different rules have appended to them, the caller has to choose.
+        """
+        folder = files.child(self.valid_path, RULES)
+        names = [name for name in files.names_in(spark, folder) if not files.is_hidden(name)]
+        if len(names) > 1:
+            raise ValueError(f"the outputs were gated by different rules; choose one from {folder}")
+        if not names:
+            return DEFAULT_RULES
+        return GateRules.parse(files.read_text(spark, files.child(folder, names[0])))
+
+    def open(self, spark: SparkSession, rules: GateRules | None = None) -> "StoredOutputs":
         """Outputs of an earlier run, in a format that keeps its schema, such as Parquet or ORC.
 
         A partitioned table without rows has no file to tell its columns. They then follow from
-        the other tables, and the type of valid amounts from the `rules`.
+        the other tables, and the type of valid amounts from the `rules`, by default their own.
         """
         self.revisions(spark).finish()
         found = {
@@ -139,7 +164,7 @@ class GateOutputs:
         if rejected is None:
             as_text = dict.fromkeys(("amount", *REASON_COLUMNS), F.lit(None).cast("string"))
             rejected = found["valid"].withColumns(as_text)
-        valid = found.get("valid") or valid_rows(rejected, rules)
+        valid = found.get("valid") or valid_rows(rejected, rules or self.rules(spark))
         return StoredOutputs(spark, self, valid.schema, rejected.schema)
 
     def write_like(self, rows: DataFrame, path: str, mode: str) -> None:
@@ -154,6 +179,12 @@ class GateOutputs:
     def revisions(self, spark: SparkSession) -> RevisionLog:
         return RevisionLog(spark, self.folders)
 
+    def _record(self, spark: SparkSession, rules: GateRules) -> None:
+        text = rules.as_json()
+        path = files.child(self.valid_path, f"{RULES}/{sha256(text.encode()).hexdigest()}")
+        if not files.exists(spark, path):
+            files.write_text(spark, path, text)
+
 
 class Change(NamedTuple):
     """What a table loses and gains: the keys of the rows that are `removed`, and `added` rows."""
