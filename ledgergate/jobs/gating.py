@@ -102,13 +102,15 @@ def gate_against_accepted(
     Ids are looked up in the table's index, so a run shuffles its feed and what was appended since
     the last run, however long the history is. A table that does not exist yet is begun.
     """
-    if rules.amount_type != model.AMOUNT or rules.ignore_id_case:
-        raise ValueError("the accepted table has a fixed amount type and compares ids exactly")
-    tidy = gate.clean_events(feed)
-    checked, hot = gate.judge_fields(tidy, rules), hot_keys(tidy, ["event_id"])
+    if rules.amount_type != model.AMOUNT:
+        raise ValueError("the accepted table has a fixed amount type")
+    tidy, event_id = gate.clean_events(feed), gate.contested_id(rules)
+    checked, hot = gate.judge_fields(tidy, rules), hot_keys(tidy, [event_id])
     judged = gate.reject_repeats(checked, gate.order_of(feed, ["row_id"], rules), rules, like=hot)
-    with accepted_ids(feed.sparkSession, accepted_path) as index:
-        judged = join_in_lanes(judged, index.first_entries(tidy), ["event_id"], ["row_id"], hot)
+    with accepted_ids(feed.sparkSession, accepted_path, ignore_case=rules.ignore_id_case) as index:
+        known = index.first_entries(tidy).withColumnRenamed("event_id", "_id")
+        keyed = judged.withColumn("_id", event_id)
+        judged = join_in_lanes(keyed, known, ["_id"], ["row_id"], hot).drop("_id")
         is_known = F.col("known_entry_id").isNotNull()
         verdicts = materialize(gate.reject_as_duplicate(judged, is_known))
     write_table(gate.rejected_rows(verdicts), rejected_path, mode)

@@ -11,16 +11,21 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate import model
-from ledgergate.session import shuffle_partitions
+from ledgergate.session import preferring, shuffle_partitions
 from ledgergate.sources import files
 
-INDEX = "_ids"
+INDEX, ANY_CASE_INDEX = "_ids", "_ids_any_case"
 # Each addition leaves one more file in every bucket. Beyond this many, they are merged.
 MAX_ADDITIONS = 64
+# A bucket is one task's work. Beyond this size on average, the buckets are doubled.
+MAX_BUCKET_BYTES = 2**28
+# Spark measures the ids asked of each bucket. Up to this size it hashes them and streams the index
+# past them unsorted; beyond it, it sorts and merges both.
+LOOKUP_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -30,13 +35,18 @@ class AcceptedIds:
     rows: DataFrame
     buckets: int
     last_entry_id: int | None
+    key: Column
 
     def first_entries(self, events: DataFrame) -> DataFrame:
         """Each id of these events that was accepted before, once, with its `known_entry_id`.
 
-        Only the distinct ids asked for are shuffled, into the index's own buckets.
+        Only the distinct ids asked for are shuffled, into the index's own buckets. An index that
+        ignores case gives them in lower case.
         """
-        asked = events.select("event_id").distinct().repartition(self.buckets, "event_id")
+        # Spark measures only a shuffle that feeds the join directly. Grouping by a struct keeps it
+        # from merging the two shuffles into one before the aggregation.
+        distinct = events.select(F.struct(self.key).alias("asked")).distinct()
+        asked = distinct.select("asked.*").repartition(self.buckets, "event_id")
         found = self.rows.join(asked, "event_id", "left_semi")
         return found.groupBy("event_id").agg(F.min("entry_id").alias("known_entry_id"))
 
@@ -52,15 +62,18 @@ class _Manifest:
 
 @contextmanager
 def accepted_ids(
-    spark: SparkSession, accepted_path: str, buckets: int | None = None
+    spark: SparkSession, accepted_path: str, buckets: int | None = None, ignore_case: bool = False
 ) -> Iterator[AcceptedIds]:
     """The index of an accepted table, brought up to date. One job may use it at a time.
 
     It is built anew if a file that it covers is gone, as after an erasure, or if other `buckets`
-    are asked for; a new one has as many as a shuffle has partitions. An addition that is repeated
-    after a stop only repeats rows, which changes no answer.
+    are asked for. Without that wish it begins with as many as a shuffle has partitions, and gets
+    more as it grows. An addition that is repeated after a stop only repeats rows, which changes no
+    answer. Ids that are compared without their case have an index of their own.
     """
-    log = files.child(accepted_path, f"{INDEX}/manifests")
+    folder = files.child(accepted_path, ANY_CASE_INDEX if ignore_case else INDEX)
+    key = (F.lower if ignore_case else F.col)("event_id").alias("event_id")
+    log = files.child(folder, "manifests")
     versions = sorted(name for name in files.names_in(spark, log) if not files.is_hidden(name))
     present = files.data_files(spark, accepted_path)
     manifest = _Manifest(buckets or shuffle_partitions(spark))
@@ -71,28 +84,40 @@ def accepted_ids(
 
     if added := sorted(set(present) - set(manifest.covered)):
         paths = [files.child(accepted_path, name) for name in added]
-        manifest = _add(spark.read.schema(model.HISTORY).parquet(*paths), accepted_path, manifest)
-        if manifest.additions > MAX_ADDITIONS:
-            manifest = _merge(spark, accepted_path, manifest)
+        entries = spark.read.schema(model.HISTORY).parquet(*paths).select(key, "entry_id")
+        manifest = _add(entries, folder, manifest)
+        wanted = buckets or _enough_buckets(spark, folder, manifest)
+        if manifest.additions > MAX_ADDITIONS or wanted > manifest.buckets:
+            manifest = _merge(spark, folder, manifest, wanted)
         version = files.child(log, f"{len(versions):08}.json")
         files.write_text(spark, version, json.dumps(asdict(replace(manifest, covered=present))))
-    with _bucketed_table(spark, accepted_path, manifest) as table:
-        yield AcceptedIds(spark.table(table), manifest.buckets, manifest.last_entry_id)
+    with _bucketed_table(spark, folder, manifest) as table, preferring(spark, LOOKUP_SETTINGS):
+        yield AcceptedIds(spark.table(table), manifest.buckets, manifest.last_entry_id, key)
 
 
-def _add(entries: DataFrame, accepted_path: str, manifest: _Manifest) -> _Manifest:
-    with _bucketed_table(entries.sparkSession, accepted_path, manifest) as table:
+def _add(entries: DataFrame, folder: str, manifest: _Manifest) -> _Manifest:
+    with _bucketed_table(entries.sparkSession, folder, manifest) as table:
         _least_entries(entries).repartition(manifest.buckets, "event_id").write.insertInto(table)
     [last] = entries.agg(F.greatest(F.max("entry_id"), F.lit(manifest.last_entry_id))).first()
     return replace(manifest, additions=manifest.additions + 1, last_entry_id=last)
 
 
-def _merge(spark: SparkSession, accepted_path: str, manifest: _Manifest) -> _Manifest:
-    """A new generation with one file a bucket. A task merges each, so nothing is shuffled."""
-    merged = replace(manifest, generation=uuid4().hex, additions=1)
+def _enough_buckets(spark: SparkSession, folder: str, manifest: _Manifest) -> int:
+    size, buckets = files.size(spark, files.child(folder, manifest.generation)), manifest.buckets
+    while size > buckets * MAX_BUCKET_BYTES:
+        buckets *= 2
+    return buckets
+
+
+def _merge(spark: SparkSession, folder: str, manifest: _Manifest, buckets: int) -> _Manifest:
+    """A new generation with one file in each of its `buckets`, a multiple of the present ones.
+
+    So every new bucket comes from one old one. A task reads each, and nothing is shuffled.
+    """
+    merged = replace(manifest, buckets=buckets, generation=uuid4().hex, additions=1)
     with (
-        _bucketed_table(spark, accepted_path, manifest) as old,
-        _bucketed_table(spark, accepted_path, merged) as new,
+        _bucketed_table(spark, folder, manifest) as old,
+        _bucketed_table(spark, folder, merged) as new,
     ):
         _least_entries(spark.table(old)).write.insertInto(new)
     return merged
@@ -103,10 +128,10 @@ def _least_entries(entries: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _bucketed_table(spark: SparkSession, accepted_path: str, manifest: _Manifest) -> Iterator[str]:
+def _bucketed_table(spark: SparkSession, index_folder: str, manifest: _Manifest) -> Iterator[str]:
     """Spark knows of buckets only through its catalog. The entry goes again, and the files stay."""
     name, buckets = f"accepted_ids_{uuid4().hex}", manifest.buckets
-    folder = files.child(accepted_path, f"{INDEX}/{manifest.generation}")
+    folder = files.child(index_folder, manifest.generation)
     files.make_folder(spark, folder)
     location = files.hadoop_path(spark, folder)[1].toString()
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")

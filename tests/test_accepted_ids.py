@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgergate import model
+from ledgergate import GateRules, model
 from ledgergate.jobs.gating import gate_against_accepted
-from ledgergate.sources.accepted_ids import accepted_ids
+from ledgergate.session import using
+from ledgergate.sources.accepted_ids import LOOKUP_SETTINGS, accepted_ids
 from tests.builders import column, event, feed, typed_event, uuid, write_file
 from tests.stops import stopped_at_move
 
@@ -105,3 +106,41 @@ def test_the_first_run_begins_the_accepted_table(spark, tmp_path):
     for run, numbers in enumerate([(1, 2), (2, 3)]):
         gate_against_accepted(feed(spark, list(map(event, numbers))), accepted, tmp_path / f"rejected-{run}")
     assert column(spark.read.parquet(str(accepted)), "event_id", "entry_id") == [uuid(1), uuid(2), uuid(3)]
+
+
+@pytest.mark.parametrize("limit, join", [(None, "ShuffledHashJoin"), ("1b", "SortMergeJoin")])
+def test_the_history_is_sorted_only_if_the_ids_asked_are_too_many_to_hash(spark, no_broadcast, tmp_path, limit, join):
+    accept(tmp_path, "first", {n: n for n in range(100)})
+    with using(spark, dict.fromkeys(LOOKUP_SETTINGS, limit) if limit else {}), accepted_ids(spark, tmp_path) as index:
+        found = index.first_entries(feed(spark, list(map(event, range(98, 120)))))
+        assert dict(found.collect()) == {uuid(98): 98, uuid(99): 99}
+    above_history = found._jdf.queryExecution().executedPlan().toString().partition("FileScan parquet")[0]
+    assert join in above_history and "Exchange" not in above_history
+    assert ("Sort [" in above_history) == bool(limit)
+
+
+def test_buckets_double_as_the_index_grows_unless_their_number_is_given(spark, monkeypatch, tmp_path):
+    accept(tmp_path, "first", {n: n for n in range(2, 2000)})
+    known(spark, tmp_path, buckets=3)
+    size = sum(path.stat().st_size for path in index_files(tmp_path))
+    monkeypatch.setattr("ledgergate.sources.accepted_ids.MAX_BUCKET_BYTES", size // 8)
+    # Spoiled on purpose: reading this file again would fail.
+    (tmp_path / "first.parquet").write_bytes(b"no longer Parquet")
+    for entry, given, expected in [(2000, 3, (3, 4)), (2001, None, (12, 12))]:
+        accept(tmp_path, f"run-{entry}", {entry: 1})
+        with accepted_ids(spark, tmp_path, given) as index:
+            assert (index.buckets, len(index.rows.inputFiles())) == expected
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), accepted_ids(spark, tmp_path) as index:
+        found = dict(index.first_entries(feed(spark, list(map(event, range(2100))))).collect())
+    assert found == {uuid(1): 2000} | {uuid(n): n for n in range(2, 2000)}
+
+
+def test_an_id_accepted_in_another_case_is_known_if_the_rules_ignore_case(spark, tmp_path):
+    accepted = tmp_path / "accepted"
+    history = [typed_event(event_id=uuid(1).upper(), entry_id=5), typed_event(2, entry_id=6)]
+    write_file(accepted, "first", history, model.HISTORY)
+    events = feed(spark, [event(1), event(event_id=uuid(2).upper()), event(3), event(event_id=uuid(3).upper())])
+    verdicts = gate_against_accepted(events, accepted, tmp_path / "rejected", rules=GateRules(ignore_id_case=True))
+    assert column(verdicts, "known_entry_id", "row_id") == [5, 6, None, None]
+    assert column(verdicts.where("reason_code is null"), "row_id", "row_id") == [2]
+    assert known(spark, accepted) == ({uuid(2): 6, uuid(3): 9}, 9)
