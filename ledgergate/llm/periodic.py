@@ -23,6 +23,7 @@ FINDINGS = (
     "n_words long, runs array<struct<start: long, length: long, period: long>>, "
     "n_dropped long, collapsed_text string"
 )
+WHITE_SPACE = b" \t\n\v\f\r"
 # How much is worked on at a time. Neither changes a result, and no text is ever cut.
 BYTES_AT_ONCE, PERIODS_AT_ONCE = 2**19, 2**20
 
@@ -38,16 +39,19 @@ class Runs(NamedTuple):
         return Runs(*(values[rows] for values in self))
 
 
-def find_runs(docs: DataFrame, min_length: int = 12, text: str = "text") -> DataFrame:
+def find_runs(
+    docs: DataFrame, min_length: int = 12, text: str = "text", keep_layout: bool = False
+) -> DataFrame:
     """Add each text's `n_words`, its `runs`, `n_dropped` and the `collapsed_text`.
 
     Words are parted by ASCII white space, compared exactly and numbered from 0. A run has a
     `start`, a `length` and its smallest `period`. It is at least `min_length` words and two
     periods long, and no neighbouring word extends it. Runs may overlap and nest; all are listed,
     by start and then period. Collapsing drops every word that some run holds after its first
-    period, and joins the rest by single spaces.
+    period, and joins the rest by single spaces. With `keep_layout`, a dropped word takes only the
+    white space before it along. Lines and indentation stay, and a text without runs is unchanged.
 
-    A null, empty or blank text has no words and no runs, and collapses to empty text. A text of
+    A null text counts as empty, and an empty or blank one has no words and no runs. A text of
     any length is searched whole, for periods of any size, with some 250 bytes of memory a word.
     Every row stays, repeated ones too, and an empty table stays empty. Other columns pass
     through, but for those with the four names above, which are replaced.
@@ -58,7 +62,8 @@ def find_runs(docs: DataFrame, min_length: int = 12, text: str = "text") -> Data
     @F.arrow_udf(FINDINGS)
     def findings(texts: pa.Array) -> pa.Array:
         portions = batches.runs(batches.byte_lengths(texts), BYTES_AT_ONCE)
-        return pa.concat_arrays([_findings(texts[rows], min_length) for rows in portions])
+        found = [_findings(texts[rows], min_length, keep_layout) for rows in portions]
+        return pa.concat_arrays(found)
 
     return with_fields(docs, findings(valid_text(text)))
 
@@ -163,7 +168,7 @@ def _merged(pieces: Runs, n_words: int) -> Runs:
     return Runs(*_least_periods(runs))
 
 
-def _findings(texts: pa.Array, min_length: int) -> pa.StructArray:
+def _findings(texts: pa.Array, min_length: int, keep_layout: bool) -> pa.StructArray:
     split = pc.ascii_split_whitespace(texts)
     is_word = pc.greater(pc.binary_length(split.flatten()), 0)
     words = split.flatten().filter(is_word)
@@ -179,14 +184,33 @@ def _findings(texts: pa.Array, min_length: int) -> pa.StructArray:
     runs = pa.StructArray.from_arrays(
         [start - offsets[owners[start]], end - start, period], ["start", "length", "period"]
     )
+    if keep_layout:
+        collapsed = _in_place(texts, kept)
+    else:
+        collapsed = pc.binary_join(_lists(kept_offsets, words.filter(kept)), " ")
     findings = {
         "n_words": np.diff(offsets),
         "runs": _lists(np.searchsorted(start, offsets), runs),
         "n_dropped": np.diff(offsets - kept_offsets),
-        "collapsed_text": pc.binary_join(_lists(kept_offsets, words.filter(kept)), " "),
+        "collapsed_text": collapsed,
     }
     return pa.StructArray.from_arrays(list(findings.values()), list(findings))
 
 
+def _in_place(texts: pa.Array, kept: np.ndarray) -> pa.StringArray:
+    """The texts with only their `kept` words, each word owning the white space before it.
+
+    A text's first word is always kept, and with it the white space that ends the text before.
+    """
+    data, offsets = batches.flat_bytes(texts)
+    in_word = ~np.isin(data, list(WHITE_SPACE))
+    continues = np.append(in_word, False)
+    continues[offsets] = False
+    word_ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    stays = np.repeat(np.append(kept, True), np.diff(word_ends, prepend=0, append=len(data)))
+    new_offsets = batches.offsets_of(stays)[offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (new_offsets, data[stays])))
+
+
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

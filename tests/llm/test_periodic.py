@@ -1,6 +1,7 @@
 """Periodic runs against a brute-force search. All texts are made up."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -123,6 +124,30 @@ def test_runs_are_listed_and_collapsed(spark):
     assert "Exchange" not in plan_of(found) and plan_of(found).count("ArrowEvalPython") == 1
 
 
+def test_collapsing_can_keep_the_layout(spark):
+    draw = random.Random(4)
+
+    def looping_text() -> str:
+        parts = [draw.choices(["a", "né", "非常", "x\xa0y"], k=draw.randrange(4)) for _ in range(3)]
+        words = [word for part in parts for word in part * draw.randrange(9)]
+        gaps = [" ", "  ", "\n", "\r\n\t", "\v\f"]
+        text = draw.choice(["", "\n "]) + "".join(word + draw.choice(gaps) for word in words)
+        return draw.choice([text, text.rstrip()])
+
+    def in_place(text: str) -> str:
+        pieces = re.findall(r"(\s*)(\S*)", text, re.ASCII)
+        runs = brute_force_runs([word for _, word in pieces if word])
+        dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+        return "".join("".join(piece) for i, piece in enumerate(pieces) if i not in dropped)
+
+    texts = ["Menu\n" + "  buy now\n" * 9 + "\nThe end.\n", None, " \n", *(looping_text() for _ in range(300))]
+    found = periodic.find_runs(documents(spark, list(enumerate(texts))), keep_layout=True)
+    results = [row.collapsed_text for row in found.orderBy("doc_id").collect()]
+    assert results[:3] == ["Menu\n  buy now\n\nThe end.\n", "", " \n"]
+    assert results == [in_place(text or "") for text in texts]
+    assert periodic.find_runs(documents(spark, [(1, None)]), keep_layout=True).first().collapsed_text == ""
+
+
 def test_odd_rows_very_long_texts_and_clashing_columns(spark):
     passage = prose(9, 70_000)
     rows = [*odd_documents(), (9, f"first {passage} {passage} last", "en", "web")]
