@@ -36,9 +36,11 @@ HEADER_LINES = {
     )
     for version, names in VERSION_FIELDS.items()
 }
+ANY_VERSION = sorted(VERSION_FIELDS, reverse=True)
 DESCRIPTION_SCHEME = "filedesc://"
 ABSENT = ("", "-")
-TRUNCATED, UNREADABLE = "truncated", "unreadable"
+LINE_ENDS = b"\r\n"
+TRUNCATED, OVERSTATED, UNREADABLE = "truncated", "overstated", "unreadable"
 COLUMNS = (
     "offset long, version int, header_line string, url string, ip_address string, date string, "
     "content_type string, result_code string, checksum string, location string, "
@@ -52,9 +54,14 @@ def arc_records(archives: DataFrame) -> DataFrame:
     It has its `archive` and its `offset` in the unpacked file, the fields of its version's header
     line with `-` as null, the `captured_at` time in UTC, and the `block`. An impossible date is
     null. Nothing is skipped: bytes that follow no header become rows with the `problem`
-    UNREADABLE, and reading goes on at the next header line. A block that ends before its declared
-    length is TRUNCATED. A corrupt gzip member is UNREADABLE as a whole. Its block is its bytes as
-    stored, which is also what later offsets count, and reading goes on at the next member.
+    UNREADABLE, and reading goes on at the next header line. A corrupt gzip member is UNREADABLE as
+    a whole. Its block is its bytes as stored, which is also what later offsets count, and reading
+    goes on at the next member.
+
+    A declared length is believed if a line break and a header follow the block, or the file's end.
+    Otherwise it is OVERSTATED if records begin within the block and run on across its end. The
+    block then stops before its first header line, and reading goes on there. A block that the
+    file's end cuts short, or that its declared length ends in the middle of a line, is TRUNCATED.
     """
     digits = F.concat(F.rpad("date", 14, "0"), F.lit("Z"))
     captured_at = F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmssX"))
@@ -62,32 +69,98 @@ def arc_records(archives: DataFrame) -> DataFrame:
     return records.withColumn("captured_at", captured_at)
 
 
-def parse_arc(stream: io.BufferedReader) -> Iterator[dict]:
+def parse_arc(source: io.BufferedReader) -> Iterator[dict]:
     """The records of one file, or of several that were joined, each in its own version."""
-    any_version = sorted(HEADER_LINES, reverse=True)
-    versions, stray = any_version, bytearray()
-    while line := stream.readline(BATCH_BYTES):
-        offset, describes = stream.tell() - len(line), line.startswith(DESCRIPTION_SCHEME.encode())
-        header = _header(line, any_version if describes else versions)
+    stream, versions, stray = _Rewindable(source), ANY_VERSION, bytearray()
+    while line := stream.readline():
+        offset, header = stream.tell() - len(line), _header(line, versions)
         if stray and (header or len(stray) >= BATCH_BYTES):
             yield _unreadable(stray, offset)
             stray.clear()
         if header:
-            block = read_up_to(stream, header["length"])
-            if describes:
-                declared = [number for number in any_version if block.startswith(b"%d " % number)]
+            expected = ANY_VERSION if _describes(line) else versions
+            block, problem = _block(stream, header["length"], expected)
+            if _describes(line):
+                declared = [number for number in ANY_VERSION if block.startswith(b"%d " % number)]
                 versions = declared or [header["version"]]
-            problem = TRUNCATED if len(block) < header["length"] else None
             yield {**header, "offset": offset, "block": block, "problem": problem}
-        elif stray or line.strip(b"\r\n"):
+        elif stray or line.strip(LINE_ENDS):
             stray += line
     if stray:
         yield _unreadable(stray, stream.tell())
 
 
+class _Rewindable:
+    """A stream that can take back the bytes last read from it. No line is longer than a batch."""
+
+    def __init__(self, source: io.BufferedReader):
+        self._source, self._again, self._size = source, io.BytesIO(), 0
+
+    def read(self, size: int) -> bytes:
+        return self._again.read(size) or self._source.read(size)
+
+    def readline(self) -> bytes:
+        line = self._again.readline(BATCH_BYTES)
+        if line.endswith(b"\n"):
+            return line
+        return line + self._source.readline(BATCH_BYTES - len(line))
+
+    def tell(self) -> int:
+        return self._source.tell() - self._size + self._again.tell()
+
+    def unread(self, data: bytes) -> None:
+        if len(data) <= self._again.tell() < self._size:
+            self._again.seek(-len(data), io.SEEK_CUR)
+        else:
+            data += self._again.read()
+            self._again, self._size = io.BytesIO(data), len(data)
+
+    def peek(self) -> bytes:
+        """What comes next, up to the end of the first line that is not empty."""
+        ahead = bytearray()
+        while len(ahead) < BATCH_BYTES and (line := self.readline()):
+            ahead += line
+            if line.strip(LINE_ENDS):
+                break
+        self.unread(following := bytes(ahead))
+        return following
+
+
+def _block(stream: _Rewindable, length: int, versions: Sequence[int]) -> tuple[bytes, str | None]:
+    """The block after a header that declares this length, and its problem if it has one."""
+    block, following = read_up_to(stream, length), stream.peek()
+    next_line = following.lstrip(LINE_ENDS)
+    ends_line = not following or next_line != following
+    resumes = not next_line or _header(next_line, versions)
+    if len(block) == length and ends_line and resumes:
+        return block, None
+    if (start := _first_swallowed(block, following, versions)) is not None:
+        stream.unread(block[start:])
+        return block[:start].removesuffix(b"\n"), OVERSTATED
+    return block, None if len(block) == length and (ends_line or resumes) else TRUNCATED
+
+
+def _first_swallowed(block: bytes, following: bytes, versions: Sequence[int]) -> int | None:
+    """Where the block's first header is, if a record in it leaves it or ends with the file."""
+    lines, first, in_record = io.BytesIO(block + following), None, False
+    while (start := lines.tell()) < len(block):
+        line = lines.readline()
+        if header := _header(line, versions):
+            first, in_record = start if first is None else first, True
+            lines.seek(header["length"], io.SEEK_CUR)
+        elif line.strip(LINE_ENDS):
+            in_record = False
+    return first if in_record and (lines.tell() > len(block) or not following) else None
+
+
+def _describes(line: bytes) -> bool:
+    return line.startswith(DESCRIPTION_SCHEME.encode())
+
+
 def _header(line: bytes, versions: Sequence[int]) -> dict | None:
+    """The fields of a header line in one of these versions. A description may begin any version."""
     text = _readable(line)
-    for version in versions:
+    for version in ANY_VERSION if _describes(line) else versions:
         if match := HEADER_LINES[version].fullmatch(text):
             fields = {name: text for name, text in match.groupdict().items() if text not in ABSENT}
             whole = {"version": version, "header_line": text.rstrip("\r\n")}

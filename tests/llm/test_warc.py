@@ -1,6 +1,7 @@
 """ARC files, written by hand, against the WARC files made of them. All captures are made up."""
 
 import gzip
+import io
 import re
 import zlib
 from base64 import b32encode
@@ -145,6 +146,53 @@ def test_damage_is_kept_and_marked_and_reading_goes_on(spark, tmp_path):
     ]
 
 
+def misdeclared(whole: bytes, error: int) -> bytes:
+    """A record whose declared length is wrong on purpose."""
+    return re.sub(rb"\d+(?=\n)", lambda length: b"%d" % (int(length[0]) + error), whole, count=1)
+
+
+def parsed(*parts: bytes) -> list[tuple]:
+    found = arc.parse_arc(io.BufferedReader(io.BytesIO(b"".join(parts))))
+    return [(each["offset"], each.get("url"), each["block"], each["problem"]) for each in found]
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_length_that_is_too_great_by_any_amount_swallows_no_record(version):
+    urls = [f"http://a.example/{number}" for number in range(4)]
+    blocks = [HEAD + b"line\n\n" * number + b"end" for number in range(4)]
+    first, *later = (record(url, block, version=version) for url, block in zip(urls, blocks))
+    # A block that ends exactly where a later record does is one that holds an archive.
+    nested = {len(b"".join(later[:count])) + separator for count in range(4) for separator in (0, 1)}
+    for error in set(range(max(nested) + 9)) - nested | {10**17}:
+        parts = [description(version), misdeclared(first, error), *later]
+        offsets = [len(b"".join(parts[:count])) for count in range(1, 5)]
+        assert parsed(*parts)[1:] == list(zip(offsets, urls, blocks, [arc.OVERSTATED, None, None, None]))
+
+
+def test_a_length_that_is_too_small_marks_its_record_and_keeps_the_rest():
+    short, sound = misdeclared(record("http://a.example/", HEAD + b"whole"), -2), record("http://b.example/", HEAD)
+    found = [each[2:] for each in parsed(short, sound)]
+    assert found == [(HEAD + b"who", arc.TRUNCATED), (b"le\n", arc.UNREADABLE), (HEAD, None)]
+
+
+@pytest.mark.parametrize("separator", [b"", b"\n", b"\r\n\n", b"\nstray\n"])
+def test_an_archive_within_a_block_stays_there_whatever_follows(separator):
+    inner = HEAD + description(1) + record("http://inner.example/", HEAD)
+    outer = record("http://a.example/old.arc", inner).removesuffix(b"\n")
+    found = parsed(outer, separator, record("http://b.example/", HEAD))
+    assert [each[2:] for each in found if each[1]] == [(inner, None), (HEAD, None)]
+
+
+def test_the_records_behind_several_overstated_lengths_are_converted(spark, tmp_path):
+    blocks = [HEAD + b"page %d" % number for number in range(300)]
+    errors = {0: 10**12, 1: 20, 150: 10**12, 200: 500}
+    parts = [misdeclared(record("http://a.example/", block), errors.get(n, 0)) for n, block in enumerate(blocks)]
+    warc.convert_arc(archives(spark, b"".join(map(gzip.compress, parts))), tmp_path / "new")
+    stored = stored_records(tmp_path / "new")
+    assert [(fields["WARC-Type"], block) for fields, block in stored] == [("response", b) for b in blocks]
+    assert not any("WARC-Truncated" in fields for fields, _ in stored)
+
+
 def flipped(data: bytes, place: int) -> bytes:
     return data[:place] + bytes([data[place] ^ 0x55]) + data[place + 1 :]
 
