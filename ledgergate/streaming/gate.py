@@ -13,6 +13,7 @@ from ledgergate.model import MESSAGE_POSITION, schema
 from ledgergate.operators import gate
 from ledgergate.operators.decode import decode_for_gate, parse_payloads
 from ledgergate.operators.gate import DEFAULT_RULES, GateRules
+from ledgergate.sources import files
 from ledgergate.sources.batches import BATCH, BatchTable
 from ledgergate.sources.outputs import computed_once
 from ledgergate.sources.tables import stream_parquet
@@ -21,6 +22,8 @@ from ledgergate.streaming.runner import start_batches
 
 DELIVERY_ORDER = ("msg_timestamp", *MESSAGE_POSITION)
 IDS = schema(event_id=StringType())
+# The file that marks a checkpoint whose state holds its ids in lower case.
+ANY_CASE = "ids-in-any-case"
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,10 @@ class StreamGate:
     `known_path` names a table whose `event_id`s are taken already, such as the accepted table of
     the batch gate. The first micro-batch loads them all into the state, and later ones add what
     was appended since. A checkpoint must be resumed as it was begun: with this table or without.
+
+    The `rules` can let only messages without a faulty field take an id, so that a sender may repair
+    a rejected one. They can also ignore the case of ids. That is fixed for a checkpoint; to change
+    it, begin a new one from the `remembered_ids`.
     """
 
     valid_path: str
@@ -42,26 +49,24 @@ class StreamGate:
     rules: GateRules = DEFAULT_RULES
 
     def __post_init__(self):
-        rules = self.rules
-        if rules.ignore_id_case or rules.order_by_instant or not rules.invalid_rows_compete:
-            raise ValueError("on a stream, the first arrival of exactly the same id always wins")
+        if self.rules.order_by_instant:
+            raise ValueError("on a stream, the first arrival of an id wins, whatever its time")
 
     def start(
         self, messages: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
+        spark, key = messages.sparkSession, gate.contested_id(self.rules).alias("event_id")
         checked = gate.judge_fields(gate.clean_events(decode_for_gate(messages)), self.rules)
-        event_id = trimmed(F.col("entries")["event_id"])
-        # A malformed id is rejected as such, so it need not be remembered.
-        well_formed = F.when(is_event_id(event_id), event_id).alias("event_id")
-        ids, known = parse_payloads(messages).select(well_formed), None
+        self._fix_comparison(spark, checkpoint)
+        ids, known = self._claimed_ids(messages, checked).select(key), None
         if self.known_path:
-            known = stream_parquet(messages.sparkSession, self.known_path, IDS, max_bytes=None)
+            known = stream_parquet(spark, self.known_path, IDS, max_bytes=None).select(key)
         with_markers = checked.unionByName(repeat_arrivals(ids, known), allowMissingColumns=True)
         return start_batches(with_markers, self.write_batch, checkpoint, every)
 
     def write_batch(self, with_markers: DataFrame, number: int) -> None:
         with computed_once(with_markers) as arrived:
-            judged = gate.reject_repeats(arrived, [F.col(name) for name in DELIVERY_ORDER])
+            judged = gate.reject_repeats(arrived, list(map(F.col, DELIVERY_ORDER)), self.rules)
             with computed_once(judged.where(F.col("msg_offset").isNotNull())) as rows:
                 valid = gate.valid_rows(rows, self.rules).drop("msg_key", "msg_value")
                 rejected = gate.rejected_rows(rows)
@@ -73,6 +78,21 @@ class StreamGate:
         paths = (self.valid_path, self.rejected_path)
         return gate.side_by_side(*(spark.read.parquet(path).drop(BATCH) for path in paths))
 
+    def _claimed_ids(self, messages: DataFrame, checked: DataFrame) -> DataFrame:
+        """The id that each message competes for, or null. A malformed one need not be kept."""
+        if not self.rules.invalid_rows_compete:
+            return checked.select(F.when(~gate.is_rejected(), F.col("event_id")).alias("event_id"))
+        event_id = trimmed(F.col("entries")["event_id"])
+        well_formed = F.when(is_event_id(event_id), event_id)
+        return parse_payloads(messages).select(well_formed.alias("event_id"))
+
+    def _fix_comparison(self, spark: SparkSession, checkpoint: str) -> None:
+        marker, offsets = files.child(checkpoint, ANY_CASE), files.child(checkpoint, "offsets")
+        if self.rules.ignore_id_case and not files.names_in(spark, offsets):
+            files.touch(spark, marker)
+        if files.exists(spark, marker) != self.rules.ignore_id_case:
+            raise ValueError(f"{checkpoint} was begun with another setting of ignore_id_case")
+
 
 def remembered_ids(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every `event_id` that a stream gate will refuse from now on, read from its state store.

@@ -90,6 +90,31 @@ def test_known_ids_are_refused_from_the_first_micro_batch_and_move_with_the_stat
         assert gate_in(tmp_path / "new", tmp_path / "ids", later) == [model.DUPLICATE, None]
 
 
+def test_a_repaired_message_can_take_its_id_which_is_then_taken_in_any_case(spark, tmp_path):
+    def shouted(number: int) -> dict:
+        return event(event_id=uuid(number).upper())
+
+    folders = [str(tmp_path / name) for name in ("valid", "rejected", "accepted")]
+    write_file(folders[2], "first", [typed_event(event_id=uuid(9).upper())], model.HISTORY)
+    job = StreamGate(*folders, GateRules(ignore_id_case=True, invalid_rows_compete=False))
+    sent = [event(1, amount="x"), event(2, amount="x"), shouted(2), event(9), event(1), shouted(1), event(2)]
+    rows = [message(offset, payload) for offset, payload in enumerate(sent)]
+    deliver(spark, job.start, [rows[:4], rows[4:]], model.MESSAGES, tmp_path, crash_after=0)
+    bad, repeat = "INVALID_AMOUNT", model.DUPLICATE
+    assert column(job.read(spark), "reason_code", "msg_offset") == [bad, bad, None, repeat, None, repeat, repeat]
+    assert column(remembered_ids(spark, tmp_path / "checkpoint"), "event_id", "event_id") == [*map(uuid, (1, 2, 9))]
+    with pytest.raises(ValueError, match="another setting of ignore_id_case"):
+        deliver(spark, StreamGate(*folders).start, [rows[:4]], model.MESSAGES, tmp_path)
+
+
+def test_a_checkpoint_that_compared_ids_exactly_cannot_go_on_without_their_case(spark, tmp_path):
+    folders, rows = (str(tmp_path / "valid"), str(tmp_path / "rejected")), [[message(0, event(1))]]
+    deliver(spark, StreamGate(*folders).start, rows, model.MESSAGES, tmp_path)
+    lenient = StreamGate(*folders, rules=GateRules(ignore_id_case=True))
+    with pytest.raises(ValueError, match="another setting of ignore_id_case"):
+        deliver(spark, lenient.start, rows, model.MESSAGES, tmp_path)
+
+
 def test_a_stream_gate_refuses_rules_that_it_cannot_keep():
     with pytest.raises(ValueError, match="first arrival"):
-        StreamGate("valid", "rejected", rules=GateRules(ignore_id_case=True))
+        StreamGate("valid", "rejected", rules=GateRules(order_by_instant=True))
