@@ -29,7 +29,15 @@ ANNOTATIONS = {
     *("default", "examples", "deprecated", "readOnly", "writeOnly"),
 }
 DEFINITIONS = ("$defs", "definitions")
-MEMBER_KEYWORDS = ("properties", "required", "additionalProperties")
+# Keywords whose meaning depends on others of their group, with which they are compiled together.
+MEMBER_KEYWORDS = ("properties", "required", "patternProperties", "additionalProperties")
+ITEM_KEYWORDS = ("prefixItems", "items", "contains", "minContains", "maxContains")
+GROUPED = (*MEMBER_KEYWORDS, *ITEM_KEYWORDS, "then", "else")
+# Keywords about the keys that an object has.
+KEY_KEYWORDS = (
+    *("propertyNames", "minProperties", "maxProperties"),
+    *("dependentRequired", "dependentSchemas"),
+)
 # Keywords that set a limit: the type that they apply to, and how a value must relate to the limit.
 LIMITS = {
     "minimum": ("number", operator.ge),
@@ -62,6 +70,12 @@ class Value(NamedTuple):
     path: Column
     members: Column | None = None
 
+    def has(self, key: str) -> Column:
+        return F.map_contains_key(self.members, key)
+
+    def member(self, key: Column | str) -> "Value":
+        return Value(self.members[key], F.concat_ws(".", self.path, F.lit(key)))
+
 
 Test = Callable[[Value], Column]
 
@@ -87,9 +101,10 @@ class SchemaRegistry:
     """One JSON Schema document for each `schema_version`, as JSON text or already parsed.
 
     Supported are `type`, `enum`, `const`, the LIMITS, `multipleOf`, `pattern`, `format` (`uuid`
-    and the TIME_FORMATS), `items`, the MEMBER_KEYWORDS, `allOf`, `anyOf`, `oneOf`, `not`,
-    `if`, `then`, `else`, and a `$ref` within the document that does not lead back to itself.
-    Numbers are judged by their exact value. Anything else raises a SchemaError that says where.
+    and the TIME_FORMATS), the ITEM_KEYWORDS, MEMBER_KEYWORDS and KEY_KEYWORDS, `allOf`, `anyOf`,
+    `oneOf`, `not`, `if`, `then`, `else`, and a `$ref` within the document that does not lead back
+    to itself. Numbers are judged by their exact value. Anything else raises a SchemaError that
+    says where.
     """
 
     def __init__(
@@ -151,10 +166,14 @@ class _Compiler:
                     check.parts += included.parts
             elif keyword == "if":
                 check.parts.append(self.conditional(schema, place))
-            elif keyword not in (*ANNOTATIONS, *MEMBER_KEYWORDS, "then", "else") and at != "#/$id":
+            elif keyword in KEY_KEYWORDS:
+                check.parts.append(_of_objects(self.keys(keyword, argument, at)))
+            elif keyword not in (*ANNOTATIONS, *GROUPED) and at != "#/$id":
                 check.tests.append(self.test(keyword, argument, at))
         if schema.keys() & MEMBER_KEYWORDS:
-            check.parts.append(self.members(schema, place))
+            check.parts.append(_of_objects(self.members(schema, place)))
+        if schema.keys() & ITEM_KEYWORDS:
+            check.tests.append(self.items(schema, place))
         self.open_places.remove(place)
         return check
 
@@ -201,51 +220,99 @@ class _Compiler:
                 digits = len(argument.normalize().as_tuple().digits)
                 self.require(digits <= MAX_STEP_DIGITS, place, "so many digits are not supported")
                 return "number", lambda number: json_values.is_multiple(number, argument)
-            case "items":
-                item = self.compile(argument, place)
-                return "array", lambda array: F.forall(
-                    elements(array), lambda element: item.fits(Value(element, F.lit("")))
-                )
         self.require(keyword in LIMITS, place, f"the keyword {keyword!r} is not supported")
         self.require(is_number, place, "must be a number")
         kind, relates = LIMITS[keyword]
         if kind == "number":
             return kind, lambda number: relates(json_values.compare(number, argument), 0)
-        self.require(0 <= argument < 2**63 and argument % 1 == 0, place, "must be a count")
+        limit = self.count(argument, place)
         if kind == "string":
-            return kind, lambda text: relates(F.length(string(text)), int(argument))
-        return kind, lambda array: relates(F.size(elements(array)), int(argument))
+            return kind, lambda text: relates(F.length(string(text)), limit)
+        return kind, lambda array: relates(F.size(elements(array)), limit)
 
     def members(self, schema: dict, place: str) -> Test:
         declared = self.named_schemas(schema.get("properties", {}), f"{place}/properties")
+        at = f"{place}/patternProperties"
+        by_pattern = self.named_schemas(schema.get("patternProperties", {}), at)
+        patterns = [self.pattern(written, at) for written in by_pattern]
         others = self.optional(schema, "additionalProperties", place)
         required = schema.get("required", [])
         names_keys = isinstance(required, list) and all(isinstance(key, str) for key in required)
         self.require(names_keys, f"{place}/required", "must list keys")
-        named = dict.fromkeys([*declared, *required])
-
-        def offending(members: Column, path: Column) -> Column:
-            def member(key: Column) -> Value:
-                return Value(members[key], F.concat_ws(".", path, key))
 
+        def offending(whole: Value) -> Column:
             def of_named(key: str) -> Column:
-                value = member(F.lit(key))
+                value = whole.member(key)
                 present = declared[key].violations(value) if key in declared else _no_paths()
                 absent = F.array(value.path) if key in required else _no_paths()
-                return F.when(F.map_contains_key(members, key), present).otherwise(absent)
+                return F.when(whole.has(key), present).otherwise(absent)
+
+            found = [of_named(key) for key in dict.fromkeys([*declared, *required])]
+            keys = F.map_keys(whole.members)
+            matched = [_matching(keys, pattern) for pattern in patterns]
+            undeclared = reduce(F.array_except, [F.lit(list(declared)), *matched], keys)
+            for some, check in zip([*matched, undeclared], [*by_pattern.values(), others]):
+                found.append(_of_keys(some, check, whole.member))
+            return F.concat(*found)
+
+        return offending
+
+    def keys(self, keyword: str, argument: object, place: str) -> Test:
+        """A key that is ill named or missing gives its own path, and a wrong count the object's."""
+        if keyword == "propertyNames":
+            name_check = self.compile(argument, place)
+
+            def ill_named(whole: Value) -> Column:
+                def name(key: Column) -> Value:
+                    return Value(json_values.tagged_string(key), whole.member(key).path)
+
+                return _of_keys(F.map_keys(whole.members), name_check, name)
+
+            return ill_named
+        if keyword in ("minProperties", "maxProperties"):
+            relates = operator.ge if keyword == "minProperties" else operator.le
+            limit = self.count(argument, place)
+            return Check([lambda whole: relates(F.size(whole.members), limit)]).violations
+
+        self.require(isinstance(argument, dict), place, "must be an object")
+        if keyword == "dependentRequired":
+            argument = {key: {"required": needed} for key, needed in argument.items()}
+        dependents = self.named_schemas(argument, place)
+
+        def unmet(whole: Value) -> Column:
+            found = [
+                F.when(whole.has(key), check.violations(whole)).otherwise(_no_paths())
+                for key, check in dependents.items()
+            ]
+            return F.concat(_no_paths(), *found)
+
+        return unmet
+
+    def items(self, schema: dict, place: str) -> Test:
+        """The array is parsed once for all of the ITEM_KEYWORDS."""
+        at = f"{place}/prefixItems"
+        leading = self.listed_schemas(schema["prefixItems"], at) if "prefixItems" in schema else []
+        further, sought = (self.optional(schema, key, place) for key in ("items", "contains"))
+        least, most = (
+            self.count(schema.get(key, Decimal(default)), f"{place}/{key}")
+            for key, default in (("minContains", 1), ("maxContains", 2**31))
+        )
 
-            undeclared = F.array_except(F.map_keys(members), F.lit(list(declared)))
-            of_others = F.transform(undeclared, lambda key: others.violations(member(key)))
-            return F.concat(*map(of_named, named), F.flatten(of_others))
+        def all_fit(parsed: Column) -> Column:
+            size = F.size(parsed)
+            rest = F.slice(parsed, len(leading) + 1, size)
+            holds = F.forall(rest, _takes_element(further))
+            for number, check in enumerate(leading):
+                holds &= (size <= number) | _takes_element(check)(F.get(parsed, number))
+            if "contains" in schema:
+                holds &= F.size(F.filter(parsed, _takes_element(sought))).between(least, most)
+            return holds
 
-        def part(value: Value) -> Column:
-            if value.members is not None:
-                return offending(value.members, value.path)
-            members = json_values.members(value.tagged)
-            found = json_values.bound(members, lambda parsed: offending(parsed, value.path))
-            return F.when(has_type(value.tagged, "object"), found).otherwise(_no_paths())
+        def test(value: Value) -> Column:
+            fit = json_values.bound(elements(value.tagged), all_fit)
+            return F.when(has_type(value.tagged, "array"), fit).otherwise(True)
 
-        return part
+        return test
 
     def conditional(self, schema: dict, place: str) -> Test:
         test, yes, no = (self.optional(schema, key, place) for key in ("if", "then", "else"))
@@ -289,6 +356,11 @@ class _Compiler:
         tokens = re.findall(r"\\.|\[(?:\\.|[^\]\\])*\]|.", written, re.DOTALL)
         return "".join(r"\z" if token == "$" else token for token in tokens)
 
+    def count(self, number: object, place: str) -> int:
+        is_count = isinstance(number, Decimal) and 0 <= number < 2**63 and number % 1 == 0
+        self.require(is_count, place, "must be a count")
+        return int(number)
+
     def require(self, condition: object, place: str, problem: str) -> None:
         if not condition:
             raise SchemaError(f"version {self.version}, {place}", problem)
@@ -303,6 +375,31 @@ def _parsed(version: str, document: str | Mapping) -> object:
         raise SchemaError(f"version {version}", f"the document is no JSON: {error}") from error
 
 
+def _of_objects(offending: Test) -> Test:
+    """A part that is given objects with their `members`, and finds no fault in other values."""
+
+    def part(value: Value) -> Column:
+        if value.members is not None:
+            return offending(value)
+        members = json_values.members(value.tagged)
+        found = json_values.bound(members, lambda parsed: offending(value._replace(members=parsed)))
+        return F.when(has_type(value.tagged, "object"), found).otherwise(_no_paths())
+
+    return part
+
+
+def _of_keys(keys: Column, check: Check, value_of: Callable[[Column], Value]) -> Column:
+    return F.flatten(F.transform(keys, lambda key: check.violations(value_of(key))))
+
+
+def _matching(keys: Column, pattern: str) -> Column:
+    return F.filter(keys, lambda key: key.rlike(pattern))
+
+
+def _takes_element(check: Check) -> Callable[[Column], Column]:
+    return lambda element: check.fits(Value(element, F.lit("")))
+
+
 def _has_type(value: Column, name: str) -> Column:
     if name != "integer":
         return has_type(value, name)

@@ -95,6 +95,58 @@ def test_keywords_that_the_bundled_documents_do_not_use(spark):
     assert list(zip((payload for payload, _ in trials), found)) == trials
 
 
+def test_arrays_by_place_and_by_what_they_contain(spark):
+    def is_number(item: object) -> bool:
+        return type(item) is int
+
+    number = {"type": "number"}
+    rules = {
+        "pair": (
+            {"prefixItems": [number, {"type": ["string", "null"]}], "items": False},
+            lambda items: len(items) < 3 and all(map(is_number, items[:1])) and items[1:] in ([], ["1"], [None]),
+        ),
+        "tail": ({"prefixItems": [True], "items": number}, lambda items: all(map(is_number, items[1:]))),
+        "some": ({"contains": number}, lambda items: any(map(is_number, items))),
+        "few": ({"contains": number, "minContains": 0, "maxContains": 1}, lambda items: items.count(1) < 2),
+        "idle": ({"minContains": 9}, lambda items: True),
+    }
+    arrays = [list(items) for size in range(4) for items in product([1, "1", None, [1]], repeat=size)]
+    document = {"properties": {key: schema for key, (schema, _) in rules.items()}}
+    found = violations(spark, {"1.0": document}, [dict.fromkeys(rules, value) for value in [*arrays, "[]", None]])
+    expected = [sorted(key for key, (_, holds) in rules.items() if not holds(items)) for items in arrays]
+    assert found == [*expected, [], []]
+
+
+@pytest.mark.parametrize("within", [None, "inner"], ids=["message", "nested object"])
+def test_keys_by_pattern_name_count_and_dependency(spark, within):
+    schema = {
+        "properties": {"card": True, "expiry": True, "fee": True, "x-id": {"minLength": 2}},
+        "patternProperties": {"^x-": {"type": "string"}, "_at$": {"format": "date"}},
+        "additionalProperties": False,
+        "propertyNames": {"maxLength": 8},
+        "minProperties": 1,
+        "maxProperties": 3,
+        "dependentRequired": {"card": ["expiry"]},
+        "dependentSchemas": {"fee": {"properties": {"card": False}}},
+    }
+    itself = ""
+    cases = [
+        ({"x-id": "ab", "paid_at": "2026-03-01", "expiry": 1}, []),
+        ({"x-id": "a", "x-b": 1, "x-c_at": "soon"}, ["x-b", "x-c_at", "x-id"]),
+        ({"x-id": 7, "other": 1, "x-too-long": ""}, ["other", "x-id", "x-too-long"]),
+        ({"card": None}, ["expiry"]),
+        ({"card": 1, "expiry": 1, "fee": 1}, ["card"]),
+        ({}, [itself]),
+        ({f"x-{n}": "" for n in range(4)}, [itself]),
+    ]
+    if within:
+        schema = {"properties": {within: schema}}
+        cases = [({within: value}, [f"{within}.{key}".rstrip(".") for key in keys]) for value, keys in cases]
+        cases += [({within: value}, []) for value in (None, "{}", [], 1)]
+    found = violations(spark, {"1.0": schema}, [payload for payload, _ in cases])
+    assert found == [[path or "payload" for path in paths] for _, paths in cases]
+
+
 def test_numbers_are_judged_like_exact_fractions(spark):
     rules = {
         "minimum": ("-1.25", operator.ge),
@@ -123,6 +175,11 @@ def test_numbers_are_judged_like_exact_fractions(spark):
         ({"required": "a"}, "must list keys"),
         ({"minimum": "1"}, "must be a number"),
         ({"minLength": 1.5}, "must be a count"),
+        ({"maxProperties": True}, "#/maxProperties: must be a count"),
+        ({"contains": True, "minContains": -1}, "#/minContains: must be a count"),
+        ({"prefixItems": []}, "#/prefixItems: must list schemas"),
+        ({"patternProperties": {"(": True}}, "#/patternProperties"),
+        ({"dependentRequired": {"a": "b"}}, "#/dependentRequired/a.*must list keys"),
         ({"multipleOf": 0}, "must be positive"),
         ({"enum": [{"a": 1}]}, "not supported"),
         ({"anyOf": []}, "must list schemas"),
