@@ -60,12 +60,13 @@ def gate_messages(
     rules: GateRules = DEFAULT_RULES,
 ) -> StoredOutputs:
     """Gate messages on the text that was sent. Rejected rows keep their key and payload."""
+    evidence = {name: F.when(gate.is_rejected(), F.col(name)) for name in ("msg_key", "msg_value")}
     # The gate samples the ids and treats hot ones apart, neither of which should parse again.
     with (
         computed_once(decode_for_gate(messages)) as events,
-        computed_once(gate.judge(events, MESSAGE_POSITION, rules)) as judged,
+        computed_once(gate.judge(events, MESSAGE_POSITION, rules).withColumns(evidence)) as judged,
     ):
-        valid = gate.valid_rows(judged, rules).drop("msg_key", "msg_value")
+        valid = gate.valid_rows(judged, rules).drop(*evidence)
         return outputs.write(valid, gate.rejected_rows(judged), mode, rules)
 
 

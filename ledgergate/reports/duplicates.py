@@ -14,6 +14,7 @@ from ledgergate.operators.sliced_window import SlicedWindow
 from ledgergate.sources.scratch import ScratchTable, materialize
 
 OTHER_FIELDS = [field for field in FIELDS if field != "event_id"]
+UUID_LENGTH = 36
 PAYMENT = ("account_id", "event_type", "amount")
 
 
@@ -158,10 +159,8 @@ def _bursts(entries: DataFrame, max_gap: int) -> DataFrame:
 
 def _repeated_ids(feed: DataFrame, **measures: sliced.Measure) -> DataFrame:
     """The cleaned rows whose UUID occurs more than once, with its number of `copies`."""
-    rows = (
-        gate.clean_events(feed)
-        .where(checks.is_uuid(F.col("event_id")))
-        .withColumn("undated", F.col("event_ts").isNull())
-    )
-    window = SlicedWindow(rows, ["event_id"], ["undated", "event_ts", "row_id"])
+    tidy = gate.clean_events(feed).withColumn("undated", F.col("event_ts").isNull())
+    rows = tidy.where(checks.is_uuid(F.col("event_id")))
+    like = tidy.where(F.octet_length("event_id") == UUID_LENGTH)
+    window = SlicedWindow(like, ["event_id"], ["undated", "event_ts", "row_id"])
     return window.measure(rows, copies=sliced.key_size(), **measures).where("copies > 1")
