@@ -231,7 +231,9 @@ def _interval_option(options: argparse.ArgumentParser) -> None:
 
 
 def _start_option(options: argparse.ArgumentParser) -> None:
-    options.add_argument(
+    start = options.add_mutually_exclusive_group()
+    start.add_argument("--since", type=_utc_time, metavar="TIME", help="join at this moment")
+    start.add_argument(
         "--start",
         choices=("earliest", "latest"),
         help="where a new checkpoint joins; by default a folder's beginning and a broker's end",
@@ -290,7 +292,7 @@ def _topic(args: argparse.Namespace) -> Topic:
 
 def _subscribe(spark: SparkSession, args: argparse.Namespace) -> Subscription:
     latest = args.start == "latest" if args.start else bool(args.servers)
-    return _topic(args).subscribe(spark, args.checkpoint, latest)
+    return _topic(args).subscribe(spark, args.checkpoint, latest, args.since)
 
 
 def _own_rules(spark: SparkSession, args: argparse.Namespace) -> list[Rule]:

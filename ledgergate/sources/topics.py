@@ -8,6 +8,7 @@ in sequence order.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ START_POSITIONS = "start-positions.json"
 
 @dataclass(frozen=True)
 class Subscription:
-    """A stream of `messages`, and the last offset that each partition had when it was joined."""
+    """A stream of `messages`, and the offset after which each partition was joined."""
 
     messages: DataFrame
     joined_after: Mapping[int, int] = field(default_factory=dict)
@@ -79,8 +80,17 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, model.MESSAGES, self.max_bytes_per_batch)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, latest: bool = True) -> Subscription:
-        """Join the topic at its `latest` offsets, or else at its beginning.
+    def subscribe(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        latest: bool = True,
+        since: datetime | None = None,
+    ) -> Subscription:
+        """Join the topic at the moment `since`, or at its `latest` offsets, or at its beginning.
+
+        As on a broker, a moment stands for each partition's first message that was sent then or
+        later. All that follow it are received, whatever their own times.
 
         The start is stored with the `checkpoint` at once. A restart keeps it, whatever it asks
         for and even if nothing has landed, so messages that arrive during a stop are not skipped.
@@ -88,7 +98,7 @@ class FolderTopic:
         stored = files.child(checkpoint, START_POSITIONS)
         if not files.exists(spark, stored):
             is_new = not files.exists(spark, files.child(checkpoint, "offsets"))
-            start = self.last_offsets(spark) if latest and is_new else {}
+            start = self.last_offsets(spark, since) if is_new and (latest or since) else {}
             files.write_text(spark, stored, json.dumps(sorted(start.items())))
         joined_after = dict(json.loads(files.read_text(spark, stored)))
         # In this form the condition reaches the Parquet reader, which then skips the backlog.
@@ -134,11 +144,13 @@ class FolderTopic:
         """Add messages that have their envelope already, such as those of an archive."""
         messages.write.mode("append").parquet(str(self.path))
 
-    def last_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """The greatest offset of each partition that has messages."""
+    def last_offsets(self, spark: SparkSession, before: datetime | None = None) -> dict[int, int]:
+        """Each partition's greatest offset, or that `before` its first message from a moment on."""
         if not files.names_in(spark, self.path):
             return {}
-        return dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
+        offset, is_later = F.col("msg_offset"), F.col("msg_timestamp") >= F.lit(before)
+        last = F.coalesce(F.min(F.when(is_later, offset)) - 1, F.max(offset))
+        return dict(self.read(spark).groupBy("msg_partition").agg(last).collect())
 
 
 @dataclass(frozen=True)
@@ -162,9 +174,20 @@ class BrokerTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribed(spark, require_utc(spark).readStream)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, latest: bool = True) -> Subscription:
+    def subscribe(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        latest: bool = True,
+        since: datetime | None = None,
+    ) -> Subscription:
         """The connector itself finds the start, and stores it with the query's checkpoint."""
         start = {"startingOffsets": "latest" if latest else "earliest"}
+        if since:
+            start = {
+                "startingTimestamp": str(ceil(round(since.timestamp() * 1000, 3))),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
         return Subscription(replace(self, options={**start, **self.options}).stream(spark))
 
     def next_sequence(self, spark: SparkSession) -> int:

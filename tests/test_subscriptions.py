@@ -4,11 +4,12 @@ import pytest
 
 from ledgergate import FolderTopic, GateRules, model
 from ledgergate.session import using
+from ledgergate.sources.topics import BrokerTopic
 from ledgergate.streaming.gate import StreamGate, remembered_ids
 from ledgergate.streaming.ingest import start_ingest
 from ledgergate.streaming.receipts import ReceiptedIngest, added_up
 from ledgergate.streaming.runner import run_to_end
-from tests.builders import column, event, message, typed_event, uuid, write_file
+from tests.builders import at, column, event, message, typed_event, uuid, write_file
 from tests.stops import deliver, forget_last_commit
 
 
@@ -40,6 +41,23 @@ def test_a_checkpoint_that_began_earlier_skips_nothing(spark, tmp_path):
     assert positions(spark.read.parquet(str(raw))) == [(0, 0), (0, 1)]
 
 
+def test_a_moment_stands_for_the_first_message_of_each_partition_from_then_on(spark, tmp_path):
+    topic, raw, checkpoint = FolderTopic(str(tmp_path / "topic")), tmp_path / "raw", tmp_path / "checkpoint"
+    hours = {(0, 1): 0, (0, 4): 2, (0, 5): 1, (1, 7): 1, (2, 0): 3}
+    sent = [message(o, "{}", msg_partition=p, msg_timestamp=at(hours=hour)) for (p, o), hour in hours.items()]
+    write_file(topic.path, "backlog", sent, model.MESSAGES)
+    assert topic.subscribe(spark, checkpoint, latest=False, since=at(hours=2)).joined_after == {0: 3, 1: 7, 2: -1}
+    send(topic, (1, 8))
+    run_to_end(start_ingest(topic.subscribe(spark, checkpoint, since=at()).messages, raw, checkpoint))
+    assert positions(spark.read.parquet(str(raw))) == [(0, 4), (0, 5), (1, 8), (2, 0)]
+
+
+def test_a_broker_is_asked_for_the_same_moment(monkeypatch):
+    monkeypatch.setattr(BrokerTopic, "stream", lambda topic, _: topic.options)
+    asked = BrokerTopic("nowhere:9092", "transactions").subscribe(None, "", since=at(microseconds=1)).messages
+    assert asked == {"startingTimestamp": "1772323200001", "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def test_receipts_add_up_to_the_raw_table_through_stops_and_replays(spark, tmp_path):
     topic, checkpoint = FolderTopic(str(tmp_path / "topic")), tmp_path / "checkpoint"
     job = ReceiptedIngest(str(tmp_path / "raw"), str(tmp_path / "receipts"))
