@@ -119,6 +119,19 @@ def is_multiple(number: Column, step: Decimal) -> Column:
     return bound(_split_number(number), divides)
 
 
+def with_point_moved(value: Column, places: int) -> Column:
+    """A number, or a string that holds one, divided by 10 ** `places`; null for any other value."""
+
+    def moved(text: Column) -> Column:
+        mantissa = F.regexp_extract(text, "^[^eE]*", 0)
+        exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE]).+")), F.lit("0"))
+        lowered = exponent.try_cast("int").cast("long") - places
+        tagged = F.concat(mantissa, F.lit("e"), lowered.cast("string"), F.lit(":"))
+        return F.when(text.rlike(rf"\A{NUMBER}\z"), tagged)
+
+    return bound(F.coalesce(string(value), _written_number(value)), moved)
+
+
 def _untagged(value: Column) -> Column:
     return F.regexp_replace(value, NEXT_TAG, "$1$2$3$4")
 

@@ -21,12 +21,34 @@ from ledgergate.model import PAYLOAD_KEYS
 class FieldMapping:
     """`field` takes the value at `source`, if it is there and each path in `where` has its string.
 
-    A path joins keys by dots, as in `amount.value`.
+    A path joins keys by dots, as in `amount.value`. The value can be converted on the way. `words`
+    translates strings, such as a new version's statuses. `decimals` moves a number's point to the
+    left, exactly, so that 2 makes 12.5 of 1250 cents, quoted or not. A value that is no listed
+    word or no number is not mapped, which leaves the field as it was for the gate to judge.
     """
 
     field: str
     source: str
     where: Mapping[str, str] = field(default_factory=dict)
+    words: Mapping[str, str] = field(default_factory=dict)
+    decimals: int = 0
+
+    def __post_init__(self):
+        if type(self.decimals) is not int or self.decimals < 0:
+            raise ValueError(f"the decimals of {self.field} must be a count")
+        if self.words and self.decimals:
+            raise ValueError(f"{self.field} can be converted by words or by decimals, not by both")
+
+    def converted(self, value: Column) -> tuple[Column, Column]:
+        """The tagged value that the field is to take, and whether there is one."""
+        if self.words:
+            table = F.map_from_arrays(F.lit(list(self.words)), F.lit(list(self.words.values())))
+            word = table[json_values.string(value)]
+            return json_values.tagged_string(word), word.isNotNull()
+        if self.decimals:
+            number = json_values.with_point_moved(value, self.decimals)
+            return number, number.isNotNull()
+        return value, F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -124,8 +146,9 @@ def _mapped(rows: DataFrame, version: str, mapping: FieldMapping) -> DataFrame:
     applies = F.lit(True)
     for path, expected in {"schema_version": version, **mapping.where}.items():
         applies &= checks.holds(json_values.string(_at(path)[0]) == F.lit(expected))
-    value, present = _at(mapping.source)
-    filled = F.when(applies & present, _slot(value, upgraded=True))
+    sent, present = _at(mapping.source)
+    value, convertible = mapping.converted(sent)
+    filled = F.when(applies & present & convertible, _slot(value, upgraded=True))
     return rows.withColumn(mapping.field, filled.otherwise(F.col(mapping.field)))
 
 

@@ -14,7 +14,7 @@ from ledgergate.jobs import versions
 from ledgergate.operators import contract
 from ledgergate.operators.decode import decode_text
 from ledgergate.operators.json_schema import SchemaError
-from ledgergate.operators.upgrade import FieldMapping, Upgrades, to_stored_rows
+from ledgergate.operators.upgrade import FieldMapping, Upgrades, to_stored_rows, upgrade_events
 from ledgergate.sources.tables import MESSAGES
 from tests.builders import bag, column, event, messages, records
 
@@ -258,3 +258,33 @@ def test_other_upgrades_are_only_other_arguments(spark, tmp_path):
     for renames in ({"a": "amuont"}, {"source": "status"}):
         with pytest.raises(ValueError, match="amuont|source"):
             Upgrades(renames)
+
+
+def test_a_version_in_cents_and_with_other_words_needs_no_code(spark):
+    mappings = [
+        {"field": "amount", "source": "money.cents", "decimals": 2},
+        {"field": "status", "source": "status", "words": {"SETTLED": "POSTED", "POSTED": "PENDING"}},
+    ]
+
+    def sent(cents: str, status: object, version: str = "3.0") -> str:
+        return with_raw({"schema_version": version, "status": status}, money=with_raw({}, cents=cents))
+
+    both, long = ["amount", "status"], "1" + "0" * 40
+    cases = [
+        (sent("1250", "SETTLED"), ("12.5", "POSTED", both)),
+        (sent('"-5"', "POSTED"), ("-0.05", "PENDING", both)),
+        (sent("1.25e3", "FAILED"), ("12.5", "FAILED", ["amount"])),
+        (sent(f"{long}07", None), (f"{long}.07", None, ["amount"])),
+        *((sent(text, 1), (None, "1", [])) for text in ('"12,50"', '"1\\n"', '"1:2"', "null", "[1]", "true")),
+        (sent("1250", "SETTLED", "1.0"), (None, "SETTLED", [])),
+    ]
+    stored = to_stored_rows(messages(spark, [payload for payload, _ in cases]))
+    upgraded = upgrade_events(stored, Upgrades.parse(json.dumps({"versions": {"3.0": mappings}})))
+    found = [(row["amount"], row["status"], row["upgraded_fields"]) for row in records(upgraded, "msg_offset")]
+    assert found == [expected for _, expected in cases]
+
+
+@pytest.mark.parametrize("conversion", [{"decimals": "2"}, {"decimals": -1}, {"decimals": 2, "words": {"a": "b"}}])
+def test_a_senseless_conversion_is_refused(conversion):
+    with pytest.raises(ValueError, match="amount"):
+        FieldMapping("amount", "cents", **conversion)
