@@ -29,13 +29,13 @@ def stored_ids(spark, path) -> list[int]:
 
 @contextmanager
 def stopped_before_commit(monkeypatch):
-    """Stop a job after all its writes, just before it creates the marker that makes them count."""
+    """Stop a job after all its writes, just before it stores the plan that makes them count."""
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("ledgergate.sources.files.touch", stop)
+        patch.setattr("ledgergate.sources.files.write_text", stop)
         yield
 
 
